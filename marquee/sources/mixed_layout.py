@@ -14,7 +14,7 @@ from marquee.functions.labels import LABEL_COLUMNS, LABELS
 from marquee.operators.merge import tag_slice
 from marquee.schemas import RAW_CHART
 from marquee.session import small_table, using_settings
-from marquee.store.folders import matching
+from marquee.store.folders import exists, matching
 from marquee.store.partitioned import DAILY, listing_settings, write_folders
 
 _FILE_SCHEMA = StructType([field for field in RAW_CHART if field.name not in ("dt", "slice_name", *LABEL_COLUMNS)])
@@ -23,16 +23,15 @@ _DAY_AND_PARAMETER = r"/dt=([0-9]{8})/(?:([^/]+)/)?[^/]+\z"
 
 def write_mixed_layout(raw: DataFrame, root: str) -> None:
     """Export a raw chart to a new folder, each row under its first known label or else directly under its day."""
-    if matching(raw.sparkSession, root, "dt=*"):
-        raise FileExistsError(f"{root} already holds a chart")
-    parts, rest = [], raw
+    if exists(raw.sparkSession, root):
+        raise FileExistsError(f"{root} exists already")
+    rest = raw
     for label in LABELS:
-        known = F.col(label.column).isNotNull()
-        parts.append((rest.where(known).withColumnRenamed(label.column, label.parameter), ["dt", label.parameter]))
-        rest = rest.where(~known)
-    # The plain files go first, because writing them replaces the whole day folder.
-    for rows, folders in [(rest, ["dt"]), *parts]:
-        write_folders(rows.select(*folders, *_FILE_SCHEMA.names), root, folders)
+        value = F.col(label.column)
+        labelled = rest.where(value.isNotNull()).select("dt", value.alias(label.parameter), *_FILE_SCHEMA.names)
+        write_folders(labelled, root, DAILY, [label.parameter])
+        rest = rest.where(value.isNull())
+    write_folders(rest.select("dt", *_FILE_SCHEMA.names), root, DAILY)
 
 
 def read_mixed_layout(spark: SparkSession, root: str, days: Collection[str] | None = None) -> DataFrame:

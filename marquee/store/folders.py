@@ -9,6 +9,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location)
+
+
 def matching(spark: SparkSession, root: str, pattern: str) -> list[str]:
     """The paths under ``root`` that match a glob, relative to ``root``; none if ``root`` does not exist."""
     file_system, location = hadoop_path(spark, f"{root}/{pattern}")

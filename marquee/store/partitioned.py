@@ -14,12 +14,14 @@ from pyspark.sql.types import StructType
 from marquee.periods import in_periods
 from marquee.schemas import TEXT, schema_of
 from marquee.session import small_table, using_settings
-from marquee.store.folders import matching
+from marquee.store.folders import exists, matching
 from marquee.store.scratch import Scratch
 
 # The folder name that Spark gives to a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _CONCURRENT_OVERWRITES = 8
+# On ``file:`` paths Hadoop puts a checksum file beside every file. Parquet pages carry checksums of their own.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 @dataclass(frozen=True)
@@ -55,15 +57,23 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
 
 
-def write_folders(rows: DataFrame, root: str, columns: Sequence[str], file_format: str = "parquet") -> None:
-    """Write ``rows`` under ``column=value`` folders, replacing just the innermost folders that receive rows.
+def write_folders(
+    rows: DataFrame,
+    root: str,
+    grain: Grain,
+    within: Sequence[str] = (),
+    overwrite: bool = False,
+    file_format: str = "parquet",
+) -> None:
+    """Write ``rows`` under ``column=value`` folders. ``overwrite`` replaces the innermost folders that get rows.
 
-    Rebalancing gives a small folder one file and spreads a large one over as many tasks as it needs. Creating
-    a folder costs the same however few bytes it holds, so small outputs are not merged into fewer tasks than cores.
+    Rebalancing gives a small period to one task and spreads a large one over as many as it needs. Creating a
+    folder costs the same however few bytes it holds, so small outputs are not merged into fewer tasks than cores.
     """
-    writer = rows.hint("rebalance", *columns).write.format(file_format).partitionBy(*columns)
+    writer = rows.hint("rebalance", *grain.levels).write.format(file_format).partitionBy(*grain.levels, *within)
+    writer = writer.mode("overwrite" if overwrite else "append").options(**_NO_CHECKSUM_FILES)
     with using_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}):
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(root)
+        writer.option("partitionOverwriteMode", "dynamic").save(root)
 
 
 @dataclass(frozen=True)
@@ -112,7 +122,7 @@ class PartitionedTable:
             rows = self._confined(rows, periods)
             at_stake.intersection_update(periods)
         if not at_stake:
-            write_folders(rows, self.root, self._folder_columns)
+            self.replace_folders(rows)
             return
 
         with Scratch(self.spark) as scratch:
@@ -126,7 +136,12 @@ class PartitionedTable:
             # null-label folder of a day whose labels have since been filled; those periods are overwritten whole.
             shrinking = sorted(period for period in at_stake if stored[period] - incoming[period])
             self._overwrite_whole(rows, shrinking)
-            write_folders(rows.where(~in_periods(shrinking, self.grain.key_sql)), self.root, self._folder_columns)
+            self.replace_folders(rows.where(~in_periods(shrinking, self.grain.key_sql)))
+
+    def replace_folders(self, rows: DataFrame) -> None:
+        """Replace just the innermost folders that ``rows`` fall into. A new table has nothing to swap out."""
+        rows = rows.select(self.schema.names)
+        write_folders(rows, self.root, self.grain, self.within, overwrite=exists(self.spark, self.root))
 
     def _path(self, period: str) -> str:
         return f"{self.root}/{self.grain.folder(period)}"
@@ -167,9 +182,9 @@ class BatchLog:
 
     def add(self, rows: DataFrame, batch: str) -> list[str]:
         """File ``rows`` under their periods and return the periods that received any."""
-        table, levels = self._table, list(self._table.grain.levels)
-        write_folders(rows.withColumn("batch", F.lit(batch)).select(table.schema.names), table.root, [*levels, "batch"])
-        pattern = "/".join([*(f"{level}=*" for level in levels), f"batch={batch}"])
+        table = self._table
+        table.replace_folders(rows.withColumn("batch", F.lit(batch)))
+        pattern = "/".join([*(f"{level}=*" for level in table.grain.levels), f"batch={batch}"])
         return sorted(table.grain.period(folder) for folder in matching(table.spark, table.root, pattern))
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
