@@ -18,7 +18,7 @@ from marquee.operators.film_days import daily_audience
 from marquee.operators.skew import per_period
 from marquee.schemas import DOUBLE, LONG, TEXT, schema_of
 from marquee.session import small_table
-from marquee.store.scratch import Scratch
+from marquee.store.scratch import keep
 
 _CELLS = schema_of(row=LONG, column=LONG, value=DOUBLE)
 _DAY_EFFECTS = schema_of(dt=TEXT, film_days=LONG, effect=DOUBLE)
@@ -64,7 +64,7 @@ def audience_factors(raw: DataFrame, penalty: float = 5.0) -> DataFrame:
     """
     spark = raw.sparkSession
     points = daily_audience(raw).where(F.col("audience") > 0).select("dt", FILM_KEY, F.log("audience").alias("y"))
-    points = Scratch(spark).keep(points)
+    points = keep(points)
     mean, solved = _solve_days(points, penalty)
     days = small_table(spark, _DAY_EFFECTS, solved)
     films = (

@@ -26,7 +26,7 @@ def evaluate(held_out: DataFrame, error: Column, baseline_error: Column, folder:
         F.count("*").alias("cases"), F.avg(error).alias("error"), F.avg(baseline_error).alias("baseline_error")
     )
     figures = means.first()
-    small_table(held_out.sparkSession, means.schema, [figures]).write.mode("overwrite").json(folder)
+    small_table(held_out.sparkSession, means.schema, [figures]).write.json(folder)
     evaluation = Evaluation(*figures)
     log.info("%s: %s", folder, evaluation)
     return evaluation

@@ -13,7 +13,7 @@ from marquee.functions.labels import FILM_KEY
 from marquee.functions.timekeys import day_number
 from marquee.models.evaluation import Evaluation, evaluate
 from marquee.operators.film_days import daily_audience
-from marquee.store.scratch import Scratch
+from marquee.store.scratch import keep
 
 _DAYS_BACK = (2, 3, 4)
 _REGULARISATION = 1e-4
@@ -60,13 +60,13 @@ def forecast_next_day(raw: DataFrame, folder: str, hold_out_from: str) -> tuple[
     The evaluation gives the mean absolute log error beside that of repeating the day before. That is also the
     forecast if there is nothing to learn from, in which case no model is saved.
     """
-    cases = Scratch(raw.sparkSession).keep(forecast_cases(raw))
+    cases = keep(forecast_cases(raw))
     change = F.log1p("audience") - F.log1p("previous_audience")
     training, held_out = cases.where(F.col("dt") < hold_out_from), cases.where(F.col("dt") >= hold_out_from)
     if training.select(F.min(change) < F.max(change)).first()[0]:
         regression = LinearRegression(labelCol="change", solver="normal", regParam=_REGULARISATION)
         model = regression.fit(_with_features(training).withColumn("change", change))
-        model.write().overwrite().save(f"{folder}/model")
+        model.save(f"{folder}/model")
         forecasts = score_cases(held_out, folder)
     else:
         forecasts = _forecasts(held_out.withColumn("prediction", F.lit(0.0)))

@@ -1,5 +1,7 @@
 """Suggesting labels for films that no slice ever labelled, from their box-office figures."""
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, SQLTransformer, VectorAssembler
@@ -7,11 +9,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.labels import FILM_KEY, LABELS, Label, letter_of
+from marquee.functions.labels import FILM_KEY, LABEL_COLUMNS, LABELS, Label, letter_of
 from marquee.functions.timekeys import date_of
 from marquee.models.evaluation import Evaluation, evaluate
 from marquee.operators.film_days import daily_labels
-from marquee.store.scratch import Scratch
+from marquee.session import concurrently
+from marquee.store.scratch import keep
 
 _FEATURES = ("audience", "peak", "screens", "ticket_price", "audience_per_screen", "re_release")
 _RE_RELEASE_DAYS = 365
@@ -76,26 +79,24 @@ def score_label(films: DataFrame, label: Label, folder: str) -> DataFrame:
     ).withColumn("predicted", F.when(F.col("probability") >= 0.5, label.yes).otherwise(label.no))
 
 
+def _learn(films: DataFrame, label: Label, folder: str) -> tuple[DataFrame, Evaluation]:
+    training = films.where(~F.col("held_out") & F.col(label.column).isNotNull())
+    model, share = _fit(training.withColumn("target", (F.col(label.column) == label.yes).cast("double")))
+    model.save(f"{folder}/{label.column}/model")
+
+    scored = score_label(films, label, folder)
+    truth = (F.col("known") == label.yes).cast("double")
+    held_out = scored.where(F.col("held_out") & truth.isNotNull())
+    error, baseline_error = (F.col("probability") - truth) ** 2, (share - truth) ** 2
+    return scored, evaluate(held_out, error, baseline_error, f"{folder}/{label.column}/evaluation")
+
+
 def suggest_labels(raw: DataFrame, folder: str, hold_out_from: str) -> tuple[DataFrame, dict[str, Evaluation]]:
-    """Fit and save a logistic regression per label, and score every film with the saved one.
+    """Fit a logistic regression per label, save it in a new ``folder``, and score every film with the saved one.
 
     Films that first chart on or after ``hold_out_from`` are not learned from. The evaluations give the squared
     error on them, beside that of always answering the training share.
     """
-    films = Scratch(raw.sparkSession).keep(film_features(raw, hold_out_from))
-    suggestions, evaluations = [], {}
-    for label in LABELS:
-        training = films.where(~F.col("held_out") & F.col(label.column).isNotNull())
-        model, share = _fit(training.withColumn("target", (F.col(label.column) == label.yes).cast("double")))
-        model.write().overwrite().save(f"{folder}/{label.column}/model")
-
-        scored = score_label(films, label, folder)
-        truth = (F.col("known") == label.yes).cast("double")
-        evaluations[label.column] = evaluate(
-            scored.where(F.col("held_out") & truth.isNotNull()),
-            (F.col("probability") - truth) ** 2,
-            (share - truth) ** 2,
-            f"{folder}/{label.column}/evaluation",
-        )
-        suggestions.append(scored)
-    return DataFrame.unionByName(*suggestions), evaluations
+    films = keep(film_features(raw, hold_out_from))
+    scored, evaluations = zip(*concurrently(raw.sparkSession, lambda label: _learn(films, label, folder), LABELS))
+    return reduce(DataFrame.unionByName, scored), dict(zip(LABEL_COLUMNS, evaluations, strict=True))

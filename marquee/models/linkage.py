@@ -10,7 +10,7 @@ from marquee.functions.labels import FILM_KEY, LABEL_COLUMNS, LABELS, letter_of
 from marquee.operators.components import component_roots
 from marquee.operators.skew import with_group_aggregates
 from marquee.schemas import TEXT
-from marquee.store.scratch import Scratch
+from marquee.store.scratch import Scratch, keep
 
 
 def _fold_titles(titles: pd.Series) -> pd.Series:
@@ -30,7 +30,7 @@ def link_codes(raw: DataFrame) -> DataFrame:
     so a very common title adds one link per code.
     """
     claims = {f"_{label.short}": label for label in LABELS}
-    registrations = Scratch(raw.sparkSession).keep(
+    registrations = keep(
         raw.where(F.trim(FILM_KEY) != "")
         .groupBy(FILM_KEY, "open_dt", "movie_nm")
         .agg(*(F.min(label.claim()).alias(name) for name, label in claims.items()))

@@ -10,7 +10,7 @@ from marquee.functions.labels import FILM_KEY
 from marquee.functions.timekeys import day_number
 from marquee.operators.film_days import daily_audience
 from marquee.schemas import DOUBLE, INT, LONG, schema_of
-from marquee.store.scratch import Scratch
+from marquee.store.scratch import keep
 from marquee.store.snapshots import SnapshotTable
 
 CENTRES = schema_of(cluster=INT, films=LONG, centre=ArrayType(DOUBLE))
@@ -40,7 +40,7 @@ def cluster_shapes(raw: DataFrame, centres: SnapshotTable, clusters: int = 4, se
 
     A centre is the mean shape of its films, and ``distance`` a film's squared distance from its own centre.
     """
-    shapes = Scratch(raw.sparkSession).keep(first_week_shapes(raw))
+    shapes = keep(first_week_shapes(raw))
     if shapes.isEmpty():
         assigned = shapes.withColumn("cluster", F.lit(0))
     else:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.skew import with_group_aggregates
-from marquee.store.scratch import Scratch
+from marquee.store.scratch import Scratch, keep
 
 
 def _edges(rows: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
@@ -51,4 +51,4 @@ def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
         edges = steps.keep(ordered.distinct())
         while not _are_stars(edges):
             edges = steps.keep(_small_star(_large_star(edges)))
-        return Scratch(spark).keep(edges)
+        return keep(edges)

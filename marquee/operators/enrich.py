@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.labels import FILM_KEY, LABEL_COLUMNS, LABELS, Label, day_of, letter_of
 from marquee.operators.dimension import as_stored, select_labels, stored_name
-from marquee.operators.film_days import daily_labels, with_code
+from marquee.operators.film_days import daily_labels
 from marquee.operators.skew import lookup
 
 Precedence = Literal["chart", "dimension"]
@@ -58,10 +58,10 @@ def restatements(chart: DataFrame, before: DataFrame, after: DataFrame) -> DataF
     """
     entries = _entries(after, "_after").join(_entries(before, "_before"), FILM_KEY, "left")
     changed = entries.where(~F.col("_after").eqNullSafe(F.col("_before")))
-    listed = with_code(chart).select("dt", FILM_KEY, *LABEL_COLUMNS).distinct()
+    matched = lookup(chart.select("dt", FILM_KEY, *LABEL_COLUMNS), changed, [FILM_KEY])
     old = [_as_of(label, "_before").alias(f"old_{label.short}") for label in LABELS]
     new = [_as_of(label, "_after").alias(label.column) for label in LABELS]
-    return listed.join(changed, FILM_KEY).where(F.array(*old) != F.array(*new)).select("dt", FILM_KEY, *old, *new)
+    return matched.where(F.array(*old) != F.array(*new)).select("dt", FILM_KEY, *old, *new).distinct()
 
 
 def backfill_labels(chart: DataFrame) -> DataFrame:

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from marquee.functions.labels import FILM_KEY, LABELS, letter_of
 from marquee.functions.slices import SLICES, Slice, implied_labels, slice_name_of
-from marquee.operators.ranking import rank_within
-from marquee.operators.skew import with_group_aggregates
+from marquee.operators.ranking import Ranking
+from marquee.operators.skew import by_period_size, with_group_aggregates, with_window_aggregates
+from marquee.store.scratch import keep
 
 # Columns that describe one listing of a film rather than the film's day, and so differ between its slices.
 SLICE_COLUMNS = ("slice_name", "rnum", "chart_rank", "rank_inten", "sales_share")
 _LANDING_COLUMNS = ("request_id", "response_id", "extra_members")
+_CHART_RANKING = Ranking("dt", "audi_cnt", {"rnum": "average", "chart_rank": "average"})
 
 
 def tag_slice(rows: DataFrame) -> DataFrame:
@@ -38,25 +40,33 @@ def drop_slice_columns(raw: DataFrame) -> DataFrame:
     return raw.drop(*SLICE_COLUMNS, *_LANDING_COLUMNS)
 
 
-def share_labels(rows: DataFrame) -> DataFrame:
+def share_labels(rows: DataFrame, small_days: bool = False) -> DataFrame:
     """Fill each unknown label with the smallest value that the film has on that day.
 
-    Known values stay, so contradictions remain visible. Rows without a film code are left alone.
+    Known values stay, so contradictions remain visible. Rows without a film code are left alone. If every day is
+    known to fit in a task, ``small_days`` saves the search for hot films.
     """
     known = {f"_{label.short}": F.min(label.number()) for label in LABELS}
     filled = {label.column: F.coalesce(label.column, letter_of(f"_{label.short}")) for label in LABELS}
-    return with_group_aggregates(rows, ["dt", FILM_KEY], **known).withColumns(filled).drop(*known)
+    with_aggregates = with_window_aggregates if small_days else with_group_aggregates
+    # The film comes first because the sort is quickest when its leading key tells most rows apart.
+    return with_aggregates(rows, [FILM_KEY, "dt"], **known).withColumns(filled).drop(*known)
 
 
-def rank_chart(rows: DataFrame) -> DataFrame:
-    """Set ``rnum`` and ``chart_rank`` alike to the position within the day by descending audience."""
-    return rank_within(rows, "dt", "audi_cnt", rnum="average").withColumn("chart_rank", F.col("rnum"))
+def _merge_in_one_task(rows: DataFrame) -> DataFrame:
+    """One shuffle brings each day together, and all three steps then run where it lies."""
+    return _CHART_RANKING.in_one_task(share_labels(rows.repartition("dt"), small_days=True).distinct())
+
+
+def _merge_across_tasks(rows: DataFrame) -> DataFrame:
+    return _CHART_RANKING.across_tasks(keep(share_labels(rows).distinct()))
 
 
 def merge_slices(raw: DataFrame) -> DataFrame:
     """One ranked chart per day. Columns beyond the known ones pass through and count when rows are compared.
 
     Once its labels are shared, a film's listings are equal and collapse into one row. Listings that disagree
-    on a title, a count or a label all survive.
+    on a title, a count or a label all survive. ``rnum`` and ``chart_rank`` both become the position within the
+    day by descending audience.
     """
-    return rank_chart(share_labels(drop_slice_columns(raw)).distinct())
+    return by_period_size(drop_slice_columns(raw), "dt", _merge_in_one_task, _merge_across_tasks)

@@ -1,21 +1,18 @@
 """Running a user's own code on each day's rows."""
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import pandas as pd
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marquee.periods import in_periods, periods_in
+from marquee.session import concurrently
+from marquee.settings import ROWS_PER_TASK
 from marquee.store.partitioned import PartitionedTable
-from marquee.store.scratch import Scratch
-
-MAX_PANDAS_ROWS = 50_000
-_CONCURRENT_DAYS = 8
+from marquee.store.scratch import Scratch, lasting_scratch
 
 
 class DayTooLargeError(RuntimeError):
@@ -28,16 +25,15 @@ def apply_per_day(
     with_pandas: Callable[..., pd.DataFrame] | None = None,
     with_spark: Callable[..., DataFrame] | None = None,
     arguments: Mapping[str, Any] | None = None,
-    max_pandas_rows: int = MAX_PANDAS_ROWS,
 ) -> DataFrame:
     """Call ``code(day, **arguments)`` on all rows of each ``dt`` and put the results together under ``schema``.
 
-    ``with_pandas`` gets a day as a pandas frame inside one task, which is quick for many small days. A day
-    of more than ``max_pandas_rows`` rows never goes there: ``with_spark`` gets it as a Spark DataFrame and
+    ``with_pandas`` gets a day as a pandas frame inside one task, which is quick for many small days. A day of
+    more than ``spark.marquee.rowsPerTask`` rows never goes there: ``with_spark`` gets it as a Spark DataFrame and
     works on it with the whole cluster. Either may be left out, but no day is ever cut short or skipped.
     """
     arguments = dict(arguments or {})
-    limit = max_pandas_rows if with_pandas else 0
+    limit = ROWS_PER_TASK.get(rows.sparkSession) if with_pandas else 0
     large = periods_in(rows.groupBy("dt").count().where(F.col("count") > limit))
     if large and with_spark is None:
         raise DayTooLargeError(f"more than {limit} rows on {', '.join(large)}; pass with_spark for such days")
@@ -54,17 +50,15 @@ def _across_cluster(
 ) -> DataFrame:
     """Lay the days out in one pass, so that each day's job reads only its own files, and run several at once."""
     spark = rows.sparkSession
-    results = Scratch(spark)
+    results = lasting_scratch(spark)
     outputs = {day: results.path() for day in days}
     with Scratch(spark) as scratch:
         by_day = PartitionedTable(spark, scratch.path(), rows.schema)
         by_day.replace(rows.where(in_periods(days)))
         laid_out = by_day.read()
 
-        @inheritable_thread_target(spark)
         def run(day: str) -> None:
             code(laid_out.where(F.col("dt") == day)).select(schema.names).to(schema).write.parquet(outputs[day])
 
-        with ThreadPoolExecutor(_CONCURRENT_DAYS) as pool:
-            list(pool.map(run, days))
+        concurrently(spark, run, days)
     return spark.read.schema(schema).parquet(*outputs.values())

@@ -1,23 +1,90 @@
 """Ranking within a day, however large the day.
 
-A window partitioned by day sorts the whole day in one task. None of the operators here does.
+A window partitioned by day sorts the whole day in one task, so it is used only for days that have been counted
+and found small. Larger days are ranked by plans in which no task sees more than a part of them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.skew import KEY_ROWS, lookup, per_period
-from marquee.store.scratch import Scratch
+from marquee.operators.skew import by_period_size, per_period, salted_lookup
+from marquee.store.scratch import keep
 
 # The rank of a group of tied rows, from its first position, its last position and its number among the groups.
-TIE_RULES: dict[str, Callable[[Column, Column, Column], Column]] = {
+SHARED_RANKS: dict[str, Callable[[Column, Column, Column], Column]] = {
     "average": lambda first, last, group: F.shiftright(first + last, 1),
     "min": lambda first, last, group: first,
     "max": lambda first, last, group: last,
     "dense": lambda first, last, group: group,
 }
+ORDINAL = "ordinal"
+
+
+@dataclass(frozen=True)
+class Ranking:
+    """Exact ranks by descending integer ``measure`` within ``period``. A null measure gets null ranks.
+
+    ``columns`` maps the name of each new column to its tie rule. Under ``average``, tied rows get their average
+    position, rounded down: 90, 70, 70, 70, 50 rank 1, 3, 3, 3, 5. ``ordinal`` orders them by ``tie_break``.
+    """
+
+    period: str
+    measure: str
+    columns: Mapping[str, str]
+    tie_break: Sequence[str] = ()
+
+    def __post_init__(self):
+        if unknown := set(self.columns.values()) - {*SHARED_RANKS, ORDINAL}:
+            raise ValueError(f"unknown tie rule {sorted(unknown)}; choose from {[*SHARED_RANKS, ORDINAL]}")
+        if self._numbers_rows and not self.tie_break:
+            raise ValueError("ordinal ranks need a tie_break, or they would depend on the order of the rows")
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add the ranks to a stored table, by whichever plan suits the size of each period."""
+        return by_period_size(rows, self.period, self.in_one_task, self.across_tasks)
+
+    def in_one_task(self, rows: DataFrame) -> DataFrame:
+        """The plan for small periods: sort each one."""
+        period = Window.partitionBy(self.period)
+        by_value = period.orderBy(F.desc_nulls_last(self.measure))
+        numbered = rows.withColumn("_position", F.row_number().over(period.orderBy(*self._order())))
+        shared = self._shared(F.rank().over(by_value), F.count("*").over(by_value), F.dense_rank().over(by_value))
+        return self._finished(numbered.select("*", *shared), rows.columns)
+
+    def across_tasks(self, rows: DataFrame) -> DataFrame:
+        """The plan for large periods.
+
+        A shared rank depends only on how many rows hold each value. Only those counts are put in order, and the
+        rows then look their rank up, so that even a value which a third of all rows share is no burden.
+        """
+        numbered = number_within(rows, self.period, self._order(), "_position") if self._numbers_rows else rows
+        keys = [self.period, self.measure]
+        ties = numbered.dropna(subset=keys).groupBy(keys).agg(F.count("*").alias("_tied"))
+        running = running_sums(ties, [self.period], self.measure, _last=F.col("_tied"), _group=F.lit(1))
+        shared = self._shared(F.col("_last") - F.col("_tied") + 1, F.col("_last"), F.col("_group"))
+        return self._finished(salted_lookup(numbered, running.select(*keys, *shared), keys), rows.columns)
+
+    @property
+    def _numbers_rows(self) -> bool:
+        return ORDINAL in self.columns.values()
+
+    def _order(self) -> list[Column]:
+        return [F.desc_nulls_last(self.measure), *map(F.asc, self.tie_break)]
+
+    def _shared(self, first: Column, last: Column, group: Column) -> list[Column]:
+        rules = {name: rule for name, rule in self.columns.items() if rule != ORDINAL}
+        return [SHARED_RANKS[rule](first, last, group).alias(name) for name, rule in rules.items()]
+
+    def _finished(self, ranked: DataFrame, own_columns: Sequence[str]) -> DataFrame:
+        measured = F.col(self.measure).isNotNull()
+        ranks = [
+            F.when(measured, F.col("_position" if rule == ORDINAL else name)).cast("int").alias(name)
+            for name, rule in self.columns.items()
+        ]
+        return ranked.select(*own_columns, *ranks)
 
 
 def _band(measure: str) -> Column:
@@ -43,26 +110,6 @@ def running_sums(values: DataFrame, groups: Sequence[str], measure: str, **amoun
     return banded.join(above, [*groups, "_band"]).withColumns(sums).select(*values.columns, *amounts)
 
 
-def rank_within(rows: DataFrame, period: str, measure: str, **ranks: str) -> DataFrame:
-    """Add exact ranks by descending integer ``measure`` within ``period``. A null measure gets null ranks.
-
-    Each keyword names a column and its tie rule, as in ``chart_rank="average"``. That rule gives tied rows their
-    average position, rounded down: 90, 70, 70, 70, 50 rank 1, 3, 3, 3, 5.
-
-    A rank depends only on how many rows hold each value. Only those counts are sorted; rows then look theirs up.
-    """
-    if unknown := set(ranks.values()) - set(TIE_RULES):
-        raise ValueError(f"unknown tie rule {sorted(unknown)}; choose from {sorted(TIE_RULES)}")
-    ranked = rows.where(F.col(period).isNotNull() & F.col(measure).isNotNull())
-    ties = ranked.groupBy(period, measure).agg(F.count("*").alias(KEY_ROWS))
-    last, group = F.col("_last"), F.col("_group")
-    first = last - F.col(KEY_ROWS) + 1
-    positions = running_sums(ties, [period], measure, _last=F.col(KEY_ROWS), _group=F.lit(1)).select(
-        period, measure, *(TIE_RULES[rule](first, last, group).cast("int").alias(name) for name, rule in ranks.items())
-    )
-    return lookup(rows, positions, [period, measure], sizes=ties)
-
-
 def number_within(rows: DataFrame, period: str, order: Sequence[Column], name: str) -> DataFrame:
     """Number the rows of each period from 1 in ``order``, which must leave no ties.
 
@@ -70,9 +117,7 @@ def number_within(rows: DataFrame, period: str, order: Sequence[Column], name: s
     and could differ if recomputed; they are therefore written down before their sizes are added up.
     """
     ranges = rows.repartitionByRange(period, *order).sortWithinPartitions(period, *order)
-    ranges = Scratch(rows.sparkSession).keep(
-        ranges.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
+    ranges = keep(ranges.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
     earlier = Window.partitionBy(period).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) + 1 - F.col("_first")
     offsets = (
@@ -82,7 +127,7 @@ def number_within(rows: DataFrame, period: str, order: Sequence[Column], name: s
     )
     # A row per period, plus at most one more for each boundary between two ranges.
     numbered = ranges.join(per_period(offsets), [period, "_range"])
-    return numbered.select(*rows.columns, (F.col("_serial") + F.col("_offset")).cast("int").alias(name))
+    return numbered.select(*rows.columns, (F.col("_serial") + F.col("_offset")).alias(name))
 
 
 def top_within(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], limit: int) -> DataFrame:

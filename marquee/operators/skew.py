@@ -1,94 +1,137 @@
-"""Joins and group windows that stay balanced when one key holds a large share of the rows.
+"""Keeping work balanced when one day or one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and never splits a
-window. The operators here count rows per key, broadcast the heaviest keys (a list of fixed maximum length)
-and give those keys a salt. Every other key takes the ordinary route, so results are always exact and whole.
+window. The operators here take a cheap look at their input first and choose a plan to suit. What they see only
+decides how rows are dealt to tasks: every row is processed, and all plans give the same result. Because the
+input is read more than once, it should be a stored table or a simple selection from one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, VariantType
 
-# A key is hot above this many rows, and gets one salt for each such portion.
-ROWS_PER_SALT = 10_000
+from marquee.schemas import plain_columns
+from marquee.settings import BROADCAST_BYTES, ROWS_PER_SALT, ROWS_PER_TASK
+
+Transform = Callable[[DataFrame], DataFrame]
+
 MAX_SALTS = 65_536
-# Bounds the broadcast. A key that misses the list holds less than 1/4096 of the rows.
-MAX_HOT_KEYS = 4_096
+# Bounds the broadcast list of hot keys. A key that misses it holds less than one in this many rows.
+MAX_HOT_KEYS = 65_536
 
-KEY_ROWS = "_key_rows"
-_SALTS, _SALT = "_salts", "_salt"
+# Hot keys are looked for in a sample that is expected to show this many rows of each portion.
+_SIGHTINGS = 50
+_BYTES_PER_FIELD = 16
+_KEY, _SALTS, _SALT = "_key", "_salts", "_salt"
 
 
 def per_period(summary: DataFrame) -> DataFrame:
-    """Broadcast a table that has one row per day, week or month; the calendar bounds it, not the data."""
+    """Broadcast a table with a fixed number of rows per day, week or month; the calendar bounds it, not the data."""
     return F.broadcast(summary)
 
 
+def by_period_size(rows: DataFrame, period: str, in_one_task: Transform, across_tasks: Transform) -> DataFrame:
+    """Count the rows of each period, give those that fit in a task to one plan and the rest to the other."""
+    limit = ROWS_PER_TASK.get(rows.sparkSession)
+    sizes = rows.groupBy(period).count().collect()
+    large = [key for key, size in sizes if size > limit]
+    if not large:
+        return in_one_task(rows)
+    if len(large) == len(sizes):
+        return across_tasks(rows)
+    is_large = F.coalesce(F.col(period).isin(large), F.lit(False))
+    return in_one_task(rows.where(~is_large)).unionByName(across_tasks(rows.where(is_large)))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate of ``table`` is within the session's broadcast threshold."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    """Whether the measured size of ``table`` is within the broadcast limit."""
+    text = F.concat_ws("", *(F.col(column).cast("string") for column in table.columns))
+    size = table.select(F.sum(F.octet_length(text) + _BYTES_PER_FIELD * len(table.columns))).first()[0]
+    return (size or 0) <= BROADCAST_BYTES.get(table.sparkSession)
 
 
-def _has_key(keys: Sequence[str]) -> Column:
-    return reduce(and_, (F.col(key).isNotNull() for key in keys))
+def _fingerprint(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(key).cast("string") for key in keys)).alias(_KEY)
+
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The fingerprints of the keys that need more than one salt, with how many; None if there are no such keys."""
+    portion = ROWS_PER_SALT.get(rows.sparkSession)
+    fraction = min(_SIGHTINGS / portion, 1.0)
+    salts = F.least(F.ceil(F.count("*") / (fraction * portion)), F.lit(MAX_SALTS)).cast("int")
+    seen = rows.select(keys).sample(fraction, seed=0).groupBy(_fingerprint(keys)).agg(salts.alias(_SALTS))
+    hot = seen.where(F.col(_SALTS) > 1).orderBy(F.desc(_SALTS)).limit(MAX_HOT_KEYS).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(hot)) if hot.num_rows else None
 
-def _hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    heaviest = sizes.where(F.col(KEY_ROWS) > ROWS_PER_SALT).orderBy(F.desc(KEY_ROWS), *keys).limit(MAX_HOT_KEYS)
-    salts = F.least(F.ceil(F.col(KEY_ROWS) / ROWS_PER_SALT), F.lit(MAX_SALTS)).cast("int")
-    return F.broadcast(heaviest.withColumn(_SALTS, salts).drop(KEY_ROWS))
+
+def _with_salts(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select("*", _fingerprint(keys)).join(hot, _KEY, "left").fillna({_SALTS: 1})
 
 
 def _salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Scatter the rows of hot keys, and rows without a key, which match nothing yet all hash alike.
+    """Deal the rows of each hot key over its salts.
 
     The salt depends on a row's content and its input partition. That separates identical copies, and a
     retried task deals its rows exactly as before.
     """
-    content = [
-        field.name
-        for field in rows.schema
-        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
-    ]
-    dealt = rows.withColumn(_SALT, F.xxhash64(F.spark_partition_id(), *content))
-    salts = F.when(_has_key(keys), F.coalesce(_SALTS, F.lit(1))).otherwise(MAX_SALTS)
-    return dealt.join(hot, list(keys), "left").withColumn(_SALT, F.pmod(_SALT, salts).cast("int"))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *plain_columns(rows.schema)), F.col(_SALTS))
+    return _with_salts(rows, hot, keys).withColumn(_SALT, F.when(F.col(_SALTS) > 1, salt).otherwise(0).cast("int"))
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None) -> DataFrame:
-    """Left-join ``rows`` to a ``table`` that has at most one row per key. Null keys match nothing.
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join ``rows`` to a ``table`` of any size that has at most one row per key. Null keys match nothing.
 
-    A table within the broadcast threshold is broadcast. A larger one is shuffled, with its hot rows repeated
-    once per salt. ``sizes`` (the keys and ``KEY_ROWS``) saves a pass if the caller has counted the rows already.
+    The rows of a hot key are spread over many tasks, and the table's one row for that key is sent to each.
     """
     keys = list(keys)
     columns = rows.columns + [column for column in table.columns if column not in keys]
-    if fits_broadcast(table):
+    hot = _hot_keys(rows, keys)
+    if hot is None:
         return rows.join(table, keys, "left").select(columns)
-    if sizes is None:
-        sizes = rows.where(_has_key(keys)).groupBy(keys).agg(F.count("*").alias(KEY_ROWS))
-    hot = _hot_keys(sizes.select(*keys, KEY_ROWS), keys)
-    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(_SALTS, F.lit(1)) - 1))
-    repeated = table.join(hot, keys, "left").select(*table.columns, every_salt.alias(_SALT))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1)).alias(_SALT)
+    repeated = _with_salts(table, hot, keys).select(*table.columns, every_salt)
     return _salted(rows, hot, keys).join(repeated, [*keys, _SALT], "left").select(columns)
 
 
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As ``salted_lookup``, but a table that is measured to be small is broadcast and ``rows`` stay in place."""
+    if not fits_broadcast(table):
+        return salted_lookup(rows, table, keys)
+    return rows.join(F.broadcast(table), list(keys), "left").select(*rows.columns, *table.drop(*keys).columns)
+
+
+def _has_key(keys: Sequence[str]) -> Column:
+    return reduce(and_, (F.col(key).isNotNull() for key in keys))
+
+
+def with_window_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """As ``with_group_aggregates``, for groups that are already known to fit in a task."""
+    group = Window.partitionBy(*keys)
+    return rows.withColumns({name: F.when(_has_key(keys), value.over(group)) for name, value in aggregates.items()})
+
+
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Give every row the ``aggregates`` of its key's group. Rows with a null key belong to none and get nulls.
 
-    Ordinary groups use a window. Hot groups are aggregated beforehand and take their values from the broadcast.
+    Ordinary groups use a window. Hot groups are scattered, and take their values from a broadcast with one
+    pre-aggregated row per hot key.
     """
     keys = list(keys)
-    totals = [aggregate.alias(f"_hot_{name}") for name, aggregate in aggregates.items()]
-    hot = _hot_keys(rows.where(_has_key(keys)).groupBy(keys).agg(F.count("*").alias(KEY_ROWS), *totals), keys)
-    group = Window.partitionBy(*keys, _SALT)
+    hot = _hot_keys(rows, keys)
+    if hot is None:
+        return with_window_aggregates(rows, keys, **aggregates)
+    is_hot, group = F.col(_SALTS) > 1, Window.partitionBy(*keys, _SALT)
+    totals = (
+        _with_salts(rows, hot, keys)
+        .where(is_hot)
+        .groupBy(keys)
+        .agg(*(value.alias(f"_hot_{name}") for name, value in aggregates.items()))
+    )
     values = [
-        F.when(F.col(_SALTS).isNotNull(), F.col(f"_hot_{name}")).when(_has_key(keys), aggregate.over(group)).alias(name)
-        for name, aggregate in aggregates.items()
+        F.when(is_hot, F.col(f"_hot_{name}")).when(_has_key(keys), value.over(group)).alias(name)
+        for name, value in aggregates.items()
     ]
-    return _salted(rows, hot, keys).select(*rows.columns, *values)
+    return _salted(rows, hot, keys).join(F.broadcast(totals), keys, "left").select(*rows.columns, *values)

@@ -6,6 +6,7 @@ exclude their end. Lists of keys grow with the calendar, never with the data, so
 
 from collections.abc import Collection
 from datetime import UTC, date, datetime, time, timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,3 +61,11 @@ def during(days: Collection[str], column: str, days_before: int = 0) -> Column:
         return F.lit(False)
     first, last = (datetime.combine(parse_day(day), time(), UTC) for day in (min(days), max(days)))
     return (F.col(column) >= first - timedelta(days=days_before)) & (F.col(column) < last + timedelta(days=1))
+
+
+def during_hours(hours: Collection[str], column: str, zone: str) -> Column:
+    """Whether an instant lies between the start of the first of ``hours`` and the end of the last, in ``zone``."""
+    if not hours:
+        return F.lit(False)
+    first, last = (parse_hour(hour).replace(tzinfo=ZoneInfo(zone)) for hour in (min(hours), max(hours)))
+    return (F.col(column) >= first) & (F.col(column) < last + timedelta(hours=1))

@@ -4,14 +4,13 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from marquee.functions.labels import ART_HOUSE, DOMESTIC, FILM_KEY
 from marquee.operators.dimension import earliest_labels
 from marquee.plans.chart_load import LoadReport, load_days
 from marquee.plans.dimension import maintain
 from marquee.plans.enrichment import enrich
-from marquee.schemas import TEXT, schema_of
+from marquee.schemas import FLAG, TEXT, schema_of
 from marquee.session import small_table
 from marquee.sources.responses import RECORD_PATH
 from marquee.store.charts import ChartStore
@@ -47,7 +46,7 @@ def backfill(
 def account(store: ChartStore, report: LoadReport) -> DataFrame:
     """For each day that had responses, the rows that every stage has stored and the films it introduced."""
     verdicts = [(day, True) for day in report.complete] + [(day, False) for day in report.incomplete]
-    days = small_table(store.raw.spark, schema_of(dt=TEXT, complete=BooleanType()), verdicts)
+    days = small_table(store.raw.spark, schema_of(dt=TEXT, complete=FLAG), verdicts)
     enriched = store.enriched.read(report.complete)
     unlabelled = F.col(ART_HOUSE.column).isNull() | F.col(DOMESTIC.column).isNull()
     debuts = earliest_labels(enriched).join(store.films.read(), FILM_KEY, "left_semi")

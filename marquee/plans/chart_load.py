@@ -6,14 +6,21 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marquee.functions.slices import SLICES
 from marquee.operators.merge import merge_slices
 from marquee.periods import in_periods, periods_in
 from marquee.session import cached
-from marquee.sources.feed import MAX_TRIES, Fetcher
-from marquee.sources.responses import RECORD_PATH, day_completeness, is_usable, judge, landed_rows, latest_usable
+from marquee.sources.feed import MAX_TRIES, Fetcher, request_results
+from marquee.sources.responses import (
+    RECORD_PATH,
+    day_completeness,
+    is_usable,
+    judge,
+    landed_rows,
+    latest_usable,
+    without_usable_bodies,
+)
 from marquee.store.charts import ChartStore
 from marquee.store.markers import INGEST, MERGE, Progress
 from marquee.store.partitioned import BatchLog
@@ -30,14 +37,16 @@ class LoadReport:
     absent: list[str]
 
 
-def fetch_unmarked(fetch: Fetcher, markers: DataFrame, days: Collection[str], recordings: BatchLog) -> list[str]:
-    """Ask the feed for all slices of the days that are not marked as merged, and return those days.
+def fetch_unmarked(
+    fetch: Fetcher, markers: DataFrame, days: Collection[str], recordings: BatchLog, record_path: str = RECORD_PATH
+) -> DataFrame:
+    """Ask the feed for all slices of the days that are not marked as merged, and return each request's outcome.
 
     Every try is added to ``recordings``, failures included, so the other jobs can be rerun without the service.
     """
-    unmarked = sorted(set(days) - Progress(markers).done(MERGE))
-    recordings.add(fetch(unmarked, SLICES, MAX_TRIES), uuid4().hex)
-    return unmarked
+    tries = fetch(sorted(set(days) - Progress(markers).done(MERGE)), SLICES, MAX_TRIES)
+    recordings.add(tries, uuid4().hex)
+    return request_results(tries, record_path)
 
 
 def ingest(
@@ -52,9 +61,7 @@ def ingest(
     Unusable responses are set aside with their reason. Only complete days are marked. With ``only_complete``, the
     others keep their earlier load too, which is what a reload wants: a partial day never replaces a whole one.
     """
-    judged = judge(responses.where(in_periods(days)), record_path)
-    # A usable body is not needed again once its records are out, and would double the cache.
-    with cached(judged.withColumn("body", F.when(~is_usable(), F.col("body")))) as judged:
+    with cached(without_usable_bodies(judge(responses.where(in_periods(days)), record_path))) as judged:
         answered = dict(day_completeness(judged).collect())
         report = LoadReport(
             complete=sorted(day for day, complete in answered.items() if complete),
@@ -72,11 +79,15 @@ def ingest(
 
 
 def merge(raw: DataFrame, store: ChartStore, days: Collection[str] | None = None) -> list[str]:
-    """Replace ``days``, by default all that ``raw`` holds, in the merged chart, then mark and return them."""
+    """Replace ``days``, by default all that ``raw`` holds, in the merged chart, then mark and return them.
+
+    Columns beyond the known ones are stored too, whether or not ``store`` declares them.
+    """
     days = periods_in(raw) if days is None else sorted(days)
     if days:
+        merged = merge_slices(raw.where(in_periods(days)))
         with store.markers.writing(MERGE, days):
-            store.merged.replace(merge_slices(raw.where(in_periods(days))), days)
+            store.merged.widened(merged.schema).replace(merged, days)
     return days
 
 

@@ -7,13 +7,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.labels import FILM_KEY, LABEL_COLUMNS
 from marquee.functions.timekeys import WAIT_SECONDS, due_at
 from marquee.operators.dimension import always_known, fold
 from marquee.operators.enrich import fill_as_of, restatements
+from marquee.operators.film_days import with_code
 from marquee.periods import in_periods, periods_in
 from marquee.store.charts import ChartStore
 from marquee.store.markers import ENRICH, MERGE, Progress
 from marquee.store.scratch import Scratch
+from marquee.store.snapshots import SnapshotTable
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +38,11 @@ def days_of(chart: DataFrame) -> DayReader:
     return lambda days: chart.where(in_periods(days))
 
 
+def known_labels(dimension: SnapshotTable, seed: DataFrame | None) -> DataFrame:
+    """The published dated dimension; until there is one, the ``seed`` of labels that have always been known."""
+    return dimension.read() if seed is None or dimension.exists() else always_known(seed)
+
+
 def enrich(
     read_merged: DayReader,
     merge_markers: DataFrame,
@@ -72,7 +80,7 @@ def enrich_released(
     if not days and not restated:
         return []
     incoming = restated.union(days)
-    before = store.labels.read() if seed is None or store.labels.exists() else always_known(seed)
+    before = known_labels(store.labels, seed)
     after = fold(before, read_merged(incoming))
     earliest = min(incoming)
     later = {day for day in progress.done(ENRICH) - incoming if day > earliest}
@@ -88,7 +96,25 @@ def enrich_released(
     return sorted(restated)
 
 
-def merge_punctuality(markers: DataFrame) -> DataFrame:
-    """Every merged day, and whether its first marker came ``late``: after the consumer had given up waiting."""
-    first = markers.where(F.col("dataset") == MERGE).groupBy("dt").agg(F.min("done_at").alias("first_done_at"))
-    return first.select("dt", (F.col("first_done_at") > due_at("dt", WAIT_SECONDS)).alias("late"))
+def add_late_days(
+    read_merged: DayReader, store: ChartStore, days: Collection[str], seed: DataFrame | None = None
+) -> DataFrame:
+    """Enrich ``days`` that arrive after their successors, and list the film-days ``added`` or ``restated``.
+
+    Consumers that have read the later days already can correct their copies from this list.
+    """
+    before = known_labels(store.labels, seed)
+    rewritten = enrich_released(read_merged, store, days, seed)
+    restated = restatements(read_merged(rewritten), before, store.labels.read())
+    added = with_code(store.enriched.read(days)).select("dt", FILM_KEY, *LABEL_COLUMNS).distinct()
+    changes = restated.withColumn("change", F.lit("restated")).unionByName(
+        added.withColumn("change", F.lit("added")), allowMissingColumns=True
+    )
+    return changes.select("dt", FILM_KEY, "change", *restated.drop("dt", FILM_KEY).columns)
+
+
+def punctual_and_late(markers: DataFrame) -> tuple[list[str], list[str]]:
+    """The merged days whose first marker came while the consumer was still waiting, and the others."""
+    is_late = F.min("done_at") > due_at("dt", WAIT_SECONDS)
+    days = sorted(markers.where(F.col("dataset") == MERGE).groupBy("dt").agg(is_late).collect())
+    return [day for day, late in days if not late], [day for day, late in days if late]

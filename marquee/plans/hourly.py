@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marquee.functions.timekeys import SEOUL, hour_key, hour_parts
-from marquee.periods import in_periods, periods_in
+from marquee.periods import during_hours, in_periods, periods_in
 from marquee.schemas import HOURLY_RECORDS, INSTANT, INT, LONG, TEXT, schema_of
-from marquee.session import cached
+from marquee.session import cached, small_table
 from marquee.sources.csv_files import accepted_records, current_records, latest_deliveries, split_records, wide_sum
+from marquee.store.markers import MarkerLog
 from marquee.store.partitioned import HOURLY, Grain, PartitionedTable
 from marquee.store.snapshots import SnapshotTable
 
@@ -21,7 +22,9 @@ NAME_TOTALS = schema_of(hour_key=TEXT, name=TEXT, records=LONG, total=LONG)
 LATEST_VALUES = schema_of(
     id=LONG, name=TEXT, value=LONG, interval_start=INSTANT, file_id=LONG, first_interval=INSTANT, records=LONG
 )
+_NUMBERED_RECORDS = schema_of(HOURLY_RECORDS, record_no=INT, hour_key=TEXT)
 _BY_HOUR_KEY = Grain({"hour_key": 10})
+_UPSERT = "upsert"
 
 
 def hour_folders(spark: SparkSession, root: str, schema: StructType) -> PartitionedTable:
@@ -40,7 +43,7 @@ def _deliveries_of(deliveries: DataFrame, hours: Collection[str] | None) -> tupl
     """The deliveries of ``hours`` with their ``hour_key``, and the hours that have any; no others are touched."""
     keyed = deliveries.withColumn("hour_key", hour_key("interval_start"))
     if hours is not None:
-        keyed = keyed.where(in_periods(hours, "hour_key"))
+        keyed = keyed.where(during_hours(hours, "interval_start", SEOUL) & in_periods(hours, "hour_key"))
     return keyed, periods_in(keyed, "hour_key")
 
 
@@ -90,11 +93,12 @@ def convert_to_parquet(deliveries: DataFrame, root: str) -> DataFrame:
     return deliveries.sparkSession.read.schema(HOURLY_RECORDS).parquet(f"{root}/records")
 
 
-def _combine(candidates: DataFrame, groups: list[str], *recency: str) -> DataFrame:
-    """Per group, its most recent candidate, with the earliest ``first_interval`` and the ``records`` of all."""
-    carried = [column for column in ("name", "value", "interval_start", "file_id") if column not in (*groups, *recency)]
-    combined = candidates.groupBy(groups).agg(
-        F.max(F.struct(*recency, *carried)).alias("winner"),
+def _current_values(state: DataFrame, records: DataFrame) -> DataFrame:
+    """``state`` after it has seen ``records``, which must belong to hours that it has not seen before."""
+    arrivals = records.withColumns({"first_interval": F.col("interval_start"), "records": F.lit(1)})
+    by_id = arrivals.unionByName(state, allowMissingColumns=True).groupBy("id")
+    combined = by_id.agg(
+        F.max(F.struct("interval_start", "file_id", "record_no", "name", "value")).alias("winner"),
         F.min("first_interval").alias("first_interval"),
         F.sum("records").alias("records"),
     )
@@ -105,20 +109,21 @@ def update_latest_values(deliveries: DataFrame, root: str, hours: Collection[str
     """Merge ``hours``, by default all, into a table with the current record of each id, and return that table.
 
     The latest hour wins, then the greatest ``file_id``, then the last place in the file, so the order of loading
-    does not matter. What each hour contributed is kept too. New hours are merged into the published table. An hour
-    that comes again may take records back, so the table is then put together anew from the contributions.
+    does not matter. Each hour's records are kept too. New hours are merged into the published table. An hour that
+    comes again may take records back, so the table is then put together anew, as it is after an interrupted run.
     """
     spark = deliveries.sparkSession
     current = SnapshotTable(spark, f"{root}/current", LATEST_VALUES)
-    by_hour = PartitionedTable(spark, f"{root}/by_hour", schema_of(LATEST_VALUES, hour_key=TEXT), _BY_HOUR_KEY)
+    by_hour = PartitionedTable(spark, f"{root}/by_hour", _NUMBERED_RECORDS, _BY_HOUR_KEY)
+    markers = MarkerLog(spark, f"{root}/markers")
 
     deliveries, hours = _deliveries_of(deliveries, hours)
-    records = current_records(deliveries).where(F.col("id").isNotNull())
-    candidates = records.withColumns({"first_interval": F.col("interval_start"), "records": F.lit(1)})
-    contributions = _combine(candidates, ["id", "interval_start"], "file_id", "record_no")
-    all_new = set(hours).isdisjoint(by_hour.periods())
-    by_hour.replace(contributions.withColumn("hour_key", hour_key("interval_start")), hours)
-
-    parts = current.read().unionByName(by_hour.read(hours).drop("hour_key")) if all_new else by_hour.read()
-    current.publish(_combine(parts, ["id"], "interval_start"))
+    interrupted = markers.progress().unfinished(_UPSERT)
+    only_new = not interrupted and set(hours).isdisjoint(by_hour.periods())
+    with markers.writing(_UPSERT, interrupted.union(hours)):
+        by_hour.replace(current_records(deliveries).where(F.col("id").isNotNull()), hours)
+        if only_new:
+            current.publish(_current_values(current.read(), by_hour.read(hours)))
+        else:
+            current.publish(_current_values(small_table(spark, LATEST_VALUES), by_hour.read()))
     return current

@@ -9,13 +9,14 @@ from marquee.functions.labels import FILM_KEY
 from marquee.functions.parsing import matches
 from marquee.functions.slices import implied_labels
 from marquee.periods import in_periods, periods_in
-from marquee.schemas import TEXT, schema_of
+from marquee.schemas import FLAG, LONG, TEXT, plain_columns, schema_of
 from marquee.session import small_table
 from marquee.store.markers import MarkerLog
 from marquee.store.partitioned import PartitionedTable
 from marquee.store.snapshots import SnapshotTable
 
 _REPAIR = "repair"
+_REPAIR_REPORT = schema_of(dt=TEXT, rows_before=LONG, most_copies=LONG, rewritten=FLAG)
 
 
 def failed_check() -> Column:
@@ -44,6 +45,12 @@ def validate(
     return passing, quarantine
 
 
+def _suspected_copies(rows: DataFrame) -> dict[str, tuple[int, int]]:
+    """Per day, its rows and the most that share a hash. Shuffling hashes is far cheaper than shuffling rows."""
+    alike = rows.groupBy("dt", F.xxhash64(*plain_columns(rows.schema))).count()
+    return {day: (size, most) for day, size, most in alike.groupBy("dt").agg(F.sum("count"), F.max("count")).collect()}
+
+
 def remove_copies(table: PartitionedTable, journal_root: str, days: Collection[str] | None = None) -> DataFrame:
     """Keep one of each set of identical rows, rewriting only the days that hold copies.
 
@@ -51,24 +58,20 @@ def remove_copies(table: PartitionedTable, journal_root: str, days: Collection[s
     next call completes it from the journal, so no row is lost; make that call before loading those days again.
     Returns per day ``rows_before``, ``most_copies`` and whether it was ``rewritten``.
     """
-    journal = SnapshotTable(table.spark, f"{journal_root}/rows", table.schema)
+    journal = SnapshotTable(table.spark, f"{journal_root}/rows", schema_of(table.schema, copies=LONG))
     markers = MarkerLog(table.spark, f"{journal_root}/markers")
 
     def swap_in(repaired: Collection[str]) -> None:
-        with markers.writing(_REPAIR, repaired):
-            table.replace(journal.read(), repaired, staged=True)
+        if repaired:
+            with markers.writing(_REPAIR, repaired):
+                table.replace(journal.read().where(in_periods(repaired)), repaired, staged=True)
 
-    if interrupted := markers.progress().unfinished(_REPAIR):
-        swap_in(interrupted)
+    swap_in(markers.progress().unfinished(_REPAIR))
 
-    copies = table.read(days).groupBy(table.schema.names).agg(F.count("*").alias("copies"))
-    census = copies.groupBy("dt").agg(
-        F.sum("copies").alias("rows_before"),
-        F.max("copies").alias("most_copies"),
-        (F.max("copies") > 1).alias("rewritten"),
-    )
-    per_day = census.collect()
-    if affected := [day.dt for day in per_day if day.rewritten]:
-        journal.publish(table.read(affected).distinct())
-        swap_in(affected)
-    return small_table(table.spark, census.schema, per_day)
+    census, most_copies = _suspected_copies(table.read(days)), {}
+    if suspects := [day for day, (_, most) in census.items() if most > 1]:
+        journal.publish(table.read(suspects).groupBy(table.schema.names).agg(F.count("*").alias("copies")))
+        most_copies = dict(journal.read().where(F.col("copies") > 1).groupBy("dt").max("copies").collect())
+        swap_in(most_copies)
+    report = [(day, size, most_copies.get(day, 1), day in most_copies) for day, (size, _) in census.items()]
+    return small_table(table.spark, _REPAIR_REPORT, report)

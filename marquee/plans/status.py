@@ -1,5 +1,11 @@
-"""Status messages for successful workflow steps. They are put in an outbox; sending them is up to its reader."""
+"""Status messages for successful workflow steps.
 
+Messages are put in an outbox first and sent from there, so a chat service that is down holds up no data job.
+"""
+
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,14 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marquee.functions.timekeys import hour_key, month_key
+from marquee.operators.calls import Answer, call_for_each, http_call, secret
 from marquee.periods import in_periods, periods_in
-from marquee.schemas import TEXT, schema_of
+from marquee.schemas import INSTANT, INT, TEXT, schema_of
 from marquee.session import cached
 from marquee.store.partitioned import MONTHLY, BatchLog
 
 MESSAGE_KEY = ["workflow", "step_name", "hour_key"]
 OK_MESSAGES = schema_of(**dict.fromkeys([*MESSAGE_KEY, "message", "payload"], TEXT))
 SIGNED_MESSAGES = schema_of(**dict.fromkeys([*MESSAGE_KEY, "message", "heartbeat", "payload"], TEXT))
+_RECEIPT = schema_of(sent_at=INSTANT, http_status=INT)
+_RECEIPTS = schema_of(_RECEIPT, **dict.fromkeys([*MESSAGE_KEY, "month_key"], TEXT))
 
 # The wording of the messages.
 OK_FORMAT = "%s %s %s OK"
@@ -46,20 +55,49 @@ def ok_messages(runs: DataFrame) -> DataFrame:
     return steps.withColumn("message", F.format_string(OK_FORMAT, *MESSAGE_KEY)).withColumn("payload", _payload())
 
 
+@dataclass(frozen=True)
+class Webhook:
+    """A chat webhook. Its address holds a token, so it is read from the environment inside the tasks."""
+
+    url_variable: str = "STATUS_WEBHOOK_URL"
+    post: Callable[[str, str], Answer] = http_call
+
+    def send(self, payload: str, **_: str) -> dict:
+        """Post one message."""
+        status, _body = self.post(secret(self.url_variable), payload)
+        return {"sent_at": datetime.now(UTC), "http_status": status}
+
+
+def _accepted() -> Column:
+    return F.coalesce(F.col("http_status").between(200, 299), F.lit(False))
+
+
 class Outbox:
     """An append-only table that takes each step and hour once, however late or often it is offered."""
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType):
-        self._log = BatchLog(spark, root, schema_of(schema, month_key=TEXT), MONTHLY)
+        self._messages = BatchLog(spark, f"{root}/messages", schema_of(schema, month_key=TEXT), MONTHLY)
+        self._receipts = BatchLog(spark, f"{root}/receipts", _RECEIPTS, MONTHLY)
 
     def add(self, messages: DataFrame) -> None:
         """Append the messages that are not there yet. Only the hours that they belong to are looked up."""
         with cached(messages):
             hours = periods_in(messages, "hour_key")
-            present = self._log.read({hour[:6] for hour in hours}).where(in_periods(hours, "hour_key"))
+            present = self._messages.read({hour[:6] for hour in hours}).where(in_periods(hours, "hour_key"))
             new = messages.join(present, MESSAGE_KEY, "left_anti")
-            self._log.add(new.withColumn("month_key", month_key("hour_key")), uuid4().hex)
+            self._messages.add(new.withColumn("month_key", month_key("hour_key")), uuid4().hex)
 
     def read(self) -> DataFrame:
         """All messages so far."""
-        return self._log.read().drop("month_key")
+        return self._messages.read().drop("month_key")
+
+    def deliver(self, webhook: Webhook, months: Collection[str] | None = None, concurrency: int = 1) -> int:
+        """Post the messages that the webhook has not accepted yet, and return how many it refused this time.
+
+        A receipt is written after its post, so a stop in between repeats a message rather than losing it.
+        """
+        delivered = self._receipts.read(months).where(_accepted())
+        pending = self._messages.read(months).join(delivered, MESSAGE_KEY, "left_anti")
+        receipts = call_for_each(pending, webhook.send, _RECEIPT, concurrency)
+        self._receipts.add(receipts, uuid4().hex)
+        return receipts.where(~_accepted()).count()

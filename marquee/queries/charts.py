@@ -6,23 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.labels import FILM_KEY, LABEL_COLUMNS, LABELS
-from marquee.functions.slices import SLICES
 from marquee.operators import merge
 from marquee.operators.enrich import backfill_labels, resolve, restatements, with_stored_labels
 from marquee.operators.film_days import daily_labels
 from marquee.periods import in_periods
 from marquee.plans import chart_load
 from marquee.plans.backfill import account, backfill
-from marquee.plans.enrichment import days_of, enrich, enrich_released, merge_punctuality
+from marquee.plans.enrichment import add_late_days, days_of, enrich, enrich_released, punctual_and_late
 from marquee.queries import CHART_YEAR
 from marquee.sources.tables import read_table
 from marquee.store.charts import ChartStore
 from marquee.store.partitioned import PartitionedTable
-from marquee.store.scratch import Scratch, new_folder
+from marquee.store.scratch import Scratch, keep, new_folder
 
 
 def merged_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's five slices as one ranked chart, computed lazily and not stored."""
+    """Each day's five slices as one ranked chart, without storing it."""
     return merge.merge_slices(read_table(spark, data_dir, "chart_raw"))
 
 
@@ -64,22 +63,14 @@ def chart_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_day_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the punctual days, then the late ones, and list the film-days that this ``added`` or ``restated``."""
-    film_days = Scratch(spark).keep(daily_labels(read_table(spark, data_dir, "chart_raw")))
+    film_days = keep(daily_labels(read_table(spark, data_dir, "chart_raw")))
     folder = new_folder(spark, "late-days")
     by_day = PartitionedTable(spark, f"{folder}/film_days", film_days.schema)
     store, read_days = replace(ChartStore.at(spark, folder), enriched=by_day), days_of(film_days)
-    arrivals = merge_punctuality(read_table(spark, data_dir, "done_markers")).collect()
-    punctual, late = ([day.dt for day in arrivals if day.late == is_late] for is_late in (False, True))
-
-    enrich_released(read_days, store, punctual, seed := read_table(spark, data_dir, "movie_labels"))
-    before = store.labels.read()
-    rewritten = enrich_released(read_days, store, late, seed)
-
-    old_labels = restatements(read_days(rewritten), before, store.labels.read()).drop(*LABEL_COLUMNS)
-    restated = old_labels.join(by_day.read(rewritten), ["dt", FILM_KEY]).withColumn("change", F.lit("restated"))
-    added = by_day.read(late).withColumn("change", F.lit("added"))
-    changes = restated.unionByName(added, allowMissingColumns=True)
-    return changes.select("dt", FILM_KEY, "change", *(f"old_{label.short}" for label in LABELS), *LABEL_COLUMNS)
+    punctual, late = punctual_and_late(read_table(spark, data_dir, "done_markers"))
+    labels = read_table(spark, data_dir, "movie_labels")
+    enrich_released(read_days, store, punctual, labels)
+    return add_late_days(read_days, store, late, labels)
 
 
 def enrich_from_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,14 +93,6 @@ def slice_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.cut_slices(daily_labels(read_table(spark, data_dir, "chart_raw"), F.max("audi_cnt").alias("audi_cnt")))
 
 
-def union_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five slices, each with only the label column that its request names, stacked into one chart."""
-    raw = read_table(spark, data_dir, "chart_raw")
-    return merge.union_slices(
-        raw.where(F.col("slice_name") == part.name).drop(*set(LABEL_COLUMNS).difference(part.labels)) for part in SLICES
-    )
-
-
 def fill_within_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw chart with labels shared among the rows of each film and day."""
     return merge.share_labels(read_table(spark, data_dir, "chart_raw"))

@@ -41,13 +41,6 @@ DISTINCT_LISTINGS = f"SELECT DISTINCT {_COMMON_COLUMNS} FROM chart_raw"
 
 SHARED_LABELS = _shared("chart_raw")
 
-STACKED_SLICES = """
-SELECT * REPLACE (
-    CASE WHEN slice_name LIKE 'multi%' THEN multi_movie_yn END AS multi_movie_yn,
-    CASE WHEN slice_name LIKE 'nation%' THEN rep_nation_cd END AS rep_nation_cd)
-FROM chart_raw
-"""
-
 MERGED_CHART = _merged("chart_raw")
 
 MERGED_COMPLETE_DAYS = f"""

@@ -15,7 +15,7 @@ from marquee.operators.ranking import top_within
 from marquee.operators.skew import per_period
 from marquee.schemas import LONG, TEXT, schema_of
 from marquee.sources.dumps import page_views
-from marquee.store.scratch import Scratch
+from marquee.store.scratch import keep
 
 FILM_SKETCHES = schema_of(dt=TEXT, slice_name=TEXT, sketch=BinaryType())
 
@@ -123,7 +123,7 @@ def heavy_hitters(lines: DataFrame, one_in: int = 1_000) -> DataFrame:
     counters = 4 * one_in
     views = page_views(lines).select("title", "views")
     summaries = views.mapInArrow(lambda batches: _frequent_titles(batches, counters), schema_of(title=TEXT, views=LONG))
-    totals = Scratch(lines.sparkSession).keep(summaries.groupBy("title").agg(F.sum("views").alias("views")))
+    totals = keep(summaries.groupBy("title").agg(F.sum("views").alias("views")))
     totals = totals.withColumn("all_views", totals.select(F.sum("views")).scalar())
     heavy = F.col("views") >= F.col("all_views") * (1 / one_in - 1 / counters)
     return totals.where(F.col("title").isNotNull() & (F.col("views") > 0) & heavy)

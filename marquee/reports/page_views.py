@@ -9,11 +9,12 @@ from marquee.functions.labels import FILM_KEY
 from marquee.functions.timekeys import day_number, hours_of, utc_day_number
 from marquee.operators.film_days import daily_audience
 from marquee.operators.ranking import top_within
-from marquee.operators.skew import lookup
+from marquee.operators.skew import salted_lookup
 from marquee.periods import during, in_periods
 from marquee.schemas import TEXT, schema_of
 from marquee.session import small_table
 from marquee.sources.dumps import is_well_formed, page_views
+from marquee.store.scratch import keep
 
 
 def _title_days(lines: DataFrame) -> DataFrame:
@@ -77,5 +78,5 @@ def film_attention(raw: DataFrame, lines: DataFrame, days: Collection[str]) -> D
         F.sum(F.when(F.col("delay") == 0, F.col("views"))).alias("views"),
         F.sum(F.when(F.col("delay") == 1, F.col("views"))).alias("views_day_before"),
     )
-    matched = lookup(films, attention, ["day", "title"])
+    matched = salted_lookup(keep(films), attention, ["day", "title"])
     return matched.select("dt", FILM_KEY, "title", "audience", "views", "views_day_before").fillna(0)

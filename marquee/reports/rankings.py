@@ -8,32 +8,29 @@ from marquee.functions.timekeys import date_of, day_number, month_key, week_star
 from marquee.operators.dimension import as_stored, stored_name
 from marquee.operators.enrich import resolve
 from marquee.operators.film_days import daily_audience, daily_labels, film_days
-from marquee.operators.ranking import number_within, rank_within, top_within
+from marquee.operators.ranking import Ranking, top_within
 from marquee.operators.skew import per_period
+from marquee.store.scratch import keep
 
 UNKNOWN, ALL = "unknown", "all"
 
 
-def _by_audience() -> list[Column]:
-    return [F.desc_nulls_last("audience"), F.asc(FILM_KEY)]
-
-
 def daily_ranks(raw: DataFrame) -> DataFrame:
     """Every film-day's rank by audience under four tie rules. Ordinal ranks break ties by film code."""
-    numbered = number_within(film_days(raw, F.max("audi_cnt").alias("audience")), "dt", _by_audience(), "position")
-    ranked = rank_within(numbered, "dt", "audience", rank_average="average", rank_min="min", rank_dense="dense")
-    return ranked.withColumn("rank_ordinal", F.when(F.col("audience").isNotNull(), F.col("position"))).drop("position")
+    rules = {f"rank_{rule}": rule for rule in ("average", "min", "dense", "ordinal")}
+    films = keep(film_days(raw, F.max("audi_cnt").alias("audience")))
+    return Ranking("dt", "audience", rules, tie_break=[FILM_KEY]).apply(films)
 
 
 def weekly_ranks(raw: DataFrame) -> DataFrame:
     """The chart of each Monday-to-Sunday week, with every film's rank in the week just before."""
-    weeks = (
+    weeks = keep(
         daily_audience(raw)
         .groupBy(week_start(date_of()).alias("week_start"), FILM_KEY)
         .agg(F.count("*").cast("int").alias("days"), F.sum("audience").alias("audience"))
     )
     week_before = Window.partitionBy(FILM_KEY).orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
-    ranked = rank_within(weeks, "week_start", "audience", chart_rank="average")
+    ranked = Ranking("week_start", "audience", {"chart_rank": "average"}).apply(weeks)
     return ranked.withColumn("previous_rank", F.max("chart_rank").over(week_before))
 
 
@@ -42,12 +39,12 @@ def rank_changes(raw: DataFrame) -> DataFrame:
 
     ``entry`` says whether a film is ``new``, has ``held`` on since the day before, or is ``back`` after a gap.
     """
-    films = daily_audience(raw, F.max("sales_amt").alias("sales"))
+    films = keep(daily_audience(raw, F.max("sales_amt").alias("sales")))
     takings = films.groupBy("dt").agg(F.sum("sales").alias("day_sales"))
-    ranked = rank_within(films, "dt", "audience", chart_rank="average").join(per_period(takings), "dt")
+    ranked = Ranking("dt", "audience", {"chart_rank": "average"}).apply(films)
     history = Window.partitionBy(FILM_KEY).orderBy("dt")
     gap = day_number() - F.lag(day_number()).over(history)
-    return ranked.select(
+    return ranked.join(per_period(takings), "dt").select(
         "dt",
         FILM_KEY,
         "audience",
@@ -59,13 +56,21 @@ def rank_changes(raw: DataFrame) -> DataFrame:
 
 
 def segment_leaders(raw: DataFrame, dimension: DataFrame, limit: int = 10) -> DataFrame:
-    """Each day's most watched films for every combination of the two labels."""
-    films = daily_audience(raw, F.min("movie_nm").alias("movie_nm"), *(label.smallest() for label in LABELS))
+    """Each day's most watched films for every combination of the two labels.
+
+    Titles are the bulk of a row, so they are looked up for the leaders alone and never shuffled with the rest.
+    """
+    films = daily_audience(raw, *(label.smallest() for label in LABELS))
     labelled = films.join(as_stored(dimension), FILM_KEY, "left").withColumns(
         {label.column: F.coalesce(resolve(label), F.lit(UNKNOWN)) for label in LABELS}
     )
-    leaders = top_within(labelled, ["dt", *LABEL_COLUMNS], _by_audience(), limit)
-    return leaders.select("dt", *LABEL_COLUMNS, "place", FILM_KEY, "movie_nm", "audience")
+    leaders = top_within(labelled, ["dt", *LABEL_COLUMNS], [F.desc("audience"), F.asc(FILM_KEY)], limit)
+    return (
+        raw.select("dt", FILM_KEY, "movie_nm")
+        .join(per_period(leaders), ["dt", FILM_KEY])
+        .groupBy("dt", *LABEL_COLUMNS, "place", FILM_KEY)
+        .agg(F.min("movie_nm").alias("movie_nm"), F.max("audience").alias("audience"))
+    )
 
 
 def market_share(raw: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ padding from ``month=03`` and loses the type of a column that happens to be null
 """
 
 from pyspark.sql.types import (
+    AtomicType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -15,9 +17,11 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 TEXT = StringType()
+FLAG = BooleanType()
 INT = IntegerType()
 LONG = LongType()
 DOUBLE = DoubleType()
@@ -31,6 +35,12 @@ def schema_of(*bases: StructType, **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
+def plain_columns(schema: StructType) -> list[str]:
+    """The columns that hold single values, which Spark can always hash."""
+    single = [field for field in schema if isinstance(field.dataType, AtomicType)]
+    return [field.name for field in single if not isinstance(field.dataType, VariantType)]
+
+
 RESPONSES = schema_of(
     response_id=LONG, request_id=LONG, dt=TEXT, url_param=TEXT, fetched_at=INSTANT, http_status=INT, body=TEXT
 )

@@ -1,9 +1,11 @@
 """Starting a session, and small helpers that act on one."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +17,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_CONCURRENT_JOBS = 8
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -48,6 +51,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def concurrently(spark: SparkSession, job: Callable, items: Iterable) -> list:
+    """Call ``job`` on each item, a few at a time, so that jobs too small to fill the cluster share it."""
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        # Wrapped anew for each call, so that no two threads share one set of job properties.
+        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [call.result() for call in started]
+
+
 def small_table(spark: SparkSession, schema: StructType, rows: Sequence[tuple] = ()) -> DataFrame:
     """A few literal rows, or none, as a table that is planned in place and needs no Python worker."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

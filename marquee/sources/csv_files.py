@@ -57,9 +57,9 @@ def _unquote(field: Column) -> Column:
 
 
 def _fields(record: Column) -> Column:
-    """A record's fields, still quoted. Most records hold no quote and are simply cut at their commas."""
+    """A record's fields without their quotes. Most records hold no quote and are simply cut at their commas."""
     quote_aware = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), F.transform(quote_aware, _unquote)).otherwise(F.split(record, ","))
 
 
 def split_records(deliveries: DataFrame) -> DataFrame:
@@ -71,17 +71,18 @@ def split_records(deliveries: DataFrame) -> DataFrame:
     """
     origin = [column for column in deliveries.columns if column != "csv_text"]
     lines, header, fields = F.col("_lines"), F.col("_header"), F.col("_fields")
-    headed = deliveries.select(*origin, F.regexp_extract_all("csv_text", F.lit(_RECORD)).alias("_lines")).withColumn(
-        "_header", F.transform(_fields(F.get(lines, 0)), _unquote)
+    places = {f"_{column}_at": F.array_position(header, column).cast("int") - 1 for column in CSV_COLUMNS}
+    headed = (
+        deliveries.select(*origin, F.regexp_extract_all("csv_text", F.lit(_RECORD)).alias("_lines"))
+        .withColumn("_header", _fields(F.get(lines, 0)))
+        .withColumns({"_width": F.coalesce(F.array_size(header), F.lit(0)), **places})
     )
-    places = {f"_{column}_at": F.nullif(F.array_position(header, column), F.lit(0)) for column in CSV_COLUMNS}
-    headed = headed.withColumns({"_width": F.size(header), **places})
     after_header = F.posexplode_outer(F.slice(lines, 2, F.size(lines))).alias("record_no", "record")
     records = headed.select(*origin, "_width", *places, after_header).withColumn("_fields", _fields(F.col("record")))
 
     accepted = F.array_size(fields) == F.col("_width")
     texts = [
-        F.when(accepted, F.nullif(_unquote(F.get(fields, F.col(place).cast("int") - 1)), F.lit(""))).alias(column)
+        F.when(accepted, F.nullif(F.get(fields, F.col(place)), F.lit(""))).alias(column)
         for column, place in zip(CSV_COLUMNS, places, strict=True)
     ]
     return records.select(*origin, "record_no", "record", accepted.alias("accepted"), *texts)

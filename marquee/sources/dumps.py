@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from marquee.functions.parsing import matches
 from marquee.functions.timekeys import DAY_SECONDS, HOUR_SECONDS, day_key, day_number, utc_date
 from marquee.schemas import DUMP_LINES, TEXT, schema_of
-from marquee.session import small_table, using_settings
-from marquee.store.folders import matching
-from marquee.store.partitioned import Grain, listing_settings
+from marquee.session import small_table
+from marquee.store.folders import matching, read_folders
+from marquee.store.partitioned import Grain
 
 # Dumps lie in one folder per UTC hour, such as ``hour=2024030100``.
 DUMP_FOLDERS = Grain({"hour": 10})
@@ -30,8 +30,7 @@ def read_dumps(spark: SparkSession, root: str, days: Collection[str]) -> DataFra
     folders = [folder for folder in matching(spark, root, "hour=*") if DUMP_FOLDERS.period(folder)[:8] in wanted]
     if not folders:
         return small_table(spark, DUMP_LINES)
-    with using_settings(spark, listing_settings(spark)):
-        lines = spark.read.schema(_FILE_SCHEMA).option("basePath", root).text([f"{root}/{name}" for name in folders])
+    lines = read_folders(spark, root, folders, _FILE_SCHEMA, "text")
     seconds = day_number("hour").cast("long") * DAY_SECONDS + F.substring("hour", 9, 2).cast("int") * HOUR_SECONDS
     return lines.select("_metadata.file_name", F.timestamp_seconds(seconds).alias("dump_hour"), "raw_line")
 

@@ -1,28 +1,23 @@
 """The chart feed as a table, whether it is asked live or replayed from recordings."""
 
-import os
 import time
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import reduce
-from http.client import HTTPException
-from urllib.error import HTTPError
 from urllib.parse import quote
-from urllib.request import urlopen
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from marquee.functions.slices import SLICES, Slice
+from marquee.operators.calls import Answer, call_for_each, http_call, secret
 from marquee.operators.ranking import top_within
+from marquee.operators.skew import per_period
 from marquee.periods import in_periods
 from marquee.schemas import INSTANT, INT, RESPONSES, TEXT, schema_of
 from marquee.session import small_table
 from marquee.sources.responses import RECORD_PATH, is_usable, judge
-from marquee.store.scratch import Scratch
 
 # A way to fetch. Given days, slices and the most tries per request, it returns the responses to those tries,
 # numbered from 1 in ``try_number``.
@@ -30,8 +25,8 @@ Fetcher = Callable[[Collection[str] | None, Sequence[Slice], int], DataFrame]
 
 MAX_TRIES = 2
 
-_REQUESTS = schema_of(dt=TEXT, url_param=TEXT)
-_ANSWERS = schema_of(_REQUESTS, fetched_at=INSTANT, http_status=INT, body=TEXT)
+_DAY_SLICES = schema_of(dt=TEXT, url_param=TEXT)
+_ANSWER = schema_of(fetched_at=INSTANT, http_status=INT, body=TEXT)
 
 
 def scan_feed(
@@ -41,11 +36,16 @@ def scan_feed(
     max_tries: int = MAX_TRIES,
     record_path: str = RECORD_PATH,
 ) -> DataFrame:
+    """Ask the feed for ``slices`` of ``days`` and give the result of each request."""
+    return request_results(fetch(days, slices, max_tries), record_path)
+
+
+def request_results(tries: DataFrame, record_path: str = RECORD_PATH) -> DataFrame:
     """One row per request: its first usable response, or else its last try with ``ok`` false.
 
     A request that keeps failing is reported in this way and does not stop the others.
     """
-    tries = judge(fetch(days, slices, max_tries), record_path).select(
+    outcomes = judge(tries, record_path).select(
         "request_id",
         "dt",
         "url_param",
@@ -56,7 +56,7 @@ def scan_feed(
         F.when(is_usable(), F.col("body")).alias("body"),
     )
     first_success_else_last = [F.when(F.col("ok"), F.col("tries")).asc_nulls_last(), F.desc("tries")]
-    return top_within(tries, ["request_id"], first_success_else_last, 1).drop("place")
+    return top_within(outcomes, ["request_id"], first_success_else_last, 1).drop("place")
 
 
 @dataclass(frozen=True)
@@ -73,22 +73,9 @@ class RecordedFeed:
         return tries.withColumnRenamed("place", "try_number")
 
 
-def http_get(url: str, timeout_seconds: float = 30) -> tuple[int | None, str | None]:
-    """Status and body of a GET; both null if nothing came back. Errors are not passed on: they quote the URL."""
-    try:
-        try:
-            answer = urlopen(url, timeout=timeout_seconds)
-        except HTTPError as refusal:
-            answer = refusal
-        with answer:
-            return answer.status or 200, answer.read().decode("utf-8", errors="replace")
-    except (OSError, HTTPException, ValueError):
-        return None, None
-
-
 @dataclass(frozen=True)
 class Endpoint:
-    """The live service. ``url`` is a template with the places ``{dt}``, ``{url_param}`` and ``{key}``.
+    """The live service. ``url`` is a template that may use ``{dt}``, ``{url_param}``, ``{request_id}`` and ``{key}``.
 
     The key is read from the environment variable ``key_variable`` inside the tasks, so it is part of no plan,
     setting or event log. A service that echoes it back has it blanked out of the stored body.
@@ -96,26 +83,29 @@ class Endpoint:
 
     url: str
     key_variable: str = "CHART_FEED_KEY"
-    get: Callable[[str], tuple[int | None, str | None]] = http_get
+    get: Callable[[str], Answer] = http_call
 
-    def ask(self, dt: str, url_param: str) -> dict:
+    def ask(self, request_id: int, dt: str, url_param: str) -> dict:
         """One try of one request."""
-        key = os.environ.get(self.key_variable, "")
-        if "{key}" in self.url and not key:
-            raise LookupError(f"the executors' environment has no {self.key_variable}")
+        key = secret(self.key_variable) if "{key}" in self.url else ""
         quoted_key = quote(key, safe="")
-        status, body = self.get(self.url.format(dt=dt, url_param=url_param, key=quoted_key))
+        status, body = self.get(self.url.format(dt=dt, url_param=url_param, request_id=request_id, key=quoted_key))
         if key and body:
             body = body.replace(quoted_key, "***").replace(key, "***")
-        return {"dt": dt, "url_param": url_param, "fetched_at": datetime.now(UTC), "http_status": status, "body": body}
+        return {"fetched_at": datetime.now(UTC), "http_status": status, "body": body}
 
 
 @dataclass(frozen=True)
 class LiveFeed:
-    """Asks the service for each day and slice, a few requests at a time, and asks again for those that failed."""
+    """Asks the service for each day and slice, a few requests at a time, and asks again for those that failed.
+
+    Where a slice comes in several lists, ``lists`` names them by ``dt``, ``url_param`` and ``request_id``. A slice
+    that it does not mention is asked for once.
+    """
 
     spark: SparkSession
     endpoint: Endpoint
+    lists: DataFrame | None = None
     concurrency: int = 5
     retry_seconds: float = 3
     record_path: str = RECORD_PATH
@@ -123,30 +113,24 @@ class LiveFeed:
     def __call__(self, days: Collection[str] | None, slices: Sequence[Slice], max_tries: int) -> DataFrame:
         if days is None:
             raise ValueError("the live feed must be told which days to fetch")
-        scratch, tries = Scratch(self.spark), []
-        waiting = small_table(self.spark, _REQUESTS, [(day, part.url_param) for day in days for part in slices])
+        waiting, tries = self._requests(days, slices), []
         for number in range(1, max_tries + 1):
             if tries:
                 if waiting.isEmpty():
                     break
                 time.sleep(self.retry_seconds)
-            # Written down at once: a lazy plan would call the service again at every action.
-            responses = scratch.keep(self._ask(waiting))
-            tries.append(responses.withColumn("try_number", F.lit(number)))
-            waiting = judge(responses, self.record_path).where(~is_usable()).select(_REQUESTS.names)
+            answers = call_for_each(waiting, self.endpoint.ask, _ANSWER, self.concurrency)
+            responses = answers.withColumn("response_id", F.xxhash64("request_id", "fetched_at"))
+            tries.append(responses.select(*RESPONSES.names, F.lit(number).alias("try_number")))
+            waiting = judge(responses, self.record_path).where(~is_usable()).select(waiting.columns)
         return reduce(DataFrame.unionByName, tries)
 
-    def _ask(self, requests: DataFrame) -> DataFrame:
-        endpoint, layout = self.endpoint, to_arrow_schema(_ANSWERS)
-
-        def ask_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for request in batch.to_pylist():
-                    yield pa.RecordBatch.from_pylist([endpoint.ask(**request)], layout)
-
-        answers = requests.repartition(self.concurrency).mapInArrow(ask_in_turn, _ANSWERS)
-        identifiers = {
-            "request_id": F.xxhash64("dt", "url_param"),
-            "response_id": F.xxhash64("dt", "url_param", "fetched_at"),
-        }
-        return answers.withColumns(identifiers).select(RESPONSES.names)
+    def _requests(self, days: Collection[str], slices: Sequence[Slice]) -> DataFrame:
+        asked = small_table(self.spark, _DAY_SLICES, [(day, part.url_param) for day in days for part in slices])
+        own_id = F.xxhash64(*_DAY_SLICES.names)
+        if self.lists is None:
+            return asked.withColumn("request_id", own_id)
+        lists = self.lists.select(*_DAY_SLICES.names, "request_id")
+        listed = lists.join(per_period(asked), _DAY_SLICES.names).distinct()
+        unlisted = asked.subtract(listed.select(_DAY_SLICES.names).distinct())
+        return listed.unionByName(unlisted.withColumn("request_id", own_id))

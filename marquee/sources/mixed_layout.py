@@ -1,7 +1,7 @@
 """Raw charts as a loader leaves them that saves each request under its own parameters.
 
 A day folder then holds plain files beside ``multiMovieYn=V`` and ``repNationCd=V`` sub-folders. Spark's
-partition discovery rejects such a tree, so the day and the label are read from each file's path instead.
+partition discovery rejects such a tree as a whole, so each of the three kinds of folder is read on its own.
 """
 
 from collections.abc import Collection
@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marquee.functions.labels import LABEL_COLUMNS, LABELS
-from marquee.operators.merge import tag_slice
-from marquee.schemas import RAW_CHART
-from marquee.session import small_table, using_settings
-from marquee.store.folders import exists, matching
-from marquee.store.partitioned import DAILY, listing_settings, write_folders
+from marquee.operators.merge import tag_slice, union_slices
+from marquee.schemas import RAW_CHART, TEXT, schema_of
+from marquee.store.folders import exists, read_matching
+from marquee.store.partitioned import DAILY, write_folders
 
 _FILE_SCHEMA = StructType([field for field in RAW_CHART if field.name not in ("dt", "slice_name", *LABEL_COLUMNS)])
-_DAY_AND_PARAMETER = r"/dt=([0-9]{8})/(?:([^/]+)/)?[^/]+\z"
 
 
 def write_mixed_layout(raw: DataFrame, root: str) -> None:
@@ -36,11 +34,11 @@ def write_mixed_layout(raw: DataFrame, root: str) -> None:
 
 def read_mixed_layout(spark: SparkSession, root: str, days: Collection[str] | None = None) -> DataFrame:
     """``days``, or all days, as one raw chart. A label that a row's folders do not name is null."""
-    folders = [folder for folder in matching(spark, root, "dt=*") if days is None or DAILY.period(folder) in days]
-    if not folders:
-        return small_table(spark, RAW_CHART)
-    paths = [root] if days is None else [f"{root}/{folder}" for folder in folders]
-    with using_settings(spark, listing_settings(spark)):
-        files = spark.read.schema(_FILE_SCHEMA).option("recursiveFileLookup", True).parquet(*paths)
-    day, parameter = (F.regexp_extract("_metadata.file_path", _DAY_AND_PARAMETER, group) for group in (1, 2))
-    return tag_slice(files.withColumns({"dt": day, "url_param": parameter})).select(RAW_CHART.names)
+    day_folders = "dt=*" if days is None else "{" + ",".join(DAILY.folder(day) for day in sorted(days)) + "}"
+    plain = read_matching(spark, root, f"{day_folders}/*.parquet", schema_of(_FILE_SCHEMA, dt=TEXT))
+    parts = [plain.withColumn("url_param", F.lit(""))]
+    for label in LABELS:
+        schema = schema_of(_FILE_SCHEMA, dt=TEXT, **{label.parameter: TEXT})
+        labelled = read_matching(spark, root, f"{day_folders}/{label.parameter}=*", schema)
+        parts.append(labelled.withColumn("url_param", F.concat(F.lit(f"{label.parameter}="), label.parameter)))
+    return tag_slice(union_slices(parts)).select(RAW_CHART.names)

@@ -70,6 +70,11 @@ def is_usable() -> Column:
     return F.col("reason").isNull()
 
 
+def without_usable_bodies(judged: DataFrame) -> DataFrame:
+    """Blank the bodies whose records have been taken out; they would only double the size of a cache."""
+    return judged.withColumn("body", F.when(~is_usable(), F.col("body")))
+
+
 def latest_usable(judged: DataFrame) -> DataFrame:
     """The answer that counts for each request: its latest usable one. A later failure does not displace it."""
     usable = judged.where(is_usable()).select("request_id", "response_id", "dt", "url_param", "fetched_at", "records")

@@ -1,12 +1,21 @@
-"""Looking at folders on any file system that the session can reach."""
+"""Looking at and reading folders on any file system that the session can reach."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from marquee.session import small_table, using_settings
+
+# On ``file:`` paths Hadoop puts a checksum file beside every file. Parquet pages carry checksums of their own.
+WRITE_OPTIONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -21,3 +30,26 @@ def matching(spark: SparkSession, root: str, pattern: str) -> list[str]:
     depth = pattern.count("/") + 1
     paths = (status.getPath().toString() for status in file_system.globStatus(location) or ())
     return ["/".join(path.split("/")[-depth:]) for path in paths]
+
+
+def read_folders(
+    spark: SparkSession, root: str, folders: Sequence[str], schema: StructType, file_format: str = "parquet"
+) -> DataFrame:
+    """The files in ``folders``, which are relative to ``root``, with ``column=value`` names read as columns."""
+    if not folders:
+        return small_table(spark, schema)
+    reader = spark.read.format(file_format).schema(schema).option("basePath", root)
+    # Many folders are listed with a task per core rather than with a task per folder.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    with using_settings(spark, listing):
+        return reader.load([f"{root}/{folder}" for folder in folders])
+
+
+def read_matching(spark: SparkSession, root: str, pattern: str, schema: StructType) -> DataFrame:
+    """The Parquet files or folders under ``root`` that match a glob; no rows if nothing does."""
+    try:
+        return read_folders(spark, root, [pattern], schema)
+    except AnalysisException as failure:
+        if failure.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return small_table(spark, schema)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.schemas import MARKERS
 from marquee.session import small_table
-from marquee.store.folders import matching
+from marquee.store.folders import WRITE_OPTIONS, exists, read_folders
 
 INGEST, MERGE, ENRICH, DIMENSION = "ingest", "merge", "enrich", "dimension"
 
@@ -56,9 +56,7 @@ class MarkerLog:
 
     def read(self) -> DataFrame:
         """Every marker written so far."""
-        if not matching(self.spark, self.root, "*.parquet"):
-            return small_table(self.spark, MARKERS)
-        return self.spark.read.schema(MARKERS).parquet(self.root)
+        return read_folders(self.spark, self.root, [""] if exists(self.spark, self.root) else [], MARKERS)
 
     def progress(self) -> Progress:
         """The state of every dataset and day, as of now."""
@@ -69,7 +67,7 @@ class MarkerLog:
         if days:
             now = datetime.now(UTC)
             markers = small_table(self.spark, MARKERS, [(dataset, day, now) for day in sorted(days)])
-            markers.coalesce(1).write.mode("append").parquet(self.root)
+            markers.coalesce(1).write.mode("append").options(**WRITE_OPTIONS).parquet(self.root)
 
     def withdraw(self, dataset: str, days: Collection[str]) -> None:
         """Declare ``days`` of ``dataset`` unfinished, whatever earlier runs have marked."""

@@ -1,27 +1,24 @@
 """Parquet tables with one folder per day, hour or month."""
 
+import dataclasses
 import re
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marquee.periods import in_periods
 from marquee.schemas import TEXT, schema_of
-from marquee.session import small_table, using_settings
-from marquee.store.folders import exists, matching
+from marquee.session import concurrently, using_settings
+from marquee.store.folders import WRITE_OPTIONS, exists, matching, read_folders
 from marquee.store.scratch import Scratch
 
 # The folder name that Spark gives to a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_CONCURRENT_OVERWRITES = 8
-# On ``file:`` paths Hadoop puts a checksum file beside every file. Parquet pages carry checksums of their own.
-_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 @dataclass(frozen=True)
@@ -52,11 +49,6 @@ DAILY = Grain({"dt": 8})
 HOURLY = Grain({"year": 4, "month": 2, "day": 2, "hour": 2})
 
 
-def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """List many folders with a task per core rather than with a task per folder."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-
-
 def write_folders(
     rows: DataFrame,
     root: str,
@@ -71,7 +63,7 @@ def write_folders(
     folder costs the same however few bytes it holds, so small outputs are not merged into fewer tasks than cores.
     """
     writer = rows.hint("rebalance", *grain.levels).write.format(file_format).partitionBy(*grain.levels, *within)
-    writer = writer.mode("overwrite" if overwrite else "append").options(**_NO_CHECKSUM_FILES)
+    writer = writer.mode("overwrite" if overwrite else "append").options(**WRITE_OPTIONS)
     with using_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}):
         writer.option("partitionOverwriteMode", "dynamic").save(root)
 
@@ -93,6 +85,11 @@ class PartitionedTable:
     def _folders(self, columns: Iterable[str]) -> list[str]:
         return matching(self.spark, self.root, "/".join(f"{column}=*" for column in columns))
 
+    def widened(self, schema: StructType) -> Self:
+        """The same table with those columns of ``schema`` added that it does not declare yet."""
+        added = StructType([field for field in schema if field.name not in self.schema.names])
+        return dataclasses.replace(self, schema=schema_of(self.schema, added))
+
     def periods(self) -> list[str]:
         """Keys of the stored periods, in order."""
         return sorted(self.grain.period(folder) for folder in self._folders(self.grain.levels))
@@ -101,12 +98,8 @@ class PartitionedTable:
         """The rows of ``periods``, or all rows. Files of other periods are neither opened nor listed."""
         stored = set(self.periods())
         wanted = stored if periods is None else stored.intersection(periods)
-        if not wanted:
-            return small_table(self.spark, self.schema)
-        paths = [self.root] if wanted == stored else [self._path(period) for period in sorted(wanted)]
-        with using_settings(self.spark, listing_settings(self.spark)):
-            rows = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths)
-        return rows.select(self.schema.names)
+        folders = [""] if stored and wanted == stored else [self.grain.folder(period) for period in sorted(wanted)]
+        return read_folders(self.spark, self.root, folders, self.schema).select(self.schema.names)
 
     def replace(self, rows: DataFrame, periods: Collection[str] | None = None, staged: bool = False) -> None:
         """Make ``periods`` hold exactly ``rows`` and leave all other periods untouched.
@@ -164,14 +157,12 @@ class PartitionedTable:
     def _overwrite_whole(self, rows: DataFrame, periods: Sequence[str]) -> None:
         """Overwrite each period's folder with its new rows. Spark loads nothing if it cannot clear the folder."""
 
-        @inheritable_thread_target(self.spark)
         def overwrite(period: str) -> None:
             own_rows = rows.where(in_periods([period], self.grain.key_sql)).drop(*self.grain.levels)
-            writer = own_rows.hint("rebalance", *self.within).write.partitionBy(*self.within)
+            writer = own_rows.hint("rebalance", *self.within).write.partitionBy(*self.within).options(**WRITE_OPTIONS)
             writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._path(period))
 
-        with ThreadPoolExecutor(_CONCURRENT_OVERWRITES) as pool:
-            list(pool.map(overwrite, periods))
+        concurrently(self.spark, overwrite, periods)
 
 
 class BatchLog:

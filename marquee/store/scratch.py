@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.store.folders import hadoop_path
+from marquee.store.folders import WRITE_OPTIONS, hadoop_path
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -27,11 +27,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 class Scratch:
-    """Intermediate tables that cut lineage and outlive any executor.
-
-    As a context manager it removes its own folder at the end. Otherwise the tables stay, because a lazy
-    result still reads them.
-    """
+    """Intermediate tables that cut lineage and outlive any executor, for the length of a ``with`` block."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
@@ -45,12 +41,37 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return them as a scan of the written files."""
         path = self.path()
-        rows.write.parquet(path)
+        rows.write.options(**WRITE_OPTIONS).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def remove(self) -> None:
+        """Remove the folder, which this object has named and created itself."""
+        file_system, own_folder = hadoop_path(self._spark, self._folder)
+        file_system.delete(own_folder, True)
+
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *failure) -> None:
-        file_system, own_folder = hadoop_path(self._spark, self._folder)
-        file_system.delete(own_folder, True)
+        self.remove()
+
+
+_lasting: list[Scratch] = []
+
+
+def lasting_scratch(spark: SparkSession) -> Scratch:
+    """Working space for tables that a lazy result still reads. It stays until ``remove_lasting_scratch``."""
+    scratch = Scratch(spark)
+    _lasting.append(scratch)
+    return scratch
+
+
+def keep(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into lasting scratch, for a plan that reads them several times."""
+    return lasting_scratch(rows.sparkSession).keep(rows)
+
+
+def remove_lasting_scratch() -> None:
+    """Remove what this process has kept so far. Call it once the results have been written or read."""
+    while _lasting:
+        _lasting.pop().remove()

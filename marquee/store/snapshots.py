@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from marquee.schemas import INT, schema_of
 from marquee.session import small_table
-from marquee.store.folders import matching
+from marquee.store.folders import WRITE_OPTIONS, matching
 
 
 class CorruptSnapshotError(RuntimeError):
@@ -66,7 +66,7 @@ class SnapshotTable:
     def publish(self, rows: DataFrame) -> int:
         """Write ``rows`` as the next version and return its number. They may be derived from the current one."""
         version = max(self._numbers("version=*"), default=0) + 1
-        writer = rows.select(self.schema.names).to(self.schema).write
+        writer = rows.select(self.schema.names).to(self.schema).write.options(**WRITE_OPTIONS)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._path(version))
         return version
 

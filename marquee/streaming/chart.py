@@ -1,7 +1,6 @@
 """Streams over feed responses and raw chart rows."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators.merge import drop_slice_columns, merge_slices
@@ -16,6 +15,7 @@ from marquee.sources.responses import (
     latest_answers,
     latest_usable,
     request_outcomes,
+    without_usable_bodies,
 )
 from marquee.store.partitioned import BatchLog, PartitionedTable
 from marquee.streaming.batches import DayRefresher, Run
@@ -30,8 +30,7 @@ def land_responses(
     refresh = DayRefresher(run, raw, latest_usable, lambda answers: landed_rows(latest_answers(answers)))
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        judged = judge(batch, record_path)
-        with cached(judged.withColumn("body", F.when(~is_usable(), F.col("body")))) as judged:
+        with cached(without_usable_bodies(judge(batch, record_path))) as judged:
             rejected.add(judged.where(~is_usable()), str(batch_id))
             refresh(judged, batch_id)
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.functions.labels import FILM_KEY
-from marquee.operators.dimension import always_known, fold
+from marquee.operators.dimension import fold
 from marquee.periods import in_periods, periods_in
-from marquee.plans.enrichment import DayReader, enrich_released
+from marquee.plans.enrichment import DayReader, enrich_released, known_labels
 from marquee.schemas import INSTANT, LONG, TEXT, schema_of
 from marquee.session import cached
 from marquee.store.charts import ChartStore
@@ -49,8 +49,7 @@ def follow_dimension(
     """Fold each merged day into a dated dimension that starts as ``seed``, and publish it after every batch."""
 
     def fold_in(batch: DataFrame, _: int) -> None:
-        known = dimension.read() if seed is None or dimension.exists() else always_known(seed)
-        dimension.publish(fold(known, read_days(periods_in(batch))))
+        dimension.publish(fold(known_labels(dimension, seed), read_days(periods_in(batch))))
 
     return run.each_batch(_merges(markers), fold_in)
 
