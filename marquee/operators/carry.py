@@ -1,30 +1,46 @@
-"""Carrying a value forward in time within a key, also for a key with a very long history."""
+"""Carrying values forward in time within a key, also for a key with a very long history.
+
+Time is cut into hours. A row looks back within its own hour and takes the rest from what earlier hours hand over,
+so one window covers one hour of a key and the other has one row per hour. Keys and instant must identify a row.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marquee.functions.timekeys import HOUR_SECONDS
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], instant: str, value: Column, name: str, span_seconds: int = HOUR_SECONDS
-) -> DataFrame:
-    """Add as ``name`` the non-null ``value`` of the key's latest earlier row. Keys and instant identify a row.
+def _hour_of(instant: str) -> Column:
+    return F.floor(F.unix_seconds(instant) / HOUR_SECONDS)
+
+
+def _earlier(keys: Sequence[str], order: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def with_previous(rows: DataFrame, keys: Sequence[str], instant: str, value: Column, name: str) -> DataFrame:
+    """Add as ``name`` the non-null ``value`` of the key's latest earlier row."""
+    hour_keys = [*keys, "_hour"]
+    hours = rows.withColumns({"_hour": _hour_of(instant), "_value": value})
+    handed_over = (
+        hours.groupBy(hour_keys)
+        .agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), F.col(instant))).alias("_closing"))
+        .select(*hour_keys, F.last("_closing", ignorenulls=True).over(_earlier(keys, "_hour")).alias("_handed_over"))
+    )
+    previous = F.coalesce(F.last("_value", ignorenulls=True).over(_earlier(hour_keys, instant)), "_handed_over")
+    return hours.join(handed_over, hour_keys, "left").select(*rows.columns, previous.alias(name))
+
 
-    Time is cut into spans. A row looks within its own span and otherwise takes what earlier spans hand over,
-    so one window covers one span of a key and the other has one row per span.
-    """
-    keys, earlier = list(keys), (Window.unboundedPreceding, -1)
-    spanned = rows.withColumns({"_span": F.floor(F.unix_seconds(instant) / span_seconds), "_value": value})
-    closing = F.max_by("_value", F.when(F.col("_value").isNotNull(), F.col(instant)))
-    earlier_spans = Window.partitionBy(keys).orderBy("_span").rowsBetween(*earlier)
+def with_running_total(rows: DataFrame, keys: Sequence[str], instant: str, amount: str, name: str) -> DataFrame:
+    """Add as ``name`` the sum of the key's ``amount`` up to and including each row."""
+    hour_keys = [*keys, "_hour"]
+    hours = rows.withColumn("_hour", _hour_of(instant))
     handed_over = (
-        spanned.groupBy(*keys, "_span")
-        .agg(closing.alias("_closing"))
-        .select(*keys, "_span", F.last("_closing", ignorenulls=True).over(earlier_spans).alias("_handed_over"))
+        hours.groupBy(hour_keys)
+        .agg(F.sum(amount).alias("_closing"))
+        .select(*hour_keys, F.sum("_closing").over(_earlier(keys, "_hour")).alias("_handed_over"))
     )
-    own_span = Window.partitionBy(*keys, "_span").orderBy(instant).rowsBetween(*earlier)
-    previous = F.coalesce(F.last("_value", ignorenulls=True).over(own_span), "_handed_over")
-    return spanned.join(handed_over, [*keys, "_span"], "left").select(*rows.columns, previous.alias(name))
+    total = F.sum(amount).over(Window.partitionBy(hour_keys).orderBy(instant)) + F.coalesce("_handed_over", F.lit(0))
+    return hours.join(handed_over, hour_keys, "left").select(*rows.columns, total.alias(name))

@@ -78,6 +78,14 @@ def ingest(
     return report
 
 
+def adopt(raw: DataFrame, store: ChartStore) -> list[str]:
+    """Take over the days of a raw chart that was landed elsewhere, mark them as ready to merge, and return them."""
+    days = periods_in(raw)
+    with store.markers.writing(INGEST, days):
+        store.raw.replace(raw.to(store.raw.schema), days)
+    return days
+
+
 def merge(raw: DataFrame, store: ChartStore, days: Collection[str] | None = None) -> list[str]:
     """Replace ``days``, by default all that ``raw`` holds, in the merged chart, then mark and return them.
 

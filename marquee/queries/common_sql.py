@@ -44,3 +44,12 @@ def in_seoul(instant: str, pattern: str = "%Y%m%d%H") -> str:
 def next_day_at(clock: str) -> str:
     """The instant at which UTC clocks show ``clock`` on the day after ``dt``."""
     return f"timezone('UTC', strptime(dt || ' {clock}', '%Y%m%d %H:%M') + INTERVAL 1 DAY)"
+
+
+def schedule_interval(instant: str, cadence: str) -> str:
+    """The columns ``interval_start`` and ``step`` of the schedule interval that holds an instant."""
+    return f"""
+    if({cadence} = 'daily', date_trunc('day', {instant} - INTERVAL 610 MINUTE) + INTERVAL 610 MINUTE,
+        date_trunc('hour', {instant})) AS interval_start,
+    if({cadence} = 'daily', INTERVAL 24 HOUR, INTERVAL 1 HOUR) AS step
+    """

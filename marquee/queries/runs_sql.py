@@ -1,14 +1,6 @@
 """The results of ``runs`` as DuckDB SQL."""
 
-from marquee.queries.common_sql import in_seoul
-
-
-def _interval(instant: str, cadence: str) -> str:
-    return f"""
-    if({cadence} = 'daily', date_trunc('day', {instant} - INTERVAL 610 MINUTE) + INTERVAL 610 MINUTE,
-        date_trunc('hour', {instant})) AS interval_start,
-    if({cadence} = 'daily', INTERVAL 24 HOUR, INTERVAL 1 HOUR) AS step
-    """
+from marquee.queries.common_sql import in_seoul, schedule_interval
 
 
 def _spellings(instant: str) -> str:
@@ -19,7 +11,7 @@ def _spellings(instant: str) -> str:
     """
 
 
-_RUNS = f"SELECT DISTINCT workflow, cadence, logical_ts, {_interval('logical_ts', 'cadence')} FROM task_runs"
+_RUNS = f"SELECT DISTINCT workflow, cadence, logical_ts, {schedule_interval('logical_ts', 'cadence')} FROM task_runs"
 
 DATE_SPELLINGS = f"SELECT attempt_id, logical_ts, {_spellings('logical_ts')} FROM task_runs"
 
@@ -59,13 +51,13 @@ SELECT grain, interval_start, interval_start + step AS interval_end, count(DISTI
     count(DISTINCT attempt_id) FILTER (outcome = 'failed') AS failures,
     count(DISTINCT attempt_id) FILTER (try_number > 1) AS retries, count(DISTINCT workflow) AS workflows
 FROM (
-    SELECT *, {_interval("started_at", "grain")}
+    SELECT *, {schedule_interval("started_at", "grain")}
     FROM (SELECT *, unnest(['hourly', 'daily']) AS grain FROM task_runs WHERE started_at IS NOT NULL)
 ) GROUP BY ALL
 """
 
 INTERVALS_TO_CATCH_UP = f"""
-WITH tries AS (SELECT *, {_interval("logical_ts", "cadence")} FROM task_runs), expected AS (
+WITH tries AS (SELECT *, {schedule_interval("logical_ts", "cadence")} FROM task_runs), expected AS (
     SELECT workflow, cadence, step_name,
         unnest(generate_series(min(interval_start), max(interval_start), min(step))) AS interval_start
     FROM tries GROUP BY workflow, cadence, step_name

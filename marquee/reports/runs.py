@@ -17,14 +17,15 @@ from marquee.functions.timekeys import (
 from marquee.operators.carry import with_previous
 
 RUN_KEY = ["workflow", "cadence", "logical_ts"]
-_STEP_KEY = ["workflow", "cadence", "step_name"]
+STEP_KEY = ["workflow", "cadence", "step_name"]
 
 
 def _own_interval(steps: int = 0) -> Column:
     return interval_start("logical_ts", F.col("cadence"), steps)
 
 
-def _ended_well() -> Column:
+def ended_well() -> Column:
+    """Whether a try succeeded or was skipped; either lets the workflow go on."""
     return F.coalesce(F.col("outcome").isin("success", "skipped"), F.lit(False))
 
 
@@ -80,20 +81,20 @@ def catch_up_list(log: DataFrame) -> DataFrame:
 
     Each attempted interval spells out the gap that follows it, so there is no full calendar to join.
     """
-    attempted = log.groupBy(*_STEP_KEY, F.unix_seconds(_own_interval()).alias("start")).agg(
+    attempted = log.groupBy(*STEP_KEY, F.unix_seconds(_own_interval()).alias("start")).agg(
         F.count_distinct("attempt_id").alias("attempts"),
-        F.bool_or(_ended_well()).alias("ended_well"),
+        F.bool_or(ended_well()).alias("ended_well"),
         F.bool_or(F.col("outcome") == "failed").alias("failed"),
     )
     length = interval_seconds(F.col("cadence")).cast("long")
-    gap_end = F.coalesce(F.lead("start").over(Window.partitionBy(_STEP_KEY).orderBy("start")) - length, "start")
+    gap_end = F.coalesce(F.lead("start").over(Window.partitionBy(STEP_KEY).orderBy("start")) - length, "start")
     never_ran = F.col("second") > F.col("start")
     return (
         attempted.withColumn("gap_end", gap_end)
         .withColumn("second", F.explode(F.sequence("start", "gap_end", length)))
         .where(never_ran | ~F.col("ended_well"))
         .select(
-            *_STEP_KEY,
+            *STEP_KEY,
             F.timestamp_seconds("second").alias("interval_start"),
             F.when(never_ran, 0).otherwise(F.col("attempts")).alias("attempts"),
             F.when(never_ran, "never_ran").when(F.col("failed"), "failed").otherwise("unfinished").alias("reason"),
@@ -106,7 +107,7 @@ def resume_points(log: DataFrame) -> DataFrame:
     span = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
     runs = (
         log.groupBy("workflow", "logical_ts", "step_name")
-        .agg(F.max_by(_ended_well(), "attempt_id").alias("succeeded"), *span)
+        .agg(F.max_by(ended_well(), "attempt_id").alias("succeeded"), *span)
         .groupBy("workflow", "logical_ts")
         .agg(F.bool_and("succeeded").alias("succeeded"), *span)
     )

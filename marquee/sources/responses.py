@@ -25,6 +25,8 @@ MEMBERS = {
     "audi_cnt": "audiCnt",
     "scrn_cnt": "scrnCnt",
 }
+# Why a response can be unusable, in the order in which it is checked.
+REASONS = ("no_answer", "http_error", "no_body", "invalid_json", "no_records")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "_end_of_body"

@@ -1,6 +1,7 @@
 """The input tables of a data folder, each stored as ``<name>.parquet``, a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from marquee import schemas
 
@@ -20,10 +21,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """An input table as a stream that picks up its files as they appear."""
-    reader = spark.readStream.schema(TABLES[name])
+def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files at ``path`` as a stream that picks them up as they appear."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table as a stream."""
     # The file source insists on a folder unless it is given a glob.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return stream_files(spark, f"{data_dir}/{{{name}.parquet}}", TABLES[name])

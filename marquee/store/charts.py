@@ -9,18 +9,19 @@ from pyspark.sql.types import StructType
 from marquee import schemas
 from marquee.functions.labels import LABEL_COLUMNS
 from marquee.store.markers import MarkerLog
-from marquee.store.partitioned import PartitionedTable
+from marquee.store.partitioned import BatchLog, PartitionedTable
 from marquee.store.snapshots import SnapshotTable
 
 
 @dataclass(frozen=True)
 class ChartStore:
-    """The chart at each stage, the two dimensions, and the markers that connect the stages.
+    """The feed's recorded responses, the chart at each stage, the two dimensions, and the markers that connect the stages.
 
     ``labels`` is the dimension from which days are enriched; it remembers when each label became known.
     ``films`` is the one handed to consumers, with a row for each film that has been on the enriched chart.
     """
 
+    responses: BatchLog
     rejected: PartitionedTable
     raw: PartitionedTable
     merged: PartitionedTable
@@ -36,6 +37,7 @@ class ChartStore:
         raw = schemas.schema_of(schemas.LANDED_CHART, extra)
         merged = schemas.schema_of(schemas.MERGED_CHART, extra)
         return cls(
+            responses=BatchLog(spark, f"{root}/responses", schemas.RESPONSES),
             rejected=PartitionedTable(spark, f"{root}/rejected", schemas.REJECTED_RESPONSES),
             raw=PartitionedTable(spark, f"{root}/raw", raw, within=("slice_name",)),
             merged=PartitionedTable(spark, f"{root}/merged", merged),
