@@ -41,11 +41,12 @@ def cluster_shapes(raw: DataFrame, centres: SnapshotTable, clusters: int = 4, se
     A centre is the mean shape of its films, and ``distance`` a film's squared distance from its own centre.
     """
     shapes = keep(first_week_shapes(raw))
-    if shapes.isEmpty():
-        assigned = shapes.withColumn("cluster", F.lit(0))
-    else:
+    if shapes.select(F.min("shape") < F.max("shape")).first()[0]:
         points = shapes.withColumn("features", array_to_vector(F.col("shape")))
         assigned = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster").fit(points).transform(points)
+    else:
+        # k-means fails unless it has two different points.
+        assigned = shapes.withColumn("cluster", F.lit(0))
 
     mean_shape = F.array(*(F.avg(F.col("shape")[age]) for age in _WEEK))
     centres.publish(assigned.groupBy("cluster").agg(F.count("*").alias("films"), mean_shape.alias("centre")))

@@ -33,7 +33,7 @@ def backfill(
     enrich(store.merged.read, store.markers.read(), store, report.complete, seed)
 
     progress = store.markers.progress()
-    enriched, folded = progress.done(ENRICH), progress.up_to_date(DIMENSION, progress, ENRICH)
+    enriched, folded = progress.done(ENRICH), progress.up_to_date(DIMENSION, progress.moments(ENRICH))
     if new := enriched - folded:
         # Appending never revises a label, so it suits only days that follow all that have been seen before.
         seen = progress.done(DIMENSION) | progress.unfinished(DIMENSION)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marquee.functions.slices import SLICES
 from marquee.operators.merge import merge_slices
@@ -27,6 +28,9 @@ from marquee.store.partitioned import BatchLog
 
 log = logging.getLogger(__name__)
 
+# Logged with each landed day: when the newest response behind it was fetched.
+_NEWEST_RESPONSE = f"{INGEST}.newest_response"
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -49,6 +53,10 @@ def fetch_unmarked(
     return request_results(tries, record_path)
 
 
+def _newest_responses(responses: DataFrame, days: Collection[str]) -> dict[str, int]:
+    return dict(responses.where(in_periods(days)).groupBy("dt").agg(F.max(F.unix_micros("fetched_at"))).collect())
+
+
 def ingest(
     responses: DataFrame,
     store: ChartStore,
@@ -72,6 +80,7 @@ def ingest(
         landing = report.complete if only_complete else list(answered)
         store.markers.withdraw(INGEST, landing)
         store.raw.replace(landed_rows(latest_usable(judged.where(in_periods(landing)))).to(store.raw.schema), landing)
+        store.markers.record(_NEWEST_RESPONSE, _newest_responses(judged, report.complete))
         store.markers.mark(INGEST, report.complete)
     if report.incomplete:
         log.warning("incomplete days, not published: %s", ", ".join(report.incomplete))
@@ -104,10 +113,12 @@ def load_days(
 ) -> LoadReport:
     """Land ``days``, and merge and mark those whose five slices all arrived.
 
-    A restart picks each day up at the first stage that it has not finished; ``redo`` loads finished days anew.
+    A restart picks each day up at the first stage that it has not finished. A finished day is loaded anew if a
+    newer response has come for it, as when provisional figures are revised, or if ``redo`` is set.
     """
-    asked = set(days)
-    landed = set() if redo else asked & store.markers.progress().done(INGEST)
+    asked, progress = set(days), store.markers.progress()
+    landed = set() if redo else asked & progress.done(INGEST)
+    landed &= progress.up_to_date(_NEWEST_RESPONSE, _newest_responses(responses, landed))
     report = ingest(responses, store, asked - landed, record_path)
     landed.update(report.complete)
 
@@ -116,6 +127,6 @@ def load_days(
     if retracted := progress.done(MERGE).union(progress.unfinished(MERGE)).intersection(report.incomplete):
         store.markers.withdraw(MERGE, retracted)
         store.merged.replace(store.merged.read([]), retracted)
-    unmerged = landed - progress.up_to_date(MERGE, progress, INGEST)
+    unmerged = landed - progress.up_to_date(MERGE, progress.moments(INGEST))
     merge(store.raw.read(unmerged), store, unmerged)
     return LoadReport(sorted(landed), report.incomplete, report.absent)

@@ -61,7 +61,7 @@ def enrich(
     if pending:
         log.warning("%d days are still waiting for their merge, the first being %s", len(pending), pending[0])
     if not redo:
-        released -= store.markers.progress().up_to_date(ENRICH, upstream, MERGE)
+        released -= store.markers.progress().up_to_date(ENRICH, upstream.moments(MERGE))
     restated = enrich_released(read_merged, store, released, seed)
     return EnrichReport(sorted(released), restated, pending)
 

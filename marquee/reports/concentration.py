@@ -48,12 +48,13 @@ def concentration_distributed(day: DataFrame, portion: float) -> DataFrame:
 
     middle = (F.col("row_count") + 1) / 2
     surplus = F.col("drawn_so_far") - portion * F.col("audience")
+    reaches_portion = (surplus >= 0) & (surplus < F.col("drawn"))
     return (
         running.join(totals, groups)
         .groupBy(*groups, "row_count", "audience")
         .agg(
             (value_at(F.floor(middle)) / 2 + value_at(F.ceil(middle)) / 2).alias("median_audience"),
-            F.min(F.when(surplus >= 0, F.col("rows_so_far") - F.floor(surplus / value))).alias("rows_for_half"),
+            F.min(F.when(reaches_portion, F.col("rows_so_far") - F.floor(surplus / value))).alias("rows_for_half"),
             (F.max(value) / F.col("audience")).alias("top_share"),
         )
     )

@@ -14,7 +14,7 @@ from marquee.periods import in_periods
 from marquee.schemas import TEXT, schema_of
 from marquee.session import small_table
 from marquee.sources.responses import MEMBERS, day_completeness, is_usable, landed_rows, latest_usable
-from marquee.store.markers import ENRICH, MERGE
+from marquee.store.markers import ENRICH, MERGE, opening
 
 _COMPARED_WEEKS = 4
 
@@ -31,16 +31,21 @@ def backfill_plan(raw: DataFrame, days: Collection[str]) -> DataFrame:
 def day_status(raw: DataFrame, markers: DataFrame) -> DataFrame:
     """Where each day stands, and whether consumers may see its rows or these are held back.
 
-    A day is ``waiting`` for its merge, ``pending`` enrichment, ``stale`` if merged again since, or ``done``.
+    A day is ``waiting`` for its merge, ``pending`` enrichment, ``stale`` if merged again since, or ``done``. A
+    marker does not count while its day is being written again.
     """
 
     def marked(dataset: str) -> Column:
         return F.when(F.col("dataset") == dataset, F.col("done_at"))
 
+    def finished_at(dataset: str) -> Column:
+        finished = F.max(marked(dataset))
+        return F.when(F.max(marked(opening(dataset))) > finished, None).otherwise(finished)
+
     times = markers.groupBy("dt").agg(
         F.min(marked(MERGE)).alias("first_merged_at"),
-        F.max(marked(MERGE)).alias("merged_at"),
-        F.max(marked(ENRICH)).alias("enriched_at"),
+        finished_at(MERGE).alias("merged_at"),
+        finished_at(ENRICH).alias("enriched_at"),
     )
     waiting, rows = F.col("merged_at").isNull(), F.coalesce("count", F.lit(0))
     status = (

@@ -1,14 +1,17 @@
 """Making sense of the chart feed's responses: which are usable, what they list, and which days they complete."""
 
+from functools import reduce
+from operator import getitem
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from marquee.functions.parsing import parse_as
 from marquee.functions.slices import SLICES
 from marquee.operators.merge import tag_slice
 from marquee.operators.ranking import latest_within
-from marquee.schemas import LANDED_CHART, RAW_CHART, TEXT
+from marquee.schemas import FLAG, LANDED_CHART, RAW_CHART, TEXT
 
 RECORD_PATH = "result.rows"
 
@@ -30,19 +33,23 @@ REASONS = ("no_answer", "http_error", "no_body", "invalid_json", "no_records")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "_end_of_body"
+_CLOSING = f'{{"{_END}":true}}'
 
 
-def _parse_body(path: list[str]) -> Column:
+def _parse_body(document: DataType) -> Column:
     """The body as the first of two JSON documents.
 
     Spark stops reading after the first complete value, and may salvage parts of a broken one. A closing
     document is therefore appended: the body is valid JSON only if the parser gets that far.
     """
+    return F.from_json(F.concat(F.lit("["), "body", F.lit(f",{_CLOSING}]")), ArrayType(document), _STRICT_JSON)
+
+
+def _envelope(path: list[str]) -> StructType:
     document = ArrayType(MapType(TEXT, TEXT))
     for member in reversed(path):
         document = StructType().add(member, document)
-    text = F.concat(F.lit("["), "body", F.lit(f',{{"{_END}":true}}]'))
-    return F.from_json(text, ArrayType(document.add(_END, BooleanType())), _STRICT_JSON)
+    return document.add(_END, FLAG)
 
 
 def judge(responses: DataFrame, record_path: str = RECORD_PATH) -> DataFrame:
@@ -50,21 +57,20 @@ def judge(responses: DataFrame, record_path: str = RECORD_PATH) -> DataFrame:
 
     A response is usable if its status is 200 and its body is valid JSON with an array at ``record_path``.
     """
-    path = record_path.split(".")
-    parsed = F.col("_parsed")
-    records = F.get(parsed, 0)
-    for member in path:
-        records = records[member]
+    path, parsed, status = record_path.split("."), F.col("_parsed"), F.col("http_status")
+    records = reduce(getitem, path, F.get(parsed, 0))
+    usable = (status == 200) & (F.size(parsed) == 2) & F.get(parsed, 1)[_END] & records.isNotNull()
     reason = (
-        F.when(F.col("http_status").isNull(), "no_answer")
-        .when(F.col("http_status") != 200, "http_error")
+        F.when(usable, None)
+        .when(status.isNull(), "no_answer")
+        .when(status != 200, "http_error")
         .when(F.col("body").isNull(), "no_body")
-        .when((F.size(parsed) != 2) | F.get(parsed, 1)[_END].isNull(), "invalid_json")
-        .when(records.isNull(), "no_records")
+        .when(F.slice(_parse_body(TEXT), 2, 2) == F.lit([_CLOSING]), "no_records")
+        .otherwise("invalid_json")
     )
     # Behind a generator, the body is parsed once; as a plain column it would be parsed again by every filter.
-    once = responses.withColumn("_parsed", F.explode(F.array(_parse_body(path))))
-    return once.withColumns({"records": F.when(reason.isNull(), records), "reason": reason}).drop("_parsed")
+    once = responses.withColumn("_parsed", F.explode(F.array(_parse_body(_envelope(path)))))
+    return once.withColumns({"records": F.when(usable, records), "reason": reason}).drop("_parsed")
 
 
 def is_usable() -> Column:

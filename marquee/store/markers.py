@@ -3,10 +3,10 @@
 A marker is a row rather than an empty file, so markers can be joined, audited and read as a stream.
 """
 
-from collections.abc import Collection, Iterator
+import time
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,8 @@ from marquee.store.folders import WRITE_OPTIONS, exists, read_folders
 INGEST, MERGE, ENRICH, DIMENSION = "ingest", "merge", "enrich", "dimension"
 
 
-def _opening(dataset: str) -> str:
+def opening(dataset: str) -> str:
+    """The name under which the start of a write to ``dataset`` is logged."""
     return f"{dataset}.open"
 
 
@@ -29,21 +30,22 @@ class Progress:
         latest = markers.groupBy("dataset", "dt").agg(F.max(F.unix_micros("done_at"))).collect()
         self._latest = {(dataset, day): moment for dataset, day, moment in latest}
 
-    def _marked(self, dataset: str) -> dict[str, int]:
+    def moments(self, dataset: str) -> dict[str, int]:
+        """The latest moment logged for each day, in microseconds since 1970."""
         return {day: moment for (name, day), moment in self._latest.items() if name == dataset}
 
     def unfinished(self, dataset: str) -> set[str]:
         """Days whose last write began and never ended."""
-        finished = self._marked(dataset)
-        return {day for day, opened in self._marked(_opening(dataset)).items() if finished.get(day, -1) < opened}
+        finished = self.moments(dataset)
+        return {day for day, opened in self.moments(opening(dataset)).items() if finished.get(day, -1) < opened}
 
     def done(self, dataset: str) -> set[str]:
         """Days that are safe to read."""
-        return set(self._marked(dataset)) - self.unfinished(dataset)
+        return set(self.moments(dataset)) - self.unfinished(dataset)
 
-    def up_to_date(self, dataset: str, upstream: "Progress", source: str) -> set[str]:
-        """Finished days whose ``source`` has not been written again since."""
-        own, sources = self._marked(dataset), upstream._marked(source)
+    def up_to_date(self, dataset: str, sources: Mapping[str, int]) -> set[str]:
+        """Finished days whose source has not changed since; ``sources`` says when that of each day last did."""
+        own = self.moments(dataset)
         return {day for day in self.done(dataset) if own[day] >= sources.get(day, own[day])}
 
 
@@ -62,16 +64,19 @@ class MarkerLog:
         """The state of every dataset and day, as of now."""
         return Progress(self.read())
 
+    def record(self, dataset: str, moments: Mapping[str, int]) -> None:
+        """Log a moment for each day, in microseconds since 1970."""
+        if moments:
+            markers = small_table(self.spark, MARKERS, [(dataset, *entry) for entry in sorted(moments.items())])
+            markers.coalesce(1).write.mode("append").options(**WRITE_OPTIONS).parquet(self.root)
+
     def mark(self, dataset: str, days: Collection[str]) -> None:
         """Declare ``days`` of ``dataset`` finished."""
-        if days:
-            now = datetime.now(UTC)
-            markers = small_table(self.spark, MARKERS, [(dataset, day, now) for day in sorted(days)])
-            markers.coalesce(1).write.mode("append").options(**WRITE_OPTIONS).parquet(self.root)
+        self.record(dataset, dict.fromkeys(days, time.time_ns() // 1000))
 
     def withdraw(self, dataset: str, days: Collection[str]) -> None:
         """Declare ``days`` of ``dataset`` unfinished, whatever earlier runs have marked."""
-        self.mark(_opening(dataset), days)
+        self.mark(opening(dataset), days)
 
     @contextmanager
     def writing(self, dataset: str, days: Collection[str]) -> Iterator[None]:

@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -22,6 +23,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def answer_to(statement: str, data_dir: str) -> pd.DataFrame:
+    """The rows of a statement."""
+    return connect(data_dir).sql(statement).to_arrow_table().to_pandas()
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
 
