@@ -1,7 +1,7 @@
 """Days, hours and schedule intervals.
 
-Spark formats and truncates timestamps in the session's time zone. These expressions go through epoch
-seconds and zone-less wall-clock times instead, so they give the same answer under any session or machine zone.
+Spark formats and truncates timestamps in the session's time zone. These expressions work on epoch seconds
+instead, so they give the same answer under any session or machine zone.
 """
 
 from pyspark.sql import Column
@@ -16,14 +16,23 @@ DAILY_TURNOVER_SECONDS = 10 * HOUR_SECONDS + 10 * 60
 WAIT_SECONDS = HOUR_SECONDS
 
 
-def _two_digits(number: Column) -> Column:
-    return F.lpad(number.cast("string"), 2, "0")
+def _digits(number: Column, width: int) -> Column:
+    return F.lpad(number.cast("string"), width, "0")
+
+
+def _day_digits(day: Column | str) -> Column:
+    return F.year(day).cast("long") * 10000 + F.month(day) * 100 + F.day(day)
+
+
+def _clock(seconds: Column) -> list[Column]:
+    """The hour, minute and second at which a count of seconds stands within its day."""
+    return [F.pmod(F.floor(seconds / unit), F.lit(limit)) for unit, limit in ((HOUR_SECONDS, 24), (60, 60), (1, 60))]
 
 
 def date_of(key: Column | str = "dt") -> Column:
-    """The date that a ``yyyyMMdd`` key names."""
-    year, month, day = (F.substring(key, start, width).cast("int") for start, width in ((1, 4), (5, 2), (7, 2)))
-    return F.make_date(year, month, day)
+    """The date that a day key or an hour key names."""
+    digits = F.substring(key, 1, 8).cast("int")
+    return F.make_date((digits / 10000).cast("int"), (digits / 100).cast("int") % 100, digits % 100)
 
 
 def day_number(key: Column | str = "dt") -> Column:
@@ -33,7 +42,7 @@ def day_number(key: Column | str = "dt") -> Column:
 
 def day_key(day: Column | str) -> Column:
     """A date as ``yyyyMMdd``."""
-    return F.lpad((F.year(day) * 10000 + F.month(day) * 100 + F.day(day)).cast("string"), 8, "0")
+    return _digits(_day_digits(day), 8)
 
 
 def month_key(key: Column | str = "dt") -> Column:
@@ -56,16 +65,15 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(utc_day_number(instant))
 
 
-def wall_clock(instant: Column | str, zone: str) -> Column:
-    """What clocks in ``zone`` show at an instant, to the second, as a timestamp without zone."""
-    in_utc = F.timestamp_add("SECOND", F.unix_seconds(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
+def _wall_clock(instant: Column | str, zone: str) -> Column:
+    """The instant at which UTC clocks show what clocks in ``zone`` show at ``instant``."""
+    return F.from_utc_timestamp(instant, zone)
 
 
 def hour_key(instant: Column | str, zone: str = SEOUL) -> Column:
     """The local hour of an instant as ``yyyyMMddHH``."""
-    local = wall_clock(instant, zone)
-    return F.concat(day_key(local.cast("date")), _two_digits(F.hour(local)))
+    local = _wall_clock(instant, zone)
+    return _digits(_day_digits(utc_date(local)) * 100 + _clock(F.unix_seconds(local))[0], 10)
 
 
 def hour_parts(key: Column | str) -> dict[str, Column]:
@@ -76,15 +84,14 @@ def hour_parts(key: Column | str) -> dict[str, Column]:
 
 def iso_timestamp(instant: Column | str, zone: str = "UTC") -> Column:
     """An instant as ISO 8601 text with the offset of ``zone``, such as ``2025-03-11T00:00:00+09:00``."""
-    local = wall_clock(instant, zone)
-    offset = (local - wall_clock(instant, "UTC")).cast("interval minute").cast("int")
-    return F.concat(
-        F.translate(local.cast("string"), " ", "T"),
-        F.when(offset < 0, "-").otherwise("+"),
-        _two_digits(F.floor(F.abs(offset) / 60)),
-        F.lit(":"),
-        _two_digits(F.abs(offset) % 60),
+    local = _wall_clock(instant, zone)
+    offset = F.unix_seconds(local) - F.unix_seconds(instant)
+    time_of_day, shift = (
+        F.concat_ws(":", *(_digits(part, 2) for part in parts))
+        for parts in (_clock(F.unix_seconds(local)), _clock(F.abs(offset))[:2])
     )
+    sign = F.when(offset < 0, "-").otherwise("+")
+    return F.concat(utc_date(local).cast("string"), F.lit("T"), time_of_day, sign, shift)
 
 
 def date_keys(instant: Column | str) -> dict[str, Column]:

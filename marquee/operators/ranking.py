@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.skew import by_period_size, per_period, salted_lookup
+from marquee.operators.skew import by_period_size, lookup, per_period
 from marquee.store.scratch import keep
 
 # The rank of a group of tied rows, from its first position, its last position and its number among the groups.
@@ -65,7 +65,7 @@ class Ranking:
         ties = numbered.dropna(subset=keys).groupBy(keys).agg(F.count("*").alias("_tied"))
         running = running_sums(ties, [self.period], self.measure, _last=F.col("_tied"), _group=F.lit(1))
         shared = self._shared(F.col("_last") - F.col("_tied") + 1, F.col("_last"), F.col("_group"))
-        return self._finished(salted_lookup(numbered, running.select(*keys, *shared), keys), rows.columns)
+        return self._finished(lookup(numbered, keep(running.select(*keys, *shared)), keys), rows.columns)
 
     @property
     def _numbers_rows(self) -> bool:

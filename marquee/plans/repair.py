@@ -1,6 +1,8 @@
 """Jobs that keep bad rows out of a stored chart."""
 
 from collections.abc import Collection
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,13 +24,13 @@ _REPAIR_REPORT = schema_of(dt=TEXT, rows_before=LONG, most_copies=LONG, rewritte
 def failed_check() -> Column:
     """The first check that a raw chart row fails; null if it can be keyed, ranked and trusted."""
     code = F.col(FILM_KEY)
-    implied = implied_labels(F.col("slice_name"))
+    as_implied = [F.col(column).eqNullSafe(value) for column, value in implied_labels(F.col("slice_name")).items()]
     return (
         F.when(code.isNull() | (F.trim(code) == ""), "no_code")
         .when(~matches(code, "[0-9A-Z]{8}"), "bad_code")
         .when(F.col("audi_cnt").isNull(), "no_audience")
         .when((F.col("audi_cnt") < 0) | (F.col("sales_amt") < 0), "negative")
-        .when(F.array(*implied) != F.array(*implied.values()), "label_mismatch")
+        .when(~reduce(and_, as_implied), "label_mismatch")
     )
 
 

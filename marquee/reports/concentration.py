@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.ranking import running_sums
+from marquee.operators.skew import per_period
 from marquee.schemas import DOUBLE, LONG, TEXT, schema_of
 
 CONCENTRATION = schema_of(
@@ -50,7 +51,7 @@ def concentration_distributed(day: DataFrame, portion: float) -> DataFrame:
     surplus = F.col("drawn_so_far") - portion * F.col("audience")
     reaches_portion = (surplus >= 0) & (surplus < F.col("drawn"))
     return (
-        running.join(totals, groups)
+        running.join(per_period(totals), groups)
         .groupBy(*groups, "row_count", "audience")
         .agg(
             (value_at(F.floor(middle)) / 2 + value_at(F.ceil(middle)) / 2).alias("median_audience"),

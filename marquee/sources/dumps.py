@@ -9,7 +9,7 @@ from marquee.functions.parsing import matches
 from marquee.functions.timekeys import DAY_SECONDS, HOUR_SECONDS, day_key, day_number, utc_date
 from marquee.schemas import DUMP_LINES, TEXT, schema_of
 from marquee.session import small_table
-from marquee.store.folders import matching, read_folders
+from marquee.store.folders import matching, read_matching
 from marquee.store.partitioned import Grain
 
 # Dumps lie in one folder per UTC hour, such as ``hour=2024030100``.
@@ -26,11 +26,9 @@ def dumped_days(spark: SparkSession, root: str) -> set[str]:
 
 def read_dumps(spark: SparkSession, root: str, days: Collection[str]) -> DataFrame:
     """Every line of the text files of ``days``, with its file and hour. Files may be compressed."""
-    wanted = set(days)
-    folders = [folder for folder in matching(spark, root, "hour=*") if DUMP_FOLDERS.period(folder)[:8] in wanted]
-    if not folders:
+    if not (dumped := dumped_days(spark, root).intersection(days)):
         return small_table(spark, DUMP_LINES)
-    lines = read_folders(spark, root, folders, _FILE_SCHEMA, "text")
+    lines = read_matching(spark, root, f"hour={{{','.join(sorted(dumped))}}}??", _FILE_SCHEMA, "text")
     seconds = day_number("hour").cast("long") * DAY_SECONDS + F.substring("hour", 9, 2).cast("int") * HOUR_SECONDS
     return lines.select("_metadata.file_name", F.timestamp_seconds(seconds).alias("dump_hour"), "raw_line")
 

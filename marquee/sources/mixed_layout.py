@@ -34,7 +34,7 @@ def write_mixed_layout(raw: DataFrame, root: str) -> None:
 
 def read_mixed_layout(spark: SparkSession, root: str, days: Collection[str] | None = None) -> DataFrame:
     """``days``, or all days, as one raw chart. A label that a row's folders do not name is null."""
-    day_folders = "dt=*" if days is None else "{" + ",".join(DAILY.folder(day) for day in sorted(days)) + "}"
+    day_folders = DAILY.pattern(days)
     plain = read_matching(spark, root, f"{day_folders}/*.parquet", schema_of(_FILE_SCHEMA, dt=TEXT))
     parts = [plain.withColumn("url_param", F.lit(""))]
     for label in LABELS:

@@ -1,7 +1,5 @@
 """Looking at and reading folders on any file system that the session can reach."""
 
-from collections.abc import Sequence
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,29 +24,25 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def matching(spark: SparkSession, root: str, pattern: str) -> list[str]:
     """The paths under ``root`` that match a glob, relative to ``root``; none if ``root`` does not exist."""
-    file_system, location = hadoop_path(spark, f"{root}/{pattern}")
-    depth = pattern.count("/") + 1
-    paths = (status.getPath().toString() for status in file_system.globStatus(location) or ())
-    return ["/".join(path.split("/")[-depth:]) for path in paths]
+    file_system, location = hadoop_path(spark, root)
+    prefix = f"{file_system.makeQualified(location).toString()}/"
+    found = file_system.globStatus(location.suffix(f"/{pattern}")) or ()
+    return [status.getPath().toString().removeprefix(prefix) for status in found]
 
 
-def read_folders(
-    spark: SparkSession, root: str, folders: Sequence[str], schema: StructType, file_format: str = "parquet"
+def read_matching(
+    spark: SparkSession, root: str, pattern: str, schema: StructType, file_format: str = "parquet"
 ) -> DataFrame:
-    """The files in ``folders``, which are relative to ``root``, with ``column=value`` names read as columns."""
-    if not folders:
-        return small_table(spark, schema)
+    """The files or folders under ``root`` that match a glob, with ``column=value`` folder names read as columns.
+
+    If nothing matches there are no rows; any other failure is an error.
+    """
     reader = spark.read.format(file_format).schema(schema).option("basePath", root)
     # Many folders are listed with a task per core rather than with a task per folder.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    with using_settings(spark, listing):
-        return reader.load([f"{root}/{folder}" for folder in folders])
-
-
-def read_matching(spark: SparkSession, root: str, pattern: str, schema: StructType) -> DataFrame:
-    """The Parquet files or folders under ``root`` that match a glob; no rows if nothing does."""
     try:
-        return read_folders(spark, root, [pattern], schema)
+        with using_settings(spark, listing):
+            return reader.load(f"{root}/{pattern}")
     except AnalysisException as failure:
         if failure.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.schemas import MARKERS
 from marquee.session import small_table
-from marquee.store.folders import WRITE_OPTIONS, exists, read_folders
+from marquee.store.folders import WRITE_OPTIONS, exists
 
 INGEST, MERGE, ENRICH, DIMENSION = "ingest", "merge", "enrich", "dimension"
 
@@ -58,7 +58,9 @@ class MarkerLog:
 
     def read(self) -> DataFrame:
         """Every marker written so far."""
-        return read_folders(self.spark, self.root, [""] if exists(self.spark, self.root) else [], MARKERS)
+        if not exists(self.spark, self.root):
+            return small_table(self.spark, MARKERS)
+        return self.spark.read.schema(MARKERS).parquet(self.root)
 
     def progress(self) -> Progress:
         """The state of every dataset and day, as of now."""

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from marquee.periods import in_periods
 from marquee.schemas import TEXT, schema_of
 from marquee.session import concurrently, using_settings
-from marquee.store.folders import WRITE_OPTIONS, exists, matching, read_folders
+from marquee.store.folders import WRITE_OPTIONS, exists, matching, read_matching
 from marquee.store.scratch import Scratch
 
 # The folder name that Spark gives to a null partition value.
@@ -39,6 +39,12 @@ class Grain:
             raise ValueError(f"{period!r} is not a key of {sum(self.levels.values())} digits")
         return "/".join(f"{column}={part}" for column, part in zip(self.levels, parts.groups()))
 
+    def pattern(self, periods: Iterable[str] | None = None) -> str:
+        """A glob for the folders of ``periods``, or of all periods."""
+        if periods is None:
+            return "/".join(f"{column}=*" for column in self.levels)
+        return "{" + ",".join(self.folder(period) for period in sorted(set(periods))) + "}"
+
     def period(self, folder: str) -> str:
         """The period to which a relative folder, or one of its sub-folders, belongs."""
         return "".join(part.partition("=")[2] for part in folder.split("/")[: len(self.levels)])
@@ -82,24 +88,22 @@ class PartitionedTable:
     def _folder_columns(self) -> list[str]:
         return [*self.grain.levels, *self.within]
 
-    def _folders(self, columns: Iterable[str]) -> list[str]:
-        return matching(self.spark, self.root, "/".join(f"{column}=*" for column in columns))
-
     def widened(self, schema: StructType) -> Self:
         """The same table with those columns of ``schema`` added that it does not declare yet."""
         added = StructType([field for field in schema if field.name not in self.schema.names])
         return dataclasses.replace(self, schema=schema_of(self.schema, added))
 
-    def periods(self) -> list[str]:
+    def folders(self, periods: Collection[str] | None = None, *inner: str) -> list[str]:
+        """The stored folders of ``periods``, or of all periods, or their sub-folders that match the ``inner`` globs."""
+        return matching(self.spark, self.root, "/".join([self.grain.pattern(periods), *inner]))
+
+    def periods(self, among: Collection[str] | None = None) -> list[str]:
         """Keys of the stored periods, in order."""
-        return sorted(self.grain.period(folder) for folder in self._folders(self.grain.levels))
+        return sorted(self.grain.period(folder) for folder in self.folders(among))
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The rows of ``periods``, or all rows. Files of other periods are neither opened nor listed."""
-        stored = set(self.periods())
-        wanted = stored if periods is None else stored.intersection(periods)
-        folders = [""] if stored and wanted == stored else [self.grain.folder(period) for period in sorted(wanted)]
-        return read_folders(self.spark, self.root, folders, self.schema).select(self.schema.names)
+        return read_matching(self.spark, self.root, self.grain.pattern(periods), self.schema).select(self.schema.names)
 
     def replace(self, rows: DataFrame, periods: Collection[str] | None = None, staged: bool = False) -> None:
         """Make ``periods`` hold exactly ``rows`` and leave all other periods untouched.
@@ -110,10 +114,9 @@ class PartitionedTable:
         ``staged`` says that ``rows`` already lie in files elsewhere and need no such copy.
         """
         rows = rows.select(self.schema.names)
-        at_stake = set(self.periods())
         if periods is not None:
             rows = self._confined(rows, periods)
-            at_stake.intersection_update(periods)
+        at_stake = set(self.periods(periods))
         if not at_stake:
             self.replace_folders(rows)
             return
@@ -122,9 +125,9 @@ class PartitionedTable:
             if not staged:
                 rows = scratch.keep(rows.sortWithinPartitions(*self.grain.levels))
             incoming = self._by_period(self._folders_of(rows))
-            stored = self._by_period(self._folders(self._folder_columns))
             if periods is None:
                 at_stake.intersection_update(incoming)
+            stored = self._by_period(self.folders(at_stake, *(f"{column}=*" for column in self.within)))
             # One job swaps most periods. It would spare a stored folder that gets no new rows, such as the
             # null-label folder of a day whose labels have since been filled; those periods are overwritten whole.
             shrinking = sorted(period for period in at_stake if stored[period] - incoming[period])
@@ -175,8 +178,7 @@ class BatchLog:
         """File ``rows`` under their periods and return the periods that received any."""
         table = self._table
         table.replace_folders(rows.withColumn("batch", F.lit(batch)))
-        pattern = "/".join([*(f"{level}=*" for level in table.grain.levels), f"batch={batch}"])
-        return sorted(table.grain.period(folder) for folder in matching(table.spark, table.root, pattern))
+        return sorted(table.grain.period(folder) for folder in table.folders(None, f"batch={batch}"))
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The rows of all batches, for ``periods`` or for all time."""
