@@ -57,6 +57,11 @@ def _solve_days(points: DataFrame, penalty: float) -> tuple[float, list[tuple]]:
     return mean, list(zip(keys.tolist(), counts.tolist(), effects.tolist(), strict=True))
 
 
+def _factors(effects: DataFrame, kind: str, key: str) -> DataFrame:
+    factor = F.exp("effect").alias("factor")
+    return effects.select(F.lit(kind).alias("kind"), F.col(key).alias("member"), "film_days", factor)
+
+
 def audience_factors(raw: DataFrame, penalty: float = 5.0) -> DataFrame:
     """The ``factor`` by which each film and each day multiplies the typical audience.
 
@@ -75,8 +80,4 @@ def audience_factors(raw: DataFrame, penalty: float = 5.0) -> DataFrame:
             (F.sum(F.col("y") - mean - F.col("effect")) / (F.count("*") + penalty)).alias("effect"),
         )
     )
-    film_factors, day_factors = (
-        effects.select(F.lit(kind).alias("kind"), F.col(key).alias("member"), "film_days", F.exp("effect").alias("factor"))
-        for effects, kind, key in ((films, "film", FILM_KEY), (days, "day", "dt"))
-    )
-    return film_factors.unionByName(day_factors)
+    return _factors(films, "film", FILM_KEY).unionByName(_factors(days, "day", "dt"))

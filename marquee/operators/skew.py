@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.schemas import plain_columns
-from marquee.settings import BROADCAST_BYTES, ROWS_PER_SALT, ROWS_PER_TASK
+from marquee.settings import BROADCAST_BYTES, ROWS_PER_SALT, ROWS_PER_TASK, size_setting
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -47,7 +47,9 @@ def by_period_size(rows: DataFrame, period: str, in_one_task: Transform, across_
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the measured size of ``table`` is within the broadcast limit."""
+    """Whether the session allows broadcast joins and the measured size of ``table`` is within the limit."""
+    if size_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold") < 0:
+        return False
     text = F.concat_ws("", *(F.col(column).cast("string") for column in table.columns))
     size = table.select(F.sum(F.octet_length(text) + _BYTES_PER_FIELD * len(table.columns))).first()[0]
     return (size or 0) <= BROADCAST_BYTES.get(table.sparkSession)

@@ -19,7 +19,8 @@ def _shared(raw: str) -> str:
 
 def _merged(raw: str) -> str:
     rank = average_rank("dt", "audi_cnt")
-    return f"SELECT *, {rank} AS rnum, {rank} AS chart_rank FROM (SELECT DISTINCT {_COMMON_COLUMNS} FROM ({_shared(raw)}))"
+    collapsed = f"SELECT DISTINCT {_COMMON_COLUMNS} FROM ({_shared(raw)})"
+    return f"SELECT *, {rank} AS rnum, {rank} AS chart_rank FROM ({collapsed})"
 
 
 def _enriched(chart: str) -> str:

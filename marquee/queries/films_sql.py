@@ -50,7 +50,8 @@ FROM labelled QUALIFY place <= 10
 
 MARKET_SHARES = f"""
 WITH labelled AS (
-    SELECT left(dt, 6) AS month_key, movie_cd, audience, sum(audience) OVER (PARTITION BY left(dt, 6)) AS month_audience,
+    SELECT left(dt, 6) AS month_key, movie_cd, audience,
+        sum(audience) OVER (PARTITION BY left(dt, 6)) AS month_audience,
         coalesce(labels.multi_movie_yn, 'unknown') AS multi, coalesce(labels.rep_nation_cd, 'unknown') AS nation
     FROM ({FILM_DAYS_WITH_AUDIENCE}) JOIN ({LABELS_WITH_GAPS_FILLED}) AS labels USING (movie_cd)
 )

@@ -26,13 +26,15 @@ def linked_film_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_missing_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every film and label, the probability that its box-office figures suggest."""
-    suggestions, _ = suggest_labels(read_table(spark, data_dir, "chart_raw"), new_folder(spark, "models"), HOLD_OUT_FROM)
+    raw = read_table(spark, data_dir, "chart_raw")
+    suggestions, _ = suggest_labels(raw, new_folder(spark, "models"), HOLD_OUT_FROM)
     return suggestions
 
 
 def forecast_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day audience forecasts for the held-out days."""
-    forecasts, _ = forecast_next_day(read_table(spark, data_dir, "chart_raw"), new_folder(spark, "model"), HOLD_OUT_FROM)
+    raw = read_table(spark, data_dir, "chart_raw")
+    forecasts, _ = forecast_next_day(raw, new_folder(spark, "model"), HOLD_OUT_FROM)
     return forecasts
 
 

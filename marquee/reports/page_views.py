@@ -61,7 +61,8 @@ def trending_pages(lines: DataFrame, min_views: int = 100, min_lift: int = 5, pr
         _title_days(lines)
         .withColumn("day", day_number())
         .withColumn("prior_views", F.coalesce(F.sum(views).over(before), F.lit(0)))
-        .where((F.col("day") >= first_day + prior_days) & (views >= min_views) & (prior_days * views >= min_lift * prior))
+        .where(F.col("day") >= first_day + prior_days)
+        .where((views >= min_views) & (prior_days * views >= min_lift * prior))
         .select("dt", "title", "views", "prior_views", F.try_divide(prior_days * views, prior).alias("lift"))
     )
 

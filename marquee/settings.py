@@ -1,25 +1,38 @@
-"""Session settings that decide when a job switches to its plan for large data. Results never depend on them."""
+"""Limits that decide when a job switches to its plan for large data. Results never depend on them.
 
+Unless a limit is set under its own key, it follows the task size that the cluster has been tuned to.
+"""
+
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_UNITS = ("", "k", "m", "g", "t", "p")
+
+
+def size_setting(spark: SparkSession, key: str) -> int:
+    """A Spark setting such as ``64MB``, in bytes."""
+    amount, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+    return int(amount) * 1024 ** _UNITS.index(unit)
+
 
 @dataclass(frozen=True)
-class Setting:
-    """A whole number that ``--conf`` or ``spark.conf.set`` can change."""
+class Limit:
+    """A whole number that is by default the task size divided by ``divisor``."""
 
     key: str
-    default: int
+    divisor: int
 
     def get(self, spark: SparkSession) -> int:
         """The value in force for a session."""
-        return int(spark.conf.get(self.key, str(self.default)))
+        return int(spark.conf.get(self.key, None) or max(size_setting(spark, TASK_SIZE) // self.divisor, 1))
 
 
-# The most rows of one day or week that a single task is asked to sort.
-ROWS_PER_TASK = Setting("spark.marquee.rowsPerTask", 200_000)
-# A join or window key with more rows than this is split into portions of this size.
-ROWS_PER_SALT = Setting("spark.marquee.rowsPerSalt", 20_000)
+# The most rows of one day or week that a single task is asked to sort, allowing 320 bytes for each.
+ROWS_PER_TASK = Limit("spark.marquee.rowsPerTask", 320)
+# A join or window key with more rows is split into portions of this size, of which a task can take ten.
+ROWS_PER_SALT = Limit("spark.marquee.rowsPerSalt", 3200)
 # The largest lookup table that is sent to every executor instead of being shuffled.
-BROADCAST_BYTES = Setting("spark.marquee.broadcastBytes", 64 * 2**20)
+BROADCAST_BYTES = Limit("spark.marquee.broadcastBytes", 1)

@@ -29,7 +29,7 @@ _HOUR_FOLDER = r"/([0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{2})/[^/]+\z"
 
 
 def read_drops(spark: SparkSession, root: str, hours: Collection[str] | None = None) -> DataFrame:
-    """The files ``root/yyyy/MM/dd/HH/*.csv`` of ``hours``, or of all hours, as deliveries. Folders are in Seoul time."""
+    """The files ``root/yyyy/MM/dd/HH/*.csv`` of the Seoul ``hours``, or of all hours, as deliveries."""
     folders = matching(spark, root, "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]/[0-9][0-9]")
     paths = [f"{root}/{folder}" for folder in folders if hours is None or folder.replace("/", "") in hours]
     if not paths:

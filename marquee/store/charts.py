@@ -15,7 +15,7 @@ from marquee.store.snapshots import SnapshotTable
 
 @dataclass(frozen=True)
 class ChartStore:
-    """The feed's recorded responses, the chart at each stage, the two dimensions, and the markers that connect the stages.
+    """The feed's responses, the chart at each stage, the two dimensions, and the markers that connect the stages.
 
     ``labels`` is the dimension from which days are enriched; it remembers when each label became known.
     ``films`` is the one handed to consumers, with a row for each film that has been on the enriched chart.

@@ -49,7 +49,9 @@ def follow_dimension(
     """Fold each merged day into a dated dimension that starts as ``seed``, and publish it after every batch."""
 
     def fold_in(batch: DataFrame, _: int) -> None:
-        dimension.publish(fold(known_labels(dimension, seed), read_days(periods_in(batch))))
+        days = periods_in(batch)
+        if days or not dimension.exists():
+            dimension.publish(fold(known_labels(dimension, seed), read_days(days)))
 
     return run.each_batch(_merges(markers), fold_in)
 

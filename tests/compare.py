@@ -29,7 +29,8 @@ def answer_to(statement: str, data_dir: str) -> pd.DataFrame:
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    kinds = ("timestamp" if pa.types.is_timestamp(kind) else str(kind) for kind in table.schema.types)
+    return list(zip(table.column_names, kinds, strict=True))
 
 
 def _sorted(table: pa.Table) -> pa.Table:

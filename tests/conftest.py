@@ -8,14 +8,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 from marquee.session import build_session, using_settings
-from marquee.settings import BROADCAST_BYTES, ROWS_PER_SALT, ROWS_PER_TASK
+from marquee.settings import ROWS_PER_SALT, ROWS_PER_TASK
 from tests.odd_tables import write_odd_tables
 
 # Makes a handful of rows count as too many for one task, so that the plans for large data run.
 AS_IF_LARGE = {
     ROWS_PER_TASK.key: "8",
     ROWS_PER_SALT.key: "2",
-    BROADCAST_BYTES.key: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 

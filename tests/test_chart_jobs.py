@@ -77,7 +77,8 @@ def test_a_finished_day_is_loaded_again_when_the_feed_has_a_newer_answer(spark,
     second_day = data_files(f"{store.merged.root}/dt={SECOND_DAY}")
     revised = table(spark, RESPONSES, answers([listing(FIRST_DAY, "all", "Z", 1)], minute=9))
     load_days(responses.union(revised), store, BOTH_DAYS)
-    assert bag(store.merged.read([FIRST_DAY]), "movie_cd") == bag(store.raw.read([FIRST_DAY]), "movie_cd") == {("Z",): 1}
+    for stage in (store.raw, store.merged):
+        assert bag(stage.read([FIRST_DAY]), "movie_cd") == {("Z",): 1}
     assert data_files(f"{store.merged.root}/dt={SECOND_DAY}") == second_day
 
 

@@ -98,7 +98,8 @@ def test_any_raw_table_can_be_merged_with_its_further_columns(spark, store, at_s
 
 
 def test_dropped_files_are_loaded_and_missing_ones_awaited(spark, tmp_path):
-    for name, text in {"dumps/hour=2024030100/a.txt": "qaa x 1 2", "csv/2025/03/11/00/a.csv": "id,name,value\n1,a,2"}.items():
+    dropped = {"dumps/hour=2024030100/a.txt": "qaa x 1 2", "csv/2025/03/11/00/a.csv": "id,name,value\n1,a,2"}
+    for name, text in dropped.items():
         (tmp_path / name).parent.mkdir(parents=True)
         (tmp_path / name).write_text(text)
     dumps = ("--dumps", tmp_path / "dumps", "--out", tmp_path / "views")

@@ -99,7 +99,8 @@ def test_ranks(spark, data_dir):
 def test_heavy_hitters(spark, data_dir):
     totals = answer_to(f"SELECT title, sum(views)::BIGINT AS views FROM ({PAGE_VIEWS}) GROUP BY title", data_dir)
     truth = totals.set_index("title")["views"]
-    found = estimates.wiki_heavy_hitters(spark, data_dir).toArrow().to_pandas().set_index("title", verify_integrity=True)
+    found = estimates.wiki_heavy_hitters(spark, data_dir).toArrow().to_pandas().set_index("title")
+    assert found.index.is_unique
     assert (found["all_views"] == truth.sum()).all()
     assert set(truth.index[truth >= 0.001 * truth.sum()]) <= set(found.index)
     assert (truth[found.index] >= 0.0005 * truth.sum()).all()

@@ -1,6 +1,9 @@
 """The models, against a direct solution or by their error on rows that they have not seen."""
 
 import json
+import random
+from collections.abc import Iterator
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -19,11 +22,37 @@ from marquee.schemas import RAW_CHART
 from marquee.sources.tables import read_table
 from marquee.store.snapshots import SnapshotTable
 from tests.compare import answer_to, assert_matches_sql
-from tests.rows import bag, listing, table
+from tests.rows import bag, listing, table, write_file
 
 POSITIVE_DAYS = f"SELECT * FROM ({FILM_DAYS_WITH_AUDIENCE}) WHERE audience > 0"
 
 
+def made_up_run(number: int, dice: random.Random) -> Iterator[dict]:
+    """Nine days of a film. Art-house films draw fewer people, domestic tickets cost less, and weekends are busy."""
+    multi, nation, fade = dice.choice("YN"), dice.choice("KF"), dice.choice([0.5, 0.8, 1.0, 1.5])
+    opening = date(2024, 9, 4) + timedelta(weeks=dice.randrange(8))
+    for age in range(9):
+        day = opening + timedelta(days=age)
+        usual = (2_000 if multi == "Y" else 40_000) * fade**age * (3 if day.weekday() >= 5 else 1)
+        audience = round(usual * dice.lognormvariate(0, 0.05))
+        sales = dice.choice([None, audience * dice.randint(8, 10 if nation == "K" else 14)])
+        for slice_name in ("all", "all", f"multi_{multi}", f"nation_{nation}"):
+            yield listing(f"{day:%Y%m%d}", slice_name, f"{number:08d}", audience, sales_amt=sales, open_dt=opening)
+    yield listing(f"{day:%Y%m%d}", "all", dice.choice([None, "", f"{number:08d} "]), dice.choice([None, 0, -1]))
+
+
+@pytest.fixture(scope="module")
+def planted_tables(tmp_path_factory) -> str:
+    folder, dice = tmp_path_factory.mktemp("planted"), random.Random(11)
+    write_file(folder / "chart_raw.parquet", RAW_CHART, [row for film in range(300) for row in made_up_run(film, dice)])
+    return str(folder)
+
+
+@pytest.fixture(params=["planted_tables", "larger_tables"])
+def learnable_tables(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.mark.parametrize("tables", ["odd_tables", "small_tables"])
 def test_effects_equal_the_direct_ridge_solution(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -42,15 +71,17 @@ def test_every_film_gets_a_probability_for_each_label(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     suggestions = models.predict_missing_labels(spark, data_dir)
     known = f"""SELECT movie_cd, unnest(['multi_movie_yn', 'rep_nation_cd']) AS label,
-        unnest([multi_movie_yn, rep_nation_cd]) AS known, first_dt >= '{HOLD_OUT_FROM}' AS held_out FROM ({DATED_LABELS})"""
+        unnest([multi_movie_yn, rep_nation_cd]) AS known, first_dt >= '{HOLD_OUT_FROM}' AS held_out
+        FROM ({DATED_LABELS})"""
     assert_matches_sql(suggestions.drop("probability", "predicted"), known, data_dir)
     for row in suggestions.collect():
         assert 0 <= row.probability <= 1
         assert (row.predicted in "YK") == (row.probability >= 0.5)
 
 
-def test_labels_are_predicted_better_than_by_their_share(spark, larger_tables, tmp_path):
-    suggestions, evaluations = suggest_labels(read_table(spark, larger_tables, "chart_raw"), str(tmp_path), HOLD_OUT_FROM)
+def test_labels_are_predicted_better_than_by_their_share(spark, learnable_tables, tmp_path):
+    raw = read_table(spark, learnable_tables, "chart_raw")
+    suggestions, evaluations = suggest_labels(raw, str(tmp_path), HOLD_OUT_FROM)
     for label, films in suggestions.dropna().toArrow().to_pandas().groupby("label"):
         truth, held_out = films["known"].isin(["Y", "K"]).astype(float), films["held_out"]
         error = ((films["probability"] - truth)[held_out] ** 2).mean()
@@ -64,8 +95,9 @@ def test_the_labels_of_held_out_films_teach_the_model_nothing(spark, small_table
     raw = read_table(spark, small_tables, "chart_raw")
     scores = []
     for value in "YN":
-        newcomers = table(spark, RAW_CHART, [listing(HOLD_OUT_FROM, f"multi_{value}", f"new{n}", n) for n in range(200)])
-        suggestions, _ = suggest_labels(raw.union(newcomers), str(tmp_path / value), HOLD_OUT_FROM)
+        newcomers = [listing(HOLD_OUT_FROM, f"multi_{value}", f"new{n}", n) for n in range(200)]
+        chart = raw.union(table(spark, RAW_CHART, newcomers))
+        suggestions, _ = suggest_labels(chart, str(tmp_path / value), HOLD_OUT_FROM)
         scores.append({(row.movie_cd, row.label): row.probability for row in suggestions.collect()})
     assert scores[0] == pytest.approx(scores[1], abs=1e-6)
 
@@ -90,8 +122,8 @@ def test_every_held_out_case_gets_a_forecast(spark, request, tables):
     assert all(0 <= row.forecast < float("inf") for row in forecasts.collect())
 
 
-def test_forecasts_beat_repeating_the_day_before_and_never_look_ahead(spark, larger_tables, tmp_path):
-    raw = read_table(spark, larger_tables, "chart_raw")
+def test_forecasts_beat_repeating_the_day_before_and_never_look_ahead(spark, learnable_tables, tmp_path):
+    raw = read_table(spark, learnable_tables, "chart_raw")
     forecasts, evaluation = forecast_next_day(raw, str(tmp_path), HOLD_OUT_FROM)
     logs = np.log1p(forecasts.drop("dt", "movie_cd").toArrow().to_pandas())
     error, baseline = ((logs[guess] - logs["audience"]).abs().mean() for guess in ("forecast", "previous_audience"))
@@ -99,11 +131,11 @@ def test_forecasts_beat_repeating_the_day_before_and_never_look_ahead(spark, lar
     saved = json.loads("".join(file.read_text() for file in (tmp_path / "evaluation").glob("*.json")))
     assert saved == vars(evaluation) == pytest.approx({"cases": len(logs), "error": error, "baseline_error": baseline})
 
-    day = "20241115"
+    day = "20241018"
     altered = raw.withColumn("audi_cnt", F.col("audi_cnt") * F.when(F.col("dt") >= day, 9).otherwise(1))
     again = score_cases(forecast_cases(altered).where(F.col("dt") == day), str(tmp_path))
     expected = dict(forecasts.where(F.col("dt") == day).select("movie_cd", "forecast").collect())
-    assert dict(again.select("movie_cd", "forecast").collect()) == pytest.approx(expected)
+    assert expected and dict(again.select("movie_cd", "forecast").collect()) == pytest.approx(expected)
 
 
 def test_without_history_the_forecast_repeats_the_day_before(spark, tmp_path):
@@ -112,15 +144,16 @@ def test_without_history_the_forecast_repeats_the_day_before(spark, tmp_path):
     assert [row.forecast for row in forecasts.collect()] == pytest.approx([40])
 
 
-def test_clusters_are_tight_and_films_lie_nearest_to_their_own_centre(spark, larger_tables, tmp_path):
+def test_clusters_are_tight_and_films_lie_nearest_to_their_own_centre(spark, learnable_tables, tmp_path):
     weeks = answer_to(
-        f"""SELECT movie_cd, min(dt) AS first_dt, sum(audience)::BIGINT AS week_audience, list(audience ORDER BY dt) AS week
+        f"""SELECT movie_cd, min(dt) AS first_dt, sum(audience)::BIGINT AS week_audience,
+            list(audience ORDER BY dt) AS week
         FROM (SELECT * FROM ({POSITIVE_DAYS}) QUALIFY on_day < min(on_day) OVER (PARTITION BY movie_cd) + 7)
         GROUP BY movie_cd HAVING count(*) = 7""",
-        larger_tables,
+        learnable_tables,
     )
     saved = SnapshotTable(spark, str(tmp_path), CENTRES)
-    found = cluster_shapes(read_table(spark, larger_tables, "chart_raw"), saved).toArrow().to_pandas()
+    found = cluster_shapes(read_table(spark, learnable_tables, "chart_raw"), saved).toArrow().to_pandas()
     films = found.merge(weeks, validate="one_to_one")
     assert len(films) == len(found) == len(weeks)
 

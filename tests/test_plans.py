@@ -3,13 +3,13 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 
 from marquee.queries.catalog import QUERIES
 from marquee.session import using_settings
 
 # The virtual machine does not compile longer methods, which then run several times slower.
 LONGEST_COMPILED_METHOD = 8000
+WHOLE_PLAN_AT_ONCE = {"spark.sql.maxMetadataStringLength": "1000", "spark.sql.adaptive.enabled": "false"}
 
 REPORTS = [
     name
@@ -22,9 +22,8 @@ PARSERS = ["json_records", "feed_scan", "feed_field_profile", "reload_diff", "cs
 @pytest.fixture
 def plan_of(spark, odd_tables, capsys):
     def explain(name: str, mode: str = "simple") -> str:
-        with using_settings(spark, {"spark.sql.maxMetadataStringLength": "1000", "spark.sql.adaptive.enabled": "false"}):
-            result: DataFrame = QUERIES[name](spark, odd_tables)
-            result.explain(mode=mode)
+        with using_settings(spark, WHOLE_PLAN_AT_ONCE):
+            QUERIES[name](spark, odd_tables).explain(mode=mode)
         return capsys.readouterr().out
 
     return explain

@@ -52,7 +52,8 @@ def test_only_unmarked_days_are_fetched_and_each_failure_gets_one_retry(spark, t
     feed = LiveFeed(spark, Endpoint(FEED_URL, get=service), retry_seconds=0.5)
     results = fetch_unmarked(feed, store.markers.read(), BOTH_DAYS, store.responses)
 
-    assert bag(results.where("tries = 2"), "url_param", "ok") == {("multiMovieYn=Y", True): 1, ("repNationCd=F", False): 1}
+    retried = bag(results.where("tries = 2"), "url_param", "ok")
+    assert retried == {("multiMovieYn=Y", True): 1, ("repNationCd=F", False): 1}
     assert bag(results.where("tries = 1"), "dt", "ok", "records") == {(SECOND_DAY, True, 0): 3}
     assert [parse_qs(urlparse(url).query)["key"] for url in recorded(calls)] == [[MADE_UP_KEY]] * 7
     first, second = store.responses.read().where("url_param = 'repNationCd=F'").orderBy("fetched_at").collect()

@@ -10,7 +10,7 @@ from marquee.operators.merge import merge_slices
 from marquee.operators.ranking import Ranking
 from marquee.schemas import RAW_CHART
 from marquee.session import using_settings
-from marquee.settings import BROADCAST_BYTES, ROWS_PER_SALT, ROWS_PER_TASK
+from marquee.settings import BROADCAST_BYTES, ROWS_PER_SALT, ROWS_PER_TASK, TASK_SIZE
 from tests.rows import bag
 
 ROWS = 30_000
@@ -21,7 +21,6 @@ def many_tasks(spark):
     settings = {
         ROWS_PER_TASK.key: "2000",
         ROWS_PER_SALT.key: "100",
-        BROADCAST_BYTES.key: "0",
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -70,6 +69,11 @@ def test_only_a_table_measured_to_be_small_is_broadcast(spark):
         assert not skew.fits_broadcast(wide)
 
 
+def test_limits_follow_the_task_size_unless_they_are_set(spark):
+    with using_settings(spark, {TASK_SIZE: "320KB", ROWS_PER_SALT.key: "7"}):
+        assert [limit.get(spark) for limit in (ROWS_PER_TASK, ROWS_PER_SALT, BROADCAST_BYTES)] == [1024, 7, 327_680]
+
+
 def test_each_period_goes_to_exactly_one_plan(skewed, many_tasks):
     def via(plan):
         return lambda rows: rows.withColumn("plan", F.lit(plan))

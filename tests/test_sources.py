@@ -38,7 +38,8 @@ def test_each_unusable_response_gets_its_reason(spark):
         (200, '{"result": {"rows": ""}}'): "no_records",
     }
     tries = [response(FIRST_DAY, "all", body, http_status=status) for status, body in reasons]
-    assert {(row.http_status, row.body): row.reason for row in judge(table(spark, RESPONSES, tries)).collect()} == reasons
+    judged = judge(table(spark, RESPONSES, tries))
+    assert {(row.http_status, row.body): row.reason for row in judged.collect()} == reasons
 
 
 def test_records_can_lie_anywhere_and_unknown_members_are_kept(spark):

@@ -18,7 +18,8 @@ from tests.rows import BOTH_DAYS, FIRST_DAY, SECOND_DAY, TWO_DAYS, bag, data_fil
 
 def failing(rows: DataFrame) -> DataFrame:
     """Rows whose computation fails inside a task."""
-    return rows.repartition(2).withColumn("movie_cd", F.raise_error(F.concat(F.lit("broken "), "movie_cd")).cast("string"))
+    complaint = F.concat(F.lit("broken "), "movie_cd")
+    return rows.repartition(2).withColumn("movie_cd", F.raise_error(complaint).cast("string"))
 
 
 @pytest.fixture(params=[(), LABEL_COLUMNS], ids=["by_day", "by_day_and_labels"])

@@ -1,4 +1,4 @@
-"""Every stream gets the odd tables in shuffled batches, with restarts and a replay, and must end at the batch result."""
+"""Every stream gets the odd tables in shuffled batches, with restarts and a replay, and must end up right."""
 
 from collections.abc import Callable
 from pathlib import Path
