@@ -17,9 +17,9 @@ from marquee.sources.responses import (
     RECORD_PATH,
     day_completeness,
     is_usable,
-    judge,
     landed_rows,
     latest_usable,
+    screen,
     without_usable_bodies,
 )
 from marquee.store.charts import ChartStore
@@ -69,18 +69,18 @@ def ingest(
     Unusable responses are set aside with their reason. Only complete days are marked. With ``only_complete``, the
     others keep their earlier load too, which is what a reload wants: a partial day never replaces a whole one.
     """
-    with cached(without_usable_bodies(judge(responses.where(in_periods(days)), record_path))) as judged:
-        answered = dict(day_completeness(judged).collect())
+    with cached(without_usable_bodies(screen(responses.where(in_periods(days)), record_path))) as screened:
+        answered = dict(day_completeness(screened).collect())
         report = LoadReport(
             complete=sorted(day for day, complete in answered.items() if complete),
             incomplete=sorted(day for day, complete in answered.items() if not complete),
             absent=sorted(set(days) - set(answered)),
         )
-        store.rejected.replace(judged.where(~is_usable()), answered)
+        store.rejected.replace(screened.where(~is_usable()), answered)
         landing = report.complete if only_complete else list(answered)
         store.markers.withdraw(INGEST, landing)
-        store.raw.replace(landed_rows(latest_usable(judged.where(in_periods(landing)))).to(store.raw.schema), landing)
-        store.markers.record(_NEWEST_RESPONSE, _newest_responses(judged, report.complete))
+        store.raw.replace(landed_rows(latest_usable(screened.where(in_periods(landing)))).to(store.raw.schema), landing)
+        store.markers.record(_NEWEST_RESPONSE, _newest_responses(screened, report.complete))
         store.markers.mark(INGEST, report.complete)
     if report.incomplete:
         log.warning("incomplete days, not published: %s", ", ".join(report.incomplete))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.labels import FILM_KEY, LABEL_COLUMNS, LABELS
 from marquee.operators import merge
-from marquee.operators.enrich import backfill_labels, resolve, restatements, with_stored_labels
+from marquee.operators.enrich import backfill_labels, resolve, with_stored_labels
 from marquee.operators.film_days import daily_labels
 from marquee.periods import in_periods
 from marquee.plans import chart_load

@@ -11,7 +11,7 @@ from marquee.queries import CHART_YEAR
 from marquee.reports.loads import member_profile, reload_changes
 from marquee.schemas import RAW_CHART
 from marquee.sources.feed import RecordedFeed, scan_feed
-from marquee.sources.responses import MEMBERS, is_usable, judge, typed_records
+from marquee.sources.responses import MEMBERS, is_usable, screen, typed_records
 from marquee.sources.tables import read_table
 from marquee.store.charts import ChartStore
 from marquee.store.scratch import new_folder
@@ -24,12 +24,12 @@ def feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which record members the feed sent each day, and how often they were blank or missing."""
-    return member_profile(judge(read_table(spark, data_dir, "chart_responses")))
+    return member_profile(screen(read_table(spark, data_dir, "chart_responses")))
 
 
 def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of every usable response, superseded ones included."""
-    usable = judge(read_table(spark, data_dir, "chart_responses")).where(is_usable())
+    usable = screen(read_table(spark, data_dir, "chart_responses")).where(is_usable())
     return typed_records(usable).select("response_id", *MEMBERS)
 
 
@@ -49,7 +49,7 @@ def ingest_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The films that reloading the year's complete days would add, remove or revise."""
     responses = read_table(spark, data_dir, "chart_responses").where(in_periods(CHART_YEAR))
-    return reload_changes(read_table(spark, data_dir, "chart_raw"), judge(responses))
+    return reload_changes(read_table(spark, data_dir, "chart_raw"), screen(responses))
 
 
 def replace_day(spark: SparkSession, data_dir: str) -> DataFrame:

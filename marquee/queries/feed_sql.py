@@ -8,7 +8,7 @@ def _member(name: str, kind: str, pattern: str = "[+-]?[0-9]+") -> str:
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS {kind}) END"
 
 
-JUDGED_RESPONSES = """
+SCREENED_RESPONSES = """
 SELECT *, coalesce(http_status = 200 AND json_type(document, '$.result.rows') = 'ARRAY', false) AS usable,
     json_extract(document, '$.result.rows[*]') AS record_list
 FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS document FROM chart_responses)
@@ -34,7 +34,7 @@ _TYPED_MEMBERS = f"""
     {_member("scrnCnt", "INT")} AS scrn_cnt
 """
 
-_USABLE_RECORDS = f"SELECT response_id, dt, unnest(record_list) AS record FROM ({JUDGED_RESPONSES}) WHERE usable"
+_USABLE_RECORDS = f"SELECT response_id, dt, unnest(record_list) AS record FROM ({SCREENED_RESPONSES}) WHERE usable"
 
 RESPONSE_TAGS = f"SELECT response_id, dt, {_SLICE_TAGS} FROM chart_responses"
 
@@ -42,7 +42,7 @@ TYPED_RECORDS = f"SELECT response_id, {_TYPED_MEMBERS} FROM ({_USABLE_RECORDS})"
 
 LANDED_ROWS = f"""
 WITH latest AS (
-    SELECT * FROM ({JUDGED_RESPONSES}) WHERE usable
+    SELECT * FROM ({SCREENED_RESPONSES}) WHERE usable
     QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY fetched_at DESC, response_id DESC) = 1
 ), listed AS (
     SELECT request_id, response_id, dt, url_param, unnest(record_list) AS record FROM latest
@@ -53,14 +53,14 @@ SELECT request_id, response_id, {RAW_COLUMNS} FROM (SELECT *, {_SLICE_TAGS}, {_T
 LANDED_YEAR = f"SELECT {RAW_COLUMNS} FROM ({LANDED_ROWS}) WHERE {IN_CHART_YEAR}"
 
 COMPLETE_DAYS = f"""
-SELECT dt FROM ({JUDGED_RESPONSES}) WHERE {IN_CHART_YEAR} GROUP BY dt
+SELECT dt FROM ({SCREENED_RESPONSES}) WHERE {IN_CHART_YEAR} GROUP BY dt
 HAVING count(DISTINCT url_param) = 5 AND count(DISTINCT request_id) = count(DISTINCT request_id) FILTER (usable)
 """
 
 REQUEST_OUTCOMES = f"""
 WITH numbered AS (
     SELECT *, row_number() OVER in_turn AS tries, first(usable) OVER in_turn AS answered_at_once
-    FROM ({JUDGED_RESPONSES}) WINDOW in_turn AS (PARTITION BY request_id ORDER BY fetched_at, response_id)
+    FROM ({SCREENED_RESPONSES}) WINDOW in_turn AS (PARTITION BY request_id ORDER BY fetched_at, response_id)
 )
 SELECT request_id, dt, url_param, tries::INT AS tries, response_id, usable AS ok,
     CASE WHEN usable THEN len(record_list)::INT END AS records, CASE WHEN usable THEN body END AS body

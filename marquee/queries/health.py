@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.reports import health
-from marquee.sources.responses import judge
+from marquee.sources.responses import screen
 from marquee.sources.tables import read_table
 
 
 def feed_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the feed's answers failed on each day and slice, and how many requests a retry rescued."""
-    return health.feed_failures(judge(read_table(spark, data_dir, "chart_responses")))
+    return health.feed_failures(screen(read_table(spark, data_dir, "chart_responses")))
 
 
 def hourly_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,14 @@
 """The results of ``health`` as DuckDB SQL."""
 
 from marquee.queries.common_sql import in_seoul, schedule_interval
-from marquee.queries.feed_sql import JUDGED_RESPONSES, RESPONSE_TAGS
+from marquee.queries.feed_sql import RESPONSE_TAGS, SCREENED_RESPONSES
 
 FEED_FAILURES = f"""
 WITH tries AS (
     SELECT *, bool_or(usable) OVER request AS answered,
         count(DISTINCT body) FILTER (usable) OVER request AS different_answers,
         first(usable) OVER (PARTITION BY request_id ORDER BY fetched_at, response_id) AS answered_at_once
-    FROM ({JUDGED_RESPONSES}) JOIN ({RESPONSE_TAGS}) USING (response_id, dt)
+    FROM ({SCREENED_RESPONSES}) JOIN ({RESPONSE_TAGS}) USING (response_id, dt)
     WINDOW request AS (PARTITION BY request_id)
 )
 SELECT dt, slice_name, count(DISTINCT request_id) AS requests, count(*) AS tries,

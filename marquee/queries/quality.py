@@ -43,7 +43,7 @@ def committed_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each slice's daily size, judged against the same weekday of the four weeks before."""
+    """Each slice's daily size, compared with the same weekday of the four weeks before."""
     return volume_verdicts(read_table(spark, data_dir, "chart_raw"))
 
 

@@ -1,7 +1,7 @@
 """The final results of ``streams`` as DuckDB SQL, where no batch query has the same."""
 
 from marquee.queries.common_sql import FILM_DAYS, PAGE_VIEWS, earliest, in_seoul
-from marquee.queries.feed_sql import JUDGED_RESPONSES
+from marquee.queries.feed_sql import SCREENED_RESPONSES
 from marquee.queries.hourly_sql import CURRENT_RECORDS, FILE_TYPES, LATEST_DELIVERIES
 from marquee.queries.runs_sql import SUCCESSFUL_STEPS
 
@@ -26,7 +26,7 @@ SELECT dt, count(DISTINCT url_param)::INT AS slices, count(DISTINCT request_id)
     count(*) FILTER (NOT usable) AS failed_tries,
     CASE WHEN slices = 5 AND open_requests = 0 THEN max(answered_at) END AS ready_at
 FROM (
-    SELECT *, min(fetched_at) FILTER (usable) OVER (PARTITION BY request_id) AS answered_at FROM ({JUDGED_RESPONSES})
+    SELECT *, min(fetched_at) FILTER (usable) OVER (PARTITION BY request_id) AS answered_at FROM ({SCREENED_RESPONSES})
 ) GROUP BY dt
 """
 

@@ -10,7 +10,7 @@ from marquee.reports.runs import STEP_KEY, ended_well
 from marquee.sources.responses import REASONS, is_usable
 
 
-def feed_failures(judged: DataFrame) -> DataFrame:
+def feed_failures(screened: DataFrame) -> DataFrame:
     """Per day and slice: requests, tries, failed tries by reason, and what asking again achieved.
 
     A request is ``rescued`` if its first try failed and a later one did not, ``unanswered`` if all failed, and
@@ -18,7 +18,7 @@ def feed_failures(judged: DataFrame) -> DataFrame:
     """
     turn = F.struct("fetched_at", "response_id")
     content = F.when(is_usable(), F.xxhash64("body"))
-    requests = judged.groupBy("dt", "url_param", "request_id").agg(
+    requests = screened.groupBy("dt", "url_param", "request_id").agg(
         F.count("*").alias("tries"),
         *(F.count_if(F.col("reason") == reason).alias(reason) for reason in REASONS),
         F.bool_or(is_usable()).alias("answered"),

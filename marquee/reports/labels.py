@@ -65,7 +65,7 @@ def fill_sources(raw: DataFrame, dimension: DataFrame) -> DataFrame:
     """Per day and label, the rows by the first place that knows their value.
 
     The places are the row's ``own`` slice, another slice of the ``same_day``, the ``stored`` dimension and an
-    ``earlier_day``. All gaps of one film and day have the same source, so rows are counted first and judged after.
+    ``earlier_day``. All gaps of one film and day have the same source, so rows are counted first and traced after.
     """
     counted = raw.groupBy("dt", FILM_KEY).agg(
         F.count("*").alias("rows"), *(F.count(label.column).alias(f"own_{label.short}") for label in LABELS)
@@ -78,10 +78,10 @@ def fill_sources(raw: DataFrame, dimension: DataFrame) -> DataFrame:
         )
         for label in LABELS
     ]
-    judged = counted.join(as_stored(dimension), FILM_KEY, "left").withColumn("labels", F.array(*per_label))
+    traced = counted.join(as_stored(dimension), FILM_KEY, "left").withColumn("labels", F.array(*per_label))
     gaps = F.col("rows") - F.col("own")
     return (
-        judged.select("dt", "rows", F.inline("labels"))
+        traced.select("dt", "rows", F.inline("labels"))
         .groupBy("dt", "label")
         .agg(
             F.sum("rows").alias("row_count"),

@@ -68,7 +68,7 @@ def day_status(raw: DataFrame, markers: DataFrame) -> DataFrame:
 def volume_verdicts(raw: DataFrame) -> DataFrame:
     """Each slice's daily row count against its median on the same weekday of the four weeks before.
 
-    Below half of that is ``low`` and above twice is ``high``. Days without rows are judged too, and count as 0.
+    Below half of that is ``low`` and above twice is ``high``. Days without rows count as 0.
     """
     counts = raw.groupBy("dt", "slice_name").agg(F.count("*").alias("row_count"))
     every_day = (
@@ -93,9 +93,9 @@ def volume_verdicts(raw: DataFrame) -> DataFrame:
     )
 
 
-def member_profile(judged: DataFrame) -> DataFrame:
+def member_profile(screened: DataFrame) -> DataFrame:
     """Per day and record member, how many records have it, have it blank, or lack it. Shows drift in the feed."""
-    records = judged.where(is_usable()).select("dt", F.explode("records").alias("record"))
+    records = screened.where(is_usable()).select("dt", F.explode("records").alias("record"))
     members = records.select("dt", F.posexplode_outer("record").alias("position", "field", "text"))
     # Each record has exactly one row at position 0, or one without a position if it is empty. Counting these gives
     # the day's records without a second pass over the bodies.
@@ -110,12 +110,12 @@ def member_profile(judged: DataFrame) -> DataFrame:
     return profile.where(F.col("field").isNotNull())
 
 
-def reload_changes(raw: DataFrame, judged: DataFrame) -> DataFrame:
-    """The film-days that reloading the complete days of ``judged`` responses would add, remove or revise."""
-    complete = per_period(day_completeness(judged).where("complete").select("dt"))
+def reload_changes(raw: DataFrame, screened: DataFrame) -> DataFrame:
+    """The film-days that reloading the complete days of ``screened`` responses would add, remove or revise."""
+    complete = per_period(day_completeness(screened).where("complete").select("dt"))
     old, new = (
         chart.select("dt", FILM_KEY, "audi_cnt", F.lit(is_new).alias("is_new"))
-        for chart, is_new in ((raw, False), (landed_rows(latest_usable(judged)), True))
+        for chart, is_new in ((raw, False), (landed_rows(latest_usable(screened)), True))
     )
     is_new = F.col("is_new")
     compared = film_days(

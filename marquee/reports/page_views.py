@@ -52,7 +52,7 @@ def top_pages(lines: DataFrame, limit: int = 10) -> DataFrame:
 def trending_pages(lines: DataFrame, min_views: int = 100, min_lift: int = 5, prior_days: int = 7) -> DataFrame:
     """Titles with at least ``min_lift`` times their mean daily views of the ``prior_days`` before.
 
-    The first days of the dumps have no full history and are not judged.
+    The first days of the dumps have no full history and are left out.
     """
     first_day = lines.select(utc_day_number(F.min("dump_hour"))).scalar()
     before = Window.partitionBy("title").orderBy("day").rangeBetween(-prior_days, -1)

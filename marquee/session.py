@@ -45,7 +45,9 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. The lineage stays, so blocks of a lost executor are recomputed."""
-    rows.persist()
+    # Otherwise a cached plan keeps all its shuffle partitions, however small they turn out to be.
+    with using_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -17,7 +17,7 @@ from marquee.operators.skew import per_period
 from marquee.periods import in_periods
 from marquee.schemas import INSTANT, INT, RESPONSES, TEXT, schema_of
 from marquee.session import small_table
-from marquee.sources.responses import RECORD_PATH, is_usable, judge
+from marquee.sources.responses import RECORD_PATH, is_usable, screen
 
 # A way to fetch. Given days, slices and the most tries per request, it returns the responses to those tries,
 # numbered from 1 in ``try_number``.
@@ -45,7 +45,7 @@ def request_results(tries: DataFrame, record_path: str = RECORD_PATH) -> DataFra
 
     A request that keeps failing is reported in this way and does not stop the others.
     """
-    outcomes = judge(tries, record_path).select(
+    outcomes = screen(tries, record_path).select(
         "request_id",
         "dt",
         "url_param",
@@ -122,7 +122,7 @@ class LiveFeed:
             answers = call_for_each(waiting, self.endpoint.ask, _ANSWER, self.concurrency)
             responses = answers.withColumn("response_id", F.xxhash64("request_id", "fetched_at"))
             tries.append(responses.select(*RESPONSES.names, F.lit(number).alias("try_number")))
-            waiting = judge(responses, self.record_path).where(~is_usable()).select(waiting.columns)
+            waiting = screen(responses, self.record_path).where(~is_usable()).select(waiting.columns)
         return reduce(DataFrame.unionByName, tries)
 
     def _requests(self, days: Collection[str], slices: Sequence[Slice]) -> DataFrame:

@@ -52,7 +52,7 @@ def _envelope(path: list[str]) -> StructType:
     return document.add(_END, FLAG)
 
 
-def judge(responses: DataFrame, record_path: str = RECORD_PATH) -> DataFrame:
+def screen(responses: DataFrame, record_path: str = RECORD_PATH) -> DataFrame:
     """Add each response's ``records`` if it is usable, and otherwise the ``reason`` why it is not.
 
     A response is usable if its status is 200 and its body is valid JSON with an array at ``record_path``.
@@ -74,18 +74,18 @@ def judge(responses: DataFrame, record_path: str = RECORD_PATH) -> DataFrame:
 
 
 def is_usable() -> Column:
-    """Whether a judged response can be landed."""
+    """Whether a screened response can be landed."""
     return F.col("reason").isNull()
 
 
-def without_usable_bodies(judged: DataFrame) -> DataFrame:
+def without_usable_bodies(screened: DataFrame) -> DataFrame:
     """Blank the bodies whose records have been taken out; they would only double the size of a cache."""
-    return judged.withColumn("body", F.when(~is_usable(), F.col("body")))
+    return screened.withColumn("body", F.when(~is_usable(), F.col("body")))
 
 
-def latest_usable(judged: DataFrame) -> DataFrame:
+def latest_usable(screened: DataFrame) -> DataFrame:
     """The answer that counts for each request: its latest usable one. A later failure does not displace it."""
-    usable = judged.where(is_usable()).select("request_id", "response_id", "dt", "url_param", "fetched_at", "records")
+    usable = screened.where(is_usable()).select("request_id", "response_id", "dt", "url_param", "fetched_at", "records")
     return latest_answers(usable)
 
 
@@ -109,9 +109,9 @@ def landed_rows(answers: DataFrame) -> DataFrame:
     return tag_slice(typed_records(answers)).select(LANDED_CHART.names)
 
 
-def request_outcomes(judged: DataFrame) -> DataFrame:
+def request_outcomes(screened: DataFrame) -> DataFrame:
     """Per request, when it was first answered usably and how many tries failed."""
-    return judged.groupBy("dt", "url_param", "request_id").agg(
+    return screened.groupBy("dt", "url_param", "request_id").agg(
         F.min(F.when(is_usable(), F.col("fetched_at"))).alias("answered_at"),
         F.count("reason").alias("failed_tries"),
     )
@@ -136,6 +136,6 @@ def day_readiness(outcomes: DataFrame) -> DataFrame:
     return days.withColumn("ready_at", F.when(complete, F.col("ready_at")))
 
 
-def day_completeness(judged: DataFrame) -> DataFrame:
+def day_completeness(screened: DataFrame) -> DataFrame:
     """Every day that has a response, and whether it is ``complete`` enough to be published."""
-    return day_readiness(request_outcomes(judged)).select("dt", F.col("ready_at").isNotNull().alias("complete"))
+    return day_readiness(request_outcomes(screened)).select("dt", F.col("ready_at").isNotNull().alias("complete"))

@@ -116,23 +116,11 @@ class PartitionedTable:
         rows = rows.select(self.schema.names)
         if periods is not None:
             rows = self._confined(rows, periods)
-        at_stake = set(self.periods(periods))
-        if not at_stake:
+        if not self.periods(among=periods):
             self.replace_folders(rows)
             return
-
         with Scratch(self.spark) as scratch:
-            if not staged:
-                rows = scratch.keep(rows.sortWithinPartitions(*self.grain.levels))
-            incoming = self._by_period(self._folders_of(rows))
-            if periods is None:
-                at_stake.intersection_update(incoming)
-            stored = self._by_period(self.folders(at_stake, *(f"{column}=*" for column in self.within)))
-            # One job swaps most periods. It would spare a stored folder that gets no new rows, such as the
-            # null-label folder of a day whose labels have since been filled; those periods are overwritten whole.
-            shrinking = sorted(period for period in at_stake if stored[period] - incoming[period])
-            self._overwrite_whole(rows, shrinking)
-            self.replace_folders(rows.where(~in_periods(shrinking, self.grain.key_sql)))
+            self._swap_in(rows if staged else scratch.keep(rows.sortWithinPartitions(*self.grain.levels)), periods)
 
     def replace_folders(self, rows: DataFrame) -> None:
         """Replace just the innermost folders that ``rows`` fall into. A new table has nothing to swap out."""
@@ -157,15 +145,24 @@ class PartitionedTable:
             grouped[self.grain.period(folder)].add(folder)
         return grouped
 
-    def _overwrite_whole(self, rows: DataFrame, periods: Sequence[str]) -> None:
-        """Overwrite each period's folder with its new rows. Spark loads nothing if it cannot clear the folder."""
+    def _swap_in(self, staged: DataFrame, periods: Collection[str] | None) -> None:
+        """One job swaps most periods, but it would spare a stored folder that gets no new rows.
 
-        def overwrite(period: str) -> None:
-            own_rows = rows.where(in_periods([period], self.grain.key_sql)).drop(*self.grain.levels)
-            writer = own_rows.hint("rebalance", *self.within).write.partitionBy(*self.within).options(**WRITE_OPTIONS)
+        That happens to the null-label folder of a day whose labels have since been filled. Such periods are
+        overwritten whole, and Spark loads nothing into one that it cannot clear.
+        """
+        incoming = self._by_period(self._folders_of(staged))
+        sub_folders = [f"{column}=*" for column in self.within]
+        stored = self._by_period(self.folders(incoming if periods is None else periods, *sub_folders))
+        shrinking = [period for period, folders in stored.items() if folders - incoming.get(period, set())]
+
+        def overwrite_whole(period: str) -> None:
+            rows = staged.where(in_periods({period} & incoming.keys(), self.grain.key_sql)).drop(*self.grain.levels)
+            writer = rows.hint("rebalance", *self.within).write.partitionBy(*self.within).options(**WRITE_OPTIONS)
             writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._path(period))
 
-        concurrently(self.spark, overwrite, periods)
+        concurrently(self.spark, overwrite_whole, shrinking)
+        self.replace_folders(staged.where(~in_periods(shrinking, self.grain.key_sql)))
 
 
 class BatchLog:

@@ -10,11 +10,11 @@ from marquee.sources.responses import (
     RECORD_PATH,
     day_readiness,
     is_usable,
-    judge,
     landed_rows,
     latest_answers,
     latest_usable,
     request_outcomes,
+    screen,
     without_usable_bodies,
 )
 from marquee.store.partitioned import BatchLog, PartitionedTable
@@ -30,9 +30,9 @@ def land_responses(
     refresh = DayRefresher(run, raw, latest_usable, lambda answers: landed_rows(latest_answers(answers)))
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        with cached(without_usable_bodies(judge(batch, record_path))) as judged:
-            rejected.add(judged.where(~is_usable()), str(batch_id))
-            refresh(judged, batch_id)
+        with cached(without_usable_bodies(screen(batch, record_path))) as screened:
+            rejected.add(screened.where(~is_usable()), str(batch_id))
+            refresh(screened, batch_id)
 
     return run.each_batch(responses, land)
 
@@ -41,7 +41,7 @@ def watch_readiness(
     responses: DataFrame, table: PartitionedTable, run: Run, record_path: str = RECORD_PATH
 ) -> StreamingQuery:
     """Keep a row per day that says whether, and since when, all of its requests have been answered."""
-    refresh = DayRefresher(run, table, lambda batch: request_outcomes(judge(batch, record_path)), day_readiness)
+    refresh = DayRefresher(run, table, lambda batch: request_outcomes(screen(batch, record_path)), day_readiness)
     return run.each_batch(responses, refresh)
 
 

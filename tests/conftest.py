@@ -60,7 +60,7 @@ def small_tables() -> str:
 
 @pytest.fixture(scope="session")
 def larger_tables() -> str:
-    """Sample tables with enough rows to judge estimates and models on."""
+    """Sample tables with enough rows to measure estimates and models on."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 

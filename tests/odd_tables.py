@@ -23,7 +23,7 @@ from tests.rows import (
 
 _CODES = [None, "", " ", "00000001", "00000001 ", "0000000a", "0000000A", "00000002", "00000003", "99999999"]
 # The same title composed and decomposed, and two that sort differently by code point than by UTF-16 unit.
-_TITLES = [None, "", " ", "Café", " CAFÉ ", "Big Film", '"봄"', "～", "\U0001f3ac", "long " * 200]
+_TITLES = [None, "", " ", "Café", " CAFE\u0301 ", "Big Film", '"봄"', "～", "\U0001f3ac", "long " * 200]
 _FIGURES = [None, -5, 0, 0, 7, 7, 7, 70, 9, 100, 3_000_000_000]
 _OPENINGS = [None, date(1500, 1, 1), date(2023, 12, 31), date(2024, 2, 29), date(2024, 3, 5)]
 _DAYS = ["20231231", *day_range("2024-02-26", "2024-03-09"), "20240331", "20240401", "20241231", "20250101"]
@@ -135,7 +135,7 @@ def _deliveries() -> list[dict]:
         delivery("2025-03-31 14:00", "b.csv", "1,replaced,1\n", minute=1),
         delivery("2025-03-31 14:00", "b.csv", "1,tied,2\n9,x,3\n", minute=1),
         delivery("2025-03-31 14:00", "b.csv", "1,older,4\n"),
-        delivery("2025-03-31 15:00", "a.csv", "", csv_text='﻿id,name,value\r\n9,,\r\n2,"x\r\n",1.0\r\n'),
+        delivery("2025-03-31 15:00", "a.csv", "", csv_text='\ufeffid,name,value\r\n9,,\r\n2,"x\r\n",1.0\r\n'),
         delivery("2025-03-31 22:00", "a.csv", "3,gone,1\n"),
         delivery("2025-03-31 22:00", "a.csv", None, minute=2),
         delivery("2025-03-31 23:00", "a.csv", ""),

@@ -15,7 +15,7 @@ from marquee.plans.page_views import ingest_dumps
 from marquee.schemas import DELIVERIES, RAW_CHART, RESPONSES
 from marquee.sources.csv_files import current_records, read_drops, split_records
 from marquee.sources.mixed_layout import read_mixed_layout, write_mixed_layout
-from marquee.sources.responses import judge, landed_rows, latest_usable
+from marquee.sources.responses import landed_rows, latest_usable, screen
 from tests.rows import FIRST_DAY, SECOND_DAY, TWO_DAYS, at, bag, body_of, data_files, delivery, response, table
 
 
@@ -38,14 +38,14 @@ def test_each_unusable_response_gets_its_reason(spark):
         (200, '{"result": {"rows": ""}}'): "no_records",
     }
     tries = [response(FIRST_DAY, "all", body, http_status=status) for status, body in reasons]
-    judged = judge(table(spark, RESPONSES, tries))
-    assert {(row.http_status, row.body): row.reason for row in judged.collect()} == reasons
+    screened = screen(table(spark, RESPONSES, tries))
+    assert {(row.http_status, row.body): row.reason for row in screened.collect()} == reasons
 
 
 def test_records_can_lie_anywhere_and_unknown_members_are_kept(spark):
     body = json.dumps({"answer": {"chart": {"films": [{"movieCd": "007", "audiCnt": " 7 ", "showCnt": "3"}]}}})
-    judged = judge(table(spark, RESPONSES, [response(FIRST_DAY, "nation_F", body)]), "answer.chart.films")
-    (row,) = landed_rows(latest_usable(judged)).collect()
+    screened = screen(table(spark, RESPONSES, [response(FIRST_DAY, "nation_F", body)]), "answer.chart.films")
+    (row,) = landed_rows(latest_usable(screened)).collect()
     assert (row.slice_name, row.rep_nation_cd, row.multi_movie_yn) == ("nation_F", "F", None)
     assert (row.movie_cd, row.audi_cnt, row.rnum, row.extra_members) == ("007", 7, None, {"showCnt": "3"})
 

@@ -68,7 +68,7 @@ def test_landing(spark, feed, by_day, odd_tables, tmp_path):
     feed("chart_responses", lambda stream, run: chart.land_responses(stream, raw, rejected, run))
     landed = raw.read().select("request_id", "response_id", *schemas.RAW_CHART.names)
     assert_matches_sql(landed, feed_sql.LANDED_ROWS, odd_tables)
-    unusable = f"SELECT response_id FROM ({feed_sql.JUDGED_RESPONSES}) WHERE NOT usable"
+    unusable = f"SELECT response_id FROM ({feed_sql.SCREENED_RESPONSES}) WHERE NOT usable"
     assert_matches_sql(rejected.read().where("reason IS NOT NULL").select("response_id"), unusable, odd_tables)
 
 
