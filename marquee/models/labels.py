@@ -19,6 +19,8 @@ from marquee.store.scratch import keep
 _FEATURES = ("audience", "peak", "screens", "ticket_price", "audience_per_screen", "re_release")
 _RE_RELEASE_DAYS = 365
 _REGULARISATION = 0.005
+# A feature that varies less is constant but for rounding, which standardising it would blow up.
+_LEAST_SPREAD = 1e-9
 
 
 def film_features(raw: DataFrame, hold_out_from: str) -> DataFrame:
@@ -47,9 +49,9 @@ def film_features(raw: DataFrame, hold_out_from: str) -> DataFrame:
 
 def _fit(training: DataFrame) -> tuple[PipelineModel, float]:
     """A model whose ``chances`` are those of no and yes, and the share of yes among the training films."""
-    share, *present = training.agg(F.avg("target"), *(F.count(name) for name in _FEATURES)).first()
+    share, *varying = training.agg(F.avg("target"), *(F.stddev(name) > _LEAST_SPREAD for name in _FEATURES)).first()
     share = 0.5 if share is None else share
-    features = [name for name, count in zip(_FEATURES, present, strict=True) if count]
+    features = [name for name, varies in zip(_FEATURES, varying, strict=True) if varies]
     if features and 0 < share < 1:
         imputed = [f"{name}_imputed" for name in features]
         stages = [

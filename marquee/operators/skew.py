@@ -22,6 +22,8 @@ MAX_SALTS = 65_536
 # Bounds the broadcast list of hot keys. A key that misses it holds less than one in this many rows.
 MAX_HOT_KEYS = 65_536
 
+# Periods are dealt to tasks by hash, which evens out only if each task gets several.
+_PERIODS_PER_TASK = 4
 # Hot keys are looked for in a sample that is expected to show this many rows of each portion.
 _SIGHTINGS = 50
 _BYTES_PER_FIELD = 16
@@ -34,9 +36,13 @@ def per_period(summary: DataFrame) -> DataFrame:
 
 
 def by_period_size(rows: DataFrame, period: str, in_one_task: Transform, across_tasks: Transform) -> DataFrame:
-    """Count the rows of each period, give those that fit in a task to one plan and the rest to the other."""
-    limit = ROWS_PER_TASK.get(rows.sparkSession)
-    sizes = rows.groupBy(period).count().collect()
+    """Count the rows of each period, give those that fit in a task to one plan and the rest to the other.
+
+    A period also fits if it is small beside what every task of a shuffle gets anyway; splitting it would gain nothing.
+    """
+    spark, sizes = rows.sparkSession, rows.groupBy(period).count().collect()
+    fair_share = sum(size for _, size in sizes) / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    limit = max(ROWS_PER_TASK.get(spark), fair_share / _PERIODS_PER_TASK)
     large = [key for key, size in sizes if size > limit]
     if not large:
         return in_one_task(rows)

@@ -2,16 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.plans.sketches import store_film_sketches
 from marquee.reports import estimates
 from marquee.sources.tables import read_table
-from marquee.store.partitioned import PartitionedTable
 from marquee.store.scratch import new_folder
 
 
 def approx_distinct_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct films per slice, by month and overall, estimated from stored daily summaries."""
-    sketches = PartitionedTable(spark, new_folder(spark, "sketches"), estimates.FILM_SKETCHES)
-    sketches.replace(estimates.film_sketches(read_table(spark, data_dir, "chart_raw")))
+    sketches = store_film_sketches(read_table(spark, data_dir, "chart_raw"), new_folder(spark, "sketches"))
     return estimates.distinct_films(sketches.read())
 
 
