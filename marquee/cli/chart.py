@@ -20,7 +20,7 @@ from marquee.cli.options import (
     option,
     read_seed,
 )
-from marquee.periods import periods_in
+from marquee.periods import in_periods, periods_in
 from marquee.plans import backfill as catching_up
 from marquee.plans import chart_load, enrichment, repair
 from marquee.plans.dimension import maintain
@@ -87,12 +87,14 @@ def merge(spark: SparkSession, args: Namespace) -> Status:
     """Merge each day's five slices into one ranked chart and mark it done."""
     store, days = open_store(spark, args), days_asked(args)
     if args.raw:
-        chart_load.merge(spark.read.schema(store.raw.schema).parquet(args.raw), store, days)
-        return Status.DONE
-    landed = store.markers.progress().done(INGEST)
-    asked = landed if days is None else set(days)
-    chart_load.merge(store.raw.read(asked & landed), store, asked & landed)
-    return _waiting_for(asked - landed, "a complete raw chart")
+        raw = spark.read.schema(store.raw.schema).parquet(args.raw)
+        ready = set(periods_in(raw if days is None else raw.where(in_periods(days))))
+    else:
+        landed = store.markers.progress().done(INGEST)
+        ready = landed if days is None else landed.intersection(days)
+        raw = store.raw.read(ready)
+    chart_load.merge(raw, store, ready)
+    return _waiting_for(set(days or ()) - ready, "a complete raw chart")
 
 
 @commands.taking(*DAYS, *STORE, _RESPONSES, RECORDS_AT, _REDO)

@@ -9,7 +9,7 @@ from marquee import schemas
 from marquee.cli.options import OUT, RECORDS_AT, SEED, STORE, Commands, open_store, option, read_seed
 from marquee.plans.status import OK_MESSAGES, Outbox
 from marquee.sources.tables import stream_files
-from marquee.store.charts import ChartStore
+from marquee.store.markers import MERGE
 from marquee.store.partitioned import BatchLog, PartitionedTable
 from marquee.store.snapshots import SnapshotTable
 from marquee.streaming import chart, hourly, markers
@@ -20,9 +20,11 @@ commands = Commands()
 _RUN = (
     option("--progress", "folder in which this stream saves its progress", required=True),
     option("--every", "keep running and poll this often, such as '3 minutes'"),
+)
+_SOURCE = (
+    option("--source", "folder in which the input's Parquet files appear", required=True),
     option("--files-per-batch", "the most input files to take at once", type=int),
 )
-_SOURCE = option("--source", "folder in which the input's Parquet files appear", required=True)
 
 
 def _run(args: Namespace) -> Run:
@@ -33,11 +35,7 @@ def _source(spark: SparkSession, args: Namespace, schema: StructType) -> DataFra
     return stream_files(spark, args.source, schema, args.files_per_batch)
 
 
-def _markers(store: ChartStore, args: Namespace) -> DataFrame:
-    return stream_files(store.markers.spark, store.markers.root, schemas.MARKERS, args.files_per_batch)
-
-
-@commands.taking(_SOURCE, OUT, RECORDS_AT, *_RUN)
+@commands.taking(*_SOURCE, OUT, RECORDS_AT, *_RUN)
 def stream_ingest(spark: SparkSession, args: Namespace) -> None:
     """Land feed responses as they arrive; a newer answer replaces the rows of the older one."""
     raw = PartitionedTable(spark, f"{args.out}/raw", schemas.LANDED_CHART)
@@ -46,14 +44,14 @@ def stream_ingest(spark: SparkSession, args: Namespace) -> None:
     chart.land_responses(responses, raw, rejected, _run(args), args.record_path).awaitTermination()
 
 
-@commands.taking(_SOURCE, OUT, RECORDS_AT, *_RUN)
+@commands.taking(*_SOURCE, OUT, RECORDS_AT, *_RUN)
 def stream_readiness(spark: SparkSession, args: Namespace) -> None:
     """Keep a table that says when all five slices of a day are in."""
     responses, table = _source(spark, args, schemas.RESPONSES), PartitionedTable(spark, args.out, chart.READINESS)
     chart.watch_readiness(responses, table, _run(args), args.record_path).awaitTermination()
 
 
-@commands.taking(_SOURCE, OUT, *_RUN)
+@commands.taking(*_SOURCE, OUT, *_RUN)
 def stream_merge(spark: SparkSession, args: Namespace) -> None:
     """Keep a merged chart current while raw rows land in any order."""
     merged = PartitionedTable(spark, args.out, schemas.MERGED_CHART)
@@ -64,39 +62,40 @@ def stream_merge(spark: SparkSession, args: Namespace) -> None:
 def stream_enrich(spark: SparkSession, args: Namespace) -> None:
     """Enrich each day of a store as soon as it is marked as merged."""
     store, seed = open_store(spark, args), read_seed(spark, args)
-    markers.follow_enrichment(_markers(store, args), store.merged.read, store, _run(args), seed).awaitTermination()
+    merges = store.markers.stream(MERGE)
+    markers.follow_enrichment(merges, store.merged.read, store, _run(args), seed).awaitTermination()
 
 
 @commands.taking(*STORE, SEED, OUT, *_RUN)
 def stream_dimension(spark: SparkSession, args: Namespace) -> None:
     """Fold each day of a store into a label dimension as soon as it is marked as merged."""
     store, seed = open_store(spark, args), read_seed(spark, args)
-    dimension = SnapshotTable(spark, args.out, schemas.DATED_LABELS)
-    markers.follow_dimension(_markers(store, args), store.merged.read, dimension, _run(args), seed).awaitTermination()
+    merges, dimension = store.markers.stream(MERGE), SnapshotTable(spark, args.out, schemas.DATED_LABELS)
+    markers.follow_dimension(merges, store.merged.read, dimension, _run(args), seed).awaitTermination()
 
 
 @commands.taking(*STORE, OUT, *_RUN)
 def stream_new_days(spark: SparkSession, args: Namespace) -> None:
     """Summarise each day of a store's raw chart as soon as it is marked as merged."""
     store, table = open_store(spark, args), PartitionedTable(spark, args.out, markers.DAY_SUMMARIES)
-    markers.summarise_new_days(_markers(store, args), store.raw.read, table, _run(args)).awaitTermination()
+    markers.summarise_new_days(store.markers.stream(MERGE), store.raw.read, table, _run(args)).awaitTermination()
 
 
-@commands.taking(_SOURCE, OUT, *_RUN)
+@commands.taking(*_SOURCE, OUT, *_RUN)
 def stream_hourly(spark: SparkSession, args: Namespace) -> None:
     """Keep hourly totals current as CSV files are delivered, late or again."""
     table = PartitionedTable(spark, args.out, hourly.HOUR_TOTALS)
     hourly.total_deliveries(_source(spark, args, schemas.DELIVERIES), table, _run(args)).awaitTermination()
 
 
-@commands.taking(_SOURCE, OUT, *_RUN)
+@commands.taking(*_SOURCE, OUT, *_RUN)
 def stream_page_views(spark: SparkSession, args: Namespace) -> None:
     """Keep each site's daily traffic current as dump lines arrive."""
     table = PartitionedTable(spark, args.out, hourly.SITE_TOTALS)
     hourly.total_page_views(_source(spark, args, schemas.DUMP_LINES), table, _run(args)).awaitTermination()
 
 
-@commands.taking(_SOURCE, OUT, *_RUN)
+@commands.taking(*_SOURCE, OUT, *_RUN)
 def stream_status(spark: SparkSession, args: Namespace) -> None:
     """Put one OK message per step and hour in an outbox as the run log grows."""
     outbox = Outbox(spark, args.out, OK_MESSAGES)

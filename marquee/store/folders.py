@@ -1,6 +1,5 @@
 """Looking at and reading folders on any file system that the session can reach."""
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -26,24 +25,24 @@ def matching(spark: SparkSession, root: str, pattern: str) -> list[str]:
     """The paths under ``root`` that match a glob, relative to ``root``; none if ``root`` does not exist."""
     file_system, location = hadoop_path(spark, root)
     prefix = f"{file_system.makeQualified(location).toString()}/"
-    found = file_system.globStatus(location.suffix(f"/{pattern}")) or ()
-    return [status.getPath().toString().removeprefix(prefix) for status in found]
+    _, glob = hadoop_path(spark, f"{root}/{pattern}")
+    return [status.getPath().toString().removeprefix(prefix) for status in file_system.globStatus(glob) or ()]
 
 
 def read_matching(
-    spark: SparkSession, root: str, pattern: str, schema: StructType, file_format: str = "parquet"
+    spark: SparkSession, root: str, pattern: str | None, schema: StructType, file_format: str = "parquet"
 ) -> DataFrame:
-    """The files or folders under ``root`` that match a glob, with ``column=value`` folder names read as columns.
+    """What matches a glob under ``root``, or all of ``root``, with ``column=value`` folder names read as columns.
 
-    If nothing matches there are no rows; any other failure is an error.
+    If there is nothing, there are no rows.
     """
-    reader = spark.read.format(file_format).schema(schema).option("basePath", root)
+    if pattern is None:
+        paths = [root] if exists(spark, root) else []
+    else:
+        paths = [f"{root}/{path}" for path in matching(spark, root, pattern)]
+    if not paths:
+        return small_table(spark, schema)
     # Many folders are listed with a task per core rather than with a task per folder.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    try:
-        with using_settings(spark, listing):
-            return reader.load(f"{root}/{pattern}")
-    except AnalysisException as failure:
-        if failure.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return small_table(spark, schema)
+    with using_settings(spark, listing):
+        return spark.read.format(file_format).schema(schema).option("basePath", root).load(paths)

@@ -51,7 +51,11 @@ class Progress:
 
 @dataclass(frozen=True)
 class MarkerLog:
-    """An append-only table of markers."""
+    """An append-only table of markers.
+
+    Each dataset has a folder of its own, because jobs that append to one folder at the same time remove each
+    other's working files, and a producer and its consumers do run side by side.
+    """
 
     spark: SparkSession
     root: str
@@ -60,7 +64,11 @@ class MarkerLog:
         """Every marker written so far."""
         if not exists(self.spark, self.root):
             return small_table(self.spark, MARKERS)
-        return self.spark.read.schema(MARKERS).parquet(self.root)
+        return self.spark.read.schema(MARKERS).parquet(self.root, recursiveFileLookup=True)
+
+    def stream(self, dataset: str) -> DataFrame:
+        """The markers of one dataset as they appear. Reading through a glob lets this start before the first."""
+        return self.spark.readStream.schema(MARKERS).parquet(f"{self.root}/{dataset}/*.parquet")
 
     def progress(self) -> Progress:
         """The state of every dataset and day, as of now."""
@@ -70,7 +78,7 @@ class MarkerLog:
         """Log a moment for each day, in microseconds since 1970."""
         if moments:
             markers = small_table(self.spark, MARKERS, [(dataset, *entry) for entry in sorted(moments.items())])
-            markers.coalesce(1).write.mode("append").options(**WRITE_OPTIONS).parquet(self.root)
+            markers.coalesce(1).write.mode("append").options(**WRITE_OPTIONS).parquet(f"{self.root}/{dataset}")
 
     def mark(self, dataset: str, days: Collection[str]) -> None:
         """Declare ``days`` of ``dataset`` finished."""

@@ -103,7 +103,8 @@ class PartitionedTable:
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The rows of ``periods``, or all rows. Files of other periods are neither opened nor listed."""
-        return read_matching(self.spark, self.root, self.grain.pattern(periods), self.schema).select(self.schema.names)
+        pattern = None if periods is None else self.grain.pattern(periods)
+        return read_matching(self.spark, self.root, pattern, self.schema).select(self.schema.names)
 
     def replace(self, rows: DataFrame, periods: Collection[str] | None = None, staged: bool = False) -> None:
         """Make ``periods`` hold exactly ``rows`` and leave all other periods untouched.

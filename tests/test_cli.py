@@ -14,6 +14,7 @@ from marquee.operators.dimension import select_labels
 from marquee.queries import films_sql
 from marquee.sources.mixed_layout import write_mixed_layout
 from marquee.store.charts import ChartStore
+from marquee.store.markers import MERGE
 from marquee.store.snapshots import SnapshotTable
 from tests.compare import assert_matches_sql
 from tests.rows import (
@@ -25,6 +26,7 @@ from tests.rows import (
     TWO_DAYS_ENRICHED,
     TWO_DAYS_MERGED,
     answers,
+    attempt,
     bag,
     data_files,
     table,
@@ -95,6 +97,8 @@ def test_any_raw_table_can_be_merged_with_its_further_columns(spark, store, at_s
     assert run("merge", *at_store, "--raw", tmp_path / "raw.parquet", "--extra-columns", "genre string") == Status.DONE
     assert bag(store.merged.read(), *CHART_COLUMNS) == TWO_DAYS_MERGED
     assert set(bag(spark.read.parquet(store.merged.root), "genre")) == {("drama",)}
+    assert run("merge", "20240103", *at_store, "--raw", tmp_path / "raw.parquet") == Status.WAITING
+    assert "20240103" not in store.markers.progress().done(MERGE)
 
 
 def test_dropped_files_are_loaded_and_missing_ones_awaited(spark, tmp_path):
@@ -116,7 +120,6 @@ def test_dropped_files_are_loaded_and_missing_ones_awaited(spark, tmp_path):
         "latest-values --recorded --files {data}/hourly_files.parquet",
         "csv-to-parquet --recorded --files {data}/hourly_files.parquet",
         "lay-out --zone UTC --runs {data}/task_runs.parquet",
-        "status --runs {data}/task_runs.parquet",
         "stream-ingest --progress {progress} --source {data}/chart_responses*",
         "stream-readiness --progress {progress} --source {data}/chart_responses*",
         "stream-merge --progress {progress} --source {data}/chart_raw*",
@@ -131,6 +134,16 @@ def test_the_other_commands_write_their_tables(spark, odd_tables, tmp_path, comm
     assert data_files(tmp_path / "out")
 
 
+def test_messages_wait_in_the_outbox_until_the_webhook_answers(spark, tmp_path, monkeypatch):
+    webhook, outbox = tmp_path / "webhook", tmp_path / "outbox"
+    monkeypatch.setitem(spark.sparkContext.environment, "STATUS_WEBHOOK_URL", webhook.as_uri())
+    write_file(tmp_path / "runs.parquet", schemas.TASK_RUNS, [attempt("load", "fetch", "2025-03-10 15:00")])
+    assert run("status", "--runs", tmp_path / "runs.parquet", "--out", outbox) == Status.DONE
+    assert run("deliver", "--outbox", outbox) == Status.WAITING
+    webhook.touch()
+    assert run("deliver", "--outbox", outbox) == Status.DONE
+
+
 def test_a_query_saves_its_result_and_overwrites_nothing(spark, odd_tables, tmp_path):
     command = ("query", "weekly_chart", "--data", odd_tables, "--out", tmp_path / "out")
     assert [run(*command), run(*command)] == [Status.DONE, Status.FAILED]

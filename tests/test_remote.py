@@ -1,8 +1,12 @@
 """The live feed and the webhook, through stand-ins that record their calls. Keys and addresses are made up."""
 
+import json
 import time
 from collections import Counter
+from io import BytesIO
 from pathlib import Path
+from unittest.mock import patch
+from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlparse
 from uuid import uuid4
 
@@ -93,6 +97,15 @@ def test_a_call_that_gets_no_answer_raises_nothing_that_could_quote_its_address(
     assert http_call((tmp_path / "missing").as_uri()) == http_call("no address") == (None, None)
 
 
+def test_a_message_is_posted_as_json_and_a_refusal_is_an_answer():
+    refusal = HTTPError("https://chat.invalid", 429, "slow down", {}, BytesIO(b"later"))
+    with patch("marquee.operators.calls.urlopen", side_effect=refusal) as urlopen:
+        assert http_call("https://chat.invalid", '{"content":"봄"}') == (429, "later")
+    (request,) = urlopen.call_args.args
+    assert (request.get_method(), request.get_header("Content-type")) == ("POST", "application/json")
+    assert json.loads(request.data) == {"content": "봄"}
+
+
 def test_the_outbox_takes_a_message_once_and_sends_it_until_it_is_accepted(spark, tmp_path, calls):
     def webhook(refusing):
         def post(url, payload):

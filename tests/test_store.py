@@ -1,6 +1,7 @@
 """Tables by period and by version, markers, and scratch space."""
 
 from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -8,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.labels import LABEL_COLUMNS
+from marquee.periods import day_range
 from marquee.schemas import FILM_LABELS, RAW_CHART
-from marquee.store.markers import MERGE, MarkerLog
+from marquee.session import concurrently
+from marquee.store.markers import DIMENSION, ENRICH, INGEST, MERGE, MarkerLog
 from marquee.store.partitioned import BatchLog, PartitionedTable
 from marquee.store.scratch import Scratch, keep, remove_lasting_scratch
 from marquee.store.snapshots import CorruptSnapshotError, SnapshotTable
@@ -127,6 +130,13 @@ def test_an_interrupted_rerun_takes_back_the_earlier_marker(spark, tmp_path):
     assert markers.progress().done(MERGE) == set(BOTH_DAYS)
 
 
+def test_jobs_that_mark_different_datasets_can_run_side_by_side(spark, tmp_path):
+    markers, days = MarkerLog(spark, str(tmp_path / "markers")), day_range("20240101", "20240109")
+    datasets = [INGEST, MERGE, ENRICH, DIMENSION]
+    concurrently(spark, lambda dataset: [markers.mark(dataset, [day]) for day in days], datasets)
+    assert bag(markers.read(), "dataset", "dt") == Counter(product(datasets, days))
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     lasting = keep(spark.range(3))

@@ -17,13 +17,25 @@ from marquee.plans.status import OK_MESSAGES, Outbox
 from marquee.queries import CHART_YEAR, charts_sql, feed_sql, streams, streams_sql
 from marquee.sources.tables import TABLES, read_table, stream_files
 from marquee.store.charts import ChartStore
+from marquee.store.markers import MERGE
 from marquee.store.partitioned import BatchLog, PartitionedTable
 from marquee.store.snapshots import SnapshotTable
 from marquee.streaming import chart, hourly, markers
 from marquee.streaming.batches import Run
 from tests.compare import assert_matches_sql
 from tests.faults import Stopped
-from tests.rows import CHART_COLUMNS, SECOND_DAY, TWO_DAYS, TWO_DAYS_MERGED, bag, data_files, write_file
+from tests.rows import (
+    CHART_COLUMNS,
+    FIRST_DAY,
+    SECOND_DAY,
+    TWO_DAYS,
+    TWO_DAYS_ENRICHED,
+    TWO_DAYS_MERGED,
+    bag,
+    data_files,
+    table,
+    write_file,
+)
 
 Start = Callable[[DataFrame, Run], StreamingQuery]
 
@@ -73,21 +85,21 @@ def test_landing(spark, feed, by_day, odd_tables, tmp_path):
 
 
 def test_readiness(feed, by_day, odd_tables):
-    table = by_day(chart.READINESS)
-    feed("chart_responses", lambda stream, run: chart.watch_readiness(stream, table, run))
-    assert_matches_sql(table.read(), streams_sql.DAY_READINESS, odd_tables)
+    kept = by_day(chart.READINESS)
+    feed("chart_responses", lambda stream, run: chart.watch_readiness(stream, kept, run))
+    assert_matches_sql(kept.read(), streams_sql.DAY_READINESS, odd_tables)
 
 
 def test_merging(feed, by_day, odd_tables):
-    table = by_day(schemas.MERGED_CHART)
-    feed("chart_raw", lambda stream, run: chart.merge_arrivals(stream, table, run))
-    assert_matches_sql(table.read(), charts_sql.MERGED_CHART, odd_tables)
+    kept = by_day(schemas.MERGED_CHART)
+    feed("chart_raw", lambda stream, run: chart.merge_arrivals(stream, kept, run))
+    assert_matches_sql(kept.read(), charts_sql.MERGED_CHART, odd_tables)
 
 
 def test_new_days(spark, feed, by_day, odd_tables):
-    table, raw = by_day(markers.DAY_SUMMARIES), days_of(read_table(spark, odd_tables, "chart_raw"))
-    feed("done_markers", lambda stream, run: markers.summarise_new_days(stream, raw, table, run))
-    assert_matches_sql(table.read(), streams_sql.RELEASED_DAY_SUMMARIES, odd_tables)
+    kept, raw = by_day(markers.DAY_SUMMARIES), days_of(read_table(spark, odd_tables, "chart_raw"))
+    feed("done_markers", lambda stream, run: markers.summarise_new_days(stream, raw, kept, run))
+    assert_matches_sql(kept.read(), streams_sql.RELEASED_DAY_SUMMARIES, odd_tables)
 
 
 def test_dimension(spark, feed, odd_tables, tmp_path):
@@ -106,15 +118,15 @@ def test_enrichment(spark, feed, odd_tables, tmp_path):
 
 
 def test_hourly_totals(feed, by_day, odd_tables):
-    table = by_day(hourly.HOUR_TOTALS)
-    feed("hourly_files", lambda stream, run: hourly.total_deliveries(stream, table, run))
-    assert_matches_sql(table.read().drop("dt"), streams_sql.HOUR_TOTALS, odd_tables)
+    kept = by_day(hourly.HOUR_TOTALS)
+    feed("hourly_files", lambda stream, run: hourly.total_deliveries(stream, kept, run))
+    assert_matches_sql(kept.read().drop("dt"), streams_sql.HOUR_TOTALS, odd_tables)
 
 
 def test_page_view_totals(feed, by_day, odd_tables):
-    table = by_day(hourly.SITE_TOTALS)
-    feed("wiki_lines", lambda stream, run: hourly.total_page_views(stream, table, run))
-    assert_matches_sql(table.read(), streams_sql.SITE_TOTALS, odd_tables)
+    kept = by_day(hourly.SITE_TOTALS)
+    feed("wiki_lines", lambda stream, run: hourly.total_page_views(stream, kept, run))
+    assert_matches_sql(kept.read(), streams_sql.SITE_TOTALS, odd_tables)
 
 
 def test_status_messages(spark, feed, odd_tables, tmp_path):
@@ -138,3 +150,15 @@ def test_an_input_table_may_be_a_folder_of_files(spark, tmp_path):
     for part in range(2):
         write_file(tmp_path / "chart_raw.parquet" / f"{part}.parquet", schemas.RAW_CHART, TWO_DAYS[part::2])
     assert bag(streams.stream_merge_chart(spark, str(tmp_path)), *CHART_COLUMNS) == TWO_DAYS_MERGED
+
+
+def test_a_polling_stream_can_start_before_its_producer_and_run_beside_it(spark, tmp_path):
+    store, run = ChartStore.at(spark, str(tmp_path / "store")), Run(str(tmp_path / "progress"), every="1 second")
+    consumer = markers.follow_enrichment(store.markers.stream(MERGE), store.merged.read, store, run)
+    try:
+        for day in (SECOND_DAY, FIRST_DAY):
+            merge(table(spark, schemas.RAW_CHART, TWO_DAYS), store, [day])
+        consumer.processAllAvailable()
+    finally:
+        consumer.stop()
+    assert bag(store.enriched.read(), *CHART_COLUMNS) == TWO_DAYS_ENRICHED
