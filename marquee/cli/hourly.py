@@ -5,7 +5,7 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.cli.options import DAYS, HOURS_OR_ALL, OUT, Commands, Status, days_asked, hours_asked, option
+from marquee.cli.options import DAYS, DUMPS, HOURS_OR_ALL, OUT, Commands, Status, days_asked, hours_asked, option
 from marquee.functions.timekeys import SEOUL
 from marquee.plans.hourly import HourlyStore, convert_to_parquet, lay_out_by_hour, load_hours, update_latest_values
 from marquee.plans.page_views import ingest_dumps
@@ -28,7 +28,7 @@ def _deliveries(spark: SparkSession, args: Namespace, hours: list[str] | None =
     return spark.read.schema(DELIVERIES).parquet(args.files) if args.recorded else read_drops(spark, args.files, hours)
 
 
-@commands.taking(*DAYS, OUT, option("--dumps", "folder with the text files hour=yyyyMMddHH/*", required=True))
+@commands.taking(*DAYS, DUMPS, OUT)
 def page_views(spark: SparkSession, args: Namespace) -> Status:
     """Save page-view dumps as Parquet by day, setting malformed lines aside."""
     days = days_asked(args)

@@ -68,6 +68,7 @@ STORE = (
     option("--extra-columns", "further chart columns to carry, such as 'genre string, show_cnt int'"),
 )
 OUT = option("--out", "folder to write to", required=True)
+DUMPS = option("--dumps", "folder with the text files hour=yyyyMMddHH/*", required=True)
 SEED = option("--labels", "Parquet table of film labels with which a new dimension starts")
 RECORDS_AT = option("--record-path", "where a response's JSON holds its records", default=RECORD_PATH)
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from marquee import schemas
-from marquee.cli.options import OUT, RECORDS_AT, SEED, STORE, Commands, open_store, option, read_seed
+from marquee.cli.options import DUMPS, OUT, RECORDS_AT, SEED, STORE, Commands, open_store, option, read_seed
 from marquee.plans.status import OK_MESSAGES, Outbox
+from marquee.sources.dumps import stream_dumps
 from marquee.sources.tables import stream_files
 from marquee.store.markers import MERGE
 from marquee.store.partitioned import BatchLog, PartitionedTable
@@ -21,10 +22,8 @@ _RUN = (
     option("--progress", "folder in which this stream saves its progress", required=True),
     option("--every", "keep running and poll this often, such as '3 minutes'"),
 )
-_SOURCE = (
-    option("--source", "folder in which the input's Parquet files appear", required=True),
-    option("--files-per-batch", "the most input files to take at once", type=int),
-)
+_BATCH_SIZE = option("--files-per-batch", "the most input files to take at once", type=int)
+_SOURCE = (option("--source", "folder in which the input's Parquet files appear", required=True), _BATCH_SIZE)
 
 
 def _run(args: Namespace) -> Run:
@@ -88,11 +87,11 @@ def stream_hourly(spark: SparkSession, args: Namespace) -> None:
     hourly.total_deliveries(_source(spark, args, schemas.DELIVERIES), table, _run(args)).awaitTermination()
 
 
-@commands.taking(*_SOURCE, OUT, *_RUN)
+@commands.taking(DUMPS, _BATCH_SIZE, OUT, *_RUN)
 def stream_page_views(spark: SparkSession, args: Namespace) -> None:
-    """Keep each site's daily traffic current as dump lines arrive."""
-    table = PartitionedTable(spark, args.out, hourly.SITE_TOTALS)
-    hourly.total_page_views(_source(spark, args, schemas.DUMP_LINES), table, _run(args)).awaitTermination()
+    """Keep each site's daily traffic current as text dumps arrive."""
+    lines = stream_dumps(spark, args.dumps, args.files_per_batch)
+    hourly.total_page_views(lines, PartitionedTable(spark, args.out, hourly.SITE_TOTALS), _run(args)).awaitTermination()
 
 
 @commands.taking(*_SOURCE, OUT, *_RUN)

@@ -42,7 +42,7 @@ def link_codes(raw: DataFrame) -> DataFrame:
         roots = component_roots(links, FILM_KEY, "least").withColumnRenamed("node", FILM_KEY)
 
     codes = registrations.groupBy(FILM_KEY).agg(*(F.min(name).alias(name) for name in claims))
-    grouped = codes.join(roots, FILM_KEY, "left").withColumn("group_cd", F.coalesce("root", FILM_KEY))
+    grouped = keep(codes.join(roots, FILM_KEY, "left").withColumn("group_cd", F.coalesce("root", FILM_KEY)))
     earliest = {label.column: F.min(name) for name, label in claims.items()}
     described = with_group_aggregates(grouped, ["group_cd"], codes=F.count("*"), **earliest)
     return described.select(FILM_KEY, "group_cd", "codes", *(letter_of(name).alias(name) for name in LABEL_COLUMNS))

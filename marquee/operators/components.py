@@ -4,6 +4,8 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).
 and the number of edges never grows. Edges are kept as ``(node, root)`` with ``root < node``.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,12 +45,12 @@ def _are_stars(edges: DataFrame) -> bool:
 
 def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
     """``(node, root)`` for every linked node that is not itself the least, or root, of its component."""
-    spark = links.sparkSession
     ordered = links.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("node"), F.least(left, right).alias("root")
     )
-    with Scratch(spark) as steps:
-        edges = steps.keep(ordered.distinct())
+    steps = cycle([_large_star, _small_star])
+    with Scratch(links.sparkSession) as scratch:
+        edges = scratch.keep(ordered.distinct())
         while not _are_stars(edges):
-            edges = steps.keep(_small_star(_large_star(edges)))
+            edges = scratch.keep(next(steps)(edges))
         return keep(edges)

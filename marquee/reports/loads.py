@@ -15,6 +15,7 @@ from marquee.schemas import TEXT, schema_of
 from marquee.session import small_table
 from marquee.sources.responses import MEMBERS, day_completeness, is_usable, landed_rows, latest_usable
 from marquee.store.markers import ENRICH, MERGE, opening
+from marquee.store.scratch import keep
 
 _COMPARED_WEEKS = 4
 
@@ -99,15 +100,17 @@ def member_profile(screened: DataFrame) -> DataFrame:
     members = records.select("dt", F.posexplode_outer("record").alias("position", "field", "text"))
     # Each record has exactly one row at position 0, or one without a position if it is empty. Counting these gives
     # the day's records without a second pass over the bodies.
-    counts = members.groupBy("dt", "field").agg(
-        F.count("*").alias("present"),
-        F.count_if(F.coalesce(F.trim("text"), F.lit("")) == "").alias("blank"),
-        F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("leading"),
+    counts = keep(
+        members.groupBy("dt", "field").agg(
+            F.count("*").alias("present"),
+            F.count_if(F.coalesce(F.trim("text"), F.lit("")) == "").alias("blank"),
+            F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("leading"),
+        )
     )
-    missing = F.sum("leading").over(Window.partitionBy("dt")) - F.col("present")
-    expected = F.col("field").isin(*MEMBERS.values())
-    profile = counts.select("dt", "field", "present", "blank", missing.alias("missing"), expected.alias("expected"))
-    return profile.where(F.col("field").isNotNull())
+    days = counts.groupBy("dt").agg(F.sum("leading").alias("records"))
+    missing, expected = F.col("records") - F.col("present"), F.col("field").isin(*MEMBERS.values())
+    profile = counts.where(F.col("field").isNotNull()).join(per_period(days), "dt")
+    return profile.select("dt", "field", "present", "blank", missing.alias("missing"), expected.alias("expected"))
 
 
 def reload_changes(raw: DataFrame, screened: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.labels import FILM_KEY
-from marquee.functions.timekeys import day_number, hours_of, utc_day_number
+from marquee.functions.timekeys import day_key, day_number, hours_of, utc_day_number
 from marquee.operators.film_days import daily_audience
 from marquee.operators.ranking import top_within
 from marquee.operators.skew import salted_lookup
@@ -18,7 +18,8 @@ from marquee.store.scratch import keep
 
 
 def _title_days(lines: DataFrame) -> DataFrame:
-    return page_views(lines).groupBy("dt", "title").agg(F.sum("views").alias("views"))
+    by_title = page_views(lines).groupBy("title", utc_day_number("dump_hour").alias("day"))
+    return by_title.agg(F.sum("views").alias("views"))
 
 
 def audit_hours(lines: DataFrame, days: Collection[str]) -> DataFrame:
@@ -59,10 +60,10 @@ def trending_pages(lines: DataFrame, min_views: int = 100, min_lift: int = 5, pr
     views, prior = F.col("views"), F.col("prior_views")
     return (
         _title_days(lines)
-        .withColumn("day", day_number())
         .withColumn("prior_views", F.coalesce(F.sum(views).over(before), F.lit(0)))
         .where(F.col("day") >= first_day + prior_days)
         .where((views >= min_views) & (prior_days * views >= min_lift * prior))
+        .withColumn("dt", day_key(F.date_from_unix_date("day")))
         .select("dt", "title", "views", "prior_views", F.try_divide(prior_days * views, prior).alias("lift"))
     )
 
@@ -70,14 +71,15 @@ def trending_pages(lines: DataFrame, min_views: int = 100, min_lift: int = 5, pr
 def film_attention(raw: DataFrame, lines: DataFrame, days: Collection[str]) -> DataFrame:
     """Each film-day of ``days`` beside the views of the page that bears its title, that day and the day before."""
     title = F.translate(F.trim(F.min("movie_nm")), " ", "_")
-    films = daily_audience(raw.where(in_periods(days)), title.alias("title")).withColumn("day", day_number())
+    films = keep(daily_audience(raw.where(in_periods(days)), title.alias("title")))
+    titles = _title_days(lines.where(during(days, "dump_hour", days_before=1)))
 
-    # A line counts for its own day and, as the day before, for the next; one lookup then finds both figures.
-    views = page_views(lines.where(during(days, "dump_hour", days_before=1)))
-    views = views.withColumn("delay", F.explode(F.array(F.lit(0), F.lit(1))))
-    attention = views.groupBy((utc_day_number("dump_hour") + F.col("delay")).alias("day"), "title").agg(
-        F.sum(F.when(F.col("delay") == 0, F.col("views"))).alias("views"),
-        F.sum(F.when(F.col("delay") == 1, F.col("views"))).alias("views_day_before"),
+    # Each film-day asks twice, for its own day and the one before, so the far larger side is joined only once.
+    asking = films.withColumn("back", F.explode(F.lit([0, 1]))).withColumn("day", day_number() - F.col("back"))
+    answered = salted_lookup(asking, titles, ["title", "day"])
+    return answered.groupBy("dt", FILM_KEY, "title", "audience").agg(
+        *(
+            F.coalesce(F.sum(F.when(F.col("back") == back, F.col("views"))), F.lit(0)).alias(name)
+            for back, name in enumerate(("views", "views_day_before"))
+        )
     )
-    matched = salted_lookup(keep(films), attention, ["day", "title"])
-    return matched.select("dt", FILM_KEY, "title", "audience", "views", "views_day_before").fillna(0)

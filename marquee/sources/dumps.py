@@ -9,6 +9,7 @@ from marquee.functions.parsing import matches
 from marquee.functions.timekeys import DAY_SECONDS, HOUR_SECONDS, day_key, day_number, utc_date
 from marquee.schemas import DUMP_LINES, TEXT, schema_of
 from marquee.session import small_table
+from marquee.sources.tables import stream_files
 from marquee.store.folders import matching, read_matching
 from marquee.store.partitioned import Grain
 
@@ -24,13 +25,22 @@ def dumped_days(spark: SparkSession, root: str) -> set[str]:
     return {DUMP_FOLDERS.period(folder)[:8] for folder in matching(spark, root, "hour=*")}
 
 
+def _with_origin(lines: DataFrame) -> DataFrame:
+    seconds = day_number("hour").cast("long") * DAY_SECONDS + F.substring("hour", 9, 2).cast("int") * HOUR_SECONDS
+    return lines.select("_metadata.file_name", F.timestamp_seconds(seconds).alias("dump_hour"), "raw_line")
+
+
 def read_dumps(spark: SparkSession, root: str, days: Collection[str]) -> DataFrame:
     """Every line of the text files of ``days``, with its file and hour. Files may be compressed."""
     if not (dumped := dumped_days(spark, root).intersection(days)):
         return small_table(spark, DUMP_LINES)
-    lines = read_matching(spark, root, f"hour={{{','.join(sorted(dumped))}}}??", _FILE_SCHEMA, "text")
-    seconds = day_number("hour").cast("long") * DAY_SECONDS + F.substring("hour", 9, 2).cast("int") * HOUR_SECONDS
-    return lines.select("_metadata.file_name", F.timestamp_seconds(seconds).alias("dump_hour"), "raw_line")
+    their_hours = "hour={" + ",".join(sorted(dumped)) + "}??"
+    return _with_origin(read_matching(spark, root, their_hours, _FILE_SCHEMA, "text"))
+
+
+def stream_dumps(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """The lines of all text files as they appear. There must be at least one when the stream starts."""
+    return _with_origin(stream_files(spark, root, _FILE_SCHEMA, files_per_batch, "text"))
 
 
 def is_well_formed() -> Column:

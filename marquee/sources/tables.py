@@ -21,12 +21,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files at ``path`` as a stream that picks them up as they appear."""
-    reader = spark.readStream.schema(schema)
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """The files at ``path`` as a stream that picks them up as they appear."""
+    reader = spark.readStream.format(file_format).schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.load(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

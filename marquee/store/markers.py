@@ -44,9 +44,9 @@ class Progress:
         return set(self.moments(dataset)) - self.unfinished(dataset)
 
     def up_to_date(self, dataset: str, sources: Mapping[str, int]) -> set[str]:
-        """Finished days whose source has not changed since; ``sources`` says when that of each day last did."""
-        own = self.moments(dataset)
-        return {day for day in self.done(dataset) if own[day] >= sources.get(day, own[day])}
+        """Finished days whose source has not changed since their write began; ``sources`` says when each last did."""
+        began = self.moments(dataset) | self.moments(opening(dataset))
+        return {day for day in self.done(dataset) if began[day] >= sources.get(day, began[day])}
 
 
 @dataclass(frozen=True)

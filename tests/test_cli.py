@@ -26,6 +26,7 @@ from tests.rows import (
     TWO_DAYS_ENRICHED,
     TWO_DAYS_MERGED,
     answers,
+    at,
     attempt,
     bag,
     data_files,
@@ -114,6 +115,16 @@ def test_dropped_files_are_loaded_and_missing_ones_awaited(spark, tmp_path):
     assert bag(spark.read.parquet(str(tmp_path / "hours/totals")), "name", "total") == {("a", 2): 1}
 
 
+def test_text_dumps_are_totalled_as_they_arrive(spark, tmp_path):
+    folders = ("--dumps", tmp_path / "dumps", "--out", tmp_path / "totals", "--progress", tmp_path / "progress")
+    for hour in ("2024030123", "2024030100"):
+        (tmp_path / f"dumps/hour={hour}").mkdir(parents=True)
+        (tmp_path / f"dumps/hour={hour}/a.txt").write_text("qaa x 1 20\nqaa malformed\n")
+        assert run("stream-page-views", *folders) == Status.DONE
+    totals = spark.read.parquet(str(tmp_path / "totals")).drop("dt")
+    assert bag(totals) == {("qaa", 2, 2, 40, at("2024-03-01 23:00")): 1}
+
+
 @pytest.mark.parametrize(
     "command",
     [
@@ -124,7 +135,6 @@ def test_dropped_files_are_loaded_and_missing_ones_awaited(spark, tmp_path):
         "stream-readiness --progress {progress} --source {data}/chart_responses*",
         "stream-merge --progress {progress} --source {data}/chart_raw*",
         "stream-hourly --progress {progress} --source {data}/hourly_files*",
-        "stream-page-views --progress {progress} --source {data}/wiki_lines*",
         "stream-status --progress {progress} --source {data}/task_runs* --files-per-batch 1",
     ],
 )

@@ -130,6 +130,15 @@ def test_an_interrupted_rerun_takes_back_the_earlier_marker(spark, tmp_path):
     assert markers.progress().done(MERGE) == set(BOTH_DAYS)
 
 
+def test_a_day_whose_source_changed_while_it_was_being_written_is_out_of_date(spark, tmp_path):
+    markers = MarkerLog(spark, str(tmp_path / "markers"))
+    markers.mark(MERGE, BOTH_DAYS)
+    with markers.writing(ENRICH, BOTH_DAYS):
+        markers.mark(MERGE, [FIRST_DAY])
+    progress = markers.progress()
+    assert progress.up_to_date(ENRICH, progress.moments(MERGE)) == {SECOND_DAY}
+
+
 def test_jobs_that_mark_different_datasets_can_run_side_by_side(spark, tmp_path):
     markers, days = MarkerLog(spark, str(tmp_path / "markers")), day_range("20240101", "20240109")
     datasets = [INGEST, MERGE, ENRICH, DIMENSION]
