@@ -8,7 +8,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from marquee.cli import chart, hourly, reports, streams
+from marquee.cli import chart, dimensions, hourly, reports, streams
 from marquee.cli.options import Status
 from marquee.session import build_session
 from marquee.store.scratch import remove_lasting_scratch
@@ -26,7 +26,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="marquee", description=__doc__)
     parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for group in (chart, hourly, streams, reports):
+    for group in (chart, dimensions, hourly, streams, reports):
         group.commands.add_to(commands)
     return parser
 

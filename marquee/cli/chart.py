@@ -2,7 +2,6 @@
 
 import logging
 from argparse import Namespace
-from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,20 +15,20 @@ from marquee.cli.options import (
     Commands,
     Status,
     days_asked,
+    finished_days,
     open_store,
     option,
     read_seed,
+    waiting_for,
 )
 from marquee.periods import in_periods, periods_in
 from marquee.plans import backfill as catching_up
 from marquee.plans import chart_load, enrichment, repair
-from marquee.plans.dimension import maintain
-from marquee.schemas import FILM_LABELS, RESPONSES
+from marquee.schemas import RESPONSES
 from marquee.sources.feed import Endpoint, LiveFeed
 from marquee.sources.mixed_layout import read_mixed_layout
 from marquee.store.charts import ChartStore
-from marquee.store.markers import ENRICH, INGEST
-from marquee.store.snapshots import SnapshotTable
+from marquee.store.markers import INGEST
 
 log = logging.getLogger(__name__)
 commands = Commands()
@@ -44,16 +43,9 @@ def _responses(spark: SparkSession, args: Namespace, store: ChartStore) -> DataF
     return store.responses.read(days_asked(args))
 
 
-def _waiting_for(days: Collection[str], what: str) -> Status:
-    if not days:
-        return Status.DONE
-    log.warning("still waiting for %s: %s", what, ", ".join(sorted(days)))
-    return Status.WAITING
-
-
 def _load_status(report: chart_load.LoadReport) -> Status:
     log.info("%d days are complete", len(report.complete))
-    return _waiting_for(report.incomplete + report.absent, "answers from the feed")
+    return waiting_for(report.incomplete + report.absent, "answers from the feed")
 
 
 @commands.taking(
@@ -63,7 +55,7 @@ def fetch(spark: SparkSession, args: Namespace) -> Status:
     """Ask the live feed for the days that are not merged yet, with the key in CHART_FEED_KEY."""
     store, feed = open_store(spark, args), LiveFeed(spark, Endpoint(args.url), record_path=args.record_path)
     results = chart_load.fetch_unmarked(feed, store.markers.read(), days_asked(args), store.responses, args.record_path)
-    return _waiting_for(periods_in(results.where("NOT ok")), "answers from the feed")
+    return waiting_for(periods_in(results.where("NOT ok")), "answers from the feed")
 
 
 @commands.taking(
@@ -90,11 +82,10 @@ def merge(spark: SparkSession, args: Namespace) -> Status:
         raw = spark.read.schema(store.raw.schema).parquet(args.raw)
         ready = set(periods_in(raw if days is None else raw.where(in_periods(days))))
     else:
-        landed = store.markers.progress().done(INGEST)
-        ready = landed if days is None else landed.intersection(days)
+        ready, _ = finished_days(store, INGEST, days)
         raw = store.raw.read(ready)
     chart_load.merge(raw, store, ready)
-    return _waiting_for(set(days or ()) - ready, "a complete raw chart")
+    return waiting_for(set(days or ()) - ready, "a complete raw chart")
 
 
 @commands.taking(*DAYS, *STORE, _RESPONSES, RECORDS_AT, _REDO)
@@ -114,22 +105,6 @@ def enrich(spark: SparkSession, args: Namespace) -> Status:
     return Status.WAITING if report.pending else Status.DONE
 
 
-@commands.taking(
-    *DAYS,
-    *STORE,
-    option("--mode", "by default create if there is no dimension yet, else append", choices=["create", "append"]),
-    option("--dimension", "folder of the dimension; by default the store's own"),
-)
-def dimension(spark: SparkSession, args: Namespace) -> Status:
-    """Create the film dimension from enriched days, or append them to it."""
-    store, asked = open_store(spark, args), set(days_asked(args))
-    films = SnapshotTable(spark, args.dimension, FILM_LABELS) if args.dimension else store.films
-    enriched = asked & store.markers.progress().done(ENRICH)
-    if enriched:
-        log.info("%s: %d days", maintain(store.enriched, films, enriched, args.mode), len(enriched))
-    return _waiting_for(asked - enriched, "enrichment")
-
-
 @commands.taking(*DAYS, *STORE, _RESPONSES, RECORDS_AT, SEED)
 def backfill(spark: SparkSession, args: Namespace) -> Status:
     """Catch up through all chart jobs, skipping finished work, and print what each day now holds."""

@@ -5,7 +5,18 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.cli.options import DAYS, DUMPS, HOURS_OR_ALL, OUT, Commands, Status, days_asked, hours_asked, option
+from marquee.cli.options import (
+    DAYS,
+    DUMPS,
+    HOURS_OR_ALL,
+    OUT,
+    Commands,
+    Status,
+    days_asked,
+    hours_asked,
+    option,
+    waiting_for,
+)
 from marquee.functions.timekeys import SEOUL
 from marquee.plans.hourly import HourlyStore, convert_to_parquet, lay_out_by_hour, load_hours, update_latest_values
 from marquee.plans.page_views import ingest_dumps
@@ -33,10 +44,7 @@ def page_views(spark: SparkSession, args: Namespace) -> Status:
     """Save page-view dumps as Parquet by day, setting malformed lines aside."""
     days = days_asked(args)
     ingest_dumps(spark, args.dumps, args.out, days)
-    if missing := set(days) - dumped_days(spark, args.dumps):
-        log.warning("no dumps for %s", ", ".join(sorted(missing)))
-        return Status.WAITING
-    return Status.DONE
+    return waiting_for(set(days) - dumped_days(spark, args.dumps), "dumps")
 
 
 @commands.taking(*HOURS_OR_ALL, *_FILES, OUT)
@@ -44,10 +52,7 @@ def hourly(spark: SparkSession, args: Namespace) -> Status:
     """Load CSV files into Parquet by Seoul hour and total each hour by name."""
     hours = hours_asked(args)
     loaded = load_hours(_deliveries(spark, args, hours), HourlyStore.at(spark, args.out), hours)
-    if missing := set(hours or ()).difference(loaded):
-        log.warning("no files for %s", ", ".join(sorted(missing)))
-        return Status.WAITING
-    return Status.DONE
+    return waiting_for(set(hours or ()).difference(loaded), "files")
 
 
 @commands.taking(*HOURS_OR_ALL, *_FILES, OUT)

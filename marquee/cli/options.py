@@ -1,7 +1,8 @@
 """What the commands have in common: exit statuses, options, and the way they are declared."""
 
+import logging
 from argparse import Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from enum import IntEnum
 from typing import Any
@@ -14,6 +15,8 @@ from marquee.schemas import FILM_LABELS
 from marquee.sources.responses import RECORD_PATH
 from marquee.store.charts import ChartStore
 
+log = logging.getLogger(__name__)
+
 
 class Status(IntEnum):
     """How a command ended."""
@@ -91,3 +94,18 @@ def open_store(spark: SparkSession, args: Namespace) -> ChartStore:
 def read_seed(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """The table at ``--labels``, if one is given."""
     return spark.read.schema(FILM_LABELS).parquet(args.labels) if args.labels else None
+
+
+def finished_days(store: ChartStore, dataset: str, days: Collection[str] | None) -> tuple[set[str], set[str]]:
+    """Those of ``days``, or of all days, that are marked as done for ``dataset``, and those that are not."""
+    done = store.markers.progress().done(dataset)
+    asked = done if days is None else set(days)
+    return asked & done, asked - done
+
+
+def waiting_for(periods: Collection[str], what: str) -> Status:
+    """The status of a command that has done everything but ``periods``, which lack ``what``."""
+    if not periods:
+        return Status.DONE
+    log.warning("still waiting for %s: %s", what, ", ".join(sorted(periods)))
+    return Status.WAITING

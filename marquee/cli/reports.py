@@ -1,14 +1,69 @@
-"""The command that runs a ready-made query."""
+"""Commands for reports, summaries and models."""
 
 from argparse import Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from marquee.cli.options import Commands, option
+from marquee.cli.options import (
+    DAYS_OR_ALL,
+    OUT,
+    STORE,
+    Commands,
+    Status,
+    days_asked,
+    finished_days,
+    open_store,
+    option,
+    waiting_for,
+)
+from marquee.models import forecast, labels, shapes
+from marquee.periods import day_range
+from marquee.plans.sketches import store_film_sketches
 from marquee.queries.catalog import QUERIES
+from marquee.store.markers import INGEST
+from marquee.store.snapshots import SnapshotTable
 
 commands = Commands()
 
+_HOLD_OUT = option("--hold-out-from", "first day that is not learned from", required=True)
+
+
+def _landed(spark: SparkSession, args: Namespace) -> DataFrame:
+    store = open_store(spark, args)
+    return store.raw.read(store.markers.progress().done(INGEST))
+
+
+@commands.taking(*DAYS_OR_ALL, *STORE, OUT)
+def sketch(spark: SparkSession, args: Namespace) -> Status:
+    """Store the daily summaries from which distinct films are estimated."""
+    store = open_store(spark, args)
+    landed, missing = finished_days(store, INGEST, days_asked(args))
+    store_film_sketches(store.raw.read(landed), args.out, landed)
+    return waiting_for(missing, "a complete raw chart")
+
+
+@commands.taking(*STORE, _HOLD_OUT, OUT)
+def suggest_labels(spark: SparkSession, args: Namespace) -> None:
+    """Learn both labels from box-office figures; save the models, their errors and a suggestion for each film."""
+    (first_held_out,) = day_range(args.hold_out_from)
+    suggestions, _ = labels.suggest_labels(_landed(spark, args), args.out, first_held_out)
+    suggestions.write.parquet(f"{args.out}/suggestions")
+
+
+@commands.taking(*STORE, _HOLD_OUT, OUT)
+def forecast_audience(spark: SparkSession, args: Namespace) -> None:
+    """Learn to forecast audiences a day ahead; save the model, its error and its held-out forecasts."""
+    (first_held_out,) = day_range(args.hold_out_from)
+    forecasts, _ = forecast.forecast_next_day(_landed(spark, args), args.out, first_held_out)
+    forecasts.write.parquet(f"{args.out}/forecasts")
+
+
+@commands.taking(*STORE, OUT)
+def cluster_runs(spark: SparkSession, args: Namespace) -> None:
+    """Group films by the shape of their first week; save the centres and each film's cluster."""
+    centres = SnapshotTable(spark, f"{args.out}/centres", shapes.CENTRES)
+    shapes.cluster_shapes(_landed(spark, args), centres).write.parquet(f"{args.out}/films")
+
 
 @commands.taking(
     option("name", f"one of: {', '.join(QUERIES)}", choices=QUERIES, metavar="NAME"),

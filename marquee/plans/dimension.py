@@ -6,7 +6,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from marquee.functions.timekeys import month_key
-from marquee.operators.dimension import earliest_labels, latest_labels, upsert
+from marquee.operators.dimension import always_known, earliest_labels, fold, latest_labels, upsert
 from marquee.periods import periods_in
 from marquee.schemas import INT, TEXT, schema_of
 from marquee.session import small_table
@@ -35,6 +35,14 @@ def maintain(
     return mode
 
 
+def rebuild(chart: DataFrame, dimension: SnapshotTable, seed: DataFrame | None = None) -> None:
+    """Publish a dated dimension that knows ``seed`` and ``chart`` and nothing else.
+
+    Folding never takes a label back, so this is how a wrong one is dropped once its day has been corrected.
+    """
+    dimension.publish(earliest_labels(chart) if seed is None else fold(always_known(seed), chart))
+
+
 def merge_labels(chart: DataFrame, dimension: SnapshotTable, newest_wins: bool = False) -> DataFrame:
     """Publish the dimension with the chart's labels merged in, and return it with each film's ``change``.
 

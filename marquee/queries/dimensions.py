@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from marquee.functions.labels import LABELS
 from marquee.operators import dimension
-from marquee.plans.dimension import maintain, merge_labels, publish_by_month
+from marquee.plans.dimension import maintain, merge_labels, publish_by_month, rebuild
 from marquee.queries.charts import enriched_store
-from marquee.schemas import FILM_LABELS
+from marquee.schemas import DATED_LABELS, FILM_LABELS
 from marquee.sources.tables import read_table
 from marquee.store.scratch import new_folder
 from marquee.store.snapshots import SnapshotTable
@@ -26,7 +26,9 @@ def select_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension rebuilt from the whole chart, with the day on which each label became known."""
-    return _published(dimension.earliest_labels(read_table(spark, data_dir, "chart_raw"))).read()
+    table = SnapshotTable(spark, new_folder(spark, "dimension"), DATED_LABELS)
+    rebuild(read_table(spark, data_dir, "chart_raw"), table)
+    return table.read()
 
 
 def dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 A marker is a row rather than an empty file, so markers can be joined, audited and read as a stream.
 """
 
+import logging
 import time
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
@@ -15,6 +16,8 @@ from marquee.schemas import MARKERS
 from marquee.session import small_table
 from marquee.store.folders import WRITE_OPTIONS, exists
 
+log = logging.getLogger(__name__)
+
 INGEST, MERGE, ENRICH, DIMENSION = "ingest", "merge", "enrich", "dimension"
 
 
@@ -97,3 +100,4 @@ class MarkerLog:
         self.withdraw(dataset, days)
         yield
         self.mark(dataset, days)
+        log.info("%s is done for %d periods", dataset, len(days))

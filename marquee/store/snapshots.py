@@ -4,6 +4,7 @@ Spark cannot overwrite a folder that the same job reads: it would lose the input
 version therefore gets a folder of its own, and counts once the writer has left its ``_SUCCESS`` file there.
 """
 
+import logging
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -15,6 +16,8 @@ from marquee.schemas import INT, schema_of
 from marquee.session import small_table
 from marquee.store.folders import WRITE_OPTIONS, matching
 
+log = logging.getLogger(__name__)
+
 
 class CorruptSnapshotError(RuntimeError):
     """A published version cannot be read as the table that it claims to be."""
@@ -68,6 +71,7 @@ class SnapshotTable:
         version = max(self._numbers("version=*"), default=0) + 1
         writer = rows.select(self.schema.names).to(self.schema).write.options(**WRITE_OPTIONS)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._path(version))
+        log.info("published version %d of %s", version, self.root)
         return version
 
     def _path(self, version: int) -> str:

@@ -11,8 +11,10 @@ from marquee import schemas
 from marquee.cli import main
 from marquee.cli.options import Status
 from marquee.operators.dimension import select_labels
+from marquee.plans.chart_load import adopt, merge
 from marquee.queries import films_sql
 from marquee.sources.mixed_layout import write_mixed_layout
+from marquee.sources.tables import read_table
 from marquee.store.charts import ChartStore
 from marquee.store.markers import MERGE
 from marquee.store.snapshots import SnapshotTable
@@ -77,6 +79,28 @@ def test_a_corrupt_dimension_fails_the_run(store, at_store, tmp_path):
     assert store.films.versions() == [1]
 
 
+def test_labels_can_be_corrected_by_the_newest_day_or_rebuilt_after_a_day_is_corrected(spark, store, at_store):
+    raw = table(spark, schemas.RAW_CHART, TWO_DAYS)
+    merge(raw, store)
+    assert run("enrich", *RANGE, *at_store) == run("merge-labels", *at_store) == Status.DONE
+    assert bag(store.films.read()) == TWO_DAYS_DIMENSION
+
+    assert run("merge-labels", *at_store, "--newest-wins") == Status.DONE
+    merge(raw.where("slice_name != 'nation_F'"), store, [FIRST_DAY])
+    assert run("rebuild-labels", *at_store) == Status.DONE
+    for corrected in (store.films, store.labels):
+        assert bag(corrected.read().where("movie_cd = 'C'"), "rep_nation_cd") == {("K",): 1}
+
+
+def test_summaries_and_models_are_made_from_a_store(spark, store, at_store, odd_tables, tmp_path):
+    adopt(read_table(spark, odd_tables, "chart_raw"), store)
+    hold_out = ("--hold-out-from", "2024-03-05")
+    for command in (["sketch"], ["cluster-runs"], ["suggest-labels", *hold_out], ["forecast-audience", *hold_out]):
+        assert run(*command, *at_store, "--out", tmp_path / command[0]) == Status.DONE
+    for result in ("sketch", "cluster-runs/centres", "suggest-labels/suggestions", "forecast-audience/forecasts"):
+        assert data_files(tmp_path / result)
+
+
 def test_existing_folders_are_taken_over_repaired_and_followed_by_streams(spark, store, at_store, tmp_path):
     write_mixed_layout(table(spark, schemas.RAW_CHART, TWO_DAYS * 2), str(tmp_path / "old"))
     assert run("import-folders", *at_store, "--folders", tmp_path / "old") == Status.DONE
