@@ -51,13 +51,23 @@ def suggest_labels(spark: SparkSession, args: Namespace) -> None:
 
 
 @commands.taking(*STORE, _HOLD_OUT, OUT)
-def forecast_audience(spark: SparkSession, args: Namespace) -> None:
+def train_forecast(spark: SparkSession, args: Namespace) -> None:
     """Learn to forecast audiences a day ahead; save the model, its error and its held-out forecasts."""
     (first_held_out,) = day_range(args.hold_out_from)
     forecasts, _ = forecast.forecast_next_day(_landed(spark, args), args.out, first_held_out)
     forecasts.write.parquet(f"{args.out}/forecasts")
 
 
+@commands.taking(
+    option("day", "day to forecast"), *STORE, option("--model", "folder that train-forecast wrote", required=True), OUT
+)
+def forecast_day(spark: SparkSession, args: Namespace) -> None:
+    """Forecast a day's audience for each film that ran the day before."""
+    (day,) = day_range(args.day)
+    cases = forecast.upcoming_cases(_landed(spark, args), day)
+    forecast.score_cases(cases, args.model).drop("audience").write.parquet(args.out)
+
+
 @commands.taking(*STORE, OUT)
 def cluster_runs(spark: SparkSession, args: Namespace) -> None:
     """Group films by the shape of their first week; save the centres and each film's cluster."""

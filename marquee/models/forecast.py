@@ -4,6 +4,8 @@ The model predicts the change in log audience since the day before. Most of that
 days further back help as well, because they show whether yesterday was a fluke.
 """
 
+from datetime import timedelta
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, Window
@@ -13,17 +15,34 @@ from marquee.functions.labels import FILM_KEY
 from marquee.functions.timekeys import day_number
 from marquee.models.evaluation import Evaluation, evaluate
 from marquee.operators.film_days import daily_audience
+from marquee.periods import day_range, in_periods, parse_day
 from marquee.store.scratch import keep
 
 _DAYS_BACK = (2, 3, 4)
 _REGULARISATION = 1e-4
 
 
+def _audiences(raw: DataFrame) -> DataFrame:
+    return daily_audience(raw).where(F.col("audience") > 0)
+
+
 def forecast_cases(raw: DataFrame) -> DataFrame:
     """The film-days with an audience that follow another, with ``inputs`` drawn from earlier days only."""
+    return _with_inputs(_audiences(raw))
+
+
+def upcoming_cases(raw: DataFrame, day: str) -> DataFrame:
+    """A case for each film that ran on the day before ``day``, whose own audience is not known yet."""
+    recent = day_range(f"{parse_day(day) - timedelta(days=max(_DAYS_BACK))}", day)
+    known = _audiences(raw.where(in_periods(recent)))
+    upcoming = known.where(F.col("dt") == recent[-1]).select(F.lit(day).alias("dt"), FILM_KEY)
+    return _with_inputs(known.unionByName(upcoming, allowMissingColumns=True)).where(F.col("dt") == day)
+
+
+def _with_inputs(audiences: DataFrame) -> DataFrame:
     history = Window.partitionBy(FILM_KEY).orderBy("day")
     earlier = {f"back_{n}": F.max("audience").over(history.rangeBetween(-n, -n)) for n in (1, *_DAYS_BACK)}
-    days = daily_audience(raw).where(F.col("audience") > 0).withColumn("day", day_number()).withColumns(earlier)
+    days = audiences.withColumn("day", day_number()).withColumns(earlier)
 
     weekdays = [F.pmod("day", F.lit(7)) == weekday for weekday in range(7)]
     inputs = list(weekdays)
@@ -50,7 +69,7 @@ def _forecasts(predicted: DataFrame) -> DataFrame:
 
 
 def score_cases(cases: DataFrame, folder: str) -> DataFrame:
-    """Apply the model saved under ``folder`` to ``forecast_cases``."""
+    """Apply the model saved under ``folder`` to ``forecast_cases`` or ``upcoming_cases``."""
     return _forecasts(LinearRegressionModel.load(f"{folder}/model").transform(_with_features(cases)))
 
 

@@ -2,13 +2,18 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from marquee.schemas import DUMP_LINES, PAGE_VIEWS, TEXT, schema_of
 from marquee.sources.dumps import dump_day, dumped_days, is_well_formed, page_views, read_dumps
 from marquee.store.partitioned import PartitionedTable
 
 
+def _has_small_files(lines: DataFrame) -> bool:
+    """Whether a task reads several files. Large dumps convert without a shuffle; small ones are worth gathering."""
+    return len(lines.inputFiles()) > 2 * lines.rdd.getNumPartitions()
+
+
 def ingest_dumps(
     spark: SparkSession, dumps: str, root: str, days: Collection[str]
 ) -> tuple[PartitionedTable, PartitionedTable]:
@@ -17,10 +22,10 @@ def ingest_dumps(
     Every line ends up in one of them. Days with dumps are replaced; days without are left as they are, so that
     a mistyped folder or an expired dump cannot wipe what has been loaded.
     """
-    views = PartitionedTable(spark, f"{root}/page_views", PAGE_VIEWS)
-    malformed = PartitionedTable(spark, f"{root}/malformed", schema_of(DUMP_LINES, dt=TEXT))
     days = dumped_days(spark, dumps).intersection(days)
     lines = read_dumps(spark, dumps, days)
+    views = PartitionedTable(spark, f"{root}/page_views", PAGE_VIEWS, rebalance=_has_small_files(lines))
+    malformed = PartitionedTable(spark, f"{root}/malformed", schema_of(DUMP_LINES, dt=TEXT))
     malformed.replace(lines.where(~is_well_formed()).withColumn("dt", dump_day()), days)
     views.replace(page_views(lines), days)
     return views, malformed

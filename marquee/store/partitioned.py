@@ -61,6 +61,7 @@ def write_folders(
     grain: Grain,
     within: Sequence[str] = (),
     overwrite: bool = False,
+    rebalance: bool = True,
     file_format: str = "parquet",
 ) -> None:
     """Write ``rows`` under ``column=value`` folders. ``overwrite`` replaces the innermost folders that get rows.
@@ -68,7 +69,9 @@ def write_folders(
     Rebalancing gives a small period to one task and spreads a large one over as many as it needs. Creating a
     folder costs the same however few bytes it holds, so small outputs are not merged into fewer tasks than cores.
     """
-    writer = rows.hint("rebalance", *grain.levels).write.format(file_format).partitionBy(*grain.levels, *within)
+    if rebalance:
+        rows = rows.hint("rebalance", *grain.levels)
+    writer = rows.write.format(file_format).partitionBy(*grain.levels, *within)
     writer = writer.mode("overwrite" if overwrite else "append").options(**WRITE_OPTIONS)
     with using_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}):
         writer.option("partitionOverwriteMode", "dynamic").save(root)
@@ -76,13 +79,18 @@ def write_folders(
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table that is read and replaced by period, optionally with sub-folders ``within`` each period."""
+    """A table that is read and replaced by period, optionally with sub-folders ``within`` each period.
+
+    Rows are shuffled by period on their way in. ``rebalance`` can be turned off where each task holds many rows
+    of few periods already.
+    """
 
     spark: SparkSession
     root: str
     schema: StructType
     grain: Grain = DAILY
     within: tuple[str, ...] = ()
+    rebalance: bool = True
 
     @property
     def _folder_columns(self) -> list[str]:
@@ -126,7 +134,8 @@ class PartitionedTable:
     def replace_folders(self, rows: DataFrame) -> None:
         """Replace just the innermost folders that ``rows`` fall into. A new table has nothing to swap out."""
         rows = rows.select(self.schema.names)
-        write_folders(rows, self.root, self.grain, self.within, overwrite=exists(self.spark, self.root))
+        overwrite = exists(self.spark, self.root)
+        write_folders(rows, self.root, self.grain, self.within, overwrite, self.rebalance)
 
     def _path(self, period: str) -> str:
         return f"{self.root}/{self.grain.folder(period)}"

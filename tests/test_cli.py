@@ -95,10 +95,13 @@ def test_labels_can_be_corrected_by_the_newest_day_or_rebuilt_after_a_day_is_cor
 def test_summaries_and_models_are_made_from_a_store(spark, store, at_store, odd_tables, tmp_path):
     adopt(read_table(spark, odd_tables, "chart_raw"), store)
     hold_out = ("--hold-out-from", "2024-03-05")
-    for command in (["sketch"], ["cluster-runs"], ["suggest-labels", *hold_out], ["forecast-audience", *hold_out]):
+    for command in (["sketch"], ["cluster-runs"], ["suggest-labels", *hold_out], ["train-forecast", *hold_out]):
         assert run(*command, *at_store, "--out", tmp_path / command[0]) == Status.DONE
-    for result in ("sketch", "cluster-runs/centres", "suggest-labels/suggestions", "forecast-audience/forecasts"):
+    for result in ("sketch", "cluster-runs/centres", "suggest-labels/suggestions", "train-forecast/forecasts"):
         assert data_files(tmp_path / result)
+    folders = ("--model", tmp_path / "train-forecast", "--out", tmp_path / "next")
+    assert run("forecast-day", "2024-01-03", *at_store, *folders) == Status.DONE
+    assert set(bag(spark.read.parquet(str(tmp_path / "next")), "movie_cd")) == {("A",), ("B",), ("C",), ("G",)}
 
 
 def test_existing_folders_are_taken_over_repaired_and_followed_by_streams(spark, store, at_store, tmp_path):

@@ -51,7 +51,7 @@ def test_seoul_midnight_in_all_spellings(spark):
     }
 
 
-@settings(max_examples=15, deadline=None, database=None)
+@settings(max_examples=15, deadline=None, derandomize=True)
 @given(
     moments=st.lists(st.datetimes(datetime(1988, 1, 1), datetime(2037, 1, 1), timezones=st.just(UTC)), min_size=20),
     zone=st.sampled_from(["Asia/Seoul", "UTC", "America/St_Johns", "Asia/Kathmandu"]),

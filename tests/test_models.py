@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.models.forecast import forecast_cases, forecast_next_day, score_cases
+from marquee.models.forecast import forecast_cases, forecast_next_day, score_cases, upcoming_cases
 from marquee.models.labels import suggest_labels
 from marquee.models.shapes import CENTRES, cluster_shapes
 from marquee.periods import day_range
@@ -137,6 +137,10 @@ def test_forecasts_beat_repeating_the_day_before_and_never_look_ahead(spark, lea
     expected = dict(forecasts.where(F.col("dt") == day).select("movie_cd", "forecast").collect())
     assert expected and dict(again.select("movie_cd", "forecast").collect()) == pytest.approx(expected)
 
+    ahead = score_cases(upcoming_cases(raw.where(F.col("dt") < day), day), str(tmp_path))
+    beforehand = dict(ahead.select("movie_cd", "forecast").collect())
+    assert {film: beforehand[film] for film in expected} == pytest.approx(expected)
+
 
 def test_without_history_the_forecast_repeats_the_day_before(spark, tmp_path):
     raw = table(spark, RAW_CHART, [listing("20241101", "all", "A", 40), listing("20241102", "all", "A", 7)])

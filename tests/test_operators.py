@@ -32,7 +32,7 @@ from tests.rows import (
 )
 
 few_examples = settings(
-    max_examples=8, deadline=None, database=None, suppress_health_check=[HealthCheck.function_scoped_fixture]
+    max_examples=8, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture]
 )
 dimensions = st.dictionaries(
     st.sampled_from("ABCDEF"), st.tuples(st.sampled_from([None, "Y", "N"]), st.sampled_from([None, "K", "F"]))

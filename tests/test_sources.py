@@ -10,9 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from marquee.periods import day_range
+from marquee.periods import day_range, hour_range
 from marquee.plans.page_views import ingest_dumps
 from marquee.schemas import DELIVERIES, RAW_CHART, RESPONSES
+from marquee.session import using_settings
 from marquee.sources.csv_files import current_records, read_drops, split_records
 from marquee.sources.mixed_layout import read_mixed_layout, write_mixed_layout
 from marquee.sources.responses import landed_rows, latest_usable, screen
@@ -50,7 +51,7 @@ def test_records_can_lie_anywhere_and_unknown_members_are_kept(spark):
     assert (row.movie_cd, row.audi_cnt, row.rnum, row.extra_members) == ("007", 7, None, {"showCnt": "3"})
 
 
-@settings(max_examples=15, deadline=None, database=None)
+@settings(max_examples=15, deadline=None, derandomize=True)
 @given(
     records=st.lists(st.lists(st.text('a1 ,"\n\r\\#봄', max_size=5), min_size=2, max_size=4), max_size=30),
     quoting=st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
@@ -104,6 +105,18 @@ def test_every_dump_line_is_stored_or_set_aside_and_a_rerun_replaces_its_day(spa
     assert data_files(f"{views.root}/dt=20240302") == second_day
 
 
+@pytest.mark.parametrize(("bytes_per_task", "shuffled"), [("1g", True), ("1k", False)])
+def test_small_dumps_are_gathered_and_large_ones_converted_in_place(spark, tmp_path, bytes_per_task, shuffled):
+    for hour in hour_range("2024030100", "2024030200"):
+        (tmp_path / f"dumps/hour={hour}").mkdir(parents=True)
+        (tmp_path / f"dumps/hour={hour}/a.txt").write_text("qaa x 1 2\n" * 100)
+    task_size = {"spark.sql.files.maxPartitionBytes": bytes_per_task, "spark.sql.files.minPartitionNum": "2"}
+    with using_settings(spark, task_size):
+        views, _ = ingest_dumps(spark, str(tmp_path / "dumps"), str(tmp_path / "out"), ["20240301"])
+    assert views.read().count() == 2400
+    assert len(data_files(views.root)) == (1 if shuffled else 24)
+
+
 def test_mixed_folders_are_read_as_one_chart(spark, tmp_path):
     raw, root = table(spark, RAW_CHART, TWO_DAYS), tmp_path / "mixed"
     write_mixed_layout(raw, str(root))
