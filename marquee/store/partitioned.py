@@ -120,16 +120,19 @@ class PartitionedTable:
         A listed period without rows ends up empty, and a row of an unlisted period is an error. Without a list,
         the periods that occur in ``rows`` are replaced. Stored data is only touched once the new rows have been
         computed in full, so they may be derived from this very table, and a failing computation loses nothing.
-        ``staged`` says that ``rows`` already lie in files elsewhere and need no such copy.
+        A table with sub-folders copies the rows to scratch for this, unless they are ``staged`` in files already.
         """
         rows = rows.select(self.schema.names)
         if periods is not None:
             rows = self._confined(rows, periods)
         if not self.periods(among=periods):
             self.replace_folders(rows)
-            return
-        with Scratch(self.spark) as scratch:
-            self._swap_in(rows if staged else scratch.keep(rows.sortWithinPartitions(*self.grain.levels)), periods)
+        elif not self.within:
+            self._swap_plain_periods(rows, periods or ())
+        else:
+            with Scratch(self.spark) as scratch:
+                rows = rows if staged else scratch.keep(rows.sortWithinPartitions(*self.grain.levels))
+                self._swap_nested_periods(rows, periods)
 
     def replace_folders(self, rows: DataFrame) -> None:
         """Replace just the innermost folders that ``rows`` fall into. A new table has nothing to swap out."""
@@ -155,24 +158,34 @@ class PartitionedTable:
             grouped[self.grain.period(folder)].add(folder)
         return grouped
 
-    def _swap_in(self, staged: DataFrame, periods: Collection[str] | None) -> None:
-        """One job swaps most periods, but it would spare a stored folder that gets no new rows.
+    def _swap_plain_periods(self, rows: DataFrame, listed: Collection[str]) -> None:
+        """One job swaps the periods that get rows. A listed one whose old files outlive it got none, and is emptied."""
+        old_files = set(self.folders(listed, "*.parquet"))
+        self.replace_folders(rows)
+        self._overwrite_whole(rows.limit(0), self._by_period(old_files.intersection(self.folders(listed, "*.parquet"))))
+
+    def _swap_nested_periods(self, staged: DataFrame, listed: Collection[str] | None) -> None:
+        """One job swaps most periods, but it would spare a stored sub-folder that gets no new rows.
 
         That happens to the null-label folder of a day whose labels have since been filled. Such periods are
-        overwritten whole, and Spark loads nothing into one that it cannot clear.
+        overwritten whole instead.
         """
         incoming = self._by_period(self._folders_of(staged))
         sub_folders = [f"{column}=*" for column in self.within]
-        stored = self._by_period(self.folders(incoming if periods is None else periods, *sub_folders))
-        shrinking = [period for period, folders in stored.items() if folders - incoming.get(period, set())]
+        stored = self._by_period(self.folders(incoming if listed is None else listed, *sub_folders))
+        shrinking = [period for period, folders in stored.items() if folders - incoming[period]]
+        self._overwrite_whole(staged, shrinking)
+        self.replace_folders(staged.where(~in_periods(shrinking, self.grain.key_sql)))
 
-        def overwrite_whole(period: str) -> None:
-            rows = staged.where(in_periods({period} & incoming.keys(), self.grain.key_sql)).drop(*self.grain.levels)
-            writer = rows.hint("rebalance", *self.within).write.partitionBy(*self.within).options(**WRITE_OPTIONS)
+    def _overwrite_whole(self, rows: DataFrame, periods: Iterable[str]) -> None:
+        """Overwrite each period's folder with its share of ``rows``. Spark loads nothing if it cannot clear it."""
+
+        def overwrite(period: str) -> None:
+            share = rows.where(in_periods([period], self.grain.key_sql)).drop(*self.grain.levels)
+            writer = share.hint("rebalance", *self.within).write.partitionBy(*self.within).options(**WRITE_OPTIONS)
             writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._path(period))
 
-        concurrently(self.spark, overwrite_whole, shrinking)
-        self.replace_folders(staged.where(~in_periods(shrinking, self.grain.key_sql)))
+        concurrently(self.spark, overwrite, periods)
 
 
 class BatchLog:
