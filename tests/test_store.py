@@ -16,6 +16,7 @@ from marquee.store.markers import DIMENSION, ENRICH, INGEST, MERGE, MarkerLog
 from marquee.store.partitioned import BatchLog, PartitionedTable
 from marquee.store.scratch import Scratch, keep, remove_lasting_scratch
 from marquee.store.snapshots import CorruptSnapshotError, SnapshotTable
+from tests.faults import Stopped, stopping_at
 from tests.rows import BOTH_DAYS, FIRST_DAY, SECOND_DAY, TWO_DAYS, bag, data_files, listing, table
 
 
@@ -80,6 +81,15 @@ def test_a_failing_computation_or_a_stray_row_changes_nothing(spark, chart):
     assert data_files(chart.root) == before
 
 
+def test_nothing_is_loaded_when_a_day_cannot_be_cleared(spark, tmp_path):
+    chart = PartitionedTable(spark, str(tmp_path), RAW_CHART, within=("slice_name",))
+    chart.replace(table(spark, RAW_CHART, TWO_DAYS))
+    before = data_files(tmp_path)
+    with pytest.raises(Stopped), stopping_at(f"{tmp_path}/dt={FIRST_DAY}"):
+        chart.replace(chart.read().where(f"dt = '{SECOND_DAY}' OR slice_name = 'all'"))
+    assert data_files(tmp_path) == before
+
+
 def test_a_replayed_batch_replaces_itself(spark, tmp_path):
     log, rows = BatchLog(spark, str(tmp_path / "log"), RAW_CHART), table(spark, RAW_CHART, TWO_DAYS)
     assert log.add(rows, "1") == log.add(rows, "1") == BOTH_DAYS
