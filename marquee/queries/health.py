@@ -12,6 +12,16 @@ def feed_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.feed_failures(screen(read_table(spark, data_dir, "chart_responses")))
 
 
+def feed_list_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's lists are misnumbered, name a film twice, or have shares that do not add up."""
+    return health.list_faults(screen(read_table(spark, data_dir, "chart_responses")))
+
+
+def hourly_file_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that each replaced CSV file kept, gained and lost."""
+    return health.file_revisions(read_table(spark, data_dir, "hourly_files"))
+
+
 def hourly_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour of the CSV drops, with its missing, late and replaced files."""
     return health.delivery_hours(read_table(spark, data_dir, "hourly_files"))

@@ -1,7 +1,14 @@
 """The results of ``health`` as DuckDB SQL."""
 
 from marquee.queries.common_sql import in_seoul, schedule_interval
-from marquee.queries.feed_sql import RESPONSE_TAGS, SCREENED_RESPONSES
+from marquee.queries.feed_sql import LANDED_ROWS, RESPONSE_TAGS, SCREENED_RESPONSES
+from marquee.queries.hourly_sql import ACCEPTED_RECORDS
+
+
+def _compared(one: str, operation: str, other: str) -> str:
+    of_file = "SELECT content FROM copies WHERE file_id ="
+    return f"(SELECT count(*) FROM ({of_file} {one} {operation} {of_file} {other}))"
+
 
 FEED_FAILURES = f"""
 WITH tries AS (
@@ -22,6 +29,35 @@ SELECT dt, slice_name, count(DISTINCT request_id) AS requests, count(*) AS tries
 FROM tries GROUP BY dt, slice_name
 """
 
+LIST_FAULTS = f"""
+WITH landed AS ({LANDED_ROWS}), lists AS (
+    SELECT response_id, dt, count(movie_cd) > count(DISTINCT movie_cd) AS repeating,
+        count(share) = count(*) AND abs(sum(share) - 100) > 1 AS unbalanced
+    FROM (SELECT *, TRY_CAST(sales_share AS DECIMAL(12, 4)) AS share FROM landed) GROUP BY response_id, dt
+), numbering AS (
+    SELECT response_id, list_bool_and(list_transform(record_list, lambda record, place:
+        coalesce(regexp_full_match(record ->> 'rnum', ' *[+]?0*' || place || ' *'), false))) AS numbered
+    FROM ({SCREENED_RESPONSES}) WHERE usable
+)
+SELECT dt, count(*) AS lists, count(*) FILTER (NOT numbered) AS misnumbered, count(*) FILTER (repeating) AS repeating,
+    count(*) FILTER (unbalanced) AS unbalanced
+FROM lists JOIN numbering USING (response_id) GROUP BY dt
+"""
+
+FILE_REVISIONS = f"""
+WITH replaced AS (
+    SELECT {in_seoul("interval_start")} AS hour_key, file_name,
+        first(file_id ORDER BY arrived_at, file_id) AS first_id, last(file_id ORDER BY arrived_at, file_id) AS last_id
+    FROM hourly_files GROUP BY ALL HAVING count(*) > 1
+), copies AS (
+    SELECT file_id, (id, name, value, row_number() OVER (PARTITION BY file_id, id, name, value)) AS content
+    FROM ({ACCEPTED_RECORDS})
+)
+SELECT hour_key, file_name, {_compared("first_id", "INTERSECT", "last_id")} AS kept,
+    {_compared("last_id", "EXCEPT", "first_id")} AS added, {_compared("first_id", "EXCEPT", "last_id")} AS removed
+FROM replaced
+"""
+
 DELIVERY_HOURS = f"""
 WITH hours AS (
     SELECT unnest(generate_series(min(interval_start), max(interval_start), INTERVAL 1 HOUR)) AS interval_start

@@ -26,14 +26,16 @@ SELECT file_id, interval_start, line_no, list_transform(string_split(line, chr(3
 FROM lines WHERE line_no > 1 AND line <> ''
 """
 
-NUMBERED_RECORDS = f"""
+ACCEPTED_RECORDS = f"""
 SELECT file_id, interval_start,
     CASE WHEN regexp_full_match(fields[1], '{_WHOLE_NUMBER}') THEN TRY_CAST(fields[1] AS BIGINT) END AS id,
     fields[2] AS name,
     CASE WHEN regexp_full_match(fields[3], '{_WHOLE_NUMBER}') THEN TRY_CAST(fields[3] AS BIGINT) END AS value, line_no
-FROM ({SPLIT_RECORDS}) WHERE len(fields) = 3 AND file_id IN (SELECT file_id FROM ({LATEST_DELIVERIES}))
+FROM ({SPLIT_RECORDS}) WHERE len(fields) = 3
 """
 
+NUMBERED_RECORDS = f"SELECT * FROM ({ACCEPTED_RECORDS}) WHERE file_id IN (SELECT file_id FROM ({LATEST_DELIVERIES}))"
+
 CURRENT_RECORDS = f"SELECT * EXCLUDE (line_no) FROM ({NUMBERED_RECORDS})"
 
 _COLUMN_TYPES = ", ".join(

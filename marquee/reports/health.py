@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.labels import FILM_KEY
+from marquee.functions.parsing import parse_as
 from marquee.functions.slices import slice_name_of
 from marquee.functions.timekeys import HOUR_SECONDS, WAIT_SECONDS, hour_key, interval_seconds, interval_start
 from marquee.operators.carry import with_running_total
 from marquee.reports.runs import STEP_KEY, ended_well
-from marquee.sources.responses import REASONS, is_usable
+from marquee.schemas import DOUBLE, INT
+from marquee.sources.csv_files import split_records, whole_number
+from marquee.sources.responses import MEMBERS, REASONS, is_usable, latest_usable
 
 
 def feed_failures(screened: DataFrame) -> DataFrame:
@@ -34,6 +38,52 @@ def feed_failures(screened: DataFrame) -> DataFrame:
     )
 
 
+def list_faults(screened: DataFrame, share_tolerance: float = 1) -> DataFrame:
+    """Per day, the lists that would be landed and how many contradict themselves, as a cut or garbled list does.
+
+    A list is ``misnumbered`` if a record's ``rnum`` is not its place, ``repeating`` if it names a film twice, and
+    ``unbalanced`` if its sales shares are all readable yet miss 100 by more than the tolerance.
+    """
+    records = latest_usable(screened).select("request_id", "dt", F.posexplode("records").alias("place", "record"))
+    record = F.col("record")
+    share = parse_as(record[MEMBERS["sales_share"]], DOUBLE).try_cast("decimal(12, 4)")
+    films = records.groupBy("request_id", "dt", record[MEMBERS[FILM_KEY]].alias(FILM_KEY)).agg(
+        F.count("*").alias("listings"),
+        F.bool_and(parse_as(record[MEMBERS["rnum"]], INT).eqNullSafe(F.col("place") + 1)).alias("numbered"),
+        F.bool_and(share.isNotNull()).alias("readable"),
+        F.sum(share).alias("share"),
+    )
+    lists = films.groupBy("request_id", "dt").agg(
+        (~F.bool_and("numbered")).alias("misnumbered"),
+        F.bool_or(F.col(FILM_KEY).isNotNull() & (F.col("listings") > 1)).alias("repeating"),
+        (F.bool_and("readable") & (F.abs(F.sum("share") - 100) > share_tolerance)).alias("unbalanced"),
+    )
+    faults = [F.count_if(fault).alias(fault) for fault in ("misnumbered", "repeating", "unbalanced")]
+    return lists.groupBy("dt").agg(F.count("*").alias("lists"), *faults)
+
+
+def file_revisions(deliveries: DataFrame) -> DataFrame:
+    """For each file delivered more than once, how its latest delivery differs from its first.
+
+    This tells whether an hour that was loaded early needs loading again. Records are compared as bags, so their
+    order means nothing and their repeats count. Files that were never replaced are not parsed.
+    """
+    file, turn, side = ["interval_start", "file_name"], F.struct("arrived_at", "file_id"), F.col("side")
+    ends = deliveries.groupBy(file).agg(F.array(F.min_by("file_id", turn), F.max_by("file_id", turn)).alias("ends"))
+    compared = ends.where(F.col("ends")[0] != F.col("ends")[1]).select(F.posexplode("ends").alias("side", "file_id"))
+    before, after = F.col("before"), F.col("after")
+    records = (
+        split_records(deliveries.join(compared, "file_id"))
+        .groupBy(*file, whole_number("id").alias("id"), "name", whole_number("value").alias("value"))
+        .agg(*(F.count_if(F.col("accepted") & (side == at)).alias(name) for at, name in enumerate(("before", "after"))))
+    )
+    return records.groupBy(hour_key("interval_start").alias("hour_key"), "file_name").agg(
+        F.sum(F.least(before, after)).alias("kept"),
+        F.sum(F.greatest(after - before, F.lit(0))).alias("added"),
+        F.sum(F.greatest(before - after, F.lit(0))).alias("removed"),
+    )
+
+
 def delivery_hours(deliveries: DataFrame) -> DataFrame:
     """Every Seoul hour from the first drop to the last, also those without one, and how its files arrived.
 

@@ -92,6 +92,8 @@ STATEMENTS = {
     "missed_intervals": runs_sql.INTERVALS_TO_CATCH_UP,
     "previous_success": runs_sql.RESUME_POINTS,
     "feed_reliability": health_sql.FEED_FAILURES,
+    "feed_list_integrity": health_sql.LIST_FAULTS,
+    "hourly_file_revisions": health_sql.FILE_REVISIONS,
     "hourly_delivery_audit": health_sql.DELIVERY_HOURS,
     "step_reliability": health_sql.STEP_OUTCOMES,
     "peak_concurrency": health_sql.TEAM_LOAD,
