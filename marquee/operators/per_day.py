@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marquee.operators.skew import scatter
 from marquee.periods import in_periods, periods_in
 from marquee.session import concurrently
 from marquee.settings import ROWS_PER_TASK
@@ -53,8 +54,9 @@ def _across_cluster(
     results = lasting_scratch(spark)
     outputs = {day: results.path() for day in days}
     with Scratch(spark) as scratch:
-        by_day = PartitionedTable(spark, scratch.path(), rows.schema)
-        by_day.replace(rows.where(in_periods(days)))
+        by_day = PartitionedTable(spark, scratch.path(), rows.schema, rebalance=False)
+        scattered = rows.where(in_periods(days)).withColumn("_scatter", scatter(rows))
+        by_day.replace(scattered.repartitionByRange("dt", "_scatter"))
         laid_out = by_day.read()
 
         def run(day: str) -> None:

@@ -79,13 +79,16 @@ def _with_salts(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFra
     return rows.select("*", _fingerprint(keys)).join(hot, _KEY, "left").fillna({_SALTS: 1})
 
 
-def _salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Deal the rows of each hot key over its salts.
+def scatter(rows: DataFrame) -> Column:
+    """A number that depends on a row's content and its input partition.
 
-    The salt depends on a row's content and its input partition. That separates identical copies, and a
-    retried task deals its rows exactly as before.
+    That separates identical copies, and unlike with a random number a retried task deals its rows exactly as before.
     """
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *plain_columns(rows.schema)), F.col(_SALTS))
+    return F.xxhash64(F.spark_partition_id(), *plain_columns(rows.schema))
+
+
+def _salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    salt = F.pmod(scatter(rows), F.col(_SALTS))
     return _with_salts(rows, hot, keys).withColumn(_SALT, F.when(F.col(_SALTS) > 1, salt).otherwise(0).cast("int"))
 
 
