@@ -24,7 +24,8 @@ from marquee.cli.options import (
 from marquee.periods import in_periods, periods_in
 from marquee.plans import backfill as catching_up
 from marquee.plans import chart_load, enrichment, repair
-from marquee.schemas import RESPONSES
+from marquee.schemas import MARKERS, RESPONSES
+from marquee.session import small_table
 from marquee.sources.feed import Endpoint, LiveFeed
 from marquee.sources.mixed_layout import read_mixed_layout
 from marquee.store.charts import ChartStore
@@ -34,6 +35,7 @@ log = logging.getLogger(__name__)
 commands = Commands()
 
 _RESPONSES = option("--responses", "Parquet table of feed responses; by default those that fetch has recorded")
+_URL = option("--url", "address with the places {dt}, {url_param} and {key}", required=True)
 _REDO = option("--redo", "also do the days that are finished already", action="store_true")
 
 
@@ -48,13 +50,12 @@ def _load_status(report: chart_load.LoadReport) -> Status:
     return waiting_for(report.incomplete + report.absent, "answers from the feed")
 
 
-@commands.taking(
-    *DAYS, *STORE, RECORDS_AT, option("--url", "address with the places {dt}, {url_param} and {key}", required=True)
-)
+@commands.taking(*DAYS, *STORE, _URL, RECORDS_AT, _REDO)
 def fetch(spark: SparkSession, args: Namespace) -> Status:
     """Ask the live feed for the days that are not merged yet, with the key in CHART_FEED_KEY."""
     store, feed = open_store(spark, args), LiveFeed(spark, Endpoint(args.url), record_path=args.record_path)
-    results = chart_load.fetch_unmarked(feed, store.markers.read(), days_asked(args), store.responses, args.record_path)
+    markers = small_table(spark, MARKERS) if args.redo else store.markers.read()
+    results = chart_load.fetch_unmarked(feed, markers, days_asked(args), store.responses, args.record_path)
     return waiting_for(periods_in(results.where("NOT ok")), "answers from the feed")
 
 

@@ -32,6 +32,7 @@ from tests.rows import (
     attempt,
     bag,
     data_files,
+    listing,
     table,
     write_file,
 )
@@ -63,6 +64,15 @@ def test_a_scheduled_day_from_the_feed_to_the_film_dimension(store, at_store, tm
     assert bag(store.films.read()) == TWO_DAYS_DIMENSION
 
 
+def test_a_finished_day_is_fetched_again_only_on_request(store, at_store, tmp_path):
+    fetch = ("fetch", FIRST_DAY, *at_store, "--url", tmp_path.as_uri() + "/{dt}-{url_param}.json")
+    for served, options, stored in ((1, [], 1), (2, [], 1), (3, ["--redo"], 3)):
+        for answer in answers([listing(FIRST_DAY, "all", "A", served)]):
+            (tmp_path / f"{answer['dt']}-{answer['url_param']}.json").write_text(answer["body"])
+        assert run(*fetch, *options) == run("daily", FIRST_DAY, *at_store) == Status.DONE
+        assert bag(store.merged.read(), "audi_cnt") == {(stored,): 1}
+
+
 @pytest.mark.parametrize("job", ["ingest", "merge", "daily", "enrich", "dimension", "backfill"])
 def test_a_job_whose_input_is_not_there_asks_to_be_run_again(at_store, job):
     assert run(job, FIRST_DAY, *at_store) == Status.WAITING
