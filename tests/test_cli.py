@@ -102,6 +102,18 @@ def test_labels_can_be_corrected_by_the_newest_day_or_rebuilt_after_a_day_is_cor
         assert bag(corrected.read().where("movie_cd = 'C'"), "rep_nation_cd") == {("K",): 1}
 
 
+def test_a_label_that_a_revision_takes_back_can_be_removed_from_every_table(store, at_store, tmp_path):
+    backfill = ("backfill", *RANGE, *at_store, "--responses", tmp_path / "responses")
+    write_file(tmp_path / "responses/first.parquet", schemas.RESPONSES, answers(TWO_DAYS))
+    assert run(*backfill) == Status.DONE
+    revised = [row for row in TWO_DAYS if row["dt"] == FIRST_DAY and row["slice_name"] != "nation_K"]
+    write_file(tmp_path / "responses/revised.parquet", schemas.RESPONSES, answers(revised, minute=1))
+    for command in (backfill, ("rebuild-labels", *at_store), ("enrich", *RANGE, *at_store, "--redo"), backfill):
+        assert run(*command) == Status.DONE
+    for corrected in (store.merged, store.labels, store.enriched, store.films):
+        assert set(bag(corrected.read().where("movie_cd = 'A'"), "rep_nation_cd")) == {(None,)}
+
+
 def test_summaries_and_models_are_made_from_a_store(spark, store, at_store, odd_tables, tmp_path):
     adopt(read_table(spark, odd_tables, "chart_raw"), store)
     hold_out = ("--hold-out-from", "2024-03-05")
