@@ -12,15 +12,13 @@ Candidate pairs never become rows, and no bucket is capped.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.batches import list_column
 from marquee.llm.components import connected_components
 from marquee.llm.frames import ROW, boxed, broadcast_if_small, splittable, text_digest, unboxed
-from marquee.llm.minhash import BAND_NUMBER_MASK, Banding, overlaps, shingles
+from marquee.llm.minhash import BAND_NUMBER_MASK, Banding, shingle_set, sketch
+from marquee.llm.tiles import link_summary, linked_pairs
 from marquee.store.scratch import Scratch, keep
 
 
@@ -29,18 +27,6 @@ def _entry() -> Column:
     return F.struct("digest", "id").alias("entry")
 
 
-def _least_linked(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each node, the least one that it is connected with by links between the places ``left`` and ``right``."""
-    ascending, rank = np.unique(nodes, return_inverse=True)
-    least, left, right = np.arange(len(nodes)), rank[left], rank[right]
-    while (least[left] != least[right]).any():
-        ends = least[left], least[right]
-        np.minimum.at(least, np.maximum(*ends), np.minimum(*ends))
-        while (least != least[least]).any():
-            least = least[least]
-    return ascending[least[rank]]
-
-
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links documents whose sets of ``shingle_words``-word shingles have a similarity of ``threshold`` or more.
@@ -90,7 +76,7 @@ class JaccardJoin:
         schema = f"left_id {id_type}, right_id {id_type}, similarity double"
         with Scratch(documents.sparkSession) as scratch:
             nodes = scratch.keep(self._nodes(self._sketches(documents)))
-            found = self._per_tile(documents, nodes, scratch, self._tile_pairs, schema)
+            found = self._per_tile(documents, nodes, scratch, linked_pairs, schema)
             ends = F.sort_array(F.array("left_id", "right_id"))
             return keep(found.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "similarity"))
 
@@ -118,18 +104,9 @@ class JaccardJoin:
         text = F.col(self.text_column).cast("string")
         return boxed(documents, id=F.col(self.id_column), text=text, digest=text_digest(text))
 
-    def _shingles(self, texts: pa.Array):
-        return (shingles(text.as_py() or b"", self.shingle_words) for text in texts.cast(pa.large_binary()))
-
     def _sketches(self, documents: DataFrame) -> DataFrame:
         banding = Banding.for_recall(self.threshold, self.recall, self.max_hashes)
-
-        @F.arrow_udf("size long, keys array<long>")
-        def sketch(texts: pa.Array) -> pa.Array:
-            sizes, keys = zip(*((len(hashes), banding.keys(hashes)) for hashes in self._shingles(texts)), strict=True)
-            return pa.StructArray.from_arrays([pa.array(sizes), list_column(keys, np.int64)], ["size", "keys"])
-
-        sketched = self._keyed(documents).select("id", "digest", sketch("text").alias("sketch"))
+        sketched = self._keyed(documents).withColumn("sketch", sketch(F.col("text"), self.shingle_words, banding))
         return sketched.select("id", "digest", "sketch.*")
 
     @staticmethod
@@ -170,57 +147,23 @@ class JaccardJoin:
             .groupBy("node")
             .agg(F.first("text").alias("text"))
         )
-
-        @F.arrow_udf("binary")
-        def shingle_set(texts: pa.Array) -> pa.Array:
-            ordered = (np.sort(hashes) for hashes in self._shingles(texts))
-            return pa.array([hashes[np.append(True, np.diff(hashes) != 0)].tobytes() for hashes in ordered])
-
+        threshold = self.threshold
         return (
             texts.join(candidates, "node")
-            .select("node", "entry.id", "copies", "keys", "routes", shingle_set("text").alias("shingles"))
-            .select("node", "id", "copies", "keys", "shingles", F.inline("routes"))
+            .withColumn("shingles", shingle_set(F.col("text"), self.shingle_words))
+            .select("node", "entry.id", "copies", "keys", "shingles", F.inline("routes"))
             .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
             .groupBy("anchor", "low", "high")
-            .applyInArrow(lambda tile: report(tile), schema)
+            .applyInArrow(lambda tile: report(tile, threshold), schema)
         )
 
-    def _links(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The row numbers at both ends of the links that this tile answers for, and their similarities."""
-        block, low, high = tile["block"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
-        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        keys = tile["keys"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-        agree = keys[left, None] == keys[None, right]
-        own = agree.any(axis=2) & (tile["bands"].to_numpy()[left, None] >> agree.argmax(axis=2) & 1 == 1)
-        if low == high:
-            own &= left[:, None] < right
-
-        sets = [np.frombuffer(hashes.as_buffer(), np.uint64) for hashes in tile["shingles"]]
-        sizes, common = np.array([len(hashes) for hashes in sets]), overlaps(sets, left, right)
-        similarity = common / (sizes[left, None] + sizes[right] - common)
-        rows, columns = np.nonzero(own & (similarity >= self.threshold))
-        return left[rows], right[columns], similarity[rows, columns]
-
-    def _tile_pairs(self, tile: pa.Table) -> pa.Table:
-        left, right, similarity = self._links(tile)
-        ids = tile["id"]
-        return pa.table({"left_id": ids.take(left), "right_id": ids.take(right), "similarity": similarity})
-
-    def _tile_summary(self, tile: pa.Table) -> pa.Table:
-        """For each linked node, how many rows it links to here, and the least node that it reaches here."""
-        left, right, _ = self._links(tile)
-        node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
-        linked, reached = links > 0, _least_linked(node, left, right)
-        return pa.table({"node": node[linked], "reached": reached[linked], "links": links[linked].astype(np.int64)})
-
     def _grouped_texts(self, documents: DataFrame, sketches: DataFrame, scratch: Scratch) -> DataFrame:
         """``digest``, the ``leader`` of its class and ``n_links``, for every text with a copy or a link."""
         nodes = scratch.keep(self._nodes(sketches))
         schema = "node long, reached long, links long"
-        summaries = scratch.keep(self._per_tile(documents, nodes, scratch, self._tile_summary, schema))
+        summaries = scratch.keep(self._per_tile(documents, nodes, scratch, link_summary, schema))
         texts = scratch.keep(
             nodes.join(summaries.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
             .withColumn("n_links", F.col("copies") - 1 + F.coalesce("links", F.lit(0)))

@@ -1,18 +1,22 @@
-"""Word n-grams, their MinHash bands, and the exact comparison of two blocks of n-gram sets."""
+"""Word n-grams and their MinHash bands, as column functions."""
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from marquee.llm.batches import list_column
+
 # The low bits of a band key say which band it is, and a set of bands fits in one signed 64-bit mask.
 BAND_NUMBER_MASK = 63
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_AT_ONCE = 512
-_COLUMNS_AT_ONCE = 4096
 
 
 def _mixed(hashes: np.ndarray) -> np.ndarray:
@@ -49,7 +53,7 @@ class Banding:
 
     def recall(self, similarity: float) -> float:
         """How likely two texts of this similarity are to become candidates."""
-        return 1 - math.pow(1 - similarity**self.rows, self.bands)
+        return 1 - (1 - similarity**self.rows) ** self.bands
 
     @cached_property
     def _multipliers(self) -> np.ndarray:
@@ -69,24 +73,27 @@ class Banding:
         return keys.view(np.int64) & ~BAND_NUMBER_MASK | np.arange(self.bands)
 
 
-def overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many members each of the sets numbered ``left`` shares with each of those numbered ``right``.
-
-    Only members of two or more sets get a column of the incidence matrix, so near copies make it narrow.
-    """
-    owner = np.repeat(np.arange(len(sets)), [len(members) for members in sets])
-    members = np.concatenate(sets)
-    by_value = np.argsort(members)
-    repeats = np.diff(members[by_value]) == 0
-    follows, leads = np.append(False, repeats), np.append(repeats, False)
-    shared = follows | leads
-    owner, column = owner[by_value[shared]], np.cumsum(~follows[shared]) - 1
-    width = int(column[-1]) + 1 if len(column) else 0
-
-    counts = np.zeros((len(left), len(right)), np.int64)
-    for start in range(0, width, _COLUMNS_AT_ONCE):
-        cells = slice(*np.searchsorted(column, [start, start + _COLUMNS_AT_ONCE]))
-        incidence = np.zeros((len(sets), min(width - start, _COLUMNS_AT_ONCE)), np.float32)
-        incidence[owner[cells], column[cells] - start] = 1
-        counts += (incidence[left] @ incidence[right].T).astype(np.int64)
-    return counts
+def _shingled(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    return (shingles(text.as_py() or b"", size) for text in texts.cast(pa.large_binary()))
+
+
+def sketch(text: Column, shingle_words: int, banding: Banding) -> Column:
+    """The ``size`` of a text in shingles, repeats included, and its band ``keys``."""
+
+    @F.arrow_udf("size long, keys array<long>")
+    def band_keys(texts: pa.Array) -> pa.Array:
+        sizes, keys = zip(*((len(each), banding.keys(each)) for each in _shingled(texts, shingle_words)), strict=True)
+        return pa.StructArray.from_arrays([pa.array(sizes), list_column(keys, np.int64)], ["size", "keys"])
+
+    return band_keys(text)
+
+
+def shingle_set(text: Column, shingle_words: int) -> Column:
+    """All distinct shingles of a text, eight bytes each."""
+
+    @F.arrow_udf("binary")
+    def distinct_shingles(texts: pa.Array) -> pa.Array:
+        ordered = map(np.sort, _shingled(texts, shingle_words))
+        return pa.array([hashes[np.append(True, np.diff(hashes) != 0)].tobytes() for hashes in ordered], pa.binary())
+
+    return distinct_shingles(text)
