@@ -1,66 +1,28 @@
 """Running a user's own code on each day's rows."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from marquee.operators.skew import scatter
-from marquee.periods import in_periods, periods_in
-from marquee.session import concurrently
-from marquee.settings import ROWS_PER_TASK
-from marquee.store.partitioned import PartitionedTable
-from marquee.store.scratch import Scratch, lasting_scratch
-
-
-class DayTooLargeError(RuntimeError):
-    """A day has more rows than one task may hold, and no distributed code was supplied for it."""
-
 
 def apply_per_day(
-    rows: DataFrame,
-    schema: StructType,
-    with_pandas: Callable[..., pd.DataFrame] | None = None,
-    with_spark: Callable[..., DataFrame] | None = None,
-    arguments: Mapping[str, Any] | None = None,
+    rows: DataFrame, code: Callable[..., pa.Table], schema: StructType, arguments: Mapping[str, Any] | None = None
 ) -> DataFrame:
-    """Call ``code(day, **arguments)`` on all rows of each ``dt`` and put the results together under ``schema``.
+    """Call ``code(batches, **arguments)`` once for each ``dt`` and put the tables that it returns together.
 
-    ``with_pandas`` gets a day as a pandas frame inside one task, which is quick for many small days. A day of
-    more than ``spark.marquee.rowsPerTask`` rows never goes there: ``with_spark`` gets it as a Spark DataFrame and
-    works on it with the whole cluster. Either may be left out, but no day is ever cut short or skipped.
+    ``batches`` yields all rows of the day as Arrow record batches, in no particular order and whatever its size, so
+    code that keeps only running results needs no memory for the day. Code that wants it whole can call
+    ``pa.Table.from_batches``. All days share one plan, in which a task takes one day at a time.
     """
-    arguments = dict(arguments or {})
-    limit = ROWS_PER_TASK.get(rows.sparkSession) if with_pandas else 0
-    large = periods_in(rows.groupBy("dt").count().where(F.col("count") > limit))
-    if large and with_spark is None:
-        raise DayTooLargeError(f"more than {limit} rows on {', '.join(large)}; pass with_spark for such days")
-
-    small = rows.where(~in_periods(large) if with_pandas else F.lit(False))
-    results = small.groupBy("dt").applyInPandas(lambda day: with_pandas(day, **arguments), schema)
-    if large:
-        results = results.unionByName(_across_cluster(rows, large, lambda day: with_spark(day, **arguments), schema))
-    return results
-
-
-def _across_cluster(
-    rows: DataFrame, days: list[str], code: Callable[[DataFrame], DataFrame], schema: StructType
-) -> DataFrame:
-    """Lay the days out in one pass, so that each day's job reads only its own files, and run several at once."""
-    spark = rows.sparkSession
-    results = lasting_scratch(spark)
-    outputs = {day: results.path() for day in days}
-    with Scratch(spark) as scratch:
-        by_day = PartitionedTable(spark, scratch.path(), rows.schema, rebalance=False)
-        scattered = rows.where(in_periods(days)).withColumn("_scatter", scatter(rows))
-        by_day.replace(scattered.repartitionByRange("dt", "_scatter"))
-        laid_out = by_day.read()
+    layout = to_arrow_schema(schema)
 
-        def run(day: str) -> None:
-            code(laid_out.where(F.col("dt") == day)).select(schema.names).to(schema).write.parquet(outputs[day])
+    def one_day(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        result = code(batches, **(arguments or {}))
+        if result.num_rows:
+            yield from result.select(layout.names).cast(layout).to_batches()
 
-        concurrently(spark, run, days)
-    return spark.read.schema(schema).parquet(*outputs.values())
+    return rows.groupBy("dt").applyInArrow(one_day, schema)

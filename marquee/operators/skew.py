@@ -61,6 +61,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_BYTES.get(table.sparkSession)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored table as the side of a join: broadcast if it is measured to be small, and shuffled otherwise."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def _fingerprint(keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(key).cast("string") for key in keys)).alias(_KEY)
 
@@ -79,7 +84,7 @@ def _with_salts(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFra
     return rows.select("*", _fingerprint(keys)).join(hot, _KEY, "left").fillna({_SALTS: 1})
 
 
-def scatter(rows: DataFrame) -> Column:
+def _scatter(rows: DataFrame) -> Column:
     """A number that depends on a row's content and its input partition.
 
     That separates identical copies, and unlike with a random number a retried task deals its rows exactly as before.
@@ -88,7 +93,7 @@ def scatter(rows: DataFrame) -> Column:
 
 
 def _salted(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    salt = F.pmod(scatter(rows), F.col(_SALTS))
+    salt = F.pmod(_scatter(rows), F.col(_SALTS))
     return _with_salts(rows, hot, keys).withColumn(_SALT, F.when(F.col(_SALTS) > 1, salt).otherwise(0).cast("int"))
 
 

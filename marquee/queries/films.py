@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import per_day
 from marquee.reports import films, rankings
-from marquee.reports.concentration import CONCENTRATION, concentration_distributed, concentration_in_memory
+from marquee.reports.concentration import CONCENTRATION, concentration
 from marquee.sources.tables import read_table
 
 
@@ -61,10 +61,5 @@ def audience_decay_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The concentration of each slice's audience, computed by user code that sees one day at a time."""
-    return per_day.apply_per_day(
-        read_table(spark, data_dir, "chart_raw").select("dt", "slice_name", "audi_cnt"),
-        CONCENTRATION,
-        with_pandas=concentration_in_memory,
-        with_spark=concentration_distributed,
-        arguments={"portion": 0.5},
-    )
+    rows = read_table(spark, data_dir, "chart_raw").select("dt", "slice_name", "audi_cnt")
+    return per_day.apply_per_day(rows, concentration, CONCENTRATION, {"portion": 0.5})

@@ -1,16 +1,15 @@
-"""How concentrated each slice's audience is, written as per-day code for ``apply_per_day``.
+"""How concentrated each slice's audience is, written as per-day code for ``apply_per_day``."""
 
-Both functions compute the same rows: one for days that fit in a task, one for days of any size.
-``rows_for_half`` is the fewest rows that together draw ``portion`` of the slice's audience.
-"""
+import math
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from collections.abc import Iterable
+from fractions import Fraction
+from itertools import accumulate
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from marquee.operators.ranking import running_sums
-from marquee.operators.skew import per_period
 from marquee.schemas import DOUBLE, LONG, TEXT, schema_of
 
 CONCENTRATION = schema_of(
@@ -24,38 +23,28 @@ CONCENTRATION = schema_of(
 )
 
 
-def concentration_in_memory(day: pd.DataFrame, portion: float) -> pd.DataFrame:
-    """Sorts each slice's audiences."""
-    results = []
-    for (dt, slice_name), audiences in day[day["audi_cnt"] > 0].groupby(["dt", "slice_name"])["audi_cnt"]:
-        descending = np.sort(audiences.to_numpy(np.int64))[::-1]
-        running = descending.cumsum()
-        total = running[-1]
-        needed = np.searchsorted(running, portion * total) + 1
-        results.append((dt, slice_name, len(descending), total, np.median(descending), needed, descending[0] / total))
-    return pd.DataFrame(results, columns=CONCENTRATION.names)
-
-
-def concentration_distributed(day: DataFrame, portion: float) -> DataFrame:
-    """Counts the rows that hold each audience, and reads the exact figures off the running totals."""
-    groups, value = ["dt", "slice_name"], F.col("audi_cnt")
-    values = day.where(value > 0).groupBy(*groups, value).agg(F.count("*").alias("rows"))
-    values = values.withColumn("drawn", F.col("rows") * value)
-    totals = values.groupBy(groups).agg(F.sum("rows").alias("row_count"), F.sum("drawn").alias("audience"))
-    running = running_sums(values, groups, "audi_cnt", rows_so_far=F.col("rows"), drawn_so_far=F.col("drawn"))
-
-    def value_at(position: Column) -> Column:
-        return F.max(F.when(F.col("rows_so_far") >= position, value))
-
-    middle = (F.col("row_count") + 1) / 2
-    surplus = F.col("drawn_so_far") - portion * F.col("audience")
-    reaches_portion = (surplus >= 0) & (surplus < F.col("drawn"))
-    return (
-        running.join(per_period(totals), groups)
-        .groupBy(*groups, "row_count", "audience")
-        .agg(
-            (value_at(F.floor(middle)) / 2 + value_at(F.ceil(middle)) / 2).alias("median_audience"),
-            F.min(F.when(reaches_portion, F.col("rows_so_far") - F.floor(surplus / value))).alias("rows_for_half"),
-            (F.max(value) / F.col("audience")).alias("top_share"),
-        )
-    )
+def _figures(rows_with: Counter, portion: float) -> tuple:
+    """Read a slice's figures off the number of rows with each audience, in whole numbers until the last step."""
+    values = sorted(rows_with, reverse=True)
+    rows = list(accumulate(rows_with[value] for value in values))
+    drawn = list(accumulate(rows_with[value] * value for value in values))
+    middle = [values[bisect_left(rows, position)] for position in ((rows[-1] + 1) // 2, rows[-1] // 2 + 1)]
+    needed = math.ceil(Fraction(portion) * drawn[-1])
+    reached = bisect_left(drawn, needed)
+    fewest = rows[reached] - (drawn[reached] - needed) // values[reached]
+    return rows[-1], drawn[-1], sum(middle) / 2, fewest, values[0] / drawn[-1]
+
+
+def concentration(day: Iterable[pa.RecordBatch], portion: float) -> pa.Table:
+    """Per slice, figures of the positive audiences. ``rows_for_half`` is the fewest rows that draw ``portion`` of all.
+
+    The day streams through; only a count per distinct audience is kept.
+    """
+    slices = defaultdict(Counter)
+    for batch in day:
+        positive = pa.table(batch).filter(pc.field("audi_cnt") > 0)
+        counted = positive.group_by(["dt", "slice_name", "audi_cnt"], use_threads=False).aggregate([([], "count_all")])
+        for row in counted.to_pylist():
+            slices[row["dt"], row["slice_name"]][row["audi_cnt"]] += row["count_all"]
+    results = ((*key, *_figures(rows_with, portion)) for key, rows_with in slices.items())
+    return pa.Table.from_pylist([dict(zip(CONCENTRATION.names, result, strict=True)) for result in results])

@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import permutations
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -14,9 +15,11 @@ from marquee.operators import dimension
 from marquee.operators.components import component_roots
 from marquee.operators.enrich import fill_as_of, fill_from_dimension
 from marquee.operators.merge import merge_slices, union_slices
-from marquee.operators.per_day import DayTooLargeError, apply_per_day
+from marquee.operators.per_day import apply_per_day
 from marquee.operators.ranking import Ranking
+from marquee.reports.concentration import CONCENTRATION, concentration
 from marquee.schemas import DATED_LABELS, FILM_LABELS, LONG, RAW_CHART, TEXT, schema_of
+from marquee.session import using_settings
 from tests.rows import (
     BOTH_DAYS,
     CHART_COLUMNS,
@@ -136,16 +139,17 @@ def test_components_follow_long_chains_and_hubs(spark, either_plan):
     assert bag(component_roots(links, "left", "right")) == Counter(expected.items())
 
 
-def test_user_code_sees_each_day_whole_and_a_large_day_never_goes_to_pandas(raw, as_if_large):
-    schema = schema_of(dt=TEXT, rows=LONG, engine=TEXT)
+def test_the_same_user_code_gets_every_day_in_batches(spark, raw, either_plan):
+    def sizes(batches, factor):
+        rows = [len(batch) for batch in batches]
+        return pa.table({"largest": [max(rows)], "rows": [sum(rows) * factor]})
 
-    def with_pandas(day, factor):
-        return pd.DataFrame({"dt": [day["dt"].iloc[0]], "rows": [len(day) * factor], "engine": ["pandas"]})
+    with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        results = bag(apply_per_day(raw, sizes, schema_of(rows=LONG, largest=LONG), {"factor": 10}))
+    assert results == Counter([(90, 4), (60, 4)])
 
-    def with_spark(day, factor):
-        return day.agg(F.first("dt").alias("dt"), (F.count("*") * factor).alias("rows"), F.lit("spark").alias("engine"))
 
-    results = apply_per_day(raw, schema, with_pandas, with_spark, {"factor": 10})
-    assert bag(results) == Counter([(FIRST_DAY, 90, "spark"), (SECOND_DAY, 60, "pandas")])
-    with pytest.raises(DayTooLargeError, match=FIRST_DAY):
-        apply_per_day(raw, schema, with_pandas)
+def test_user_code_sees_large_whole_numbers_beside_nulls_exactly(spark):
+    day = table(spark, RAW_CHART, [listing(FIRST_DAY, "all", "A", audience) for audience in (2**53 + 1, None, 2)])
+    results = apply_per_day(day, concentration, CONCENTRATION, {"portion": 0.5})
+    assert bag(results, "row_count", "audience", "rows_for_half") == {(2, 2**53 + 3, 1): 1}
