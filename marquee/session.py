@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -21,6 +22,10 @@ DEFAULT_SETTINGS = {
 }
 _CONCURRENT_JOBS = 8
 
+# For each session and setting in use, its original value followed by the value of every open block.
+_overrides: dict[tuple[object, str], dict[object, str | None]] = {}
+_overriding = Lock()
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active session or a new one. Master and resources come from ``spark-submit`` or ``settings``."""
@@ -29,18 +34,33 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block and hand the session back as it was."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Apply SQL settings for the length of a block and hand the session back as it was.
+
+    Blocks may overlap in any way, as they do when stages share a session; the latest that is still open counts.
+    """
+    block, session = object(), spark._jsparkSession.sessionUUID()
     try:
+        with _overriding:
+            for key, value in settings.items():
+                _overrides.setdefault((session, key), {"original": spark.conf.get(key, None)})[block] = value
+                spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _overriding:
+            for key in settings:
+                _restore(spark, session, key, block)
+
+
+def _restore(spark: SparkSession, session: object, key: str, block: object) -> None:
+    values = _overrides.get((session, key), {})
+    if values.pop(block, None) is None:
+        return
+    if (value := next(reversed(values.values()))) is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, value)
+    if len(values) == 1:
+        del _overrides[session, key]
 
 
 @contextmanager

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marquee.functions.labels import LABEL_COLUMNS
 from marquee.periods import day_range
 from marquee.schemas import FILM_LABELS, RAW_CHART
-from marquee.session import concurrently
+from marquee.session import concurrently, using_settings
 from marquee.store.markers import DIMENSION, ENRICH, INGEST, MERGE, MarkerLog
 from marquee.store.partitioned import BatchLog, PartitionedTable
 from marquee.store.scratch import Scratch, keep, remove_lasting_scratch
@@ -166,3 +166,13 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert lasting.count() == 3
     remove_lasting_scratch()
     assert data_files(shared) < before
+
+
+def test_overlapping_settings_leave_the_session_as_it_was(spark):
+    key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    first, second = using_settings(spark, {key: "1b"}), using_settings(spark, {key: "2b"})
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key) == "2b"
+    assert spark.conf.get(key, None) is None
