@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from marquee.cli.options import (
     DAYS,
     DAYS_OR_ALL,
+    OUT,
     SEED,
     STORE,
     Commands,
@@ -59,7 +60,19 @@ def merge_labels(spark: SparkSession, args: Namespace) -> Status:
 
 @commands.taking(*STORE, SEED)
 def rebuild_labels(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the label dimension from all merged days, so that it forgets what corrected days no longer say."""
+    """Rebuild the label dimension from all merged days, for example to start it from other labels."""
     store = open_store(spark, args)
     merged, _ = finished_days(store, MERGE, None)
     jobs.rebuild(store.merged.read(merged), store.labels, read_seed(spark, args))
+
+
+@commands.taking(
+    option("old", "the version to compare from", type=int),
+    option("new", "the version to compare with; by default the latest", type=int, nargs="?"),
+    *STORE,
+    _DIMENSION,
+    OUT,
+)
+def dimension_changes(spark: SparkSession, args: Namespace) -> None:
+    """List the films that were inserted, filled, corrected or removed between two versions of the film dimension."""
+    jobs.changes_between(_films(spark, args, open_store(spark, args)), args.old, args.new).write.parquet(args.out)

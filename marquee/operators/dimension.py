@@ -4,6 +4,7 @@ A *dated* dimension also notes the day on which each label became known. With th
 combined in any order and any number of times with the same result, which makes late days and replays harmless.
 """
 
+from collections.abc import Collection
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,8 +12,11 @@ from pyspark.sql import functions as F
 
 from marquee.functions.labels import FILM_KEY, LABEL_COLUMNS, LABELS, day_of, letter_of
 from marquee.operators.film_days import daily_labels, with_code
+from marquee.periods import in_periods
 from marquee.schemas import DATED_LABELS
 
+_DAY_COLUMNS = ("first_dt", *(label.since for label in LABELS))
+
 
 def select_labels(chart: DataFrame) -> DataFrame:
     """The film code and the labels of every row."""
@@ -60,12 +64,27 @@ def always_known(labels: DataFrame) -> DataFrame:
 
 def fold(dimension: DataFrame, chart: DataFrame) -> DataFrame:
     """A dated dimension after it has seen the days of ``chart``, whether these are new, late or repeated."""
-    days = {name: F.col("dt") for name in ("first_dt", *(label.since for label in LABELS))}
+    days = dict.fromkeys(_DAY_COLUMNS, F.col("dt"))
     evidence = dimension.unionByName(with_code(chart).withColumns(days).select(DATED_LABELS.names))
     claims = [label.claim(label.since) for label in LABELS]
     return evidence.groupBy(FILM_KEY).agg(_first_day("first_dt"), *_winning(claims))
 
 
+def forget(dimension: DataFrame, days: Collection[str]) -> DataFrame:
+    """A dated dimension without what it learned on ``days``. Every film keeps its row."""
+    dated_by = {name: name for name in _DAY_COLUMNS} | {label.column: label.since for label in LABELS}
+    return dimension.withColumns(
+        {name: F.when(in_periods(days, day), None).otherwise(F.col(name)) for name, day in dated_by.items()}
+    )
+
+
+def set_back(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The codes of the films of which one dated dimension knows something only later than the other did, or never."""
+    old, new = (table.select(FILM_KEY, F.array(*_DAY_COLUMNS).alias(at)) for table, at in ((before, "old"), (after, "new")))
+    kept = F.zip_with("old", "new", lambda then, now: then.isNull() | (now.isNotNull() & (now <= then)))
+    return old.join(new, FILM_KEY).where(F.array_contains(kept, False)).select(FILM_KEY)
+
+
 def upsert(stored: DataFrame, incoming: DataFrame, prefer: Literal["stored", "incoming"] = "stored") -> DataFrame:
     """Merge two dimensions label by label. ``prefer`` wins where both know a value; a null never replaces one.
 
@@ -86,6 +105,24 @@ def upsert(stored: DataFrame, incoming: DataFrame, prefer: Literal["stored", "in
     return both.select(FILM_KEY, *merged, change.otherwise("unchanged").alias("change"))
 
 
+def differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The films that two versions of a dimension disagree on, with their labels in both and the kind of ``change``.
+
+    That is ``inserted``, ``removed``, ``corrected`` if a known label became another or unknown, and else ``filled``.
+    """
+    former = {label.column: f"old_{label.short}" for label in LABELS}
+    before = select_labels(old).withColumnsRenamed(former).withColumn("_old", F.lit(True))
+    both = before.join(select_labels(new).withColumn("_new", F.lit(True)), FILM_KEY, "full")
+    differs, corrected = F.lit(False), F.lit(False)
+    for column, earlier in former.items():
+        changed = ~F.col(earlier).eqNullSafe(F.col(column))
+        differs |= changed
+        corrected |= changed & F.col(earlier).isNotNull()
+    change = F.when(F.col("_old").isNull(), "inserted").when(F.col("_new").isNull(), "removed")
+    change = change.when(corrected, "corrected").when(differs, "filled")
+    return both.select(FILM_KEY, change.alias("change"), *former.values(), *former).where(F.col("change").isNotNull())
+
+
 def label_values(rows: DataFrame, *keep: str) -> DataFrame:
     """One row per known label of each row: the columns to ``keep``, ``label`` and ``label_value``."""
     values = rows.unpivot(list(keep), list(LABEL_COLUMNS), "label", "label_value")

@@ -52,7 +52,7 @@ def fill_as_of(chart: DataFrame, dated: DataFrame) -> DataFrame:
 
 
 def restatements(chart: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """The film-days that ``fill_as_of`` labels differently now that the dimension has grown from ``before``.
+    """The film-days that ``fill_as_of`` labels differently now that the dimension is no longer as ``before``.
 
     Each comes with its old labels (``old_multi``, ``old_nation``) and its new ones.
     """

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.labels import ART_HOUSE, DOMESTIC, FILM_KEY
-from marquee.operators.dimension import earliest_labels
-from marquee.plans.chart_load import LoadReport, load_days
-from marquee.plans.dimension import maintain
+from marquee.operators.dimension import earliest_labels, select_labels
+from marquee.plans.chart_load import LoadReport, ingest_changed, load_days, merge_landed
+from marquee.plans.dimension import refold
 from marquee.plans.enrichment import enrich
 from marquee.schemas import FLAG, TEXT, schema_of
 from marquee.session import small_table
 from marquee.sources.responses import RECORD_PATH
 from marquee.store.charts import ChartStore
 from marquee.store.markers import DIMENSION, ENRICH
+from marquee.store.scratch import Scratch
 
 
 def backfill(
@@ -27,19 +28,46 @@ def backfill(
     """Land, merge and enrich ``days`` and fold them into the film dimension.
 
     Each stage takes only days that the one before has marked, and skips those it has finished itself. A failing
-    stage raises, so the later ones do not run.
+    stage raises, so the later ones do not run. A day that is revised or turns incomplete is carried through all
+    stages, so that every table ends as a first run over the same responses would leave it.
     """
     report = load_days(responses, store, days, record_path=record_path)
     enrich(store.merged.read, store.markers.read(), store, report.complete, seed)
+    _update_films(store)
+    return report
+
 
+def _update_films(store: ChartStore) -> None:
     progress = store.markers.progress()
-    enriched, folded = progress.done(ENRICH), progress.up_to_date(DIMENSION, progress.moments(ENRICH))
-    if new := enriched - folded:
-        # Appending never revises a label, so it suits only days that follow all that have been seen before.
-        seen = progress.done(DIMENSION) | progress.unfinished(DIMENSION)
-        in_order = bool(folded) and max(seen) < min(new)
-        with store.markers.writing(DIMENSION, new):
-            maintain(store.enriched, store.films, new if in_order else enriched, "append" if in_order else "create")
+    seen = progress.begun(DIMENSION) if store.dated_films.exists() else set()
+    incoming = progress.done(ENRICH) - (seen & progress.up_to_date(DIMENSION, progress.moments(ENRICH)))
+    withdrawn = seen - progress.done(ENRICH)
+    if incoming or withdrawn:
+        with Scratch(store.films.spark) as scratch, store.markers.writing(DIMENSION, incoming, withheld=withdrawn):
+            before = store.dated_films.read()
+            store.dated_films.publish(refold(before, store.enriched.read, scratch, seen, incoming, withdrawn))
+            store.films.publish(select_labels(store.dated_films.read()))
+
+
+def publish_landed(store: ChartStore, days: Collection[str], seed: DataFrame | None = None) -> None:
+    """Merge and enrich those of ``days`` that have been landed since, and restate the days that they change."""
+    merge_landed(store, days)
+    enrich(store.merged.read, store.markers.read(), store, days, seed)
+
+
+def reload_days(
+    responses: DataFrame,
+    store: ChartStore,
+    days: Collection[str],
+    seed: DataFrame | None = None,
+    record_path: str = RECORD_PATH,
+) -> LoadReport:
+    """Replace the published days for which ``responses`` are complete, up to the enriched chart.
+
+    Unlike in a backfill, a day whose new responses are incomplete stays published as it was.
+    """
+    report = ingest_changed(responses, store, days, record_path, only_complete=True)
+    publish_landed(store, report.complete, seed)
     return report
 
 
@@ -47,12 +75,13 @@ def account(store: ChartStore, report: LoadReport) -> DataFrame:
     """For each day that had responses, the rows that every stage has stored and the films it introduced."""
     verdicts = [(day, True) for day in report.complete] + [(day, False) for day in report.incomplete]
     days = small_table(store.raw.spark, schema_of(dt=TEXT, complete=FLAG), verdicts)
-    enriched = store.enriched.read(report.complete)
+    answered = report.complete + report.incomplete
+    enriched = store.enriched.read(answered)
     unlabelled = F.col(ART_HOUSE.column).isNull() | F.col(DOMESTIC.column).isNull()
     debuts = earliest_labels(enriched).join(store.films.read(), FILM_KEY, "left_semi")
     for counts in (
-        store.raw.read(report.complete + report.incomplete).groupBy("dt").agg(F.count("*").alias("raw_rows")),
-        store.merged.read(report.complete).groupBy("dt").agg(F.count("*").alias("merged_rows")),
+        store.raw.read(answered).groupBy("dt").agg(F.count("*").alias("raw_rows")),
+        store.merged.read(answered).groupBy("dt").agg(F.count("*").alias("merged_rows")),
         enriched.groupBy("dt").agg(
             F.count("*").alias("enriched_rows"), F.count_if(unlabelled).alias("unlabelled_rows")
         ),

@@ -16,6 +16,7 @@ from marquee.sources.feed import MAX_TRIES, Fetcher, request_results
 from marquee.sources.responses import (
     RECORD_PATH,
     day_completeness,
+    day_fingerprints,
     is_usable,
     landed_rows,
     latest_usable,
@@ -28,9 +29,6 @@ from marquee.store.partitioned import BatchLog
 
 log = logging.getLogger(__name__)
 
-# Logged with each landed day: when the newest response behind it was fetched.
-_NEWEST_RESPONSE = f"{INGEST}.newest_response"
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -53,8 +51,19 @@ def fetch_unmarked(
     return request_results(tries, record_path)
 
 
-def _newest_responses(responses: DataFrame, days: Collection[str]) -> dict[str, int]:
-    return dict(responses.where(in_periods(days)).groupBy("dt").agg(F.max(F.unix_micros("fetched_at"))).collect())
+def land(screened: DataFrame, store: ChartStore, only_complete: bool = False) -> tuple[list[str], list[str]]:
+    """Replace the days of which ``screened`` holds all responses, and return the complete and the incomplete ones."""
+    answered = day_completeness(screened).collect()
+    complete = {day.dt: day.fingerprint for day in answered if day.complete}
+    incomplete = sorted(day.dt for day in answered if not day.complete)
+    partial = [] if only_complete else incomplete
+    landing = [*complete, *partial]
+    store.rejected.replace(screened.where(~is_usable()), [*complete, *incomplete])
+    with store.markers.writing(INGEST, complete, withheld=partial):
+        store.raw.replace(landed_rows(latest_usable(screened.where(in_periods(landing)))).to(store.raw.schema), landing)
+    if incomplete:
+        log.warning("incomplete days, not published: %s", ", ".join(incomplete))
+    return sorted(complete), incomplete
 
 
 def ingest(
@@ -69,22 +78,30 @@ def ingest(
     Unusable responses are set aside with their reason. Only complete days are marked. With ``only_complete``, the
     others keep their earlier load too, which is what a reload wants: a partial day never replaces a whole one.
     """
+    if not days:
+        return LoadReport([], [], [])
     with cached(without_usable_bodies(screen(responses.where(in_periods(days)), record_path))) as screened:
-        answered = dict(day_completeness(screened).collect())
-        report = LoadReport(
-            complete=sorted(day for day, complete in answered.items() if complete),
-            incomplete=sorted(day for day, complete in answered.items() if not complete),
-            absent=sorted(set(days) - set(answered)),
-        )
-        store.rejected.replace(screened.where(~is_usable()), answered)
-        landing = report.complete if only_complete else list(answered)
-        store.markers.withdraw(INGEST, landing)
-        store.raw.replace(landed_rows(latest_usable(screened.where(in_periods(landing)))).to(store.raw.schema), landing)
-        store.markers.record(_NEWEST_RESPONSE, _newest_responses(screened, report.complete))
-        store.markers.mark(INGEST, report.complete)
-    if report.incomplete:
-        log.warning("incomplete days, not published: %s", ", ".join(report.incomplete))
-    return report
+        complete, incomplete = land(screened, store, only_complete)
+    return LoadReport(complete, incomplete, absent=sorted(set(days).difference(complete, incomplete)))
+
+
+def ingest_changed(
+    responses: DataFrame,
+    store: ChartStore,
+    days: Collection[str],
+    record_path: str = RECORD_PATH,
+    only_complete: bool = False,
+) -> LoadReport:
+    """As ``ingest``, but a day that was landed from exactly the responses that it has now is left as it is.
+
+    Except in a reload, a landed day whose responses have since expired also counts as complete.
+    """
+    progress, current = store.markers.progress(), set()
+    if landed := progress.done(INGEST).intersection(days):
+        fingerprints = dict(day_fingerprints(responses.where(in_periods(landed))).collect())
+        current = progress.made_from(INGEST, fingerprints).union(() if only_complete else landed - set(fingerprints))
+    report = ingest(responses, store, set(days) - current, record_path, only_complete)
+    return LoadReport(sorted(current.union(report.complete)), report.incomplete, report.absent)
 
 
 def adopt(raw: DataFrame, store: ChartStore) -> list[str]:
@@ -108,25 +125,24 @@ def merge(raw: DataFrame, store: ChartStore, days: Collection[str] | None = None
     return days
 
 
+def merge_landed(store: ChartStore, days: Collection[str]) -> None:
+    """Merge those of ``days`` that were landed since their last merge, and empty those that are no longer complete."""
+    progress = store.markers.progress()
+    if retracted := progress.begun(MERGE).intersection(days, progress.unfinished(INGEST)):
+        with store.markers.writing(MERGE, [], withheld=retracted):
+            store.merged.clear(retracted)
+    unmerged = progress.done(INGEST).intersection(days) - progress.up_to_date(MERGE, progress.moments(INGEST))
+    merge(store.raw.read(unmerged), store, unmerged)
+
+
 def load_days(
     responses: DataFrame, store: ChartStore, days: Collection[str], redo: bool = False, record_path: str = RECORD_PATH
 ) -> LoadReport:
     """Land ``days``, and merge and mark those whose five slices all arrived.
 
-    A restart picks each day up at the first stage that it has not finished. A finished day is loaded anew if a
-    newer response has come for it, as when provisional figures are revised, or if ``redo`` is set.
+    A restart picks each day up at the first stage that it has not finished. A finished day is loaded anew if any
+    further response has come for it, as when provisional figures are revised, or if ``redo`` is set.
     """
-    asked, progress = set(days), store.markers.progress()
-    landed = set() if redo else asked & progress.done(INGEST)
-    landed &= progress.up_to_date(_NEWEST_RESPONSE, _newest_responses(responses, landed))
-    report = ingest(responses, store, asked - landed, record_path)
-    landed.update(report.complete)
-
-    progress = store.markers.progress()
-    # A day that was published earlier and has now come back incomplete must not stay visible.
-    if retracted := progress.done(MERGE).union(progress.unfinished(MERGE)).intersection(report.incomplete):
-        store.markers.withdraw(MERGE, retracted)
-        store.merged.replace(store.merged.read([]), retracted)
-    unmerged = landed - progress.up_to_date(MERGE, progress.moments(INGEST))
-    merge(store.raw.read(unmerged), store, unmerged)
-    return LoadReport(sorted(landed), report.incomplete, report.absent)
+    report = (ingest if redo else ingest_changed)(responses, store, days, record_path)
+    merge_landed(store, report.complete + report.incomplete)
+    return report

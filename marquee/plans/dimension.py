@@ -1,12 +1,24 @@
 """Jobs that publish a film dimension."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from marquee.functions.labels import FILM_KEY, LABEL_COLUMNS
 from marquee.functions.timekeys import month_key
-from marquee.operators.dimension import always_known, earliest_labels, fold, latest_labels, upsert
+from marquee.operators.dimension import (
+    always_known,
+    differences,
+    earliest_labels,
+    fold,
+    forget,
+    latest_labels,
+    set_back,
+    upsert,
+)
+from marquee.operators.skew import broadcast_if_small
 from marquee.periods import periods_in
 from marquee.schemas import INT, TEXT, schema_of
 from marquee.session import small_table
@@ -15,6 +27,8 @@ from marquee.store.scratch import Scratch
 from marquee.store.snapshots import SnapshotTable
 
 Mode = Literal["create", "append"]
+# Gives the rows of some days, as the ``read`` of a table stored by day does.
+DayReader = Callable[[Collection[str]], DataFrame]
 
 
 def maintain(
@@ -35,11 +49,38 @@ def maintain(
     return mode
 
 
-def rebuild(chart: DataFrame, dimension: SnapshotTable, seed: DataFrame | None = None) -> None:
-    """Publish a dated dimension that knows ``seed`` and ``chart`` and nothing else.
-
-    Folding never takes a label back, so this is how a wrong one is dropped once its day has been corrected.
+def refold(
+    dimension: DataFrame,
+    read_days: DayReader,
+    scratch: Scratch,
+    seen: set[str],
+    incoming: set[str],
+    withdrawn: set[str],
+    seed: DataFrame | None = None,
+) -> DataFrame:
+    """A dated dimension that has ``seen`` some days, as if it had seen the ``incoming`` ones only as they are now, and
+    the ``withdrawn`` ones never.
+
+    The other days are read only if a film has lost a label or its first day, and only for such films. A film of which
+    nothing remains goes, unless it belongs to the ``seed``.
     """
+    changed = seen & (incoming | withdrawn)
+    if not changed:
+        return fold(dimension, read_days(incoming))
+    revised = scratch.keep(fold(forget(dimension, changed), read_days(incoming)))
+    affected = scratch.keep(set_back(dimension, revised))
+    if affected.isEmpty():
+        return revised
+    affected, first = broadcast_if_small(affected), min(changed)
+    evidence = read_days({day for day in seen - changed if day > first}).join(affected, FILM_KEY, "left_semi")
+    gone = revised.where(F.coalesce("first_dt", *LABEL_COLUMNS).isNull()).join(affected, FILM_KEY, "left_semi")
+    if seed is not None:
+        gone = gone.join(seed, FILM_KEY, "left_anti")
+    return fold(revised.join(gone, FILM_KEY, "left_anti"), evidence)
+
+
+def rebuild(chart: DataFrame, dimension: SnapshotTable, seed: DataFrame | None = None) -> None:
+    """Publish a dated dimension that knows ``seed`` and ``chart`` and nothing else, as a new seed requires."""
     dimension.publish(earliest_labels(chart) if seed is None else fold(always_known(seed), chart))
 
 
@@ -55,6 +96,11 @@ def merge_labels(chart: DataFrame, dimension: SnapshotTable, newest_wins: bool =
     return upsert(before, published, "incoming")
 
 
+def changes_between(dimension: SnapshotTable, old: int, new: int | None = None) -> DataFrame:
+    """What a consumer of version ``old`` has to change to arrive at version ``new``, by default the latest."""
+    return differences(dimension.read(old), dimension.read(new))
+
+
 def publish_by_month(chart: DataFrame, dimension: SnapshotTable) -> DataFrame:
     """Fold the chart in month by month, publishing a version for each, and return ``month_key`` and ``version``.
 

@@ -1,7 +1,7 @@
 """From the merged chart to the enriched one, by way of the label dimension."""
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from marquee.functions.labels import FILM_KEY, LABEL_COLUMNS
 from marquee.functions.timekeys import WAIT_SECONDS, due_at
-from marquee.operators.dimension import always_known, fold
+from marquee.operators.dimension import always_known
 from marquee.operators.enrich import fill_as_of, restatements
 from marquee.operators.film_days import with_code
 from marquee.periods import in_periods, periods_in
+from marquee.plans.dimension import DayReader, refold
 from marquee.store.charts import ChartStore
 from marquee.store.markers import ENRICH, MERGE, Progress
 from marquee.store.scratch import Scratch
@@ -20,9 +21,6 @@ from marquee.store.snapshots import SnapshotTable
 
 log = logging.getLogger(__name__)
 
-# Gives the merged rows of some days, as the ``read`` of a table stored by day does.
-DayReader = Callable[[Collection[str]], DataFrame]
-
 
 @dataclass(frozen=True)
 class EnrichReport:
@@ -62,38 +60,45 @@ def enrich(
         log.warning("%d days are still waiting for their merge, the first being %s", len(pending), pending[0])
     if not redo:
         released -= store.markers.progress().up_to_date(ENRICH, upstream.moments(MERGE))
-    restated = enrich_released(read_merged, store, released, seed)
+    restated = enrich_released(read_merged, store, released, seed, upstream.unfinished(MERGE))
     return EnrichReport(sorted(released), restated, pending)
 
 
 def enrich_released(
-    read_merged: DayReader, store: ChartStore, days: Collection[str], seed: DataFrame | None = None
+    read_merged: DayReader,
+    store: ChartStore,
+    days: Collection[str],
+    seed: DataFrame | None = None,
+    unmerged: set[str] | None = None,
 ) -> list[str]:
     """Fold ``days`` into the dimension, which starts as ``seed``, and write them with their labels filled.
 
-    Days may come in any order. Days enriched earlier whose labels change because of a late day are rewritten as
-    well, and returned. They are held unfinished from before the new dimension appears, so a run that stops in
-    between cannot forget them.
+    Days may come in any order and any number of times. The ``unmerged`` days, by default those whose merge is open in
+    the store's own log, are never read: they lose their enriched rows, their marker and their share of the dimension.
+
+    Days enriched earlier whose labels change through all this are rewritten as well, and returned. They are held
+    unfinished from before the new dimension appears, so a run that stops in between cannot forget them.
     """
     progress = store.markers.progress()
-    restated = progress.unfinished(ENRICH).difference(days)
-    if not days and not restated:
+    seen, unmerged = progress.begun(ENRICH), progress.unfinished(MERGE) if unmerged is None else unmerged
+    withdrawn = seen & unmerged
+    written = (seen - progress.done(ENRICH)).union(days) - unmerged
+    if not written and not withdrawn:
         return []
-    incoming = restated.union(days)
-    before = known_labels(store.labels, seed)
-    after = fold(before, read_merged(incoming))
-    earliest = min(incoming)
-    later = {day for day in progress.done(ENRICH) - incoming if day > earliest}
+    first = min(written | withdrawn)
+    later = {day for day in seen - written - withdrawn if day > first}
 
+    before = known_labels(store.labels, seed)
     with Scratch(before.sparkSession) as scratch:
+        after = refold(before, read_merged, scratch, seen, written, withdrawn, seed)
         if later:
             after = scratch.keep(after)
-            restated.update(periods_in(restatements(read_merged(later), before, after)))
-        written = restated.union(days)
-        with store.markers.writing(ENRICH, written):
+            written.update(periods_in(restatements(read_merged(later), before, after)))
+        with store.markers.writing(ENRICH, written, withheld=withdrawn):
             store.labels.publish(after)
+            store.enriched.clear(withdrawn)
             store.enriched.replace(fill_as_of(read_merged(written), store.labels.read()), written)
-    return sorted(restated)
+    return sorted(written.difference(days))
 
 
 def add_late_days(

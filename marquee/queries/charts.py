@@ -11,11 +11,12 @@ from marquee.operators.enrich import backfill_labels, resolve, with_stored_label
 from marquee.operators.film_days import daily_labels
 from marquee.periods import in_periods
 from marquee.plans import chart_load
-from marquee.plans.backfill import account, backfill
+from marquee.plans.backfill import account, backfill, publish_landed, reload_days
 from marquee.plans.enrichment import add_late_days, days_of, enrich, enrich_released, punctual_and_late
 from marquee.queries import CHART_YEAR
 from marquee.sources.tables import read_table
 from marquee.store.charts import ChartStore
+from marquee.store.markers import MERGE, Progress
 from marquee.store.partitioned import PartitionedTable
 from marquee.store.scratch import Scratch, keep, new_folder
 
@@ -43,7 +44,7 @@ def enriched_store(spark: SparkSession, data_dir: str) -> ChartStore:
     """A new store in which the year's marked days have been enriched, starting from the stored labels."""
     store = ChartStore.at(spark, new_folder(spark, "enrich"))
     markers, labels = read_table(spark, data_dir, "done_markers"), read_table(spark, data_dir, "movie_labels")
-    raw = read_table(spark, data_dir, "chart_raw").where(in_periods(CHART_YEAR))
+    raw = read_table(spark, data_dir, "chart_raw").where(in_periods(Progress(markers).done(MERGE) & set(CHART_YEAR)))
     with Scratch(spark) as scratch:
         enrich(days_of(scratch.keep(merge.merge_slices(raw))), markers, store, CHART_YEAR, labels)
     return store
@@ -61,6 +62,14 @@ def chart_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return account(store, backfill(responses, store, CHART_YEAR, labels))
 
 
+def restate_reloaded_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched chart of all days, after those that the feed has answered in full have been ``reloaded``."""
+    store, labels = ChartStore.at(spark, new_folder(spark, "restate")), read_table(spark, data_dir, "movie_labels")
+    publish_landed(store, chart_load.adopt(read_table(spark, data_dir, "chart_raw"), store), labels)
+    report = reload_days(read_table(spark, data_dir, "chart_responses"), store, CHART_YEAR, labels)
+    return store.enriched.read().withColumn("reloaded", in_periods(report.complete))
+
+
 def late_day_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the punctual days, then the late ones, and list the film-days that this ``added`` or ``restated``."""
     film_days = keep(daily_labels(read_table(spark, data_dir, "chart_raw")))

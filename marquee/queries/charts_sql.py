@@ -1,6 +1,6 @@
 """The results of ``charts`` as DuckDB SQL."""
 
-from marquee.queries.common_sql import FILM_DAYS, IN_CHART_YEAR, average_rank, earliest, next_day_at
+from marquee.queries.common_sql import FILM_DAYS, IN_CHART_YEAR, RAW_COLUMNS, average_rank, earliest, next_day_at
 from marquee.queries.feed_sql import COMPLETE_DAYS, LANDED_YEAR
 
 _COMMON_COLUMNS = "dt, movie_cd, movie_nm, open_dt, audi_cnt, sales_amt, scrn_cnt, multi_movie_yn, rep_nation_cd"
@@ -55,6 +55,17 @@ WITH released AS (
 ) {_enriched("released")}
 """
 
+ENRICHED_COMPLETE_DAYS = f"WITH merged AS ({MERGED_COMPLETE_DAYS}) {_enriched('merged')}"
+
+ENRICHED_AFTER_RELOAD = f"""
+WITH current AS (
+    SELECT {RAW_COLUMNS} FROM chart_raw WHERE dt NOT IN ({COMPLETE_DAYS})
+    UNION ALL
+    SELECT * FROM ({LANDED_YEAR}) WHERE dt IN ({COMPLETE_DAYS})
+), merged AS ({_merged("current")})
+SELECT *, dt IN ({COMPLETE_DAYS}) AS reloaded FROM ({_enriched("merged")})
+"""
+
 BACKFILL_ACCOUNT = f"""
 WITH merged AS ({MERGED_COMPLETE_DAYS}), enriched AS ({_enriched("merged")}),
     debuts AS (SELECT min(dt) AS dt FROM enriched WHERE movie_cd IS NOT NULL GROUP BY movie_cd)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.labels import LABELS
 from marquee.operators import dimension
-from marquee.plans.dimension import maintain, merge_labels, publish_by_month, rebuild
+from marquee.plans.dimension import changes_between, maintain, merge_labels, publish_by_month, rebuild
 from marquee.queries.charts import enriched_store
 from marquee.schemas import DATED_LABELS, FILM_LABELS
 from marquee.sources.tables import read_table
@@ -52,6 +52,13 @@ def maintain_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.films.read()
 
 
+def dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The films that differ between the stored dimension and a new version rebuilt from the chart alone."""
+    table = _published(read_table(spark, data_dir, "movie_labels"))
+    rebuild(read_table(spark, data_dir, "chart_raw"), table)
+    return changes_between(table, *table.versions())
+
+
 def label_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods during which each film carried each label value."""
     return _published(dimension.label_periods(read_table(spark, data_dir, "chart_raw"))).read()

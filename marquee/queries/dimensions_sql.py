@@ -75,3 +75,13 @@ SELECT movie_cd, label, min(dt) AS valid_from,
     lead(min(dt)) OVER (PARTITION BY movie_cd, label ORDER BY min(dt)) AS valid_to, label_value, count(*) AS days
 FROM islands GROUP BY movie_cd, label, label_value, island
 """
+
+REBUILD_CHANGES = f"""
+SELECT movie_cd,
+    CASE WHEN stored.movie_cd IS NULL THEN 'inserted' WHEN chart.movie_cd IS NULL THEN 'removed'
+        WHEN stored.multi_movie_yn <> coalesce(chart.multi_movie_yn, '')
+            OR stored.rep_nation_cd <> coalesce(chart.rep_nation_cd, '') THEN 'corrected'
+        WHEN {_GAP_FILLED} THEN 'filled' END AS change,
+    stored.multi_movie_yn AS old_multi, stored.rep_nation_cd AS old_nation, chart.multi_movie_yn, chart.rep_nation_cd
+FROM movie_labels AS stored FULL JOIN ({DATED_LABELS}) AS chart USING (movie_cd) WHERE change IS NOT NULL
+"""

@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import getitem
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
@@ -31,6 +31,7 @@ MEMBERS = {
 # Why a response can be unusable, in the order in which it is checked.
 REASONS = ("no_answer", "http_error", "no_body", "invalid_json", "no_records")
 
+_RECENCY = ("fetched_at", "response_id")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "_end_of_body"
 _CLOSING = f'{{"{_END}":true}}'
@@ -86,12 +87,13 @@ def without_usable_bodies(screened: DataFrame) -> DataFrame:
 def latest_usable(screened: DataFrame) -> DataFrame:
     """The answer that counts for each request: its latest usable one. A later failure does not displace it."""
     usable = screened.where(is_usable()).select("request_id", "response_id", "dt", "url_param", "fetched_at", "records")
-    return latest_answers(usable)
+    return latest_within(usable, ["request_id"], *_RECENCY)
 
 
-def latest_answers(usable: DataFrame) -> DataFrame:
-    """Of usable responses, the latest of each request; the greater ``response_id`` breaks a tie."""
-    return latest_within(usable, ["request_id"], "fetched_at", "response_id")
+def without_superseded_records(screened: DataFrame) -> DataFrame:
+    """Blank the records of the answers that can never count again."""
+    best_first = Window.partitionBy("request_id").orderBy(is_usable().desc(), *map(F.desc, _RECENCY))
+    return screened.withColumn("records", F.when(F.row_number().over(best_first) == 1, F.col("records")))
 
 
 def typed_records(answers: DataFrame) -> DataFrame:
@@ -117,14 +119,18 @@ def request_outcomes(screened: DataFrame) -> DataFrame:
     )
 
 
-def day_readiness(outcomes: DataFrame) -> DataFrame:
-    """Per day, how far its requests have come. ``outcomes`` may hold several partial rows for one request.
+def combined_outcomes(outcomes: DataFrame) -> DataFrame:
+    """One row per request from the ``request_outcomes`` of several sets of responses."""
+    return outcomes.groupBy("dt", "url_param", "request_id").agg(
+        F.min("answered_at").alias("answered_at"), F.sum("failed_tries").alias("failed_tries")
+    )
+
+
+def day_readiness(requests: DataFrame) -> DataFrame:
+    """Per day, how far its requests have come, from the outcome of each.
 
     ``ready_at`` is set once all five slices have been asked for and every request has a usable answer.
     """
-    requests = outcomes.groupBy("dt", "url_param", "request_id").agg(
-        F.min("answered_at").alias("answered_at"), F.sum("failed_tries").alias("failed_tries")
-    )
     days = requests.groupBy("dt").agg(
         F.size(F.collect_set("url_param")).alias("slices"),
         F.count("*").alias("requests"),
@@ -136,6 +142,21 @@ def day_readiness(outcomes: DataFrame) -> DataFrame:
     return days.withColumn("ready_at", F.when(complete, F.col("ready_at")))
 
 
+def _tally() -> list[Column]:
+    return [F.count("*").alias("responses"), F.bit_xor(F.xxhash64("response_id")).alias("hash")]
+
+
+def _fingerprint(responses: Column, mixed: Column) -> Column:
+    return F.concat_ws("-", responses, F.hex(mixed)).alias("fingerprint")
+
+
+def day_fingerprints(responses: DataFrame) -> DataFrame:
+    """Per day, a ``fingerprint`` that changes with any further response, however old. No body is read."""
+    return responses.groupBy("dt").agg(*_tally()).select("dt", _fingerprint(F.col("responses"), F.col("hash")))
+
+
 def day_completeness(screened: DataFrame) -> DataFrame:
-    """Every day that has a response, and whether it is ``complete`` enough to be published."""
-    return day_readiness(request_outcomes(screened)).select("dt", F.col("ready_at").isNotNull().alias("complete"))
+    """Every day that has a response, whether it is ``complete`` enough to be published, and its ``fingerprint``."""
+    requests = screened.groupBy("dt", "url_param", "request_id").agg(F.bool_or(is_usable()).alias("answered"), *_tally())
+    complete = (F.size(F.collect_set("url_param")) == len(SLICES)) & F.bool_and("answered")
+    return requests.groupBy("dt").agg(complete.alias("complete"), _fingerprint(F.sum("responses"), F.bit_xor("hash")))

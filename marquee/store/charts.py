@@ -19,6 +19,7 @@ class ChartStore:
 
     ``labels`` is the dimension from which days are enriched; it remembers when each label became known.
     ``films`` is the one handed to consumers, with a row for each film that has been on the enriched chart.
+    ``dated_films`` is its dated form, from which a backfill can take a day's share out again.
     """
 
     responses: BatchLog
@@ -28,6 +29,7 @@ class ChartStore:
     enriched: PartitionedTable
     labels: SnapshotTable
     films: SnapshotTable
+    dated_films: SnapshotTable
     markers: MarkerLog
 
     @classmethod
@@ -44,5 +46,6 @@ class ChartStore:
             enriched=PartitionedTable(spark, f"{root}/enriched", merged, within=LABEL_COLUMNS),
             labels=SnapshotTable(spark, f"{root}/labels", schemas.DATED_LABELS),
             films=SnapshotTable(spark, f"{root}/films", schemas.FILM_LABELS),
+            dated_films=SnapshotTable(spark, f"{root}/dated_films", schemas.DATED_LABELS),
             markers=MarkerLog(spark, f"{root}/markers"),
         )

@@ -29,6 +29,16 @@ def matching(spark: SparkSession, root: str, pattern: str) -> list[str]:
     return [status.getPath().toString().removeprefix(prefix) for status in file_system.globStatus(glob) or ()]
 
 
+def any_file(spark: SparkSession, folder: str, suffix: str = "") -> tuple[str, int] | None:
+    """The path and size of one data file in a folder, if it has any. The names of the others stay in the JVM."""
+    file_system, location = hadoop_path(spark, folder)
+    for status in file_system.listStatus(location):
+        path = status.getPath().toString()
+        if path.endswith(suffix) and not path.rpartition("/")[2].startswith(("_", ".")):
+            return path, status.getLen()
+    return None
+
+
 def read_matching(
     spark: SparkSession, root: str, pattern: str | None, schema: StructType, file_format: str = "parquet"
 ) -> DataFrame:

@@ -12,13 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.schemas import MARKERS
+from marquee.schemas import MARKERS, TEXT, schema_of
 from marquee.session import small_table
 from marquee.store.folders import WRITE_OPTIONS, exists
 
 log = logging.getLogger(__name__)
 
 INGEST, MERGE, ENRICH, DIMENSION = "ingest", "merge", "enrich", "dimension"
+_LOGGED = schema_of(MARKERS, fingerprint=TEXT)
 
 
 def opening(dataset: str) -> str:
@@ -26,19 +27,26 @@ def opening(dataset: str) -> str:
     return f"{dataset}.open"
 
 
+def withholding(dataset: str) -> str:
+    """The name under which the end of a write is logged if it leaves the day unpublished on purpose."""
+    return f"{dataset}.withheld"
+
+
 class Progress:
     """What a table of markers says at one moment. It holds one entry per dataset and day."""
 
     def __init__(self, markers: DataFrame):
-        latest = markers.groupBy("dataset", "dt").agg(F.max(F.unix_micros("done_at"))).collect()
-        self._latest = {(dataset, day): moment for dataset, day, moment in latest}
+        by_day = markers.to(_LOGGED).groupBy("dataset", "dt")
+        latest = by_day.agg(F.max(F.unix_micros("done_at")), F.max_by("fingerprint", "done_at")).collect()
+        self._latest = {(dataset, day): moment for dataset, day, moment, _ in latest}
+        self._fingerprints = {(dataset, day): fingerprint for dataset, day, _, fingerprint in latest}
 
     def moments(self, dataset: str) -> dict[str, int]:
         """The latest moment logged for each day, in microseconds since 1970."""
         return {day: moment for (name, day), moment in self._latest.items() if name == dataset}
 
     def unfinished(self, dataset: str) -> set[str]:
-        """Days whose last write began and never ended."""
+        """Days whose last write began and did not end in a done marker."""
         finished = self.moments(dataset)
         return {day for day, opened in self.moments(opening(dataset)).items() if finished.get(day, -1) < opened}
 
@@ -46,6 +54,17 @@ class Progress:
         """Days that are safe to read."""
         return set(self.moments(dataset)) - self.unfinished(dataset)
 
+    def begun(self, dataset: str) -> set[str]:
+        """Days that readers may have seen rows of: all that were ever written, unless they have been withheld since."""
+        withheld, unfinished = self.moments(withholding(dataset)), self.unfinished(dataset)
+        opened = self.moments(opening(dataset))
+        return self.done(dataset) | {day for day in unfinished if withheld.get(day, -1) < opened[day]}
+
+    def made_from(self, dataset: str, fingerprints: Mapping[str, str]) -> set[str]:
+        """Finished days whose input still has the fingerprint that it had then."""
+        finished = self.done(dataset).intersection(fingerprints)
+        return {day for day in finished if self._fingerprints[dataset, day] == fingerprints[day]}
+
     def up_to_date(self, dataset: str, sources: Mapping[str, int]) -> set[str]:
         """Finished days whose source has not changed since their write began; ``sources`` says when each last did."""
         began = self.moments(dataset) | self.moments(opening(dataset))
@@ -66,38 +85,40 @@ class MarkerLog:
     def read(self) -> DataFrame:
         """Every marker written so far."""
         if not exists(self.spark, self.root):
-            return small_table(self.spark, MARKERS)
-        return self.spark.read.schema(MARKERS).parquet(self.root, recursiveFileLookup=True)
+            return small_table(self.spark, _LOGGED)
+        return self.spark.read.schema(_LOGGED).parquet(self.root, recursiveFileLookup=True)
 
     def stream(self, dataset: str) -> DataFrame:
-        """The markers of one dataset as they appear. Reading through a glob lets this start before the first."""
+        """The markers that end writes to a dataset, as they appear. A glob lets this start before the first."""
         return self.spark.readStream.schema(MARKERS).parquet(f"{self.root}/{dataset}/*.parquet")
 
     def progress(self) -> Progress:
         """The state of every dataset and day, as of now."""
         return Progress(self.read())
 
-    def record(self, dataset: str, moments: Mapping[str, int]) -> None:
-        """Log a moment for each day, in microseconds since 1970."""
-        if moments:
-            markers = small_table(self.spark, MARKERS, [(dataset, *entry) for entry in sorted(moments.items())])
-            markers.coalesce(1).write.mode("append").options(**WRITE_OPTIONS).parquet(f"{self.root}/{dataset}")
+    def mark(self, dataset: str, days: Collection[str], withheld: Collection[str] = ()) -> None:
+        """Declare ``days`` of ``dataset`` finished, and the ``withheld`` ones as staying unfinished, in one write.
 
-    def mark(self, dataset: str, days: Collection[str]) -> None:
-        """Declare ``days`` of ``dataset`` finished."""
-        self.record(dataset, dict.fromkeys(days, time.time_ns() // 1000))
+        ``days`` may map each day to a fingerprint of the input from which it was made.
+        """
+        now, fingerprints = time.time_ns() // 1000, days if isinstance(days, Mapping) else {}
+        rows = [(dataset, day, now, fingerprints.get(day)) for day in sorted(days)]
+        rows += [(withholding(dataset), day, now, None) for day in sorted(withheld)]
+        if rows:
+            markers = small_table(self.spark, _LOGGED, rows)
+            markers.coalesce(1).write.mode("append").options(**WRITE_OPTIONS).parquet(f"{self.root}/{dataset}")
 
     def withdraw(self, dataset: str, days: Collection[str]) -> None:
         """Declare ``days`` of ``dataset`` unfinished, whatever earlier runs have marked."""
         self.mark(opening(dataset), days)
 
     @contextmanager
-    def writing(self, dataset: str, days: Collection[str]) -> Iterator[None]:
-        """Hold ``days`` unfinished during a block and mark them if it succeeds.
+    def writing(self, dataset: str, days: Collection[str], withheld: Collection[str] = ()) -> Iterator[None]:
+        """Hold ``days`` unfinished during a block and mark them if it succeeds. ``withheld`` days stay unfinished.
 
         Without the first step, the marker of an earlier run would vouch for a day that a rerun left half written.
         """
-        self.withdraw(dataset, days)
+        self.withdraw(dataset, {*days, *withheld})
         yield
-        self.mark(dataset, days)
+        self.mark(dataset, days, withheld)
         log.info("%s is done for %d periods", dataset, len(days))

@@ -13,12 +13,12 @@ from pyspark.sql.types import StructType
 
 from marquee.periods import in_periods
 from marquee.schemas import TEXT, schema_of
-from marquee.session import concurrently, using_settings
-from marquee.store.folders import WRITE_OPTIONS, exists, matching, read_matching
+from marquee.session import concurrently, small_table, using_settings
+from marquee.store.folders import WRITE_OPTIONS, any_file, exists, matching, read_matching
 from marquee.store.scratch import Scratch
 
 # The folder name that Spark gives to a null partition value.
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -140,6 +140,10 @@ class PartitionedTable:
         overwrite = exists(self.spark, self.root)
         write_folders(rows, self.root, self.grain, self.within, overwrite, self.rebalance)
 
+    def clear(self, periods: Collection[str]) -> None:
+        """Leave no rows in ``periods``, whatever folders they have."""
+        self._overwrite_whole(small_table(self.spark, self.schema), self.periods(among=periods))
+
     def _path(self, period: str) -> str:
         return f"{self.root}/{self.grain.folder(period)}"
 
@@ -150,7 +154,7 @@ class PartitionedTable:
 
     def _folders_of(self, rows: DataFrame) -> list[str]:
         found = rows.select(self._folder_columns).distinct().collect()
-        return ["/".join(f"{name}={value or _NULL_FOLDER}" for name, value in row.asDict().items()) for row in found]
+        return ["/".join(f"{name}={value or NULL_FOLDER}" for name, value in row.asDict().items()) for row in found]
 
     def _by_period(self, folders: Iterable[str]) -> dict[str, set[str]]:
         grouped = defaultdict(set)
@@ -160,9 +164,9 @@ class PartitionedTable:
 
     def _swap_plain_periods(self, rows: DataFrame, listed: Collection[str]) -> None:
         """One job swaps the periods that get rows. A listed one whose old files outlive it got none, and is emptied."""
-        old_files = set(self.folders(listed, "*.parquet"))
+        old = {period: any_file(self.spark, self._path(period), ".parquet") for period in self.periods(among=listed)}
         self.replace_folders(rows)
-        self._overwrite_whole(rows.limit(0), self._by_period(old_files.intersection(self.folders(listed, "*.parquet"))))
+        self.clear([period for period, file in old.items() if file and exists(self.spark, file[0])])
 
     def _swap_nested_periods(self, staged: DataFrame, listed: Collection[str] | None) -> None:
         """One job swaps most periods, but it would spare a stored sub-folder that gets no new rows.

@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from marquee.functions.labels import FILM_KEY
 from marquee.operators.dimension import fold
 from marquee.periods import in_periods, periods_in
-from marquee.plans.enrichment import DayReader, enrich_released, known_labels
+from marquee.plans.dimension import DayReader
+from marquee.plans.enrichment import enrich_released, known_labels
 from marquee.schemas import INSTANT, LONG, TEXT, schema_of
 from marquee.session import cached
 from marquee.store.charts import ChartStore
@@ -64,7 +65,10 @@ def follow_enrichment(
     seed: DataFrame | None = None,
     days: list[str] | None = None,
 ) -> StreamingQuery:
-    """Enrich each merged day, or each of ``days``, as it is marked, restating the later days that it changes."""
+    """Enrich each merged day, or each of ``days``, as it is marked, restating the later days that it changes.
+
+    A marker that withholds a merged day starts a batch too, in which that day is withdrawn.
+    """
 
     def enrich(batch: DataFrame, _: int) -> None:
         enrich_released(read_merged, store, periods_in(batch), seed)
