@@ -21,9 +21,11 @@ from marquee.cli.options import (
     read_seed,
     waiting_for,
 )
+from marquee.functions.labels import FILM_KEY
 from marquee.periods import in_periods, periods_in
 from marquee.plans import backfill as catching_up
 from marquee.plans import chart_load, enrichment, repair
+from marquee.plans.custom_slices import SlicedChart
 from marquee.schemas import MARKERS, RESPONSES
 from marquee.session import small_table
 from marquee.sources.feed import Endpoint, LiveFeed
@@ -115,6 +117,30 @@ def backfill(spark: SparkSession, args: Namespace) -> Status:
     return _load_status(report)
 
 
+@commands.taking(*DAYS, *STORE, _RESPONSES, RECORDS_AT, SEED)
+def reload(spark: SparkSession, args: Namespace) -> Status:
+    """Replace published days from complete responses and restate what follows; incomplete ones stay as they are."""
+    store, seed = open_store(spark, args), read_seed(spark, args)
+    responses = _responses(spark, args, store)
+    return _load_status(catching_up.reload_days(responses, store, days_asked(args), seed, args.record_path))
+
+
+@commands.taking(
+    *DAYS,
+    option("--responses", "Parquet table of feed responses", required=True),
+    option("--label", "a request parameter and its column, such as areaCd=area_cd; repeatable", action="append"),
+    option("--key", "column that identifies what is listed", default=FILM_KEY),
+    OUT,
+    RECORDS_AT,
+)
+def custom_slices(spark: SparkSession, args: Namespace) -> Status:
+    """Land and merge a feed that is sliced by request parameters of your own choice."""
+    responses, days = spark.read.schema(RESPONSES).parquet(args.responses), days_asked(args)
+    labels = dict(label.split("=", 1) for label in args.label or ())
+    loaded = SlicedChart(spark, args.out, labels, args.key).load(responses, days, args.record_path)
+    return waiting_for(set(days).difference(loaded), "answers from the feed")
+
+
 @commands.taking(*DAYS_OR_ALL, *STORE, OUT)
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Divide the raw chart into passing rows and a quarantine."""

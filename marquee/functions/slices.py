@@ -1,5 +1,6 @@
 """The five overlapping slices in which the feed serves a day's chart."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -39,8 +40,19 @@ def _translate(key: Column, table: Mapping[str, str | None]) -> Column:
 
 
 def slice_name_of(url_param: Column) -> Column:
-    """Name of the slice that a request parameter asks for."""
-    return _translate(url_param, {part.url_param: part.name for part in SLICES})
+    """Name of the slice that a request parameter asks for. Any but the five is an error, lest its label be lost."""
+    unknown = F.raise_error(F.concat(F.lit("not one of the five slices; load it as a custom slice: "), url_param))
+    return F.coalesce(_translate(url_param, {part.url_param: part.name for part in SLICES}), unknown)
+
+
+def parameter_names(url_param: Column) -> Column:
+    """The names in a request such as ``a=1&b=2``, in order."""
+    return F.regexp_extract_all(url_param, F.lit("(?:^|&)([^&=]+)="))
+
+
+def parameter_value(url_param: Column, name: str) -> Column:
+    """The text that a request gives for a parameter; null if it gives none."""
+    return F.nullif(F.regexp_extract(url_param, f"(?:^|&){re.escape(name)}=([^&]*)", 1), F.lit(""))
 
 
 def implied_labels(slice_name: Column) -> dict[str, Column]:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.labels import FILM_KEY, LABELS, letter_of
+from marquee.functions.labels import FILM_KEY, LABEL_COLUMNS
 from marquee.functions.slices import SLICES, Slice, implied_labels, slice_name_of
 from marquee.operators.ranking import Ranking
 from marquee.operators.skew import by_period_size, with_group_aggregates, with_window_aggregates
@@ -40,33 +40,36 @@ def drop_slice_columns(raw: DataFrame) -> DataFrame:
     return raw.drop(*SLICE_COLUMNS, *_LANDING_COLUMNS)
 
 
-def share_labels(rows: DataFrame, small_days: bool = False) -> DataFrame:
+def share_labels(
+    rows: DataFrame, key: str = FILM_KEY, labels: Sequence[str] = LABEL_COLUMNS, small_days: bool = False
+) -> DataFrame:
     """Fill each unknown label with the smallest value that the film has on that day.
 
     Known values stay, so contradictions remain visible. Rows without a film code are left alone. If every day is
     known to fit in a task, ``small_days`` saves the search for hot films.
     """
-    known = {f"_{label.short}": F.min(label.number()) for label in LABELS}
-    filled = {label.column: F.coalesce(label.column, letter_of(f"_{label.short}")) for label in LABELS}
+    if not labels:
+        return rows
+    known = {f"_least_{label}": F.min(label) for label in labels}
+    filled = {label: F.coalesce(label, least) for label, least in zip(labels, known, strict=True)}
     with_aggregates = with_window_aggregates if small_days else with_group_aggregates
     # The film comes first because the sort is quickest when its leading key tells most rows apart.
-    return with_aggregates(rows, [FILM_KEY, "dt"], **known).withColumns(filled).drop(*known)
+    return with_aggregates(rows, [key, "dt"], **known).withColumns(filled).drop(*known)
 
 
-def _merge_in_one_task(rows: DataFrame) -> DataFrame:
-    """One shuffle brings each day together, and all three steps then run where it lies."""
-    return _CHART_RANKING.in_one_task(share_labels(rows.repartition("dt"), small_days=True).distinct())
-
-
-def _merge_across_tasks(rows: DataFrame) -> DataFrame:
-    return _CHART_RANKING.across_tasks(keep(share_labels(rows).distinct()))
-
-
-def merge_slices(raw: DataFrame) -> DataFrame:
+def merge_slices(raw: DataFrame, key: str = FILM_KEY, labels: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
     """One ranked chart per day. Columns beyond the known ones pass through and count when rows are compared.
 
     Once its labels are shared, a film's listings are equal and collapse into one row. Listings that disagree
     on a title, a count or a label all survive. ``rnum`` and ``chart_rank`` both become the position within the
     day by descending audience.
     """
-    return by_period_size(drop_slice_columns(raw), "dt", _merge_in_one_task, _merge_across_tasks)
+
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        """One shuffle brings each day together, and all three steps then run where it lies."""
+        return _CHART_RANKING.in_one_task(share_labels(rows.repartition("dt"), key, labels, small_days=True).distinct())
+
+    def across_tasks(rows: DataFrame) -> DataFrame:
+        return _CHART_RANKING.across_tasks(keep(share_labels(rows, key, labels).distinct()))
+
+    return by_period_size(drop_slice_columns(raw), "dt", in_one_task, across_tasks)

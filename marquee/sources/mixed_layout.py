@@ -1,44 +1,65 @@
 """Raw charts as a loader leaves them that saves each request under its own parameters.
 
-A day folder then holds plain files beside ``multiMovieYn=V`` and ``repNationCd=V`` sub-folders. Spark's
-partition discovery rejects such a tree as a whole, so each of the three kinds of folder is read on its own.
+A day folder then holds plain files beside sub-folders such as ``multiMovieYn=V`` and ``repNationCd=V/areaCd=W``.
+Spark's partition discovery rejects such a tree, so it is read as plain files whose paths say what was asked for.
 """
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marquee.functions.labels import LABEL_COLUMNS, LABELS
-from marquee.operators.merge import tag_slice, union_slices
+from marquee.functions.slices import parameter_names, parameter_value
+from marquee.operators.merge import tag_slice
 from marquee.schemas import RAW_CHART, TEXT, schema_of
-from marquee.store.folders import exists, read_matching
-from marquee.store.partitioned import DAILY, write_folders
+from marquee.session import small_table
+from marquee.store.folders import exists, matching
+from marquee.store.partitioned import DAILY, NULL_FOLDER, write_folders
 
 _FILE_SCHEMA = StructType([field for field in RAW_CHART if field.name not in ("dt", "slice_name", *LABEL_COLUMNS)])
+_DAY_AND_FOLDERS = r"^.*/dt=([0-9]{8})(?:/(.*))?/[^/]*\z"
+
+
+def write_by_request(rows: DataFrame, root: str) -> None:
+    """Add stored ``rows`` under their ``dt``, and below it one folder for each parameter of their ``url_param``.
+
+    There is one write for each sequence of parameter names, however many values and days it has.
+    """
+    request = F.col("url_param")
+    shape = F.array_join(parameter_names(request), "&")
+    for (names,) in rows.select(shape).distinct().collect():
+        folders = {name: parameter_value(request, name) for name in names.split("&") if name}
+        if clashing := set(map(str.lower, folders)).intersection(rows.columns):
+            raise ValueError(f"request parameters cannot be named like columns: {', '.join(sorted(clashing))}")
+        write_folders(rows.where(shape == names).withColumns(folders).drop("url_param"), root, DAILY, list(folders))
+
+
+def _unescaped(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def read_by_request(spark: SparkSession, root: str, schema: StructType, days: Collection[str] | None = None) -> DataFrame:
+    """The files of ``days``, or of all days, at any depth, with the ``dt`` and ``url_param`` that their folders spell."""
+    paths = [f"{root}/{folder}" for folder in matching(spark, root, DAILY.pattern(days))]
+    if not paths:
+        return small_table(spark, schema_of(schema, dt=TEXT, url_param=TEXT))
+    day, folders = (F.regexp_extract("_metadata.file_path", _DAY_AND_FOLDERS, part) for part in (1, 2))
+    # A value is escaped once as the name of a folder, and again as part of a URI.
+    request = _unescaped(_unescaped(F.translate(F.replace(folders, F.lit(NULL_FOLDER)), "/", "&")))
+    files = spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+    return files.withColumns({"dt": day, "url_param": request})
 
 
 def write_mixed_layout(raw: DataFrame, root: str) -> None:
     """Export a raw chart to a new folder, each row under its first known label or else directly under its day."""
     if exists(raw.sparkSession, root):
         raise FileExistsError(f"{root} exists already")
-    rest = raw
-    for label in LABELS:
-        value = F.col(label.column)
-        labelled = rest.where(value.isNotNull()).select("dt", value.alias(label.parameter), *_FILE_SCHEMA.names)
-        write_folders(labelled, root, DAILY, [label.parameter])
-        rest = rest.where(value.isNull())
-    write_folders(rest.select("dt", *_FILE_SCHEMA.names), root, DAILY)
+    request = F.coalesce(*(F.concat(F.lit(f"{label.parameter}="), label.column) for label in LABELS), F.lit(""))
+    write_by_request(raw.select("dt", request.alias("url_param"), *_FILE_SCHEMA.names), root)
 
 
 def read_mixed_layout(spark: SparkSession, root: str, days: Collection[str] | None = None) -> DataFrame:
     """``days``, or all days, as one raw chart. A label that a row's folders do not name is null."""
-    day_folders = DAILY.pattern(days)
-    plain = read_matching(spark, root, f"{day_folders}/*.parquet", schema_of(_FILE_SCHEMA, dt=TEXT))
-    parts = [plain.withColumn("url_param", F.lit(""))]
-    for label in LABELS:
-        schema = schema_of(_FILE_SCHEMA, dt=TEXT, **{label.parameter: TEXT})
-        labelled = read_matching(spark, root, f"{day_folders}/{label.parameter}=*", schema)
-        parts.append(labelled.withColumn("url_param", F.concat(F.lit(f"{label.parameter}="), label.parameter)))
-    return tag_slice(union_slices(parts)).select(RAW_CHART.names)
+    return tag_slice(read_by_request(spark, root, _FILE_SCHEMA, days)).select(RAW_CHART.names)

@@ -6,16 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators.dimension import select_labels
-from marquee.plans.backfill import backfill
-from marquee.plans.chart_load import LoadReport, ingest, load_days, merge
-from marquee.plans.dimension import maintain
+from marquee.plans.backfill import account, backfill, publish_landed, reload_days
+from marquee.plans.chart_load import LoadReport, adopt, ingest, load_days, merge
+from marquee.plans.custom_slices import SlicedChart
+from marquee.plans.dimension import maintain, refold
 from marquee.plans.enrichment import add_late_days, enrich
 from marquee.plans.repair import remove_copies, validate
 from marquee.reports.loads import day_status
-from marquee.schemas import RAW_CHART, RESPONSES, TEXT, schema_of
+from marquee.schemas import FILM_LABELS, RAW_CHART, RESPONSES, TEXT, schema_of
 from marquee.sources.tables import read_table
 from marquee.store.charts import ChartStore
-from marquee.store.markers import ENRICH, MERGE
+from marquee.store.markers import DIMENSION, ENRICH, INGEST, MERGE
+from marquee.store.scratch import Scratch
 from tests.faults import Stopped, stopping_at
 from tests.rows import (
     BOTH_DAYS,
@@ -28,6 +30,7 @@ from tests.rows import (
     TWO_DAYS_MERGED,
     answers,
     bag,
+    body_of,
     data_files,
     listing,
     response,
@@ -166,7 +169,7 @@ def test_the_film_dimension_is_created_and_then_appended_to(merged):
     ("folder", "write_no"),
     [
         *((folder, 1) for folder in ("raw", "merged", "labels", "enriched", "films")),
-        *(("markers", closing_a_stage) for closing_a_stage in (2, 3, 5, 7, 9)),
+        *(("markers", closing_a_stage) for closing_a_stage in (2, 4, 6, 8)),
     ],
 )
 def test_a_backfill_stopped_anywhere_ends_the_same_after_a_restart(store, responses, tmp_path, folder, write_no):
@@ -188,6 +191,112 @@ def test_a_backfill_skips_finished_work_and_takes_days_in_any_order(store, respo
     assert data_files(tmp_path) == finished
 
 
+def contents(store: ChartStore) -> list:
+    tables = store.merged, store.enriched, store.labels, store.films, store.dated_films
+    done = map(store.markers.progress().done, (INGEST, MERGE, ENRICH, DIMENSION))
+    return [bag(store.raw.read(), *RAW_CHART.names), *(bag(stage.read()) for stage in tables), *done]
+
+
+def test_every_further_response_is_noticed_however_early_it_was_fetched(spark, store):
+    tries = [*answers([], days=[FIRST_DAY]), response(FIRST_DAY, "multi_Y", body_of([]), minute=20)]
+    late, tied = (response(FIRST_DAY, "all", body_of([{"movieCd": code}]), minute=10) for code in "LT")
+    for further, codes in (([], ""), ([late], "L"), ([tied], "T"), ([FAILED_LIST], "")):
+        tries += further
+        load_days(table(spark, RESPONSES, tries), store, [FIRST_DAY])
+        assert bag(store.merged.read(), "movie_cd") == Counter(zip(codes))
+    assert not store.markers.progress().done(MERGE)
+
+
+@pytest.mark.parametrize("stop", ["enriched", "films"])
+def test_a_backfill_carries_a_revision_or_a_withdrawal_through_every_table(spark, store, responses, tmp_path, stop):
+    # The revision takes A's nation, D and E away for good, and leaves C with the nation that it has on the second day.
+    kept = [row for row in TWO_DAYS[:6] if row["movie_cd"] != "D"]
+    further = answers(kept, minute=1) if stop == "enriched" else [FAILED_LIST]
+    seed = table(spark, FILM_LABELS, [{"movie_cd": "D"}, {"movie_cd": "B", "rep_nation_cd": "F"}])
+    backfill(responses, store, BOTH_DAYS, seed)
+    responses = responses.union(table(spark, RESPONSES, further))
+    with pytest.raises(Stopped), stopping_at(str(tmp_path / stop)):
+        backfill(responses, store, BOTH_DAYS, seed)
+    fresh = ChartStore.at(spark, str(tmp_path / "fresh"))
+    accounts = [bag(account(each, backfill(responses, each, BOTH_DAYS, seed))) for each in (store, fresh)]
+    assert contents(store) == contents(fresh) and accounts[0] == accounts[1]
+    assert bag(store.labels.read(), "movie_cd", "rep_nation_cd") == Counter(zip("ABCDG", [None, "F", "K", None, None]))
+
+    versions = store.labels.versions(), store.films.versions()
+    backfill(responses, store, BOTH_DAYS, seed)
+    assert (store.labels.versions(), store.films.versions()) == versions
+
+
+def test_a_day_whose_merge_is_open_is_neither_read_nor_marked(merged):
+    def read_merged(days):
+        assert FIRST_DAY not in days
+        return merged.merged.read(days)
+
+    merged.markers.withdraw(ENRICH, [FIRST_DAY])
+    merged.markers.withdraw(MERGE, [FIRST_DAY])
+    assert enrich(read_merged, merged.markers.read(), merged, BOTH_DAYS).pending == [FIRST_DAY]
+    assert merged.markers.progress().done(ENRICH) == {SECOND_DAY}
+    assert merged.enriched.read([FIRST_DAY]).isEmpty()
+    merged.markers.mark(MERGE, [FIRST_DAY])
+    enrich_days(merged, [FIRST_DAY])
+    assert bag(merged.enriched.read(), *CHART_COLUMNS) == TWO_DAYS_ENRICHED
+
+
+def test_other_days_are_read_only_for_the_films_that_lost_something(spark, merged):
+    enrich_days(merged, BOTH_DAYS)
+    # A second day that would label every film shows which of them are looked up there.
+    baited = [listing(SECOND_DAY, "multi_Y", code, 1) for code in "ABCDEZ"]
+
+    def relabelled(first_day: list[dict]) -> tuple[set, set]:
+        read = set()
+
+        def read_days(days):
+            read.update(days)
+            return table(spark, RAW_CHART, (row for row in first_day + baited if row["dt"] in days))
+
+        with Scratch(spark) as scratch:
+            after = refold(merged.labels.read(), read_days, scratch, set(BOTH_DAYS), {FIRST_DAY}, set())
+            return read, set(bag(select_labels(after)) - TWO_DAYS_DIMENSION)
+
+    assert relabelled(TWO_DAYS[:9]) == ({FIRST_DAY}, set())
+    assert relabelled(TWO_DAYS[:5] + TWO_DAYS[6:9]) == (set(BOTH_DAYS), {("A", "Y", "K")})
+
+
+def test_a_reload_rewrites_only_reloaded_and_relabelled_days(spark, store):
+    raw = table(spark, RAW_CHART, [*TWO_DAYS, listing("20240103", "all", "G", 1)])
+    publish_landed(store, adopt(raw, store))
+    untouched = data_files(f"{store.enriched.root}/dt=20240103") | data_files(f"{store.merged.root}/dt={SECOND_DAY}")
+    emptied_and_partial = table(spark, RESPONSES, answers([], days=[FIRST_DAY, "20240103"])[:9])
+    assert reload_days(emptied_and_partial, store, [*BOTH_DAYS, "20240103"]).complete == [FIRST_DAY]
+    assert bag(store.enriched.read().where("movie_cd = 'A'"), *CHART_COLUMNS) == {(SECOND_DAY, "A", 1, None, None): 1}
+    assert bag(store.labels.read(), "movie_cd") == Counter(zip("ABCG"))
+    assert all(file.exists() for file in untouched)
+
+
+def test_the_caller_chooses_parameters_labels_and_key(spark, tmp_path):
+    def asked(day, page, url_param, *titles):
+        records = [{"movieNm": title, "audiCnt": str(len(title))} for title in titles]
+        return response(day, "all", body_of(records), page=page, url_param=url_param)
+
+    genre = "a+b/c %41=봄"
+    tries = [
+        asked(FIRST_DAY, 0, "", "x", "yy"),
+        asked(FIRST_DAY, 1, "area=01", "x"),
+        asked(FIRST_DAY, 2, f"area=02&genre={genre}&page=1", "x"),
+        asked(SECOND_DAY, 0, "genre=&area=07", "x"),
+    ]
+    chart = SlicedChart(spark, str(tmp_path / "a chart"), {"genre": "genre", "area": "area_cd"}, key="movie_nm")
+    assert chart.load(table(spark, RESPONSES, tries), [*BOTH_DAYS, "20240103"]) == BOTH_DAYS
+    assert list(tmp_path.glob(f"*/raw/dt={FIRST_DAY}/area=02/genre=*/page=1/*.parquet"))
+    columns, second_day = ("movie_nm", "genre", "area_cd", "chart_rank"), ("x", None, "07", 1)
+    first_day = [("yy", None, None, 1), ("x", genre, "01", 2), ("x", genre, "02", 2)]
+    assert bag(chart.merged.read(), *columns) == Counter([*first_day, second_day])
+    chart.load(table(spark, RESPONSES, [asked(FIRST_DAY, 0, "area=03", "z")]), BOTH_DAYS)
+    assert bag(chart.merged.read(), *columns) == Counter([("z", None, "03", 1), second_day])
+    with pytest.raises(Exception, match="not one of the five slices"):
+        ingest(table(spark, RESPONSES, tries), ChartStore.at(spark, str(tmp_path / "fixed")), BOTH_DAYS)
+
+
 def test_passing_and_quarantined_rows_add_up_to_the_input(spark, odd_tables, tmp_path):
     raw = read_table(spark, odd_tables, "chart_raw")
     passing, quarantine = validate(raw, str(tmp_path))
