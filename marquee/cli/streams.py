@@ -11,7 +11,7 @@ from marquee.plans.status import OK_MESSAGES, Outbox
 from marquee.sources.dumps import stream_dumps
 from marquee.sources.tables import stream_files
 from marquee.store.markers import MERGE
-from marquee.store.partitioned import BatchLog, PartitionedTable
+from marquee.store.partitioned import PartitionedTable
 from marquee.store.snapshots import SnapshotTable
 from marquee.streaming import chart, hourly, markers
 from marquee.streaming.batches import Run
@@ -34,13 +34,18 @@ def _source(spark: SparkSession, args: Namespace, schema: StructType) -> DataFra
     return stream_files(spark, args.source, schema, args.files_per_batch)
 
 
-@commands.taking(*_SOURCE, OUT, RECORDS_AT, *_RUN)
+@commands.taking(*_SOURCE, *STORE, RECORDS_AT, SEED, *_RUN)
+def stream_chart(spark: SparkSession, args: Namespace) -> None:
+    """Take feed responses through landing, merge and enrichment as they arrive."""
+    responses, store = _source(spark, args, schemas.RESPONSES), open_store(spark, args)
+    chart.chart_streams(responses, store, _run(args), read_seed(spark, args), record_path=args.record_path)
+
+
+@commands.taking(*_SOURCE, *STORE, RECORDS_AT, *_RUN)
 def stream_ingest(spark: SparkSession, args: Namespace) -> None:
-    """Land feed responses as they arrive; a newer answer replaces the rows of the older one."""
-    raw = PartitionedTable(spark, f"{args.out}/raw", schemas.LANDED_CHART)
-    rejected = BatchLog(spark, f"{args.out}/rejected", schemas.REJECTED_RESPONSES)
-    responses = _source(spark, args, schemas.RESPONSES)
-    chart.land_responses(responses, raw, rejected, _run(args), args.record_path).awaitTermination()
+    """Land feed responses as they arrive and mark complete days; a newer answer replaces the rows of the older one."""
+    responses, store = _source(spark, args, schemas.RESPONSES), open_store(spark, args)
+    chart.land_responses(responses, store, _run(args), args.record_path).awaitTermination()
 
 
 @commands.taking(*_SOURCE, OUT, RECORDS_AT, *_RUN)
@@ -50,11 +55,14 @@ def stream_readiness(spark: SparkSession, args: Namespace) -> None:
     chart.watch_readiness(responses, table, _run(args), args.record_path).awaitTermination()
 
 
-@commands.taking(*_SOURCE, OUT, *_RUN)
+@commands.taking(*STORE, option("--source", "folder in which raw rows from elsewhere appear"), _BATCH_SIZE, *_RUN)
 def stream_merge(spark: SparkSession, args: Namespace) -> None:
-    """Keep a merged chart current while raw rows land in any order."""
-    merged = PartitionedTable(spark, args.out, schemas.MERGED_CHART)
-    chart.merge_arrivals(_source(spark, args, schemas.RAW_CHART), merged, _run(args)).awaitTermination()
+    """Merge and mark each day of a store as soon as it is landed, or as raw rows appear in any order."""
+    store = open_store(spark, args)
+    if args.source:
+        chart.merge_arrivals(_source(spark, args, store.raw.schema), store, _run(args)).awaitTermination()
+    else:
+        chart.follow_landings(store, _run(args)).awaitTermination()
 
 
 @commands.taking(*STORE, SEED, *_RUN)

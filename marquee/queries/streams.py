@@ -9,10 +9,10 @@ from marquee.periods import in_periods
 from marquee.plans.enrichment import days_of
 from marquee.plans.status import OK_MESSAGES, Outbox
 from marquee.queries import CHART_YEAR
-from marquee.schemas import DATED_LABELS, LANDED_CHART, MERGED_CHART, RAW_CHART, REJECTED_RESPONSES
+from marquee.schemas import DATED_LABELS, RAW_CHART
 from marquee.sources.tables import read_table, stream_table
 from marquee.store.charts import ChartStore
-from marquee.store.partitioned import BatchLog, PartitionedTable
+from marquee.store.partitioned import PartitionedTable
 from marquee.store.scratch import Scratch, new_folder
 from marquee.store.snapshots import SnapshotTable
 from marquee.streaming import chart, hourly, markers
@@ -57,10 +57,16 @@ def stream_enrich_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw chart of the latest usable response to every request."""
-    raw, rejected = _new_table(spark, LANDED_CHART), BatchLog(spark, new_folder(spark, "rejected"), REJECTED_RESPONSES)
-    stream = stream_table(spark, data_dir, "chart_responses")
-    chart.land_responses(stream, raw, rejected, _new_run(spark)).awaitTermination()
-    return raw.read().select("request_id", "response_id", *RAW_CHART.names)
+    store = ChartStore.at(spark, new_folder(spark, "ingest"))
+    chart.land_responses(stream_table(spark, data_dir, "chart_responses"), store, _new_run(spark)).awaitTermination()
+    return store.raw.read().select("request_id", "response_id", *RAW_CHART.names)
+
+
+def stream_chart_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched chart of the year's complete days, streamed from the feed's responses through all three stages."""
+    store, labels = ChartStore.at(spark, new_folder(spark, "chart")), read_table(spark, data_dir, "movie_labels")
+    chart.chart_streams(stream_table(spark, data_dir, "chart_responses"), store, _new_run(spark), labels, CHART_YEAR)
+    return store.enriched.read()
 
 
 def stream_day_ready(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +78,9 @@ def stream_day_ready(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_merge_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged chart of all raw rows that have landed."""
-    table = _new_table(spark, MERGED_CHART)
-    chart.merge_arrivals(stream_table(spark, data_dir, "chart_raw"), table, _new_run(spark)).awaitTermination()
-    return table.read()
+    store = ChartStore.at(spark, new_folder(spark, "merge"))
+    chart.merge_arrivals(stream_table(spark, data_dir, "chart_raw"), store, _new_run(spark)).awaitTermination()
+    return store.merged.read()
 
 
 def stream_hourly_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:

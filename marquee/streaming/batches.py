@@ -1,15 +1,21 @@
-"""The two patterns that the streaming jobs share."""
+"""The patterns that the streaming jobs share."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee.store.partitioned import BatchLog, PartitionedTable
+from marquee.periods import in_periods, periods_in
+from marquee.schemas import TEXT, schema_of
+from marquee.session import cached, small_table
+from marquee.store.partitioned import PartitionedTable
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_CURRENT_SIDES = schema_of(dt=TEXT, side=TEXT)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -28,22 +34,49 @@ class Run:
         return writer.foreachBatch(handle).trigger(**trigger).start()
 
 
+def _side(sides: dict[str, str]) -> Column:
+    on_a, on_b = (in_periods([day for day in sides if sides[day] == side]) for side in "ab")
+    return F.when(on_a, "a").when(on_b, "b")
+
+
+def absorb(arrivals: DataFrame, batch_id: int, run: Run, compact: Transform) -> tuple[list[str], DataFrame]:
+    """Add a batch to a stream's state by day. Returns the days that it touches, and all that has arrived for them.
+
+    A day's state is one ``compact`` table however many batches went into it. It alternates between two sides, and a
+    small list says which side is current after each batch. A batch only writes what the list of the one before does
+    not name, so when it is replayed it starts from the same state again.
+    """
+    spark, lists = arrivals.sparkSession, f"{run.folder}/sides"
+    state = PartitionedTable(spark, f"{run.folder}/state", schema_of(arrivals.schema, side=TEXT), within=("side",))
+    before = dict(spark.read.schema(_CURRENT_SIDES).parquet(f"{lists}/{(batch_id - 1) % 2}").collect() if batch_id else [])
+
+    def read(sides: dict[str, str]) -> DataFrame:
+        return state.read(sides).where(F.col("side") == _side(sides)).drop("side")
+
+    with cached(arrivals):
+        touched = {day: "b" if before.get(day) == "a" else "a" for day in periods_in(arrivals)}
+        earlier = read({day: before[day] for day in touched if day in before})
+        state.replace_folders(compact(earlier.unionByName(arrivals)).withColumn("side", _side(touched)))
+    after = small_table(spark, _CURRENT_SIDES, list((before | touched).items()))
+    after.coalesce(1).write.mode("overwrite").parquet(f"{lists}/{batch_id % 2}")
+    return list(touched), read(touched)
+
+
 @dataclass(frozen=True)
 class DayRefresher:
     """Keeps a table by day equal to ``rebuild`` of everything that has arrived, whatever the order and batching.
 
-    Each batch is condensed and filed under its days and its number. Those days are then rebuilt from all that is
-    filed for them. A replayed batch overwrites its own files, and the table is never its own input, so a stop at
-    any point neither loses nor doubles anything.
+    Each batch is condensed and absorbed into the state of its days, from which those days are then rebuilt. The
+    table is never its own input, so a stop at any point neither loses nor doubles anything.
     """
 
     run: Run
     table: PartitionedTable
     condense: Transform
+    compact: Transform
     rebuild: Transform
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        condensed = self.condense(batch)
-        arrived = BatchLog(self.table.spark, f"{self.run.folder}/arrived", condensed.schema)
-        if days := arrived.add(condensed, str(batch_id)):
-            self.table.replace(self.rebuild(arrived.read(days)), days)
+        days, arrived = absorb(self.condense(batch), batch_id, self.run, self.compact)
+        if days:
+            self.table.replace(self.rebuild(arrived), days)

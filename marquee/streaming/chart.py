@@ -1,50 +1,100 @@
-"""Streams over feed responses and raw chart rows."""
+"""Streams over feed responses and raw chart rows.
+
+Landing, merging and enrichment chain through the store's markers, so each may be a stream or a batch job.
+"""
+
+from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee.operators.merge import drop_slice_columns, merge_slices
+from marquee.operators.merge import drop_slice_columns
+from marquee.periods import in_periods, periods_in
+from marquee.plans.chart_load import land, merge, merge_landed
 from marquee.schemas import INSTANT, INT, LONG, TEXT, schema_of
-from marquee.session import cached
 from marquee.sources.responses import (
     RECORD_PATH,
+    combined_outcomes,
     day_readiness,
-    is_usable,
-    landed_rows,
-    latest_answers,
-    latest_usable,
     request_outcomes,
     screen,
+    without_superseded_records,
     without_usable_bodies,
 )
-from marquee.store.partitioned import BatchLog, PartitionedTable
-from marquee.streaming.batches import DayRefresher, Run
+from marquee.store.charts import ChartStore
+from marquee.store.markers import INGEST, MERGE
+from marquee.store.partitioned import PartitionedTable
+from marquee.streaming.batches import DayRefresher, Run, absorb
+from marquee.streaming.markers import follow_enrichment
 
 READINESS = schema_of(dt=TEXT, slices=INT, requests=LONG, open_requests=LONG, failed_tries=LONG, ready_at=INSTANT)
 
 
-def land_responses(
-    responses: DataFrame, raw: PartitionedTable, rejected: BatchLog, run: Run, record_path: str = RECORD_PATH
-) -> StreamingQuery:
-    """Keep the raw chart at the latest usable answer to each request, and set unusable responses aside."""
-    refresh = DayRefresher(run, raw, latest_usable, lambda answers: landed_rows(latest_answers(answers)))
+def land_responses(responses: DataFrame, store: ChartStore, run: Run, record_path: str = RECORD_PATH) -> StreamingQuery:
+    """Keep the raw chart at the latest usable answer to each request, as the batch job would land and mark it."""
+
+    def land_batch(batch: DataFrame, batch_id: int) -> None:
+        screened = without_usable_bodies(screen(batch, record_path))
+        days, arrived = absorb(screened, batch_id, run, without_superseded_records)
+        if days:
+            land(arrived, store)
+
+    return run.each_batch(responses, land_batch)
+
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        with cached(without_usable_bodies(screen(batch, record_path))) as screened:
-            rejected.add(screened.where(~is_usable()), str(batch_id))
-            refresh(screened, batch_id)
+def follow_landings(store: ChartStore, run: Run) -> StreamingQuery:
+    """Merge and mark each day as it is marked as landed, and withdraw one that has turned incomplete."""
+    return run.each_batch(store.markers.stream(INGEST), lambda batch, _: merge_landed(store, periods_in(batch)))
 
-    return run.each_batch(responses, land)
+
+def chart_streams(
+    responses: DataFrame,
+    store: ChartStore,
+    run: Run,
+    seed: DataFrame | None = None,
+    days: Collection[str] | None = None,
+    record_path: str = RECORD_PATH,
+) -> None:
+    """Take the responses for ``days``, or for all days, through to the enriched chart as three chained streams.
+
+    A run that works off the backlog takes the stages in turn. One that polls has them side by side, until one fails.
+    """
+    asked = responses if days is None else responses.where(in_periods(days))
+    stages = {
+        "land": lambda own: land_responses(asked, store, own, record_path),
+        "merge": lambda own: follow_landings(store, own),
+        "enrich": lambda own: follow_enrichment(store.markers.stream(MERGE), store.merged.read, store, own, seed),
+    }
+    started = []
+    try:
+        for name, start in stages.items():
+            started.append(start(replace(run, folder=f"{run.folder}/{name}")))
+            if not run.every:
+                started[-1].awaitTermination()
+        while not any(stream.awaitTermination(1) for stream in started):
+            pass
+    finally:
+        for stream in started:
+            stream.stop()
 
 
 def watch_readiness(
     responses: DataFrame, table: PartitionedTable, run: Run, record_path: str = RECORD_PATH
 ) -> StreamingQuery:
     """Keep a row per day that says whether, and since when, all of its requests have been answered."""
-    refresh = DayRefresher(run, table, lambda batch: request_outcomes(screen(batch, record_path)), day_readiness)
-    return run.each_batch(responses, refresh)
 
+    def outcomes(batch: DataFrame) -> DataFrame:
+        return request_outcomes(screen(batch, record_path))
+
+    return run.each_batch(responses, DayRefresher(run, table, outcomes, combined_outcomes, day_readiness))
+
+
+def merge_arrivals(raw: DataFrame, store: ChartStore, run: Run) -> StreamingQuery:
+    """Keep the merged chart current. One new row can shift every rank, so touched days are merged and marked anew."""
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        days, listings = absorb(drop_slice_columns(batch), batch_id, run, DataFrame.distinct)
+        merge(listings, store, days)
 
-def merge_arrivals(raw: DataFrame, merged: PartitionedTable, run: Run) -> StreamingQuery:
-    """Keep the merged chart current. One new row can shift every rank of its day, so touched days are merged anew."""
-    return run.each_batch(raw, DayRefresher(run, merged, drop_slice_columns, merge_slices))
+    return run.each_batch(raw, merge_batch)

@@ -30,21 +30,17 @@ def _delivery_totals(deliveries: DataFrame) -> DataFrame:
 
 
 def _hour_totals(deliveries: DataFrame) -> DataFrame:
-    return (
-        latest_deliveries(deliveries)
-        .groupBy("dt", "hour_key")
-        .agg(
-            F.count("*").alias("files"),
-            F.sum("records").alias("records"),
-            F.sum("rejected").alias("rejected"),
-            F.sum("total").cast("long").alias("total"),
-        )
+    return deliveries.groupBy("dt", "hour_key").agg(
+        F.count("*").alias("files"),
+        F.sum("records").alias("records"),
+        F.sum("rejected").alias("rejected"),
+        F.sum("total").cast("long").alias("total"),
     )
 
 
 def total_deliveries(deliveries: DataFrame, table: PartitionedTable, run: Run) -> StreamingQuery:
     """Keep each Seoul hour's totals current. A file is parsed once; a replacement takes its figures out again."""
-    return run.each_batch(deliveries, DayRefresher(run, table, _delivery_totals, _hour_totals))
+    return run.each_batch(deliveries, DayRefresher(run, table, _delivery_totals, latest_deliveries, _hour_totals))
 
 
 def _add_up_sites(totals: DataFrame) -> DataFrame:
@@ -58,7 +54,7 @@ def _site_totals(lines: DataFrame) -> DataFrame:
 
 def total_page_views(lines: DataFrame, table: PartitionedTable, run: Run) -> StreamingQuery:
     """Keep each site's daily traffic current. A dump that comes days late still counts towards its own day."""
-    return run.each_batch(lines, DayRefresher(run, table, _site_totals, _add_up_sites))
+    return run.each_batch(lines, DayRefresher(run, table, _site_totals, _add_up_sites, lambda totals: totals))
 
 
 def announce_successes(runs: DataFrame, outbox: Outbox, run: Run) -> StreamingQuery:

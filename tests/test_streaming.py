@@ -11,28 +11,32 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee import schemas
 from marquee.operators.dimension import select_labels
+from marquee.plans.backfill import backfill
 from marquee.plans.chart_load import merge
 from marquee.plans.enrichment import days_of
 from marquee.plans.status import OK_MESSAGES, Outbox
 from marquee.queries import CHART_YEAR, charts_sql, feed_sql, streams, streams_sql
 from marquee.sources.tables import TABLES, read_table, stream_files
 from marquee.store.charts import ChartStore
-from marquee.store.markers import MERGE
-from marquee.store.partitioned import BatchLog, PartitionedTable
+from marquee.store.markers import ENRICH, MERGE
+from marquee.store.partitioned import PartitionedTable
 from marquee.store.snapshots import SnapshotTable
 from marquee.streaming import chart, hourly, markers
-from marquee.streaming.batches import Run
+from marquee.streaming.batches import Run, absorb
 from tests.compare import assert_matches_sql
 from tests.faults import Stopped
 from tests.rows import (
+    BOTH_DAYS,
     CHART_COLUMNS,
     FIRST_DAY,
     SECOND_DAY,
     TWO_DAYS,
     TWO_DAYS_ENRICHED,
     TWO_DAYS_MERGED,
+    answers,
     bag,
     data_files,
+    response,
     table,
     write_file,
 )
@@ -75,13 +79,17 @@ def by_day(spark, tmp_path) -> Callable[..., PartitionedTable]:
     return lambda schema: PartitionedTable(spark, str(tmp_path / "table"), schema)
 
 
-def test_landing(spark, feed, by_day, odd_tables, tmp_path):
-    raw, rejected = by_day(schemas.LANDED_CHART), BatchLog(spark, str(tmp_path / "bad"), schemas.REJECTED_RESPONSES)
-    feed("chart_responses", lambda stream, run: chart.land_responses(stream, raw, rejected, run))
-    landed = raw.read().select("request_id", "response_id", *schemas.RAW_CHART.names)
+@pytest.fixture
+def store(spark, tmp_path) -> ChartStore:
+    return ChartStore.at(spark, str(tmp_path / "store"))
+
+
+def test_landing(feed, store, odd_tables):
+    feed("chart_responses", lambda stream, run: chart.land_responses(stream, store, run))
+    landed = store.raw.read().select("request_id", "response_id", *schemas.RAW_CHART.names)
     assert_matches_sql(landed, feed_sql.LANDED_ROWS, odd_tables)
     unusable = f"SELECT response_id FROM ({feed_sql.SCREENED_RESPONSES}) WHERE NOT usable"
-    assert_matches_sql(rejected.read().where("reason IS NOT NULL").select("response_id"), unusable, odd_tables)
+    assert_matches_sql(store.rejected.read().where("reason IS NOT NULL").select("response_id"), unusable, odd_tables)
 
 
 def test_readiness(feed, by_day, odd_tables):
@@ -90,10 +98,44 @@ def test_readiness(feed, by_day, odd_tables):
     assert_matches_sql(kept.read(), streams_sql.DAY_READINESS, odd_tables)
 
 
-def test_merging(feed, by_day, odd_tables):
-    kept = by_day(schemas.MERGED_CHART)
-    feed("chart_raw", lambda stream, run: chart.merge_arrivals(stream, kept, run))
-    assert_matches_sql(kept.read(), charts_sql.MERGED_CHART, odd_tables)
+def test_merging(feed, store, odd_tables):
+    feed("chart_raw", lambda stream, run: chart.merge_arrivals(stream, store, run))
+    assert_matches_sql(store.merged.read(store.markers.progress().done(MERGE)), charts_sql.MERGED_CHART, odd_tables)
+
+
+def test_chained_streams_equal_the_batch_jobs_through_a_withdrawal_a_revision_and_a_stop(spark, store, tmp_path):
+    source, seed = tmp_path / "source", table(spark, schemas.FILM_LABELS, [{"movie_cd": "G", "rep_nation_cd": "F"}])
+
+    def run(kind: type[Run] = Run) -> None:
+        responses = stream_files(spark, str(source), schemas.RESPONSES)
+        chart.chart_streams(responses, store, kind(str(tmp_path / "progress")), seed)
+
+    write_file(source / "0.parquet", schemas.RESPONSES, answers(TWO_DAYS))
+    run()
+    write_file(source / "1.parquet", schemas.RESPONSES, [response(FIRST_DAY, "all", None, page=1, http_status=500)])
+    with pytest.raises(StreamingQueryException, match="on purpose"):
+        run(StopsBeforeSavingProgress)
+    run()
+    assert store.markers.progress().done(ENRICH) == store.markers.progress().done(MERGE) == {SECOND_DAY}
+    assert bag(store.enriched.read().where("movie_cd = 'A'"), *CHART_COLUMNS) == {(SECOND_DAY, "A", 1, None, None): 1}
+
+    revised = [*answers(TWO_DAYS[:6], minute=1), response(FIRST_DAY, "all", '{"result": {"rows": []}}', page=1)]
+    write_file(source / "2.parquet", schemas.RESPONSES, revised)
+    run()
+    batch = ChartStore.at(spark, str(tmp_path / "batch"))
+    backfill(spark.read.schema(schemas.RESPONSES).parquet(str(source)), batch, BOTH_DAYS, seed)
+    for stage in ("raw", "rejected", "merged", "labels", "enriched"):
+        assert bag(getattr(store, stage).read().drop("extra_members")) == bag(
+            getattr(batch, stage).read().drop("extra_members")
+        )
+
+
+def test_the_state_of_a_day_stays_compact_and_a_replay_changes_nothing(spark, tmp_path):
+    one = spark.range(1).selectExpr(f"'{FIRST_DAY}' AS dt", "1L AS seen")
+    for batch_id in (0, 0, 1, 2, 3, 3):
+        _, state = absorb(one, batch_id, Run(str(tmp_path)), lambda rows: rows.groupBy("dt").sum().toDF(*one.columns))
+        assert bag(state) == {(FIRST_DAY, batch_id + 1): 1}
+    assert len(data_files(tmp_path / "state")) == 2
 
 
 def test_new_days(spark, feed, by_day, odd_tables):
@@ -109,8 +151,8 @@ def test_dimension(spark, feed, odd_tables, tmp_path):
     assert_matches_sql(select_labels(dimension.read()), streams_sql.LABELS_OF_RELEASED_DAYS, odd_tables)
 
 
-def test_enrichment(spark, feed, odd_tables, tmp_path):
-    store, seed = ChartStore.at(spark, str(tmp_path / "store")), read_table(spark, odd_tables, "movie_labels")
+def test_enrichment(spark, feed, store, odd_tables):
+    seed = read_table(spark, odd_tables, "movie_labels")
     merge(read_table(spark, odd_tables, "chart_raw"), store)
     read = store.merged.read
     feed("done_markers", lambda stream, run: markers.follow_enrichment(stream, read, store, run, seed, CHART_YEAR))
@@ -135,12 +177,12 @@ def test_status_messages(spark, feed, odd_tables, tmp_path):
     assert_matches_sql(outbox.read(), streams_sql.OK_MESSAGES, odd_tables)
 
 
-def test_a_batch_rewrites_only_the_days_that_it_touches(spark, by_day, tmp_path):
-    merged, source, files = by_day(schemas.MERGED_CHART), tmp_path / "source", []
+def test_a_batch_rewrites_only_the_days_that_it_touches(spark, store, tmp_path):
+    merged, source, files = store.merged, tmp_path / "source", []
     for part, rows in enumerate([TWO_DAYS[3:], TWO_DAYS[:3]]):
         write_file(source / f"{part}.parquet", schemas.RAW_CHART, rows)
         stream = stream_files(spark, str(source), schemas.RAW_CHART)
-        chart.merge_arrivals(stream, merged, Run(str(tmp_path / "progress"))).awaitTermination()
+        chart.merge_arrivals(stream, store, Run(str(tmp_path / "progress"))).awaitTermination()
         files.append(data_files(f"{merged.root}/dt={SECOND_DAY}"))
     assert files[0] == files[1]
     assert bag(merged.read(), *CHART_COLUMNS) == TWO_DAYS_MERGED
