@@ -1,5 +1,6 @@
 """Calling a remote service once per row, from a limited number of tasks."""
 
+import math
 import os
 from collections.abc import Callable, Iterator
 from http.client import HTTPException
@@ -8,16 +9,18 @@ from urllib.request import Request, urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marquee.schemas import schema_of
-from marquee.store.scratch import keep
+from marquee.store.scratch import Scratch, lasting_scratch
 
 # An HTTP status and body; both are None if nothing came back.
 Answer = tuple[int | None, str | None]
 
 _TIMEOUT_SECONDS = 30
+CALLS_PER_TASK = 200
 
 
 def secret(variable: str) -> str:
@@ -44,10 +47,13 @@ def http_call(url: str, json_body: str | None = None) -> Answer:
         return None, None
 
 
-def call_for_each(rows: DataFrame, call: Callable[..., dict], added: StructType, concurrency: int) -> DataFrame:
+def calls_in_portions(
+    rows: DataFrame, call: Callable[..., dict], added: StructType, concurrency: int, per_task: int = CALLS_PER_TASK
+) -> Iterator[DataFrame]:
     """Add to each row the columns that ``call(**row)`` returns, with at most ``concurrency`` calls at a time.
 
-    The result is written down at once, because a lazy plan would call the service again at every action.
+    Each portion makes its calls when it is computed, so write it down exactly once before taking the next. A task
+    that is lost then repeats only its own share of one portion, about ``per_task`` calls.
     """
     schema = schema_of(rows.schema, added)
     layout = to_arrow_schema(schema)
@@ -57,4 +63,19 @@ def call_for_each(rows: DataFrame, call: Callable[..., dict], added: StructType,
             for row in batch.to_pylist():
                 yield pa.RecordBatch.from_pylist([row | call(**row)], layout)
 
-    return keep(rows.repartition(concurrency).mapInArrow(in_turn, schema))
+    with Scratch(rows.sparkSession) as scratch:
+        # Stored in the order of a hash, so that a portion, which is a range of hashes, reads little but itself.
+        turn = F.shiftrightunsigned(F.xxhash64(*rows.columns), 11) / 2.0**53
+        queue = scratch.keep(rows.withColumn("_turn", turn).orderBy("_turn"))
+        portions = max(math.ceil(queue.count() / (concurrency * per_task)), 1)
+        for number in range(portions):
+            due = queue.where((F.col("_turn") >= number / portions) & (F.col("_turn") < (number + 1) / portions))
+            yield due.drop("_turn").repartition(concurrency).mapInArrow(in_turn, schema)
+
+
+def call_for_each(rows: DataFrame, call: Callable[..., dict], added: StructType, concurrency: int) -> DataFrame:
+    """All of ``calls_in_portions``, written down at once, because a lazy plan would call again at every action."""
+    path = lasting_scratch(rows.sparkSession).path()
+    for portion in calls_in_portions(rows, call, added, concurrency):
+        portion.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(schema_of(rows.schema, added)).parquet(path)

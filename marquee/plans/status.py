@@ -3,7 +3,7 @@
 Messages are put in an outbox first and sent from there, so a chat service that is down holds up no data job.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from uuid import uuid4
@@ -13,17 +13,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marquee.functions.timekeys import hour_key, month_key
-from marquee.operators.calls import Answer, call_for_each, http_call, secret
+from marquee.operators.calls import CALLS_PER_TASK, Answer, calls_in_portions, http_call, secret
+from marquee.operators.ranking import latest_within
+from marquee.operators.skew import salted_lookup, with_group_aggregates
 from marquee.periods import in_periods, periods_in
-from marquee.schemas import INSTANT, INT, TEXT, schema_of
+from marquee.schemas import FLAG, INSTANT, INT, LONG, TEXT, schema_of
 from marquee.session import cached
 from marquee.store.partitioned import MONTHLY, BatchLog
+from marquee.store.scratch import Scratch
 
 MESSAGE_KEY = ["workflow", "step_name", "hour_key"]
 OK_MESSAGES = schema_of(**dict.fromkeys([*MESSAGE_KEY, "message", "payload"], TEXT))
 SIGNED_MESSAGES = schema_of(**dict.fromkeys([*MESSAGE_KEY, "message", "heartbeat", "payload"], TEXT))
-_RECEIPT = schema_of(sent_at=INSTANT, http_status=INT)
-_RECEIPTS = schema_of(_RECEIPT, **dict.fromkeys([*MESSAGE_KEY, "month_key"], TEXT))
+_ANSWER = schema_of(post_id=LONG, posted_at=INSTANT, http_status=INT, body=TEXT)
+_STATE = schema_of(tries=INT, delivered=FLAG, post_id=LONG, posted_at=INSTANT, http_status=INT, error_text=TEXT)
+_RECEIPTS = schema_of(_STATE, **dict.fromkeys([*MESSAGE_KEY, "month_key"], TEXT))
+# The one status with which the webhook takes a message. A sign-in page comes with 200.
+ACCEPTED = 204
+
+# A way to post. Given the pending messages, each with its state so far, it yields portions of those that it has tried:
+# their key, their total number of ``tries``, and the last answer. Each portion is computed exactly once.
+Poster = Callable[[DataFrame], Iterator[DataFrame]]
 
 # The wording of the messages.
 OK_FORMAT = "%s %s %s OK"
@@ -61,15 +71,42 @@ class Webhook:
 
     url_variable: str = "STATUS_WEBHOOK_URL"
     post: Callable[[str, str], Answer] = http_call
+    concurrency: int = 5
+    calls_per_task: int = CALLS_PER_TASK
+
+    def __call__(self, pending: DataFrame) -> Iterator[DataFrame]:
+        """Try every pending message once."""
+        post, url_variable = self.post, self.url_variable
 
-    def send(self, payload: str, **_: str) -> dict:
-        """Post one message."""
-        status, _body = self.post(secret(self.url_variable), payload)
-        return {"sent_at": datetime.now(UTC), "http_status": status}
+        def send(payload: str, **_: object) -> dict:
+            status, body = post(secret(url_variable), payload)
+            return {"post_id": uuid4().int >> 65, "posted_at": datetime.now(UTC), "http_status": status, "body": body}
 
+        tries = pending.select(*MESSAGE_KEY, "payload", (F.col("tries") + 1).alias("tries"))
+        return calls_in_portions(tries, send, _ANSWER, self.concurrency, self.calls_per_task)
 
-def _accepted() -> Column:
-    return F.coalesce(F.col("http_status").between(200, 299), F.lit(False))
+
+@dataclass(frozen=True)
+class RecordedWebhook:
+    """Replays recordings: a message's nth try receives its nth answer, until one accepts it or none is left."""
+
+    responses: DataFrame
+
+    def __call__(self, pending: DataFrame) -> Iterator[DataFrame]:
+        turn = F.struct("posted_at", "post_id")
+        answers = self.responses.withColumn("hour_key", hour_key("message_hour"))
+        states = pending.select(*MESSAGE_KEY, "tries", turn.alias("last_seen"))
+        with Scratch(pending.sparkSession) as scratch:
+            matched = salted_lookup(answers, states, MESSAGE_KEY)
+            unseen = scratch.keep(matched.where((F.col("tries") == 0) | (turn > F.col("last_seen"))))
+            acceptance = F.min(F.when(F.col("http_status") == ACCEPTED, turn))
+            yield (
+                with_group_aggregates(unseen, MESSAGE_KEY, acceptance=acceptance)
+                .where(F.col("acceptance").isNull() | (turn <= F.col("acceptance")))
+                .groupBy(*MESSAGE_KEY, "tries")
+                .agg(F.count("*").cast("int").alias("more"), F.max_by(F.struct(*_ANSWER.names), turn).alias("last"))
+                .select(*MESSAGE_KEY, (F.col("tries") + F.col("more")).alias("tries"), "last.*")
+            )
 
 
 class Outbox:
@@ -91,13 +128,19 @@ class Outbox:
         """All messages so far."""
         return self._messages.read().drop("month_key")
 
-    def deliver(self, webhook: Webhook, months: Collection[str] | None = None, concurrency: int = 1) -> int:
-        """Post the messages that the webhook has not accepted yet, and return how many it refused this time.
+    def states(self, months: Collection[str] | None = None) -> DataFrame:
+        """The messages of ``months``, or all, each with its ``tries``, whether it is ``delivered``, and its last answer."""
+        latest = latest_within(self._receipts.read(months), MESSAGE_KEY, "tries").select(*MESSAGE_KEY, *_STATE.names)
+        known = self._messages.read(months).drop("month_key").join(latest, MESSAGE_KEY, "left")
+        return known.fillna({"tries": 0, "delivered": False})
+
+    def deliver(self, post: Poster, months: Collection[str] | None = None) -> int:
+        """Post the messages that have not been accepted yet, and return how many are still pending afterwards.
 
-        A receipt is written after its post, so a stop in between repeats a message rather than losing it.
+        States are stored after each portion, so a stop repeats the messages of one portion rather than losing any.
         """
-        delivered = self._receipts.read(months).where(_accepted())
-        pending = self._messages.read(months).join(delivered, MESSAGE_KEY, "left_anti")
-        receipts = call_for_each(pending, webhook.send, _RECEIPT, concurrency)
-        self._receipts.add(receipts, uuid4().hex)
-        return receipts.where(~_accepted()).count()
+        accepted = F.col("http_status").eqNullSafe(ACCEPTED)
+        state = {"delivered": accepted, "error_text": F.when(~accepted, F.col("body"))}
+        for tried in post(self.states(months).where("NOT delivered")):
+            self._receipts.add(tried.withColumns({**state, "month_key": month_key("hour_key")}), uuid4().hex)
+        return self.states(months).where("NOT delivered").count()

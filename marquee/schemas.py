@@ -101,3 +101,6 @@ TASK_RUNS = schema_of(
     started_at=INSTANT,
     ended_at=INSTANT,
 )
+WEBHOOK_RESPONSES = schema_of(
+    post_id=LONG, workflow=TEXT, step_name=TEXT, message_hour=INSTANT, posted_at=INSTANT, http_status=INT, body=TEXT
+)

@@ -13,6 +13,7 @@ TABLES = {
     "wiki_lines": schemas.DUMP_LINES,
     "hourly_files": schemas.DELIVERIES,
     "task_runs": schemas.TASK_RUNS,
+    "webhook_responses": schemas.WEBHOOK_RESPONSES,
 }
 
 

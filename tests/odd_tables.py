@@ -17,6 +17,7 @@ from tests.rows import (
     dump_line,
     listing,
     marker,
+    posting,
     response,
     write_file,
 )
@@ -165,6 +166,20 @@ def _attempts(dice: random.Random) -> list[dict]:
     return rows + rows[:10]
 
 
+def _postings(dice: random.Random) -> list[dict]:
+    return [
+        posting(
+            dice.choice(["load", "load", "Load", 'ETL "봄" 100%s']),
+            dice.choice(["fetch", "fetch", "a\\b"]),
+            dice.choice(["2024-12-29 10:00", "2024-12-31 14:00", "2024-12-31 15:00", "2025-02-01"]),
+            dice.randrange(3),
+            dice.choice([204, 200, 429, 429, 500, None]),
+            body=dice.choice([None, "", " sign in\n"]),
+        )
+        for _ in range(90)
+    ]
+
+
 def write_odd_tables(folder: Path, seed: int = 7) -> None:
     """Write each table as ``<name>.parquet``."""
     dice = random.Random(seed)
@@ -176,6 +191,7 @@ def write_odd_tables(folder: Path, seed: int = 7) -> None:
         "wiki_lines": _dump_lines(dice),
         "hourly_files": _deliveries(),
         "task_runs": _attempts(dice),
+        "webhook_responses": _postings(random.Random(seed)),
     }
     for name, rows in tables.items():
         dice.shuffle(rows)

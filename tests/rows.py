@@ -112,6 +112,12 @@ def attempt(workflow: str, step_name: str, logical_ts: str, outcome: str | None
     return {"attempt_id": next(_serial), "cadence": "hourly", "try_number": 1, **known, **more}
 
 
+def posting(workflow: str, step_name: str, hour: str, minute: int, http_status: int | None, **more) -> dict:
+    """A webhook's answer to one try to post the message of a step and hour."""
+    message = {"workflow": workflow, "step_name": step_name, "message_hour": at(hour), "http_status": http_status}
+    return {"post_id": next(_serial), "posted_at": at(f"2025-04-01 00:{minute:02d}"), **message, **more}
+
+
 # Two days with a three-way and a two-way tie, a film missing from the unfiltered slice (E), labels learned late
 # (B, C), a label that changes (C), a film that is never labelled (D) and a newcomer (G).
 FIRST_DAY, SECOND_DAY = BOTH_DAYS = ["20240101", "20240102"]

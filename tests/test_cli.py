@@ -2,6 +2,7 @@
 
 import subprocess
 import sys
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from marquee.cli import main
 from marquee.cli.options import Status
 from marquee.operators.dimension import select_labels
 from marquee.plans.chart_load import adopt, merge
+from marquee.plans.status import Webhook
 from marquee.queries import films_sql
 from marquee.sources.mixed_layout import write_mixed_layout
 from marquee.sources.tables import read_table
@@ -102,14 +104,13 @@ def test_labels_can_be_corrected_by_the_newest_day_or_rebuilt_after_a_day_is_cor
         assert bag(corrected.read().where("movie_cd = 'C'"), "rep_nation_cd") == {("K",): 1}
 
 
-def test_a_label_that_a_revision_takes_back_can_be_removed_from_every_table(store, at_store, tmp_path):
+def test_a_label_that_a_revision_takes_back_goes_from_every_table(store, at_store, tmp_path):
     backfill = ("backfill", *RANGE, *at_store, "--responses", tmp_path / "responses")
     write_file(tmp_path / "responses/first.parquet", schemas.RESPONSES, answers(TWO_DAYS))
     assert run(*backfill) == Status.DONE
     revised = [row for row in TWO_DAYS if row["dt"] == FIRST_DAY and row["slice_name"] != "nation_K"]
     write_file(tmp_path / "responses/revised.parquet", schemas.RESPONSES, answers(revised, minute=1))
-    for command in (backfill, ("rebuild-labels", *at_store), ("enrich", *RANGE, *at_store, "--redo"), backfill):
-        assert run(*command) == Status.DONE
+    assert run(*backfill) == Status.DONE
     for corrected in (store.merged, store.labels, store.enriched, store.films):
         assert set(bag(corrected.read().where("movie_cd = 'A'"), "rep_nation_cd")) == {(None,)}
 
@@ -141,6 +142,22 @@ def test_existing_folders_are_taken_over_repaired_and_followed_by_streams(spark,
     assert set(bag(spark.read.parquet(str(tmp_path / "stream-new-days")), "row_count")) == {(9,), (6,)}
 
 
+@pytest.mark.parametrize(
+    "commands",
+    [
+        ["stream-chart --source {}/responses"],
+        ["stream-ingest --source {}/responses", "stream-merge", "stream-enrich"],
+        ["stream-merge --source {}/raw", "stream-enrich"],
+    ],
+)
+def test_streams_hand_their_days_on(store, at_store, tmp_path, commands):
+    write_file(tmp_path / "responses/0.parquet", schemas.RESPONSES, answers(TWO_DAYS))
+    write_file(tmp_path / "raw/0.parquet", schemas.RAW_CHART, TWO_DAYS)
+    for name, *options in (command.format(tmp_path).split() for command in commands):
+        assert run(name, *options, *at_store, "--progress", tmp_path / name) == Status.DONE
+    assert bag(store.enriched.read(), *CHART_COLUMNS) == TWO_DAYS_ENRICHED
+
+
 def test_any_raw_table_can_be_merged_with_its_further_columns(spark, store, at_store, tmp_path):
     rows = [{**row, "genre": "drama"} for row in TWO_DAYS]
     write_file(tmp_path / "raw.parquet", schemas.schema_of(schemas.RAW_CHART, genre=schemas.TEXT), rows)
@@ -180,9 +197,7 @@ def test_text_dumps_are_totalled_as_they_arrive(spark, tmp_path):
         "latest-values --recorded --files {data}/hourly_files.parquet",
         "csv-to-parquet --recorded --files {data}/hourly_files.parquet",
         "lay-out --zone UTC --runs {data}/task_runs.parquet",
-        "stream-ingest --progress {progress} --source {data}/chart_responses*",
         "stream-readiness --progress {progress} --source {data}/chart_responses*",
-        "stream-merge --progress {progress} --source {data}/chart_raw*",
         "stream-hourly --progress {progress} --source {data}/hourly_files*",
         "stream-status --progress {progress} --source {data}/task_runs* --files-per-batch 1",
     ],
@@ -193,13 +208,15 @@ def test_the_other_commands_write_their_tables(spark, odd_tables, tmp_path, comm
     assert data_files(tmp_path / "out")
 
 
-def test_messages_wait_in_the_outbox_until_the_webhook_answers(spark, tmp_path, monkeypatch):
+def test_messages_wait_in_the_outbox_until_the_webhook_accepts_them(spark, tmp_path, monkeypatch):
     webhook, outbox = tmp_path / "webhook", tmp_path / "outbox"
     monkeypatch.setitem(spark.sparkContext.environment, "STATUS_WEBHOOK_URL", webhook.as_uri())
     write_file(tmp_path / "runs.parquet", schemas.TASK_RUNS, [attempt("load", "fetch", "2025-03-10 15:00")])
     assert run("status", "--runs", tmp_path / "runs.parquet", "--out", outbox) == Status.DONE
     assert run("deliver", "--outbox", outbox) == Status.WAITING
     webhook.touch()
+    assert run("deliver", "--outbox", outbox) == Status.WAITING
+    monkeypatch.setattr("marquee.cli.hourly.Webhook", partial(Webhook, post=lambda url, payload: (204, "")))
     assert run("deliver", "--outbox", outbox) == Status.DONE
 
 

@@ -15,12 +15,13 @@ import pytest
 from marquee.operators.calls import http_call
 from marquee.periods import day_range
 from marquee.plans.chart_load import fetch_unmarked
-from marquee.plans.status import SIGNED_MESSAGES, Outbox, Webhook, signed_messages
-from marquee.schemas import RESPONSES, TASK_RUNS
+from marquee.plans.status import SIGNED_MESSAGES, Outbox, RecordedWebhook, Webhook, signed_messages
+from marquee.schemas import RESPONSES, TASK_RUNS, WEBHOOK_RESPONSES
 from marquee.sources.feed import Endpoint, LiveFeed, scan_feed
 from marquee.store.charts import ChartStore
 from marquee.store.markers import MERGE
-from tests.rows import BOTH_DAYS, FIRST_DAY, SECOND_DAY, attempt, bag, body_of, response, table
+from tests.faults import Stopped, stopping_at
+from tests.rows import BOTH_DAYS, FIRST_DAY, SECOND_DAY, attempt, bag, body_of, posting, response, table
 
 FEED_URL = "https://feed.invalid/chart?key={key}&day={dt}&{url_param}"
 MADE_UP_KEY = "made up/key"
@@ -124,3 +125,37 @@ def test_the_outbox_takes_a_message_once_and_sends_it_until_it_is_accepted(spark
         '{"content":"load fetch 2025031100 OK / \\"봄\\""}': 1,
         '{"content":"load merge 2025031100 OK / \\"봄\\""}': 2,
     }
+
+
+def outbox_of(spark, folder: Path, steps) -> Outbox:
+    outbox = Outbox(spark, str(folder), SIGNED_MESSAGES)
+    outbox.add(signed_messages(table(spark, TASK_RUNS, [attempt("load", step, "2025-03-10 15:00") for step in steps])))
+    return outbox
+
+
+def test_a_stop_between_portions_repeats_no_message(spark, tmp_path, calls):
+    def post(url, payload):
+        (calls / uuid4().hex).write_text(payload)
+        return 204, ""
+
+    outbox, webhook = outbox_of(spark, tmp_path, "abcdefghijkl"), Webhook(post=post, concurrency=2, calls_per_task=2)
+    with pytest.raises(Stopped), stopping_at(f"{tmp_path}/receipts", 3):
+        outbox.deliver(webhook)
+    assert 0 < outbox.states().where("delivered").count() == len(recorded(calls)) < 12
+    assert outbox.deliver(webhook) == 0
+    assert len(recorded(calls)) == len(set(recorded(calls))) == 12
+
+
+def test_recorded_answers_are_used_in_turn_and_none_twice(spark, tmp_path):
+    def answer(step, minute, status):
+        return posting("load", step, "2025-03-10 15:00", minute, status, body=f"said {status}")
+
+    def states(answers):
+        outbox.deliver(RecordedWebhook(table(spark, WEBHOOK_RESPONSES, answers)))
+        return set(bag(outbox.states(), "step_name", "tries", "delivered", "http_status", "error_text"))
+
+    outbox = outbox_of(spark, tmp_path, "abc")
+    first = [answer("a", 1, 204), answer("a", 1, 500), answer("a", 0, None), answer("b", 0, 200), answer("z", 0, 204)]
+    settled = {("a", 2, True, 204, None), ("c", 0, False, None, None)}
+    assert states(first) == states(first) == {*settled, ("b", 1, False, 200, "said 200")}
+    assert states([*first, answer("b", 5, 204), answer("a", 5, 204)]) == {*settled, ("b", 2, True, 204, None)}
