@@ -19,11 +19,11 @@ from marquee.cli.options import (
 )
 from marquee.functions.timekeys import SEOUL
 from marquee.plans.hourly import HourlyStore, convert_to_parquet, lay_out_by_hour, load_hours, update_latest_values
-from marquee.plans.page_views import ingest_dumps
+from marquee.plans.page_views import ingest_bundles, ingest_dumps
 from marquee.plans.status import OK_MESSAGES, SIGNED_MESSAGES, Outbox, Webhook, signed_messages
 from marquee.schemas import DELIVERIES, TASK_RUNS
 from marquee.sources.csv_files import read_drops
-from marquee.sources.dumps import dumped_days
+from marquee.sources.dumps import bundled_days, dumped_days
 
 log = logging.getLogger(__name__)
 commands = Commands()
@@ -39,12 +39,13 @@ def _deliveries(spark: SparkSession, args: Namespace, hours: list[str] | None =
     return spark.read.schema(DELIVERIES).parquet(args.files) if args.recorded else read_drops(spark, args.files, hours)
 
 
-@commands.taking(*DAYS, DUMPS, OUT)
+@commands.taking(*DAYS, DUMPS, option("--bundled", "--dumps holds bundles dt=yyyyMMdd/*", action="store_true"), OUT)
 def page_views(spark: SparkSession, args: Namespace) -> Status:
     """Save page-view dumps as Parquet by day, setting malformed lines aside."""
     days = days_asked(args)
-    ingest_dumps(spark, args.dumps, args.out, days)
-    return waiting_for(set(days) - dumped_days(spark, args.dumps), "dumps")
+    ingest, present = (ingest_bundles, bundled_days) if args.bundled else (ingest_dumps, dumped_days)
+    ingest(spark, args.dumps, args.out, days)
+    return waiting_for(set(days) - present(spark, args.dumps), "dumps")
 
 
 @commands.taking(*HOURS_OR_ALL, *_FILES, OUT)

@@ -9,20 +9,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marquee.functions.timekeys import SEOUL, hour_key, hour_parts
+from marquee.operators.skew import broadcast_if_small
 from marquee.periods import during_hours, in_periods, periods_in
-from marquee.schemas import HOURLY_RECORDS, INSTANT, INT, LONG, TEXT, schema_of
+from marquee.schemas import HOURLY_RECORDS, INSTANT, LONG, TEXT, schema_of
 from marquee.session import cached, small_table
-from marquee.sources.csv_files import accepted_records, current_records, latest_deliveries, split_records, wide_sum
+from marquee.sources.csv_files import accepted_records, current_records, latest_records, wide_sum
 from marquee.store.markers import MarkerLog
 from marquee.store.partitioned import HOURLY, Grain, PartitionedTable
+from marquee.store.scratch import Scratch
 from marquee.store.snapshots import SnapshotTable
 
-REJECTED_RECORDS = schema_of(file_id=LONG, interval_start=INSTANT, file_name=TEXT, record_no=INT, record=TEXT)
+REJECTED_RECORDS = schema_of(file_id=LONG, interval_start=INSTANT, file_name=TEXT, record_no=LONG, record=TEXT)
 NAME_TOTALS = schema_of(hour_key=TEXT, name=TEXT, records=LONG, total=LONG)
 LATEST_VALUES = schema_of(
     id=LONG, name=TEXT, value=LONG, interval_start=INSTANT, file_id=LONG, first_interval=INSTANT, records=LONG
 )
-_NUMBERED_RECORDS = schema_of(HOURLY_RECORDS, record_no=INT, hour_key=TEXT)
+_NUMBERED_RECORDS = schema_of(HOURLY_RECORDS, record_no=LONG, hour_key=TEXT)
 _BY_HOUR_KEY = Grain({"hour_key": 10})
 _UPSERT = "upsert"
 
@@ -47,6 +49,11 @@ def _deliveries_of(deliveries: DataFrame, hours: Collection[str] | None) -> tupl
     return keyed, periods_in(keyed, "hour_key")
 
 
+def _sorted_out(deliveries: DataFrame) -> DataFrame:
+    """The records that count, each with either its fields or, if it is rejected, its text."""
+    return latest_records(deliveries).withColumn("record", F.when(~F.col("accepted"), F.col("record")))
+
+
 def name_totals(records: DataFrame) -> DataFrame:
     """Per Seoul hour and name, the number of records and the sum of their values."""
     totals = records.groupBy("interval_start", "name").agg(
@@ -77,7 +84,7 @@ class HourlyStore:
 def load_hours(deliveries: DataFrame, store: HourlyStore, hours: Collection[str] | None = None) -> list[str]:
     """Store the CSV records of ``hours``, by default of all, total them by name, and return the hours replaced."""
     deliveries, hours = _deliveries_of(deliveries, hours)
-    with cached(split_records(latest_deliveries(deliveries))) as records:
+    with cached(_sorted_out(deliveries)) as records:
         store.rejected.replace(records.where(~F.col("accepted")), hours)
         store.records.replace(accepted_records(records).withColumns(hour_parts("hour_key")), hours)
     store.totals.replace(name_totals(store.records.read(hours)), hours)
@@ -86,7 +93,7 @@ def load_hours(deliveries: DataFrame, store: HourlyStore, hours: Collection[str]
 
 def convert_to_parquet(deliveries: DataFrame, root: str) -> DataFrame:
     """Replace the flat tables ``root/records`` and ``root/rejected``, and return the records as read back."""
-    with cached(split_records(latest_deliveries(deliveries))) as records:
+    with cached(_sorted_out(deliveries)) as records:
         rejected = records.where(~F.col("accepted")).select(REJECTED_RECORDS.names)
         rejected.write.mode("overwrite").parquet(f"{root}/rejected")
         accepted_records(records).select(HOURLY_RECORDS.names).write.mode("overwrite").parquet(f"{root}/records")
@@ -110,7 +117,8 @@ def update_latest_values(deliveries: DataFrame, root: str, hours: Collection[str
 
     The latest hour wins, then the greatest ``file_id``, then the last place in the file, so the order of loading
     does not matter. Each hour's records are kept too. New hours are merged into the published table. An hour that
-    comes again may take records back, so the table is then put together anew, as it is after an interrupted run.
+    comes again may take records back, so the ids that it held are worked out anew from their records, and no others.
+    Only after an interrupted run, when those ids are no longer known, is the whole table put together anew.
     """
     spark = deliveries.sparkSession
     current = SnapshotTable(spark, f"{root}/current", LATEST_VALUES)
@@ -119,11 +127,15 @@ def update_latest_values(deliveries: DataFrame, root: str, hours: Collection[str
 
     deliveries, hours = _deliveries_of(deliveries, hours)
     interrupted = markers.progress().unfinished(_UPSERT)
-    only_new = not interrupted and set(hours).isdisjoint(by_hour.periods())
-    with markers.writing(_UPSERT, interrupted.union(hours)):
+    stored = set(by_hour.periods())
+    with Scratch(spark) as scratch, markers.writing(_UPSERT, interrupted.union(hours)):
+        state, history = current.read(), by_hour.read([])
+        if interrupted:
+            state, history = small_table(spark, LATEST_VALUES), by_hour.read(stored.difference(hours))
+        elif reloaded := stored.intersection(hours):
+            affected = broadcast_if_small(scratch.keep(by_hour.read(reloaded).select("id").distinct()))
+            state = state.join(affected, "id", "left_anti")
+            history = by_hour.read(stored - reloaded).join(affected, "id", "left_semi")
         by_hour.replace(current_records(deliveries).where(F.col("id").isNotNull()), hours)
-        if only_new:
-            current.publish(_current_values(current.read(), by_hour.read(hours)))
-        else:
-            current.publish(_current_values(small_table(spark, LATEST_VALUES), by_hour.read()))
+        current.publish(_current_values(state, history.unionByName(by_hour.read(hours))))
     return current

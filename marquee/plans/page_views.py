@@ -5,27 +5,31 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.schemas import DUMP_LINES, PAGE_VIEWS, TEXT, schema_of
-from marquee.sources.dumps import dump_day, dumped_days, is_well_formed, page_views, read_dumps
+from marquee.sources import dumps
 from marquee.store.partitioned import PartitionedTable
 
+Tables = tuple[PartitionedTable, PartitionedTable]
 
-def _has_small_files(lines: DataFrame) -> bool:
-    """Whether a task reads several files. Large dumps convert without a shuffle; small ones are worth gathering."""
-    return len(lines.inputFiles()) > 2 * lines.rdd.getNumPartitions()
+
+def _store(lines: DataFrame, root: str, days: Collection[str], rebalance: bool) -> Tables:
+    views = PartitionedTable(lines.sparkSession, f"{root}/page_views", PAGE_VIEWS, rebalance=rebalance)
+    malformed = PartitionedTable(lines.sparkSession, f"{root}/malformed", schema_of(DUMP_LINES, dt=TEXT))
+    malformed.replace(lines.where(~dumps.is_well_formed()).withColumn("dt", dumps.dump_day()), days)
+    views.replace(dumps.page_views(lines), days)
+    return views, malformed
 
 
-def ingest_dumps(
-    spark: SparkSession, dumps: str, root: str, days: Collection[str]
-) -> tuple[PartitionedTable, PartitionedTable]:
+def ingest_dumps(spark: SparkSession, source: str, root: str, days: Collection[str]) -> Tables:
     """Load the text files of ``days`` and return two tables by day: page views, and malformed lines.
 
     Every line ends up in one of them. Days with dumps are replaced; days without are left as they are, so that
-    a mistyped folder or an expired dump cannot wipe what has been loaded.
+    a mistyped folder or an expired dump cannot wipe what has been loaded. Large dumps convert without a shuffle.
     """
-    days = dumped_days(spark, dumps).intersection(days)
-    lines = read_dumps(spark, dumps, days)
-    views = PartitionedTable(spark, f"{root}/page_views", PAGE_VIEWS, rebalance=_has_small_files(lines))
-    malformed = PartitionedTable(spark, f"{root}/malformed", schema_of(DUMP_LINES, dt=TEXT))
-    malformed.replace(lines.where(~is_well_formed()).withColumn("dt", dump_day()), days)
-    views.replace(page_views(lines), days)
-    return views, malformed
+    days = dumps.dumped_days(spark, source).intersection(days)
+    return _store(dumps.read_dumps(spark, source, days), root, days, dumps.has_small_files(spark, source, days))
+
+
+def ingest_bundles(spark: SparkSession, source: str, root: str, days: Collection[str]) -> Tables:
+    """As ``ingest_dumps``, from bundles. Malformed lines keep the name of the dump that they came from."""
+    days = dumps.bundled_days(spark, source).intersection(days)
+    return _store(dumps.read_bundles(spark, source, days), root, days, rebalance=False)

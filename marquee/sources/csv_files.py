@@ -1,26 +1,40 @@
 """Hourly CSV drops.
 
-A *delivery* is one arrival of one file, with its whole text. Spark's CSV reader cannot be applied to a text
-column that holds many records, and does not tell a short record from one that ends in empty fields. Two regular
-expressions do both and stay in the JVM. Their quantifiers are possessive, so they take linear time and no stack.
+Files are streamed through Spark's CSV reader. A recorded *delivery* is one arrival of one file, with its whole text in
+a column, to which that reader cannot be applied. Two regular expressions cut such a text and stay in the JVM. Their
+quantifiers are possessive, so they take linear time and no stack.
 """
 
 from collections.abc import Collection
+from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.parsing import cast_if
 from marquee.functions.timekeys import SEOUL
 from marquee.operators.ranking import latest_within
-from marquee.schemas import DELIVERIES, LONG
+from marquee.operators.skew import broadcast_if_small
+from marquee.periods import parse_hour
+from marquee.schemas import DELIVERIES, INSTANT, LONG, TEXT, schema_of
 from marquee.session import small_table
-from marquee.store.folders import matching
+from marquee.store.folders import any_file, matching
+from marquee.store.scratch import keep
 
 CSV_COLUMNS = ("id", "name", "value")
 # Eighteen digits always fit a bigint.
 WHOLE_NUMBER = r"-?[0-9]{1,18}"
 
+_CSV_OPTIONS = {
+    "pathGlobFilter": "*.csv",
+    "header": True,
+    "enforceSchema": False,
+    "multiLine": True,
+    "escape": '"',
+    "columnPruning": False,
+    "columnNameOfCorruptRecord": "record",
+}
+_FILE, _RECENCY = ["interval_start", "file_name"], ("arrived_at", "file_id")
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _FIELD_AND_COMMA = rf"\G({_FIELD}),"
 # Skips a byte order mark and empty lines, then takes everything up to a line break outside quotes.
@@ -29,25 +43,50 @@ _HOUR_FOLDER = r"/([0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{2})/[^/]+\z"
 
 
 def read_drops(spark: SparkSession, root: str, hours: Collection[str] | None = None) -> DataFrame:
-    """The files ``root/yyyy/MM/dd/HH/*.csv`` of the Seoul ``hours``, or of all hours, as deliveries."""
+    """The records of the files ``root/yyyy/MM/dd/HH/*.csv`` of the Seoul ``hours``, or of all hours.
+
+    They come as from ``split_records``, except that the reader turns a file's kind of line break into LF inside quotes
+    too. Files may be of any size. One whose header is not ``CSV_COLUMNS`` is an error.
+    """
     folders = matching(spark, root, "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]/[0-9][0-9]")
-    paths = [f"{root}/{folder}" for folder in folders if hours is None or folder.replace("/", "") in hours]
-    if not paths:
-        return small_table(spark, DELIVERIES)
+    paths = {folder.replace("/", ""): f"{root}/{folder}" for folder in folders}
+    filled = [hour for hour in paths if (hours is None or hour in hours) and any_file(spark, paths[hour], ".csv")]
+    # As with a delivery, a row without a record stands for an hour whose files are all empty.
+    starts = [(parse_hour(hour).replace(tzinfo=ZoneInfo(SEOUL)),) for hour in filled]
+    present = split_records(small_table(spark, schema_of(interval_start=INSTANT), starts).to(DELIVERIES))
+    if not filled:
+        return present
+    reader = spark.read.schema(schema_of(**dict.fromkeys([*CSV_COLUMNS, "record"], TEXT))).options(**_CSV_OPTIONS)
     path, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
     local_hour = F.to_timestamp_ntz(F.regexp_extract(path, _HOUR_FOLDER, 1), F.lit("yyyy/MM/dd/HH"))
-    return spark.read.text(paths, wholetext=True, pathGlobFilter="*.csv").select(
+    records = reader.csv([paths[hour] for hour in filled]).select(
         F.xxhash64(path, modified).alias("file_id"),
         F.concat_ws(" ", local_hour, F.lit(SEOUL)).cast("timestamp").alias("interval_start"),
         F.col("_metadata.file_name").alias("file_name"),
         modified.alias("arrived_at"),
-        F.col("value").alias("csv_text"),
+        F.monotonically_increasing_id().alias("record_no"),
+        "record",
+        F.col("record").isNull().alias("accepted"),
+        *(F.when(F.col("record").isNull(), F.nullif(column, F.lit(""))).alias(column) for column in CSV_COLUMNS),
     )
+    return records.unionByName(present)
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     """The delivery that counts for each hour and file name. Even an empty one replaces those before it."""
-    return latest_within(deliveries, ["interval_start", "file_name"], "arrived_at", "file_id")
+    return latest_within(deliveries, _FILE, *_RECENCY)
+
+
+def latest_records(drops: DataFrame) -> DataFrame:
+    """The split records that count, of recorded deliveries or of what ``read_drops`` has split already.
+
+    Replaced deliveries are found from the narrow columns, so the files' text is not shuffled unless they are many.
+    """
+    if "csv_text" not in drops.columns:
+        return drops
+    newer = F.row_number().over(Window.partitionBy(_FILE).orderBy(*map(F.desc, _RECENCY))) - 1
+    replaced = keep(drops.select("file_id", newer.alias("newer")).where("newer > 0").select("file_id"))
+    return split_records(drops.join(broadcast_if_small(replaced), "file_id", "left_anti"))
 
 
 def _unquote(field: Column) -> Column:
@@ -65,7 +104,7 @@ def _fields(record: Column) -> Column:
 def split_records(deliveries: DataFrame) -> DataFrame:
     """One row per record after the header, beside the columns of its delivery.
 
-    ``record`` is its text and ``record_no`` its place in the file. It is ``accepted`` if it has as many fields as
+    ``record`` is its text and ``record_no`` rises with its place. It is ``accepted`` if it has as many fields as
     the header; ``id``, ``name`` and ``value`` then hold the text under those headings, null where it is empty.
     A file without records keeps one row in which all of these are null, so that it can still be counted.
     """
@@ -85,7 +124,7 @@ def split_records(deliveries: DataFrame) -> DataFrame:
         F.when(accepted, F.nullif(F.get(fields, F.col(place)), F.lit(""))).alias(column)
         for column, place in zip(CSV_COLUMNS, places, strict=True)
     ]
-    return records.select(*origin, "record_no", "record", accepted.alias("accepted"), *texts)
+    return records.select(*origin, F.col("record_no").cast("long"), "record", accepted.alias("accepted"), *texts)
 
 
 def whole_number(column: str) -> Column:
@@ -101,7 +140,7 @@ def accepted_records(records: DataFrame) -> DataFrame:
 
 def current_records(deliveries: DataFrame) -> DataFrame:
     """The typed records of the deliveries that count."""
-    return accepted_records(split_records(latest_deliveries(deliveries)))
+    return accepted_records(latest_records(deliveries))
 
 
 def wide_sum(value: Column | str) -> Column:

@@ -9,9 +9,10 @@ from marquee.functions.parsing import matches
 from marquee.functions.timekeys import DAY_SECONDS, HOUR_SECONDS, day_key, day_number, utc_date
 from marquee.schemas import DUMP_LINES, TEXT, schema_of
 from marquee.session import small_table
+from marquee.settings import size_setting
 from marquee.sources.tables import stream_files
-from marquee.store.folders import matching, read_matching
-from marquee.store.partitioned import Grain
+from marquee.store.folders import any_file, matching, read_matching
+from marquee.store.partitioned import DAILY, Grain
 
 # Dumps lie in one folder per UTC hour, such as ``hour=2024030100``.
 DUMP_FOLDERS = Grain({"hour": 10})
@@ -25,9 +26,9 @@ def dumped_days(spark: SparkSession, root: str) -> set[str]:
     return {DUMP_FOLDERS.period(folder)[:8] for folder in matching(spark, root, "hour=*")}
 
 
-def _with_origin(lines: DataFrame) -> DataFrame:
+def _with_origin(lines: DataFrame, file_name: str = "_metadata.file_name") -> DataFrame:
     seconds = day_number("hour").cast("long") * DAY_SECONDS + F.substring("hour", 9, 2).cast("int") * HOUR_SECONDS
-    return lines.select("_metadata.file_name", F.timestamp_seconds(seconds).alias("dump_hour"), "raw_line")
+    return lines.select(file_name, F.timestamp_seconds(seconds).alias("dump_hour"), "raw_line")
 
 
 def read_dumps(spark: SparkSession, root: str, days: Collection[str]) -> DataFrame:
@@ -38,6 +39,29 @@ def read_dumps(spark: SparkSession, root: str, days: Collection[str]) -> DataFra
     return _with_origin(read_matching(spark, root, their_hours, _FILE_SCHEMA, "text"))
 
 
+def has_small_files(spark: SparkSession, root: str, days: Collection[str]) -> bool:
+    """Whether a task would read several dumps, to judge by one file of the last of ``days``."""
+    hours = matching(spark, root, f"hour={max(days)}??") if days else []
+    sample = hours and any_file(spark, f"{root}/{hours[0]}")
+    return not sample or 2 * sample[1] < size_setting(spark, "spark.sql.files.maxPartitionBytes")
+
+
+def bundled_days(spark: SparkSession, root: str) -> set[str]:
+    """The days that have a folder of bundles."""
+    return {DAILY.period(folder) for folder in matching(spark, root, DAILY.pattern())}
+
+
+def read_bundles(spark: SparkSession, root: str, days: Collection[str]) -> DataFrame:
+    """As ``read_dumps``, from text files ``dt=yyyyMMdd/*`` in which many small dumps have been strung together.
+
+    Each line begins with the hour as ``yyyyMMddHH`` and the URL-encoded name of its dump, each followed by a space.
+    """
+    bundles = read_matching(spark, root, DAILY.pattern(days), schema_of(line=TEXT, dt=TEXT), "text")
+    fields = F.split("line", " ", 3)
+    lines = bundles.withColumns({"hour": fields[0], "file_name": F.url_decode(fields[1]), "raw_line": fields[2]})
+    return _with_origin(lines, "file_name")
+
+
 def stream_dumps(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of all text files as they appear. There must be at least one when the stream starts."""
     return _with_origin(stream_files(spark, root, _FILE_SCHEMA, files_per_batch, "text"))

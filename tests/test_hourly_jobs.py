@@ -3,6 +3,8 @@
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from marquee.plans.hourly import HourlyStore, convert_to_parquet, lay_out_by_hour, load_hours, update_latest_values
@@ -52,6 +54,16 @@ def test_a_replaced_file_takes_its_records_back(spark, tmp_path):
     assert bag(current.read(), "id", "records") == Counter([(1, 2), (3, 1)])
 
 
+def test_a_replaced_file_has_only_its_own_ids_worked_out_anew(spark, tmp_path):
+    files = [*FILES, delivery("2025-03-10 16:00", "b.csv", "2,b,1\n9,b,1\n")]
+    update_latest_values(table(spark, DELIVERIES, files), str(tmp_path))
+    # Doubling the stored records of the other hour shows for which ids they are read again.
+    for file in data_files(tmp_path / f"by_hour/hour_key={ONE}"):
+        pq.write_table(pa.concat_tables([pq.ParquetFile(file).read()] * 2), file)
+    current = update_latest_values(table(spark, DELIVERIES, [*files, REPLACEMENT]), str(tmp_path), [MIDNIGHT])
+    assert bag(current.read(), "id", "records") == Counter([(1, 4), (2, 2), (3, 1), (9, 1)])
+
+
 def test_an_hour_that_was_stored_but_not_published_is_picked_up_by_the_next_run(spark, tmp_path):
     files = table(spark, DELIVERIES, FILES)
     with pytest.raises(Stopped), stopping_at(str(tmp_path / "current")):

@@ -75,12 +75,24 @@ def test_very_long_fields_and_files_are_read_whole(spark):
     assert bag(records, "name") == {(name.replace('""', '"'),): 1, ("b",): 50_000}
 
 
-def test_drops_are_read_from_seoul_hour_folders_by_their_header(spark, tmp_path):
-    for hour, text in {"00": 'value,id,name\r\n10,1,"a\r\nb"\r\n', "01": "id,name,value\n2,other hour,20\n"}.items():
+def test_a_delivery_is_read_by_its_header(spark):
+    moved = delivery("2025-03-11", "a.csv", "", csv_text='value,id,name\r\n10,1,"a\r\nb"\r\n')
+    assert bag(current_records(table(spark, DELIVERIES, [moved])), "id", "name", "value") == {(1, "a\r\nb", 10): 1}
+
+
+def test_dropped_files_give_the_records_that_their_deliveries_would(spark, tmp_path):
+    awkward = 'id,name,value\r\n1,"a\r\nb",10\r\n\r\n2," ""q"",\\",\r\n,"",x\r\n3, NA ,1\r\nshort,1\r\n4,a,1,'
+    for hour, text in {"00": awkward, "01": "", "02": "name,id,value\nmoved,2,20\n"}.items():
         (tmp_path / "2025/03/11" / hour).mkdir(parents=True)
-        (tmp_path / "2025/03/11" / hour / "data.csv").write_bytes(text.encode("utf-8-sig"))
-    records = current_records(read_drops(spark, str(tmp_path), ["2025031100"]))
-    assert bag(records, "interval_start", "id", "name", "value") == {(at("2025-03-10 15:00"), 1, "a\r\nb", 10): 1}
+        (tmp_path / "2025/03/11" / hour / "data.csv").write_bytes(text.encode("utf-8-sig") if text else b"")
+    delivered = [delivery("2025-03-10 15:00", "data.csv", "", csv_text=awkward.replace("\r", ""))]
+    columns = "interval_start", "accepted", "id", "name", "value"
+    dropped = read_drops(spark, str(tmp_path), ["2025031100", "2025031101"])
+    assert bag(dropped, *columns) == bag(split_records(table(spark, DELIVERIES, delivered)), *columns) + Counter(
+        (at(hour), None, None, None, None) for hour in ("2025-03-10 15:00", "2025-03-10 16:00")
+    )
+    with pytest.raises(Exception, match="header"):
+        read_drops(spark, str(tmp_path)).collect()
 
 
 def test_every_dump_line_is_stored_or_set_aside_and_a_rerun_replaces_its_day(spark, tmp_path):
