@@ -1,7 +1,8 @@
 """Carrying values forward in time within a key, also for a key with a very long history.
 
-Time is cut into hours. A row looks back within its own hour and takes the rest from what earlier hours hand over,
-so one window covers one hour of a key and the other has one row per hour. Keys and instant must identify a row.
+Time is cut into minutes. A row looks back within its own minute and takes the rest from what earlier minutes hand
+over, so one window covers one minute of a key and the other has one row per minute. Keys and instant must identify a
+row. The rows are read twice, so they should be stored.
 """
 
 from collections.abc import Sequence
@@ -9,11 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marquee.functions.timekeys import HOUR_SECONDS
+_MINUTE_SECONDS = 60
 
 
-def _hour_of(instant: str) -> Column:
-    return F.floor(F.unix_seconds(instant) / HOUR_SECONDS)
+def _minute_of(instant: str) -> Column:
+    return F.floor(F.unix_seconds(instant) / _MINUTE_SECONDS)
 
 
 def _earlier(keys: Sequence[str], order: str) -> WindowSpec:
@@ -22,25 +23,25 @@ def _earlier(keys: Sequence[str], order: str) -> WindowSpec:
 
 def with_previous(rows: DataFrame, keys: Sequence[str], instant: str, value: Column, name: str) -> DataFrame:
     """Add as ``name`` the non-null ``value`` of the key's latest earlier row."""
-    hour_keys = [*keys, "_hour"]
-    hours = rows.withColumns({"_hour": _hour_of(instant), "_value": value})
+    minute_keys = [*keys, "_minute"]
+    minutes = rows.withColumns({"_minute": _minute_of(instant), "_value": value})
     handed_over = (
-        hours.groupBy(hour_keys)
+        minutes.groupBy(minute_keys)
         .agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), F.col(instant))).alias("_closing"))
-        .select(*hour_keys, F.last("_closing", ignorenulls=True).over(_earlier(keys, "_hour")).alias("_handed_over"))
+        .select(*minute_keys, F.last("_closing", ignorenulls=True).over(_earlier(keys, "_minute")).alias("_handed_over"))
     )
-    previous = F.coalesce(F.last("_value", ignorenulls=True).over(_earlier(hour_keys, instant)), "_handed_over")
-    return hours.join(handed_over, hour_keys, "left").select(*rows.columns, previous.alias(name))
+    previous = F.coalesce(F.last("_value", ignorenulls=True).over(_earlier(minute_keys, instant)), "_handed_over")
+    return minutes.join(handed_over, minute_keys, "left").select(*rows.columns, previous.alias(name))
 
 
 def with_running_total(rows: DataFrame, keys: Sequence[str], instant: str, amount: str, name: str) -> DataFrame:
     """Add as ``name`` the sum of the key's ``amount`` up to and including each row."""
-    hour_keys = [*keys, "_hour"]
-    hours = rows.withColumn("_hour", _hour_of(instant))
+    minute_keys = [*keys, "_minute"]
+    minutes = rows.withColumn("_minute", _minute_of(instant))
     handed_over = (
-        hours.groupBy(hour_keys)
+        minutes.groupBy(minute_keys)
         .agg(F.sum(amount).alias("_closing"))
-        .select(*hour_keys, F.sum("_closing").over(_earlier(keys, "_hour")).alias("_handed_over"))
+        .select(*minute_keys, F.sum("_closing").over(_earlier(keys, "_minute")).alias("_handed_over"))
     )
-    total = F.sum(amount).over(Window.partitionBy(hour_keys).orderBy(instant)) + F.coalesce("_handed_over", F.lit(0))
-    return hours.join(handed_over, hour_keys, "left").select(*rows.columns, total.alias(name))
+    total = F.sum(amount).over(Window.partitionBy(minute_keys).orderBy(instant)) + F.coalesce("_handed_over", F.lit(0))
+    return minutes.join(handed_over, minute_keys, "left").select(*rows.columns, total.alias(name))

@@ -33,8 +33,8 @@ def step_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many tries each team had running at once, hour by hour, against a limit of five."""
-    return health.team_load(read_table(spark, data_dir, "task_runs"))
+    """How many tries each workflow had running at once, hour by hour, against a limit of five."""
+    return health.workflow_load(read_table(spark, data_dir, "task_runs"))
 
 
 def out_of_order_runs(spark: SparkSession, data_dir: str) -> DataFrame:

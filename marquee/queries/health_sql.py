@@ -13,7 +13,8 @@ def _compared(one: str, operation: str, other: str) -> str:
 FEED_FAILURES = f"""
 WITH tries AS (
     SELECT *, bool_or(usable) OVER request AS answered,
-        count(DISTINCT body) FILTER (usable) OVER request AS different_answers,
+        count(DISTINCT list_transform(record_list, lambda one: list_sort(map_entries(one::MAP(VARCHAR, VARCHAR)))))
+            FILTER (usable) OVER request AS different_answers,
         first(usable) OVER (PARTITION BY request_id ORDER BY fetched_at, response_id) AS answered_at_once
     FROM ({SCREENED_RESPONSES}) JOIN ({RESPONSE_TAGS}) USING (response_id, dt)
     WINDOW request AS (PARTITION BY request_id)
@@ -80,18 +81,24 @@ FROM (SELECT DISTINCT *, (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS to
 GROUP BY workflow, step_name
 """
 
-TEAM_LOAD = """
+WORKFLOW_LOAD = """
 WITH tries AS (
-    SELECT DISTINCT attempt_id, coalesce(team, 'unknown') AS team, started_at, ended_at
-    FROM task_runs WHERE ended_at > started_at
+    SELECT DISTINCT attempt_id, workflow, started_at, ended_at FROM task_runs WHERE started_at IS NOT NULL
+), moments AS (
+    SELECT workflow, started_at AS instant, true AS is_start, ended_at IS NULL AS unended FROM tries
+    UNION ALL
+    SELECT workflow, unnest(generate_series(date_trunc('hour', min(started_at)), max(ended_at), INTERVAL 1 HOUR)),
+        false, false
+    FROM tries GROUP BY workflow
 ), company AS (
-    SELECT own.team, own.started_at, count(*) AS running FROM tries AS own JOIN tries AS other
-        ON other.team = own.team AND other.started_at <= own.started_at AND other.ended_at > own.started_at
-    GROUP BY own.attempt_id, own.team, own.started_at
+    SELECT *, (
+        SELECT count(*) FROM tries
+        WHERE tries.workflow = moments.workflow AND started_at <= instant AND ended_at > instant
+    ) AS running FROM moments
 )
-SELECT team, date_trunc('hour', started_at) AS interval_start, count(*) AS starts, max(running) AS peak,
-    count(*) FILTER (running > 5) AS over_limit
-FROM company GROUP BY ALL
+SELECT workflow, date_trunc('hour', instant) AS interval_start, count(*) FILTER (is_start) AS starts,
+    max(running) AS peak, count(*) FILTER (is_start AND running > 5) AS over_limit, count(*) FILTER (unended) AS unended
+FROM company WHERE is_start OR running > 0 GROUP BY workflow, interval_start
 """
 
 EARLY_STARTS = f"""

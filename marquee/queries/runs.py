@@ -3,8 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.functions import timekeys
-from marquee.plans.status import SIGNED_MESSAGES, Outbox, signed_messages
-from marquee.reports.runs import activity, catch_up_list, neighbours, resume_points, run_contexts
+from marquee.plans.status import SIGNED_MESSAGES, Outbox, RecordedWebhook, signed_messages
+from marquee.reports.runs import (
+    activity,
+    catch_up_list,
+    load_windows,
+    neighbours,
+    resume_points,
+    run_contexts,
+    scheduled_input,
+)
+from marquee.sources.csv_files import current_records
 from marquee.sources.tables import read_table
 from marquee.store.scratch import new_folder
 
@@ -46,8 +55,26 @@ def previous_success(spark: SparkSession, data_dir: str) -> DataFrame:
     return resume_points(read_table(spark, data_dir, "task_runs"))
 
 
-def status_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outbox with the OK message and heartbeat of every successful step and hour."""
+def incremental_load_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run's window back to its last successful predecessor, and how many input rows lie in it."""
+    records = current_records(read_table(spark, data_dir, "hourly_files"))
+    inputs = scheduled_input(read_table(spark, data_dir, "chart_raw"), records)
+    return load_windows(read_table(spark, data_dir, "task_runs"), inputs)
+
+
+def _filled_outbox(spark: SparkSession, data_dir: str) -> Outbox:
     outbox = Outbox(spark, new_folder(spark, "outbox"), SIGNED_MESSAGES)
     outbox.add(signed_messages(read_table(spark, data_dir, "task_runs")))
-    return outbox.read()
+    return outbox
+
+
+def status_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outbox with the OK message and heartbeat of every successful step and hour."""
+    return _filled_outbox(spark, data_dir).read()
+
+
+def deliver_status_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of every message of the outbox when the webhook gives its recorded answers."""
+    outbox = _filled_outbox(spark, data_dir)
+    outbox.deliver(RecordedWebhook(read_table(spark, data_dir, "webhook_responses")))
+    return outbox.states().drop("heartbeat", "payload")

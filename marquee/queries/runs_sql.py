@@ -1,6 +1,7 @@
 """The results of ``runs`` as DuckDB SQL."""
 
 from marquee.queries.common_sql import in_seoul, schedule_interval
+from marquee.queries.hourly_sql import CURRENT_RECORDS
 
 
 def _spellings(instant: str) -> str:
@@ -94,3 +95,42 @@ SELECT workflow, step_name, hour_key, concat_ws(' ', workflow, step_name, hour_k
     json_object('content', message)::VARCHAR AS payload
 FROM ({SUCCESSFUL_STEPS})
 """
+
+DELIVERY_STATES = f"""
+WITH numbered AS (
+    SELECT *, {in_seoul("message_hour")} AS hour_key,
+        row_number() OVER (PARTITION BY workflow, step_name, message_hour ORDER BY posted_at, post_id) AS try
+    FROM webhook_responses
+), last_tries AS (
+    SELECT * FROM numbered WINDOW own AS (PARTITION BY workflow, step_name, message_hour)
+    QUALIFY try = coalesce(min(try) FILTER (http_status = 204) OVER own, max(try) OVER own)
+)
+SELECT workflow, step_name, hour_key, message, coalesce(try, 0)::INT AS tries,
+    http_status IS NOT DISTINCT FROM 204 AS delivered, post_id, posted_at, http_status,
+    CASE WHEN NOT delivered THEN body END AS error_text
+FROM ({SIGNED_MESSAGES}) LEFT JOIN last_tries USING (workflow, step_name, hour_key)
+"""
+
+LOAD_WINDOWS = f"""
+WITH last_tries AS (
+    SELECT * FROM task_runs
+    QUALIFY attempt_id = max(attempt_id) OVER (PARTITION BY workflow, cadence, logical_ts, step_name)
+), runs AS (
+    SELECT workflow, cadence, logical_ts, interval_start, interval_start + step AS interval_end,
+        bool_and(coalesce(outcome, '') IN ('success', 'skipped')) AS succeeded
+    FROM last_tries JOIN ({_RUNS}) USING (workflow, cadence, logical_ts) GROUP BY ALL
+), windows AS (
+    SELECT runs.* EXCLUDE (succeeded), past.interval_start AS prev_interval_start, past.interval_end AS prev_interval_end
+    FROM runs ASOF LEFT JOIN (SELECT * FROM runs WHERE succeeded) AS past
+        ON past.workflow = runs.workflow AND past.cadence = runs.cadence AND past.logical_ts < runs.logical_ts
+), inputs AS (
+    SELECT 'daily' AS kind, timezone('UTC', strptime(dt || '1010', '%Y%m%d%H%M')) AS instant, count(*) AS size
+    FROM chart_raw GROUP BY dt
+    UNION ALL
+    SELECT 'hourly', interval_start, count(*) FROM ({CURRENT_RECORDS}) GROUP BY interval_start
+)
+SELECT *, (
+    SELECT coalesce(sum(size), 0)::BIGINT FROM inputs
+    WHERE kind = cadence AND instant < interval_end AND instant >= coalesce(prev_interval_end, instant)
+) AS rows_due FROM windows
+"""

@@ -12,16 +12,18 @@ from marquee.reports.runs import STEP_KEY, ended_well
 from marquee.schemas import DOUBLE, INT
 from marquee.sources.csv_files import split_records, whole_number
 from marquee.sources.responses import MEMBERS, REASONS, is_usable, latest_usable
+from marquee.store.scratch import keep
 
 
 def feed_failures(screened: DataFrame) -> DataFrame:
     """Per day and slice: requests, tries, failed tries by reason, and what asking again achieved.
 
     A request is ``rescued`` if its first try failed and a later one did not, ``unanswered`` if all failed, and
-    ``revised`` if its usable answers are not all the same.
+    ``revised`` if its usable answers do not all hold the same records, however their JSON is written.
     """
     turn = F.struct("fetched_at", "response_id")
-    content = F.when(is_usable(), F.xxhash64("body"))
+    records = F.transform("records", lambda record: F.sort_array(F.map_entries(record)))
+    content = F.when(is_usable(), F.xxhash64(F.to_json(records)))
     requests = screened.groupBy("dt", "url_param", "request_id").agg(
         F.count("*").alias("tries"),
         *(F.count_if(F.col("reason") == reason).alias(reason) for reason in REASONS),
@@ -124,31 +126,38 @@ def step_outcomes(log: DataFrame) -> DataFrame:
     )
 
 
-def team_load(log: DataFrame, limit: int = 5) -> DataFrame:
-    """Per team and clock hour, the most tries under way when one started, and how many started beyond ``limit``.
+def workflow_load(log: DataFrame, limit: int = 5) -> DataFrame:
+    """Per workflow and clock hour in which it was busy: the tries that started, the ``peak`` number under way at once,
+    and how many started while more than ``limit`` were.
 
-    Each try adds one at its start and takes one away at its end, so tries are never compared in pairs. Those that
-    have not ended are left out: the log cannot tell a long try from one that died.
+    Each try adds one at its start and takes one away at its end, so tries are never compared in pairs. It also leaves
+    a mark on each full hour that it runs through. The log cannot tell a long try from one that died, so a try without
+    an end adds nothing to the peak and is counted as ``unended`` in the hour of its start.
     """
-    tries = log.where(F.col("ended_at") > F.col("started_at")).select("attempt_id", "team", "started_at", "ended_at")
-    edges = [
-        F.struct(F.col(instant).alias("instant"), F.lit(change).alias("change"))
-        for instant, change in (("started_at", 1), ("ended_at", -1))
-    ]
-    changes = (
+    tries = log.where(F.col("started_at").isNotNull()).select("attempt_id", "workflow", "started_at", "ended_at")
+    start, end, instant = F.col("started_at"), F.greatest("started_at", "ended_at"), F.col("instant")
+    first, last = (F.unix_seconds(interval_start(moment, F.lit("hourly"))) for moment in (start, end))
+    full_hours = F.transform(F.sequence(first, last, F.lit(HOUR_SECONDS)), F.timestamp_seconds)
+    edges = F.array_union(F.array(start, end), F.filter(full_hours, lambda hour: hour > start))
+    changes = keep(
         tries.distinct()
-        .select(F.coalesce("team", F.lit("unknown")).alias("team"), F.inline(F.array(*edges)))
-        .groupBy("team", "instant")
-        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts"))
+        .withColumn("instant", F.explode(edges))
+        .groupBy("workflow", "instant")
+        .agg(
+            F.count_if(instant == start).alias("starts"),
+            (F.count_if(instant == start) - F.count_if(instant == end)).alias("change"),
+            F.count_if(F.col("ended_at").isNull()).alias("unended"),
+        )
     )
     return (
-        with_running_total(changes, ["team"], "instant", "change", "running")
-        .where(F.col("starts") > 0)
-        .groupBy("team", interval_start("instant", F.lit("hourly")).alias("interval_start"))
+        with_running_total(changes, ["workflow"], "instant", "change", "running")
+        .where((F.col("starts") > 0) | (F.col("running") > 0))
+        .groupBy("workflow", interval_start("instant", F.lit("hourly")).alias("interval_start"))
         .agg(
             F.sum("starts").alias("starts"),
             F.max("running").alias("peak"),
             F.sum(F.when(F.col("running") > limit, F.col("starts")).otherwise(0)).alias("over_limit"),
+            F.sum("unended").alias("unended"),
         )
     )
 

@@ -115,6 +115,10 @@ def member_profile(screened: DataFrame) -> DataFrame:
 
 def reload_changes(raw: DataFrame, screened: DataFrame) -> DataFrame:
     """The film-days that reloading the complete days of ``screened`` responses would add, remove or revise."""
+    # The bodies are parsed once, and only the two members that are compared are kept.
+    members = [MEMBERS[FILM_KEY], MEMBERS["audi_cnt"]]
+    records = F.transform("records", lambda record: F.map_filter(record, lambda member, _: member.isin(members)))
+    screened = keep(screened.drop("body").withColumn("records", records))
     complete = per_period(day_completeness(screened).where("complete").select("dt"))
     old, new = (
         chart.select("dt", FILM_KEY, "audi_cnt", F.lit(is_new).alias("is_new"))

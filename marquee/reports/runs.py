@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.timekeys import (
+    DAILY_TURNOVER_SECONDS,
+    DAY_SECONDS,
     SEOUL,
     date_keys,
     day_key,
+    day_number,
     hour_key,
     hour_parts,
     interval_seconds,
@@ -15,6 +18,8 @@ from marquee.functions.timekeys import (
     utc_date,
 )
 from marquee.operators.carry import with_previous
+from marquee.operators.skew import per_period
+from marquee.store.scratch import keep
 
 RUN_KEY = ["workflow", "cadence", "logical_ts"]
 STEP_KEY = ["workflow", "cadence", "step_name"]
@@ -102,15 +107,44 @@ def catch_up_list(log: DataFrame) -> DataFrame:
     )
 
 
+def _run_outcomes(log: DataFrame, keys: list[str], **span: Column) -> DataFrame:
+    """Each run, stored, and whether it ``succeeded``, meaning that each step's last try ended well."""
+    measures = [aggregate.alias(name) for name, aggregate in span.items()]
+    steps = log.groupBy(*keys, "step_name").agg(F.max_by(ended_well(), "attempt_id").alias("succeeded"), *measures)
+    return keep(steps.groupBy(keys).agg(F.bool_and("succeeded").alias("succeeded"), *measures))
+
+
 def resume_points(log: DataFrame) -> DataFrame:
-    """Every run with its workflow's last earlier run that succeeded, meaning that each step's last try ended well."""
-    span = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
-    runs = (
-        log.groupBy("workflow", "logical_ts", "step_name")
-        .agg(F.max_by(ended_well(), "attempt_id").alias("succeeded"), *span)
-        .groupBy("workflow", "logical_ts")
-        .agg(F.bool_and("succeeded").alias("succeeded"), *span)
-    )
+    """Every run with its workflow's last earlier run that succeeded."""
+    runs = _run_outcomes(log, ["workflow", "logical_ts"], started_at=F.min("started_at"), ended_at=F.max("ended_at"))
     times = F.struct(*(F.col(name).alias(f"prev_{name}") for name in ("logical_ts", "started_at", "ended_at")))
     linked = with_previous(runs, ["workflow"], "logical_ts", F.when(F.col("succeeded"), times), "previous")
     return linked.select("workflow", "logical_ts", "succeeded", "previous.*")
+
+
+def scheduled_input(raw: DataFrame, records: DataFrame) -> DataFrame:
+    """The ``cadence`` and ``instant`` of each input row: chart rows fall due daily, and CSV records hourly."""
+    turnover = F.timestamp_seconds(day_number().cast("long") * DAY_SECONDS + DAILY_TURNOVER_SECONDS)
+    daily = raw.select(F.lit("daily").alias("cadence"), turnover.alias("instant"))
+    return daily.union(records.select(F.lit("hourly"), "interval_start"))
+
+
+def load_windows(log: DataFrame, inputs: DataFrame) -> DataFrame:
+    """Every run with its data interval, that of the last earlier success, and the ``rows_due`` between their ends.
+
+    Without an earlier success, all input before the run's own end is due. The input is added up once along the
+    calendar, so a window's rows are the difference of two totals and no run is ever joined with a range.
+    """
+    bounds = {"interval_start": _own_interval(), "interval_end": _own_interval(1)}
+    runs, calendar = _run_outcomes(log, RUN_KEY).withColumns(bounds), ["cadence", "interval_end"]
+    arrivals = inputs.groupBy("cadence", interval_start("instant", F.col("cadence"), 1).alias("interval_end")).count()
+    intervals = arrivals.union(runs.select(*calendar, F.lit(0))).groupBy(calendar).agg(F.sum("count").alias("count"))
+    total = F.sum("count").over(Window.partitionBy("cadence").orderBy("interval_end")).alias("total")
+    runs = runs.join(per_period(keep(intervals.select(*calendar, total))), calendar)
+    success = F.when(F.col("succeeded"), F.struct(*bounds, "total"))
+    return with_previous(runs, ["workflow", "cadence"], "logical_ts", success, "previous").select(
+        *RUN_KEY,
+        *bounds,
+        *(F.col("previous")[name].alias(f"prev_{name}") for name in bounds),
+        (F.col("total") - F.coalesce("previous.total", F.lit(0))).alias("rows_due"),
+    )

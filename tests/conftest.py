@@ -27,6 +27,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs never repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
@@ -52,16 +54,22 @@ def either_plan(request: pytest.FixtureRequest) -> None:
         request.getfixturevalue("as_if_large")
 
 
+def _sample_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
+    return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     """The smallest sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_tables() -> str:
     """Sample tables with enough rows to measure estimates and models on."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -96,7 +96,7 @@ STATEMENTS = {
     "hourly_file_revisions": health_sql.FILE_REVISIONS,
     "hourly_delivery_audit": health_sql.DELIVERY_HOURS,
     "step_reliability": health_sql.STEP_OUTCOMES,
-    "peak_concurrency": health_sql.TEAM_LOAD,
+    "peak_concurrency": health_sql.WORKFLOW_LOAD,
     "out_of_order_runs": health_sql.EARLY_STARTS,
     "stream_new_days": streams_sql.RELEASED_DAY_SUMMARIES,
     "stream_dimension": streams_sql.LABELS_OF_RELEASED_DAYS,
@@ -108,6 +108,11 @@ STATEMENTS = {
     "stream_status_messages": streams_sql.OK_MESSAGES,
     "stream_wiki_totals": streams_sql.SITE_TOTALS,
     "linked_film_codes": models_sql.LINKED_CODES,
+    "restate_reloaded_days": charts_sql.ENRICHED_AFTER_RELOAD,
+    "stream_chart_job": charts_sql.ENRICHED_COMPLETE_DAYS,
+    "dimension_changes": dimensions_sql.REBUILD_CHANGES,
+    "deliver_status_messages": runs_sql.DELIVERY_STATES,
+    "incremental_load_windows": runs_sql.LOAD_WINDOWS,
 }
 ESTIMATED_OR_LEARNED = {
     "approx_distinct_films",
@@ -129,7 +134,8 @@ WITH_A_PLAN_FOR_LARGE_DATA = [
     "rerank",
     "weekly_chart",
     "rank_movement",
-    "apply_per_day",
+    "deliver_status_messages",
+    "csv_to_parquet",
     "film_wiki_attention",
     "linked_film_codes",
     "stream_merge_chart",
