@@ -50,10 +50,11 @@ class _Element:
     unread: bool = False
     link: bool = False
     furniture: bool = False
+    names_article: bool = False
     article: bool = False
-    has_blocks: bool = False
     has_headline: bool = False
     has_article: bool = False
+    runs: int = 0
     prose: float = 0.0
     in_column: bool = False
 
@@ -74,7 +75,6 @@ class _Flattener(HTMLParser):
             self.end_run()
             if self._open.holder.tag == "p" or self._open.holder.tag == tag and tag in ("li", "td", "dd", "dt"):
                 self.handle_endtag(self._open.holder.tag)
-            self._open.holder.has_blocks = True
         if tag in _VOID:
             return
         parent, values = self._open, {name: value or "" for name, value in attrs}
@@ -82,7 +82,7 @@ class _Flattener(HTMLParser):
         names = {tag, *map(str.lower, _NAME_WORD.findall(named))}
         hidden = tag in _UNREAD or "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
         self._open = _Element(tag, parent, parent.holder, parent.unread or hidden, parent.link or "href" in values)
-        self._open.furniture, self._open.article = bool(names & _FURNITURE), bool(names & _ARTICLE)
+        self._open.furniture, self._open.names_article = bool(names & _FURNITURE), bool(names & _ARTICLE)
         if tag not in _INLINE:
             self._open.holder = self._open
         self.elements.append(self._open)
@@ -122,32 +122,36 @@ def _spread_marks(elements: list[_Element]) -> None:
         element.has_article |= element.tag == "main" or element.tag == "article" and element.has_headline
         element.parent.has_headline |= element.has_headline
         element.parent.has_article |= element.has_article
+        element.parent.runs += element.runs
         element.parent.prose += element.prose
     for element in elements[1:]:
         is_wrapper = element.has_article or element.has_headline and element.prose > page.prose / 2
         is_title = element.parent.article and element.has_headline
         own = element.furniture and not (is_title or is_wrapper and element.tag not in ("header", "aside", "nav"))
         element.furniture = element.parent.furniture or own
-        element.article |= element.parent.article
+        element.article = element.names_article or element.parent.article
 
 
 def _container(element: _Element) -> _Element:
     """The element among whose paragraphs a text stands."""
     container = element.holder
-    while container.parent and (not container.has_blocks or container.tag in _GROUPING) and container.tag != "article":
+    while container.parent and (container.runs == 1 or container.tag in _GROUPING) and not container.names_article:
         container = container.parent.holder
     return container
 
 
 def _text_column(page: _Element, prose: Counter) -> _Element:
-    """The element with the most running text, or the ``article`` around it."""
+    """The element with the most running text, or the whole of which that is a marked part."""
 
     def weight(element: _Element) -> float:
         beside = element.parent and element.parent.tag not in ("html", "body") and element.parent.has_headline
         by_headline = element.tag not in ("html", "body") and (element.has_headline + bool(beside))
         return prose[element] * _MARKED_WEIGHT**element.article * _HEADLINE_WEIGHT**by_headline
 
-    column = around = max(prose, key=weight, default=page)
+    column = max(prose, key=weight, default=page)
+    while column.parent and not (column.has_headline or column.names_article) and (column.article or column.tag == "section"):
+        column = column.parent
+    around = column
     while around.parent and around.tag != "article":
         around = around.parent
     return around if around.parent else column
@@ -164,6 +168,7 @@ def page_blocks(html: str) -> list[Block]:
     flat.end_run()
     runs = [(element, text, text.count(" ") + 1, linked) for element, text, linked in flat.runs]
     for element, _, words, linked in runs:
+        element.runs += 1
         element.prose += words * (1 - linked)
     _spread_marks(flat.elements)
 
