@@ -39,7 +39,7 @@ def _without_dot_segments(path: Column) -> Column:
         return F.when(segment == "..", up).when(segment == ".", kept).otherwise(F.concat(kept, F.lit("/"), segment))
 
     segments = F.split(F.substr(F.regexp_replace(path, r"(/\.\.?)\z", "$1/"), F.lit(2)), "/")
-    return F.aggregate(segments, F.lit(""), step)
+    return F.when(path == "", path).otherwise(F.aggregate(segments, F.lit(""), step))
 
 
 def resolve(base: Column, reference: Column) -> Column:
