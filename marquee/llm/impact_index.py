@@ -44,8 +44,6 @@ class ImpactIndex:
     def possible_members(self, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray]]:
         """Each query's number, with rows that are proved to include its ``k`` best and all that tie with them."""
         lengths = np.linalg.norm(queries.astype(np.float64), axis=1)
-        if lengths.max() * self._longest >= 2.0**63:
-            raise OverflowError("the vectors are too long for their inner products to fit in 64 bits")
         fits_int32 = lengths.max() * np.sqrt(queries.shape[1]) * _IMPACT_LEVELS < 2**31
         weights = np.ascontiguousarray(queries.T, np.int32 if fits_int32 else np.float64)
         sums, active = np.zeros((len(self._vectors), len(queries)), weights.dtype), np.arange(len(queries))
@@ -70,6 +68,7 @@ class ImpactIndex:
     def search(self, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Each query's number, its ``k`` best rows with ties to the earlier row, and their exact scores."""
         for query, rows in self.possible_members(queries, k):
-            scores = self._vectors[rows] @ queries[query]
+            fits_int64 = np.linalg.norm(queries[query].astype(np.float64)) * self._longest < 2.0**62
+            scores = np.matmul(self._vectors[rows], queries[query], dtype=np.int64 if fits_int64 else object)
             best = np.argsort(-scores, kind="stable")[:k]
             yield query, rows[best], scores[best]

@@ -8,13 +8,14 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.impact_index import ImpactIndex
 from marquee.store.scratch import keep
 
 _QUERIES_AT_ONCE = 128
+_HITS = "query_id long, id long, score long"
 
 
 def quantised(vector: Column, scale: int) -> Column:
@@ -30,7 +31,8 @@ def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
     return keep(whole.groupBy("id").agg(F.min("vector").alias("vector")))
 
 
-def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
+def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> GroupedData:
+    """Deal rows to one of their ``own`` groups each, and repeat them for every group of the ``other`` side."""
     every = F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))
     dealt = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(own_count)).cast("int")).withColumn(other, every)
     return dealt.groupBy("shard", "block")
@@ -57,7 +59,7 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, skip_own: bool) -> p
             for query, rows, scores in index.search(queries[first : first + _QUERIES_AT_ONCE], k + skip_own):
                 hits = np.stack([np.full(len(rows), query_ids[first + query]), ids[rows], scores])
                 found.append(hits[:, hits[0] != hits[1]][:, :k] if skip_own else hits)
-    return pa.table(list(np.hstack(found)), names=["query_id", "id", "score"])
+    return pa.table(list(np.hstack(found).astype(np.int64)), names=["query_id", "id", "score"])
 
 
 def top_k_search(
@@ -75,8 +77,8 @@ def top_k_search(
 
     Both tables have an integer id and an integer ``vector``. Ties go to the smaller id. With ``skip_own`` the row that
     has the query's id is no candidate. Rows with a null id, vector or component take no part. Rows that share an id
-    count once, with the least of their vectors. A shorter vector is taken to end in zeros. Vectors so long that a
-    score might not fit in 64 bits are an error.
+    count once, with the least of their vectors. A shorter vector is taken to end in zeros. A best score that does not
+    fit in 64 bits is an error, never a wrong number.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -86,7 +88,7 @@ def top_k_search(
     hits = (
         _dealt(rows, "shard", shards, "block", blocks)
         .cogroup(_dealt(queries, "block", blocks, "shard", shards))
-        .applyInArrow(lambda shard, block: _search_shard(shard, block, k, skip_own), "query_id long, id long, score long")
+        .applyInArrow(lambda shard, block: _search_shard(shard, block, k, skip_own), _HITS)
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     best = hits.withColumn("rank", rank).where(F.col("rank") <= k)
