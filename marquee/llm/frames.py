@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.skew import fits_broadcast
-
 ROW = "row"
 _DIGEST_BYTES = 16
 
@@ -20,11 +18,6 @@ def unboxed(rows: DataFrame, *results: str) -> DataFrame:
     return rows.select(*(F.col(ROW)[name].alias(name) for name in names), *results)
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """A stored table as the side of a join: broadcast if it is measured to be small, and shuffled otherwise."""
-    return F.broadcast(table) if fits_broadcast(table) else table
-
-
 def splittable(summary: DataFrame) -> DataFrame:
     """An aggregate as the side of a join on its own key, such that adaptive execution can still split hot keys.
 

@@ -8,18 +8,23 @@ from typing import NamedTuple
 
 # Kinds of elements: without an end tag, without readable text, within a line, and grouping paragraphs of one text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
-_INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr".split())
-_INLINE |= set("picture q rp rt ruby s samp script small span strike strong style sub sup time tt u var wbr".split())
+_UNREAD = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
+_INLINE = set(
+    """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q rp rt ruby s
+    samp script small span strike strong style sub sup time tt u var wbr""".split()
+)
 _GROUPING = set("blockquote dd dl figure li ol table tbody thead tr ul".split())
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Tags, roles and words in class names or ids by which pages mark their article, and what surrounds it.
 _ARTICLE = set("article content entry main post story".split())
-_FURNITURE = set("ad ads adsbygoogle advert advertisement adverts alert aside banner breadcrumb breadcrumbs".split())
-_FURNITURE |= set("comment comments complementary consent contentinfo cookie cookies copyright dialog discussion".split())
-_FURNITURE |= set("foot footer form gdpr header login masthead menu modal nav navbar navigation newsletter".split())
-_FURNITURE |= set("notice pager pagination popup promo related replies reply share side sidebar signup".split())
-_FURNITURE |= set("social sponsor sponsored subscribe toolbar topbar widget".split())
+_FURNITURE = set(
+    """ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments complementary
+    consent contentinfo cookie cookies copyright dialog discussion foot footer form gdpr header login masthead menu
+    modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply share side sidebar
+    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # How many times its words count for an element that is marked as the article or stands by the headline.
@@ -148,8 +153,11 @@ def _text_column(page: _Element, prose: Counter) -> _Element:
         by_headline = element.tag not in ("html", "body") and (element.has_headline + bool(beside))
         return prose[element] * _MARKED_WEIGHT**element.article * _HEADLINE_WEIGHT**by_headline
 
+    def is_part(element: _Element) -> bool:
+        return (element.article or element.tag == "section") and not (element.has_headline or element.names_article)
+
     column = max(prose, key=weight, default=page)
-    while column.parent and not (column.has_headline or column.names_article) and (column.article or column.tag == "section"):
+    while is_part(column):
         column = column.parent
     around = column
     while around.parent and around.tag != "article":

@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
-from marquee.llm.frames import ROW, boxed, broadcast_if_small, splittable, text_digest, unboxed
+from marquee.llm.frames import ROW, boxed, splittable, text_digest, unboxed
 from marquee.llm.minhash import BAND_NUMBER_MASK, Banding, shingle_set, sketch
 from marquee.llm.tiles import link_summary, linked_pairs
+from marquee.operators.skew import broadcast_if_small
 from marquee.store.scratch import Scratch, keep
 
 

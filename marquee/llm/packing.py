@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.frames import broadcast_if_small
+from marquee.operators.skew import broadcast_if_small
 from marquee.store.scratch import keep
 
 _BINS_PER_POOL = 1 << 32
@@ -49,7 +49,8 @@ def best_fit(pieces: Iterable[tuple[int, int, int]], capacity: int) -> Iterator[
 
 def _bits(values: pa.ChunkedArray) -> Iterator[int]:
     """A bit of its own for each value in a pool, and none for null."""
-    return (0 if code is None else 1 << code for code in values.combine_chunks().dictionary_encode().indices.to_pylist())
+    codes = values.combine_chunks().dictionary_encode().indices.to_pylist()
+    return (0 if code is None else 1 << code for code in codes)
 
 
 def _pack_pool(pool: pa.Table, capacity: int) -> pa.Table:

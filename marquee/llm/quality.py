@@ -11,9 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.frames import ROW, boxed, broadcast_if_small, splittable, unboxed
+from marquee.llm.frames import ROW, splittable, unboxed
 from marquee.llm.mcd import Mcd, chi_square_quantile
 from marquee.llm.text_statistics import text_statistics
+from marquee.operators.skew import broadcast_if_small
 from marquee.store.scratch import Scratch, keep
 
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -70,12 +71,11 @@ class QualityRules:
     def _measured(self, documents: DataFrame, carried: Column) -> DataFrame:
         """The one pass over the texts. It is stored by column, so the estimator's scans read only the vectors."""
         counts = text_statistics(F.col(self.text_column))
-        rows = boxed(documents, carried=carried, lineage=self._lineage(), counts=counts)
+        rows = documents.select(carried.alias(ROW), self._lineage().alias("lineage"), counts.alias("counts"))
         words = F.col("n_words")
         failed = (words < self.min_words) | (100 * F.col("n_repeat_words") > self.max_repeat_percent * words)
         vector = {f"x{i}": F.when(~failed & (words > 0), F.expr(feature)) for i, feature in enumerate(FEATURES)}
-        rows = rows.select(F.col("carried").alias(ROW), "lineage", "counts.*")
-        return keep(rows.withColumns({"base_failed": failed, **vector}))
+        return keep(rows.select(ROW, "lineage", "counts.*").withColumns({"base_failed": failed, **vector}))
 
     def _judging_cohorts(self, vectors: DataFrame) -> DataFrame:
         """For each narrowest cohort ``own``, the narrowest ``cohort`` around it that is large enough."""
@@ -93,8 +93,8 @@ class QualityRules:
             judges = scratch.keep(self._judging_cohorts(vectors))
             members = vectors.select(F.explode("lineage").alias("cohort"), *axes)
             members = scratch.keep(members.join(broadcast_if_small(judges), "cohort", "left_semi"))
-            estimates = keep(judges.join(estimator.fit(members), "cohort"))
-        rows = measured.withColumn("own", F.element_at("lineage", -1)).join(broadcast_if_small(estimates), "own", "left")
+            estimates = broadcast_if_small(keep(judges.join(estimator.fit(members), "cohort")))
+        rows = measured.withColumn("own", F.element_at("lineage", -1)).join(estimates, "own", "left")
         squared = F.col("squared_distance") * F.try_divide("n_words", F.col("n_words") + self.noise_words)
         is_odd = F.coalesce(squared > chi_square_quantile(1 - self.tail, len(FEATURES)), F.lit(False))
         verdict = {"distance": F.sqrt(squared), "kept": ~F.col("base_failed") & ~is_odd}

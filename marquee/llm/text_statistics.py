@@ -25,7 +25,8 @@ def _repeated_starts(ordered: Column) -> Column:
     """The starts of the windows that equal a neighbour among the sorted windows, in ascending order."""
 
     def is_repeated(window: Column, at: Column) -> Column:
-        return (window["words"] == F.get(ordered, at - 1)["words"]) | (window["words"] == F.get(ordered, at + 1)["words"])
+        before, after = (F.get(ordered, at + step)["words"] for step in (-1, 1))
+        return (window["words"] == before) | (window["words"] == after)
 
     return F.sort_array(F.filter(ordered, is_repeated)["start"])
 

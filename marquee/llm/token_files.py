@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from marquee.llm import vbyte
 from marquee.llm.batches import PerWorker, binary_column, flat_bytes, offsets_of, portions
-from marquee.llm.frames import broadcast_if_small
 from marquee.llm.tokenizing import shared_tokenizer
+from marquee.operators.skew import broadcast_if_small
 from marquee.store.folders import WRITE_OPTIONS
 from marquee.store.scratch import Scratch
 
@@ -103,6 +103,7 @@ def write_token_files(
         tokenized = _write(texts.mapInArrow(tokenize, f"{id_field}, n_tokens long, plain binary"), scratch.path())
         counts = tokenized.drop("id").mapInArrow(_count_ids, "token_id int, count long")
         counts = counts.groupBy("token_id").agg(F.sum("count").alias("count"))
+        # This window has a row per vocabulary entry, and the one below a row per file.
         rank = F.row_number().over(Window.orderBy(F.desc("count"), "token_id")) - 1
         total = _write(counts.withColumn("rank", rank), f"{folder}/ranks").agg(F.sum("count")).first()[0] or 0
 

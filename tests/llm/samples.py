@@ -18,7 +18,8 @@ SYLLABLES = {
 # Names that the operators use for their own work, and some that are awkward in any query.
 CLASHING = "row id digest entry node keys count n x0 m0 own cohort bits level part draw start blocks blocked".split()
 CLASHING += ["a.b", "with space", "back`tick"]
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "12 34", "one", "a\x00b\xa0c d\x85e", "😀 ǅ 봄 <|endoftext|> it's  \n\n x "]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "12 34", "one", "a\x00b\xa0c\u2003d\x85e"]
+ODD_TEXTS += ["😀 ǅ 봄 <|endoftext|> it's  \n\n x "]
 
 
 def words(dice: random.Random, count: int, lang: str = "aa") -> list[str]:

@@ -47,7 +47,8 @@ def random_page(dice: random.Random, naming: str) -> tuple[str, str]:
     paragraph = dice.choice(["<p>{}</p>", "<p>{}", "<div>{}</div>", "<p><b>{}<br>", "<section><p>{}</p></section>"])
     article = part("article", "post", f"<h1>{blocks[0]}</h1>" + "".join(map(paragraph.format, blocks[1:])))
     comments = "".join(f"<div><b>{say(1, 2)}</b><p>{say(3, 60)}</p></div>" for _ in range(dice.randint(1, 5)))
-    before = some(part("header", "masthead", f"<h2>{say(2, 8)}</h2>"), part("div", "cookie-bar", f"<p>{say(10, 40)}</p>"))
+    notice = part("div", "cookie-bar", f"<p>{say(10, 40)}</p>")
+    before = some(part("header", "masthead", f"<h2>{say(2, 8)}</h2>"), notice)
     after = some(
         part("aside", "sidebar", f"<h3>{say(1, 9)}</h3><p>{say(10, 50)}</p>{links()}"),
         part("section", "comments", comments),
@@ -72,7 +73,8 @@ def test_odd_pages(spark, tree):
         ("", ""),
         ("<html><script>var a = '<p>no</p>'</script><style>p {}</style><!-- <p>no</p> -->", ""),
         ("plain words", "plain words"),
-        ("<article><p>a &amp;lt; b &#x41;&eacute; <i>c</i>d\n\t e<br>f < g<p hidden>no<p>h", "a &lt; b Aé cd e f < g h"),
+        ("<article><p>a &amp;lt; b &#x41;&eacute; <i>c</i>d\n\t e", "a &lt; b Aé cd e"),
+        ("<article><p>e<br>f < g<p hidden>no<p>h", "e f < g h"),
         ("</div></p><![odd]><article><h1>Title</h1><p>Text<aside>no</aside>goes on</article><", "Title Text goes on"),
         ("<article>" + "<div>" * 20_000 + "deep", "deep"),
         ("<article>" + "<p>two words</p>" * 30_000, " ".join(["two words"] * 30_000)),
