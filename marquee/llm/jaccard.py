@@ -6,7 +6,9 @@
 3. A large neighbourhood is cut into blocks, and every two blocks are a *tile* that one task can hold.
 4. A tile verifies the pairs whose first common band lies in its neighbourhood, so each pair is seen exactly once.
 
-Candidate pairs never become rows, and no bucket is capped.
+Candidate pairs never become rows, and no bucket is capped. To count links, all candidates have to be compared. To find
+only the classes they need not: in a crowded neighbourhood every text first meets the anchor alone, and those that this
+connects with it are not compared with each other. So a huge family of near copies costs time in proportion to its size.
 """
 
 from collections.abc import Callable
@@ -22,12 +24,36 @@ from marquee.llm.tiles import link_summary, linked_pairs
 from marquee.operators.skew import broadcast_if_small
 from marquee.store.scratch import Scratch, keep
 
+_SUMMARY = "node long, reached long, links long"
+# Up to this many blocks, comparing them all is cheaper than a further pass.
+_CROWDED_BLOCKS = 8
+_ALL_BANDS = -1
+
 
 def _entry() -> Column:
     """A document as a join key under which null ids match and the copies of a text stay apart."""
     return F.struct("digest", "id").alias("entry")
 
 
+def _routes(members: DataFrame) -> DataFrame:
+    """Per node, and for at most one anchor per band: its ``block``, and how many ``partners`` that block has to meet.
+
+    Two members are compared if either is ``active``, so active blocks come first and only they meet all others.
+    """
+    active, spread = F.col("active"), F.xxhash64("node")
+
+    def blocks(held: Column) -> Column:
+        return F.least(F.ceil(F.sum(F.when(held, F.col("weight")))), F.count_if(held))
+
+    sizes = members.groupBy("anchor").agg(blocks(active).alias("first"), blocks(~active).alias("rest"))
+    first, rest = F.col("first"), F.col("rest")
+    block = F.when(active, F.pmod(spread, first)).otherwise(first + F.pmod(spread, rest))
+    partners = F.when(active, first + rest).otherwise(first)
+    route = F.struct("anchor", "bands", block.alias("block"), partners.alias("partners"))
+    placed = members.join(splittable(sizes.where(first > 0)), "anchor")
+    return placed.groupBy("node").agg(F.collect_list(route).alias("routes"))
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links documents whose sets of ``shingle_words``-word shingles have a similarity of ``threshold`` or more.
@@ -58,7 +84,7 @@ class JaccardJoin:
         """
         with Scratch(documents.sparkSession) as scratch:
             sketches = scratch.keep(self._sketches(documents))
-            grouped = broadcast_if_small(self._grouped_texts(documents, sketches, scratch))
+            grouped = broadcast_if_small(self._grouped_texts(documents, sketches, scratch, self._all_links))
             return keep(
                 sketches.join(grouped, "digest", "left").select(
                     F.col("id").alias(self.id_column),
@@ -77,7 +103,8 @@ class JaccardJoin:
         schema = f"left_id {id_type}, right_id {id_type}, similarity double"
         with Scratch(documents.sparkSession) as scratch:
             nodes = scratch.keep(self._nodes(self._sketches(documents)))
-            found = self._per_tile(documents, nodes, scratch, linked_pairs, schema)
+            members = scratch.keep(self._neighbourhoods(nodes))
+            found = self._per_tile(documents, nodes, members, scratch, linked_pairs, schema)
             ends = F.sort_array(F.array("left_id", "right_id"))
             return keep(found.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "similarity"))
 
@@ -85,8 +112,9 @@ class JaccardJoin:
         """One whole row of each class, the one with the least id. Rows with a null text all stay."""
         with Scratch(documents.sparkSession) as scratch:
             sketches = scratch.keep(self._sketches(documents))
+            grouped = broadcast_if_small(self._grouped_texts(documents, sketches, scratch, self._spanning_links))
             contested = keep(
-                sketches.join(broadcast_if_small(self._grouped_texts(documents, sketches, scratch)), "digest")
+                sketches.join(grouped, "digest")
                 .groupBy(_entry(), (_entry() == F.col("leader")).alias("leads"))
                 .count()
                 .where(~F.col("leads") | (F.col("count") > 1))
@@ -126,21 +154,20 @@ class JaccardJoin:
             banded.join(splittable(buckets.where("members > 1").drop("members")), "key")
             .groupBy("anchor", "node", "weight")
             .agg(F.bit_or(F.expr(f"shiftleft(1L, int(key & {BAND_NUMBER_MASK}))")).alias("bands"))
+            .withColumn("active", F.lit(True))
         )
 
     def _per_tile(
-        self, documents: DataFrame, nodes: DataFrame, scratch: Scratch, report: Callable, schema: str
+        self,
+        documents: DataFrame,
+        nodes: DataFrame,
+        members: DataFrame,
+        scratch: Scratch,
+        report: Callable = link_summary,
+        schema: str = _SUMMARY,
     ) -> DataFrame:
         """Bring the full shingle sets of each tile together and let ``report`` say what they show."""
-        members = scratch.keep(self._neighbourhoods(nodes))
-        blocks = F.least(F.ceil(F.sum("weight")), F.count("*")).cast("int").alias("blocks")
-        # A node has at most one route per band.
-        routes = (
-            members.join(splittable(members.groupBy("anchor").agg(blocks)), "anchor")
-            .groupBy("node")
-            .agg(F.collect_list(F.struct("anchor", "bands", "blocks")).alias("routes"))
-        )
-        candidates = scratch.keep(nodes.join(routes, "node").select(_entry(), "node", "copies", "keys", "routes"))
+        candidates = scratch.keep(nodes.select(_entry(), "node", "copies", "keys").join(_routes(members), "node"))
         texts = (
             self._keyed(documents)
             .select(_entry(), "text")
@@ -153,18 +180,36 @@ class JaccardJoin:
             texts.join(candidates, "node")
             .withColumn("shingles", shingle_set(F.col("text"), self.shingle_words))
             .select("node", "entry.id", "copies", "keys", "shingles", F.inline("routes"))
-            .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
             .groupBy("anchor", "low", "high")
             .applyInArrow(lambda tile: report(tile, threshold), schema)
         )
 
-    def _grouped_texts(self, documents: DataFrame, sketches: DataFrame, scratch: Scratch) -> DataFrame:
+    def _all_links(self, documents: DataFrame, nodes: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
+        return scratch.keep(self._per_tile(documents, nodes, members, scratch))
+
+    def _spanning_links(
+        self, documents: DataFrame, nodes: DataFrame, members: DataFrame, scratch: Scratch
+    ) -> DataFrame:
+        """Links that give exactly the classes of all links, though not their counts."""
+        sizes = members.groupBy("anchor").agg(F.least(F.sum("weight"), F.count("*")).alias("blocks"))
+        crowded = scratch.keep(sizes.where(F.col("blocks") > _CROWDED_BLOCKS))
+        if crowded.isEmpty():
+            return self._all_links(documents, nodes, members, scratch)
+        only_anchor = {"active": F.col("node") == F.col("anchor"), "bands": F.lit(_ALL_BANDS).cast("long")}
+        around = members.join(crowded, "anchor", "left_semi").withColumns(only_anchor)
+        anchored = self._all_links(documents, nodes, around, scratch)
+        known = connected_components(anchored, "node", "reached")
+        placed = members.join(known, "node", "left").join(known.toDF("anchor", "anchors"), "anchor", "left")
+        unconnected = F.coalesce(F.col("component") != F.col("anchors"), F.lit(True))
+        rest = scratch.keep(placed.withColumn("active", unconnected))
+        return anchored.union(self._all_links(documents, nodes, rest, scratch))
+
+    def _grouped_texts(self, documents: DataFrame, sketches: DataFrame, scratch: Scratch, links: Callable) -> DataFrame:
         """``digest``, the ``leader`` of its class and ``n_links``, for every text with a copy or a link."""
         nodes = scratch.keep(self._nodes(sketches))
-        schema = "node long, reached long, links long"
-        summaries = scratch.keep(self._per_tile(documents, nodes, scratch, link_summary, schema))
+        summaries = links(documents, nodes, scratch.keep(self._neighbourhoods(nodes)), scratch)
         texts = scratch.keep(
             nodes.join(summaries.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
             .withColumn("n_links", F.col("copies") - 1 + F.coalesce("links", F.lit(0)))

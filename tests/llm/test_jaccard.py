@@ -87,8 +87,9 @@ def test_every_link_between_different_texts_is_listed_once(spark, rows, links):
     assert bag(JaccardJoin(block_texts=16).pairs(documents(spark, rows))) == expected
 
 
-def test_one_whole_row_of_each_class_stays(spark, rows, groups):
-    kept = records(JaccardJoin().deduplicate(with_clashes(documents(spark, rows))))
+@pytest.mark.parametrize("block_texts", [512, 2])
+def test_one_whole_row_of_each_class_stays(spark, rows, groups, block_texts):
+    kept = records(JaccardJoin(block_texts=block_texts).deduplicate(with_clashes(documents(spark, rows))))
     expected = Counter((least_id(rows, group), group) for group in set(groups.values()))
     expected.update(row for row in rows if row[1] is None)
     assert Counter((row["doc_id"], groups.get(row["text"])) for row in kept) == expected
