@@ -2,8 +2,12 @@
 
 Every stage works on all that the one before kept, and is written as Parquet before the next one reads it. The first
 three return rows of their input unchanged, with all its columns. An empty table passes through every stage.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUT
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +16,8 @@ from marquee.llm.jaccard import JaccardJoin
 from marquee.llm.language import identify_language, train_language_model
 from marquee.llm.quality import QualityRules
 from marquee.llm.queries import pack_texts, read_table
-from marquee.store.scratch import keep
+from marquee.session import build_session
+from marquee.store.scratch import keep, remove_lasting_scratch
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,3 +58,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = keep(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("out", help="new folder for the placement of every piece")
+    args = parser.parse_args()
+    try:
+        run(build_session("corpus pipeline"), args.data_dir).write.parquet(args.out)
+    finally:
+        remove_lasting_scratch()
+
+
+if __name__ == "__main__":
+    main()
