@@ -23,25 +23,26 @@ def _earlier(keys: Sequence[str], order: str) -> WindowSpec:
 
 def with_previous(rows: DataFrame, keys: Sequence[str], instant: str, value: Column, name: str) -> DataFrame:
     """Add as ``name`` the non-null ``value`` of the key's latest earlier row."""
-    minute_keys = [*keys, "_minute"]
+    by_minute = [*keys, "_minute"]
     minutes = rows.withColumns({"_minute": _minute_of(instant), "_value": value})
     handed_over = (
-        minutes.groupBy(minute_keys)
+        minutes.groupBy(by_minute)
         .agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), F.col(instant))).alias("_closing"))
-        .select(*minute_keys, F.last("_closing", ignorenulls=True).over(_earlier(keys, "_minute")).alias("_handed_over"))
+        .select(*by_minute, F.last("_closing", ignorenulls=True).over(_earlier(keys, "_minute")).alias("_handed_over"))
     )
-    previous = F.coalesce(F.last("_value", ignorenulls=True).over(_earlier(minute_keys, instant)), "_handed_over")
-    return minutes.join(handed_over, minute_keys, "left").select(*rows.columns, previous.alias(name))
+    previous = F.coalesce(F.last("_value", ignorenulls=True).over(_earlier(by_minute, instant)), "_handed_over")
+    return minutes.join(handed_over, by_minute, "left").select(*rows.columns, previous.alias(name))
 
 
 def with_running_total(rows: DataFrame, keys: Sequence[str], instant: str, amount: str, name: str) -> DataFrame:
     """Add as ``name`` the sum of the key's ``amount`` up to and including each row."""
-    minute_keys = [*keys, "_minute"]
+    by_minute = [*keys, "_minute"]
     minutes = rows.withColumn("_minute", _minute_of(instant))
     handed_over = (
-        minutes.groupBy(minute_keys)
+        minutes.groupBy(by_minute)
         .agg(F.sum(amount).alias("_closing"))
-        .select(*minute_keys, F.sum("_closing").over(_earlier(keys, "_minute")).alias("_handed_over"))
+        .select(*by_minute, F.sum("_closing").over(_earlier(keys, "_minute")).alias("_handed_over"))
     )
-    total = F.sum(amount).over(Window.partitionBy(minute_keys).orderBy(instant)) + F.coalesce("_handed_over", F.lit(0))
-    return minutes.join(handed_over, minute_keys, "left").select(*rows.columns, total.alias(name))
+    within = F.sum(amount).over(Window.partitionBy(by_minute).orderBy(instant))
+    total = within + F.coalesce("_handed_over", F.lit(0))
+    return minutes.join(handed_over, by_minute, "left").select(*rows.columns, total.alias(name))

@@ -80,7 +80,8 @@ def forget(dimension: DataFrame, days: Collection[str]) -> DataFrame:
 
 def set_back(before: DataFrame, after: DataFrame) -> DataFrame:
     """The codes of the films of which one dated dimension knows something only later than the other did, or never."""
-    old, new = (table.select(FILM_KEY, F.array(*_DAY_COLUMNS).alias(at)) for table, at in ((before, "old"), (after, "new")))
+    days = F.array(*_DAY_COLUMNS)
+    old, new = before.select(FILM_KEY, days.alias("old")), after.select(FILM_KEY, days.alias("new"))
     kept = F.zip_with("old", "new", lambda then, now: then.isNull() | (now.isNotNull() & (now <= then)))
     return old.join(new, FILM_KEY).where(F.array_contains(kept, False)).select(FILM_KEY)
 

@@ -129,7 +129,7 @@ class Outbox:
         return self._messages.read().drop("month_key")
 
     def states(self, months: Collection[str] | None = None) -> DataFrame:
-        """The messages of ``months``, or all, each with its ``tries``, whether it is ``delivered``, and its last answer."""
+        """The messages of ``months``, or all, each with ``tries``, ``delivered`` and its last answer."""
         latest = latest_within(self._receipts.read(months), MESSAGE_KEY, "tries").select(*MESSAGE_KEY, *_STATE.names)
         known = self._messages.read(months).drop("month_key").join(latest, MESSAGE_KEY, "left")
         return known.fillna({"tries": 0, "delivered": False})

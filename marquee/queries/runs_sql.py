@@ -120,7 +120,8 @@ WITH last_tries AS (
         bool_and(coalesce(outcome, '') IN ('success', 'skipped')) AS succeeded
     FROM last_tries JOIN ({_RUNS}) USING (workflow, cadence, logical_ts) GROUP BY ALL
 ), windows AS (
-    SELECT runs.* EXCLUDE (succeeded), past.interval_start AS prev_interval_start, past.interval_end AS prev_interval_end
+    SELECT runs.* EXCLUDE (succeeded),
+        past.interval_start AS prev_interval_start, past.interval_end AS prev_interval_end
     FROM runs ASOF LEFT JOIN (SELECT * FROM runs WHERE succeeded) AS past
         ON past.workflow = runs.workflow AND past.cadence = runs.cadence AND past.logical_ts < runs.logical_ts
 ), inputs AS (

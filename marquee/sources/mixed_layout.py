@@ -40,8 +40,10 @@ def _unescaped(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def read_by_request(spark: SparkSession, root: str, schema: StructType, days: Collection[str] | None = None) -> DataFrame:
-    """The files of ``days``, or of all days, at any depth, with the ``dt`` and ``url_param`` that their folders spell."""
+def read_by_request(
+    spark: SparkSession, root: str, schema: StructType, days: Collection[str] | None = None
+) -> DataFrame:
+    """The files of ``days``, or of all days, at any depth, with the ``dt`` and ``url_param`` of their folders."""
     paths = [f"{root}/{folder}" for folder in matching(spark, root, DAILY.pattern(days))]
     if not paths:
         return small_table(spark, schema_of(schema, dt=TEXT, url_param=TEXT))

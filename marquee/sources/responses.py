@@ -157,6 +157,7 @@ def day_fingerprints(responses: DataFrame) -> DataFrame:
 
 def day_completeness(screened: DataFrame) -> DataFrame:
     """Every day that has a response, whether it is ``complete`` enough to be published, and its ``fingerprint``."""
-    requests = screened.groupBy("dt", "url_param", "request_id").agg(F.bool_or(is_usable()).alias("answered"), *_tally())
+    answered = F.bool_or(is_usable()).alias("answered")
+    requests = screened.groupBy("dt", "url_param", "request_id").agg(answered, *_tally())
     complete = (F.size(F.collect_set("url_param")) == len(SLICES)) & F.bool_and("answered")
     return requests.groupBy("dt").agg(complete.alias("complete"), _fingerprint(F.sum("responses"), F.bit_xor("hash")))

@@ -48,7 +48,8 @@ def absorb(arrivals: DataFrame, batch_id: int, run: Run, compact: Transform) ->
     """
     spark, lists = arrivals.sparkSession, f"{run.folder}/sides"
     state = PartitionedTable(spark, f"{run.folder}/state", schema_of(arrivals.schema, side=TEXT), within=("side",))
-    before = dict(spark.read.schema(_CURRENT_SIDES).parquet(f"{lists}/{(batch_id - 1) % 2}").collect() if batch_id else [])
+    last_list = f"{lists}/{(batch_id - 1) % 2}"
+    before = dict(spark.read.schema(_CURRENT_SIDES).parquet(last_list).collect()) if batch_id else {}
 
     def read(sides: dict[str, str]) -> DataFrame:
         return state.read(sides).where(F.col("side") == _side(sides)).drop("side")
