@@ -59,8 +59,9 @@ def land(screened: DataFrame, store: ChartStore, only_complete: bool = False) ->
     partial = [] if only_complete else incomplete
     landing = [*complete, *partial]
     store.rejected.replace(screened.where(~is_usable()), [*complete, *incomplete])
-    with store.markers.writing(INGEST, complete, withheld=partial):
-        store.raw.replace(landed_rows(latest_usable(screened.where(in_periods(landing)))).to(store.raw.schema), landing)
+    store.markers.withdraw(INGEST, landing)
+    store.raw.replace(landed_rows(latest_usable(screened.where(in_periods(landing)))).to(store.raw.schema), landing)
+    store.markers.mark(INGEST, list(complete), withheld=partial, fingerprints=complete)
     if incomplete:
         log.warning("incomplete days, not published: %s", ", ".join(incomplete))
     return sorted(complete), incomplete

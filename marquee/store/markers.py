@@ -96,12 +96,18 @@ class MarkerLog:
         """The state of every dataset and day, as of now."""
         return Progress(self.read())
 
-    def mark(self, dataset: str, days: Collection[str], withheld: Collection[str] = ()) -> None:
+    def mark(
+        self,
+        dataset: str,
+        days: Collection[str],
+        withheld: Collection[str] = (),
+        fingerprints: Mapping[str, str] | None = None,
+    ) -> None:
         """Declare ``days`` of ``dataset`` finished, and the ``withheld`` ones as staying unfinished, in one write.
 
-        ``days`` may map each day to a fingerprint of the input from which it was made.
+        ``fingerprints`` say from which input each day was made.
         """
-        now, fingerprints = time.time_ns() // 1000, days if isinstance(days, Mapping) else {}
+        now, fingerprints = time.time_ns() // 1000, fingerprints or {}
         rows = [(dataset, day, now, fingerprints.get(day)) for day in sorted(days)]
         rows += [(withholding(dataset), day, now, None) for day in sorted(withheld)]
         if rows:
