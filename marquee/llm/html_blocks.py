@@ -17,6 +17,7 @@ _INLINE = set(
 )
 _GROUPING = set("blockquote dd dl figure li ol table tbody thead tr ul".split())
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_WHOLE_PAGE = {"html", "body"}
 # Tags, roles and words in class names or ids by which pages mark their article, and what surrounds it.
 _ARTICLE = set("article content entry main post story".split())
 _FURNITURE = set(
@@ -52,6 +53,7 @@ class _Element:
     tag: str
     parent: "_Element | None" = None
     holder: "_Element | None" = None
+    name: str = ""
     unread: bool = False
     link: bool = False
     furniture: bool = False
@@ -69,6 +71,7 @@ class _Flattener(HTMLParser):
         super().__init__()
         self.elements = [_Element("html")]
         self.elements[0].holder = self.elements[0]
+        self.title = ""
         self.runs: list[tuple[_Element, str, float]] = []
         self._open, self._open_tags = self.elements[0], Counter()
         self._pending: list[tuple[_Element, str]] = []
@@ -83,10 +86,11 @@ class _Flattener(HTMLParser):
         if tag in _VOID:
             return
         parent, values = self._open, {name: value or "" for name, value in attrs}
-        named = "" if tag in ("html", "body") else " ".join(values.get(name, "") for name in ("class", "id", "role"))
+        named = "" if tag in _WHOLE_PAGE else " ".join(values.get(name, "") for name in ("class", "id", "role"))
         names = {tag, *map(str.lower, _NAME_WORD.findall(named))}
         hidden = tag in _UNREAD or "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
-        self._open = _Element(tag, parent, parent.holder, parent.unread or hidden, parent.link or "href" in values)
+        self._open = _Element(tag, parent, parent.holder, named)
+        self._open.unread, self._open.link = parent.unread or hidden, parent.link or "href" in values
         self._open.furniture, self._open.names_article = bool(names & _FURNITURE), bool(names & _ARTICLE)
         if tag not in _INLINE:
             self._open.holder = self._open
@@ -105,6 +109,8 @@ class _Flattener(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open.unread:
             self._pending.append((self._open, data))
+        elif self._open.tag == "title" and not self.title:
+            self.title = " ".join(data.split())
 
     def parse_marked_section(self, start: int, report: bool = True) -> int:
         """Pass over ``<![...>`` as browsers do; the base class fails on keywords that it does not know."""
@@ -119,22 +125,31 @@ class _Flattener(HTMLParser):
             self.runs.append((max(sizes, key=lambda part: part[1])[0], text, linked))
 
 
+def _headlines(flat: _Flattener) -> list[_Element]:
+    """The headings that make up most of the page's title, and those of the first level."""
+    headings = [(element.holder, text) for element, text, _ in flat.runs if element.holder.tag in _HEADINGS]
+    titled = [heading for heading, text in headings if 2 * len(text) > len(flat.title) and text in flat.title]
+    return titled + [heading for heading, _ in headings if heading.tag == "h1"]
+
+
 def _spread_marks(elements: list[_Element]) -> None:
     """Let marks hold for all that is inside them. A wrapper of the whole article is no furniture, whatever its name."""
     page = elements[0]
     for element in reversed(elements[1:]):
-        element.has_headline |= element.tag == "h1"
         element.has_article |= element.tag == "main" or element.tag == "article" and element.has_headline
         element.parent.has_headline |= element.has_headline
         element.parent.has_article |= element.has_article
         element.parent.runs += element.runs
         element.parent.prose += element.prose
+    alike = Counter((element.parent, element.name) for element in elements if element.names_article)
     for element in elements[1:]:
         is_wrapper = element.has_article or element.has_headline and element.prose > page.prose / 2
         is_title = element.parent.article and element.has_headline
         own = element.furniture and not (is_title or is_wrapper and element.tag not in ("header", "aside", "nav"))
         element.furniture = element.parent.furniture or own
         element.article = element.names_article or element.parent.article
+        # Siblings of one name are parts of an article rather than the whole.
+        element.names_article &= element.tag == "article" or alike[element.parent, element.name] == 1
 
 
 def _container(element: _Element) -> _Element:
@@ -145,16 +160,20 @@ def _container(element: _Element) -> _Element:
     return container
 
 
+def _holds_headline(element: _Element | None) -> bool:
+    return element is not None and element.has_headline and element.tag not in _WHOLE_PAGE
+
+
 def _text_column(page: _Element, prose: Counter) -> _Element:
     """The element with the most running text, or the whole of which that is a marked part."""
 
     def weight(element: _Element) -> float:
-        beside = element.parent and element.parent.tag not in ("html", "body") and element.parent.has_headline
-        by_headline = element.tag not in ("html", "body") and (element.has_headline + bool(beside))
+        by_headline = _holds_headline(element) + _holds_headline(element.parent)
         return prose[element] * _MARKED_WEIGHT**element.article * _HEADLINE_WEIGHT**by_headline
 
     def is_part(element: _Element) -> bool:
-        return (element.article or element.tag == "section") and not (element.has_headline or element.names_article)
+        is_section = element.tag == "section" and _holds_headline(element.parent)
+        return (element.article or is_section) and not (element.has_headline or element.names_article)
 
     column = max(prose, key=weight, default=page)
     while is_part(column):
@@ -178,6 +197,8 @@ def page_blocks(html: str) -> list[Block]:
     for element, _, words, linked in runs:
         element.runs += 1
         element.prose += words * (1 - linked)
+    for heading in _headlines(flat):
+        heading.has_headline = True
     _spread_marks(flat.elements)
 
     prose = Counter()
@@ -187,7 +208,7 @@ def page_blocks(html: str) -> list[Block]:
     column = _text_column(flat.elements[0], prose)
     for element in flat.elements:
         element.in_column = element is column or bool(element.parent and element.parent.in_column)
-    certainty = 1 if column.tag in ("html", "body") else 2
+    certainty = 1 if column.tag in _WHOLE_PAGE else 2
 
     def block(element: _Element, *measures) -> Block:
         heading = int(element.holder.tag[1]) if element.holder.tag in _HEADINGS else 0

@@ -76,11 +76,13 @@ def test_odd_pages(spark, tree):
         ("<article><p>a &amp;lt; b &#x41;&eacute; <i>c</i>d\n\t e", "a &lt; b Aé cd e"),
         ("<article><p>e<br>f < g<p hidden>no<p>h", "e f < g h"),
         ("</div></p><![odd]><article><h1>Title</h1><p>Text<aside>no</aside>goes on</article><", "Title Text goes on"),
+        ('<div><p class="story-text">One<p class="story-text">and two</div><div>Buy now</div>', "One and two"),
+        ("<title>Rain - DN</title><div><h2>Rain -</h2>It fell.</div><div><p>A reader writes<p>So?", "Rain - It fell."),
         ("<article>" + "<div>" * 20_000 + "deep", "deep"),
         ("<article>" + "<p>two words</p>" * 30_000, " ".join(["two words"] * 30_000)),
     ]
     found = extracted(spark, tree, pages * 2)
-    assert len(found) == 16 and kept_clashes(found)
+    assert len(found) == 2 * len(pages) and kept_clashes(found)
     assert [row["text"] for row in found] == [row["expected"] for row in found]
 
 
