@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marquee.functions.slices import SLICES
 from marquee.operators.merge import merge_slices
