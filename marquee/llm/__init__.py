@@ -1,5 +1,6 @@
 """Preparing a text corpus for training a language model: extraction, filtering, deduplication, tokens and layout.
 
+Every operator reads whole texts, however long, and gives an empty result with the usual columns for an empty table.
 Operators that add columns keep the caller's other columns, whatever they are called; a column that has the name of
 a result is replaced by it. Intermediate tables are written under ``spark.checkpoint.dir``, so no result depends on
 the disk of one executor.

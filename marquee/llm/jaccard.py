@@ -61,6 +61,7 @@ class JaccardJoin:
     Words are separated by ASCII white space and compare exactly. A text with fewer words has one shingle, so it links
     only to texts with the same words, and empty and blank texts link to each other. A null text links to nothing.
     Repeated rows are copies like any others. A null id takes part, but never names a class that has another id.
+    Other columns play no part, and an empty table gives empty results.
 
     Every link is verified. A pair right at the threshold is found with probability ``recall``, a closer one more
     surely; bands and rows are chosen for that within ``max_hashes``. A block holds about ``block_texts`` texts or

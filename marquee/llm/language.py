@@ -104,7 +104,7 @@ def identify_language(
     first language by name wins. A text is accepted if it scores at least ``min_score`` and its code is shorter than
     its own bytes, which it is not in a script that no language has. A text that is null or has no letter is ``und``,
     scores 0 and is not accepted. A model without languages calls every text ``und``, but has no grounds to reject
-    those with letters. Nothing is shuffled, and repeated rows get equal results.
+    those with letters. Nothing is shuffled. Repeated rows get equal results, and an empty table stays empty.
     """
     rows = boxed(documents, text=F.col(text).cast("string"))
     rows = rows.withColumn("bits", code_lengths(documents.sparkSession, model, F.col("text")))

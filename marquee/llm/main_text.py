@@ -109,7 +109,7 @@ def extract_main_text(pages: DataFrame, tree: Split | bool, html: str = "html",
     """Add ``text`` to every row: the blocks of its whole html that the tree accepts, in page order.
 
     It is empty if there are none, as for null or empty html. Malformed UTF-8 counts as U+FFFD. Each page is judged by
-    itself, so repeated rows get equal texts.
+    itself, so repeated rows get equal texts and an empty table stays empty.
     """
     accepted = F.filter("blocks", lambda block, at: _decision(tree, _features(block, at)))
     rows = boxed(pages, blocks=_blocks(F.col(html)))

@@ -41,6 +41,7 @@ class QualityRules:
 
     A vector is odd if a normal cohort would lie as far out with a probability under ``tail``. A short text's shares are
     noisy, so its scatter is widened by ``1 + noise_words / n_words``. Repeated rows all count and get equal verdicts.
+    An empty table stays empty.
     """
 
     text_column: str = "text"

@@ -95,7 +95,8 @@ def assign_shards(rows: DataFrame, tree: Branch, key: str = "doc_id", order_by:
     Slots are gapless from 0, in the order of a hash of ``order_by``, so a shard is also well mixed. That column is by
     default the key; name an id if many rows share a key. Ties are settled by the rows' content, and repeated rows
     take neighbouring slots. No task sorts a whole shard: each takes one range of hashes and starts at the number of
-    rows before it, counted from these two columns alone. The rows are shuffled once.
+    rows before it, counted from these two columns alone. The rows are shuffled once. Null keys share one shard, other
+    columns may hold anything, and an empty table stays empty.
     """
     leaves = list(_leaves(tree))
     if len({number for number, _, _ in leaves}) < len(leaves):

@@ -94,6 +94,7 @@ def write_token_files(
     Texts are tokenized once, where they lie; only ids are counted, sorted and coded. A null or empty text gives the
     end id alone. The names of special tokens are ordinary text, and malformed UTF-8 counts as U+FFFD. Null ids come
     first. Rows with equal ids are all written, in the order of their contents' hashes. Other columns are not stored.
+    An empty table gives a corpus without documents.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(id_column).alias("id"), F.make_valid_utf8(F.col(text).cast("string")).alias("text"))

@@ -78,7 +78,7 @@ def top_k_search(
     Both tables have an integer id and an integer ``vector``. Ties go to the smaller id. With ``skip_own`` the row that
     has the query's id is no candidate. Rows with a null id, vector or component take no part. Rows that share an id
     count once, with the least of their vectors. A shorter vector is taken to end in zeros. A best score that does not
-    fit in 64 bits is an error, never a wrong number.
+    fit in 64 bits is an error, never a wrong number. If either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

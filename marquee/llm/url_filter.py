@@ -75,7 +75,8 @@ def filter_urls(rows: DataFrame, rules: DataFrame, links: DataFrame, url: str =
     the other spellings of that count as aliases.
 
     A URL that is null or has no ``://`` has an empty host and path, no alias, and is allowed. Rules without a host or
-    an action and links with such an end are ignored; a null rule path fits every path. Repeats change nothing.
+    an action and links with such an end are ignored; a null rule path fits every path. Repeats change nothing,
+    and any of the three tables may be empty.
     """
     given = F.col(url).cast("string")
     rows = boxed(rows, url=given, node=normal_form(given), host=host_of(given), path=path_of(given))
