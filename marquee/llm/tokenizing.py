@@ -15,11 +15,11 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from marquee.llm.batches import PerWorker, binary_column, flat_bytes, offsets_of, portions
 
-_PORTION_BYTES = 8 << 20
+_PORTION_BYTES = 4 << 20
 _BYTES_PER_CALL = 1 << 16
 _WORDS_PER_TEXT = 64
 # A worker forgets its words when it knows more than either of these.
-_REMEMBERED_WORDS, _REMEMBERED_BYTES = 1_500_000, 64 << 20
+_REMEMBERED_WORDS, _REMEMBERED_BYTES = 900_000, 48 << 20
 _ID_BYTES = 4
 
 _BYTES = np.arange(256)
@@ -84,6 +84,8 @@ class WordwiseTokenizer:
         for rows in portions(offsets, _PORTION_BYTES):
             bounds = offsets[rows.start : rows.stop + 1]
             yield rows, *encode(data[bounds[0] : bounds[-1]], bounds - bounds[0])
+            # Arrow's allocator would otherwise hold on to every hash table that it has outgrown.
+            pa.default_memory_pool().release_unused()
 
     def _forget(self) -> None:
         self._words = self._word_ids = pa.array([], pa.binary())
