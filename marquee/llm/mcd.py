@@ -10,13 +10,14 @@ factor ``l0_0, l1_0, ...`` of the scatter.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.skew import fits_broadcast
+from marquee.operators.skew import MAX_SALTS, fits_broadcast
+from marquee.settings import ROWS_PER_SALT
 from marquee.store.scratch import Scratch, keep
 
 _RINGS_PER_DOUBLING = 16
@@ -41,6 +42,18 @@ def chi_square_quantile(share: float, degrees: int) -> float:
     return high
 
 
+def _joiner(vectors: DataFrame, like: DataFrame, scratch: Scratch) -> Callable[[DataFrame], DataFrame]:
+    """A way to set estimates ``like`` these beside their vectors: by broadcast, or else with large cohorts salted."""
+    if fits_broadcast(like):
+        return lambda fits: vectors.join(F.broadcast(fits), "cohort")
+    needed = F.least(F.ceil(F.count("*") / ROWS_PER_SALT.get(vectors.sparkSession)), F.lit(MAX_SALTS))
+    salts = scratch.keep(vectors.groupBy("cohort").agg(needed.alias("salts")))
+    numbered = vectors.withColumn("salt", F.xxhash64(F.monotonically_increasing_id())).join(salts, "cohort")
+    salted = scratch.keep(numbered.withColumn("salt", F.pmod("salt", "salts")).drop("salts"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    return lambda fits: salted.join(fits.join(salts, "cohort").withColumn("salt", every_salt), ["cohort", "salt"])
+
+
 @dataclass(frozen=True)
 class Mcd:
     """The estimator for vectors with one component per entry of ``resolutions``.
@@ -71,15 +84,15 @@ class Mcd:
         """
         with Scratch(vectors.sparkSession) as scratch:
             fits = scratch.keep(self._starts(vectors))
-            side = F.broadcast if fits_broadcast(fits) else lambda table: table
+            beside = _joiner(vectors, fits, scratch)
             for _ in range(self.max_steps):
-                fits = scratch.keep(self._concentrated(vectors.join(side(fits.drop("before")), "cohort")))
+                fits = scratch.keep(self._concentrated(beside(fits.drop("before"))))
                 if fits.where(F.col("before") - F.col("log_det") > self.tolerance).isEmpty():
                     break
             place = F.row_number().over(Window.partitionBy("cohort").orderBy(F.round("log_det", 9), "start"))
             best = scratch.keep(fits.withColumn("place", place).where("place = 1"))
             reach = chi_square_quantile(_REWEIGHTED_SHARE, len(self.resolutions))
-            inliers = self.with_distance(vectors.join(side(best), "cohort")).where(F.col("squared_distance") <= reach)
+            inliers = self.with_distance(beside(best)).where(F.col("squared_distance") <= reach)
             return keep(self._estimates(self._sums(inliers, "cohort"), _REWEIGHTED_SHARE, "cohort"))
 
     def with_distance(self, rows: DataFrame) -> DataFrame:
