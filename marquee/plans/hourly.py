@@ -12,11 +12,10 @@ from marquee.functions.timekeys import SEOUL, hour_key, hour_parts
 from marquee.operators.skew import broadcast_if_small
 from marquee.periods import during_hours, in_periods, periods_in
 from marquee.schemas import HOURLY_RECORDS, INSTANT, LONG, TEXT, schema_of
-from marquee.session import cached, small_table
+from marquee.session import cached
 from marquee.sources.csv_files import accepted_records, current_records, latest_records, wide_sum
 from marquee.store.markers import MarkerLog
 from marquee.store.partitioned import HOURLY, Grain, PartitionedTable
-from marquee.store.scratch import Scratch
 from marquee.store.snapshots import SnapshotTable
 
 REJECTED_RECORDS = schema_of(file_id=LONG, interval_start=INSTANT, file_name=TEXT, record_no=LONG, record=TEXT)
@@ -118,24 +117,25 @@ def update_latest_values(deliveries: DataFrame, root: str, hours: Collection[str
     The latest hour wins, then the greatest ``file_id``, then the last place in the file, so the order of loading
     does not matter. Each hour's records are kept too. New hours are merged into the published table. An hour that
     comes again may take records back, so the ids that it held are worked out anew from their records, and no others.
-    Only after an interrupted run, when those ids are no longer known, is the whole table put together anew.
+    Those ids are journalled before the hour is replaced, so the run after an interrupted one still knows them.
     """
     spark = deliveries.sparkSession
     current = SnapshotTable(spark, f"{root}/current", LATEST_VALUES)
     by_hour = PartitionedTable(spark, f"{root}/by_hour", _NUMBERED_RECORDS, _BY_HOUR_KEY)
+    journal = SnapshotTable(spark, f"{root}/affected_ids", schema_of(id=LONG))
     markers = MarkerLog(spark, f"{root}/markers")
 
     deliveries, hours = _deliveries_of(deliveries, hours)
     interrupted = markers.progress().unfinished(_UPSERT)
     stored = set(by_hour.periods())
-    with Scratch(spark) as scratch, markers.writing(_UPSERT, interrupted.union(hours)):
+    with markers.writing(_UPSERT, interrupted.union(hours)):
         state, history = current.read(), by_hour.read([])
-        if interrupted:
-            state, history = small_table(spark, LATEST_VALUES), by_hour.read(stored.difference(hours))
-        elif reloaded := stored.intersection(hours):
-            affected = broadcast_if_small(scratch.keep(by_hour.read(reloaded).select("id").distinct()))
+        if unsettled := interrupted | stored.intersection(hours):
+            ids = by_hour.read(unsettled).select("id")
+            journal.publish((ids.union(journal.read()) if interrupted else ids).distinct())
+            affected = broadcast_if_small(journal.read())
             state = state.join(affected, "id", "left_anti")
-            history = by_hour.read(stored - reloaded).join(affected, "id", "left_semi")
+            history = by_hour.read(stored.difference(hours)).join(affected, "id", "left_semi")
         by_hour.replace(current_records(deliveries).where(F.col("id").isNotNull()), hours)
         current.publish(_current_values(state, history.unionByName(by_hour.read(hours))))
     return current

@@ -54,13 +54,21 @@ def test_a_replaced_file_takes_its_records_back(spark, tmp_path):
     assert bag(current.read(), "id", "records") == Counter([(1, 2), (3, 1)])
 
 
-def test_a_replaced_file_has_only_its_own_ids_worked_out_anew(spark, tmp_path):
+@pytest.mark.parametrize(
+    "stops", [[], ["affected_ids"], ["by_hour"], ["current"], ["markers/upsert"], ["current", "current"]], ids=str
+)
+def test_a_replaced_file_has_only_its_own_ids_worked_out_anew(spark, tmp_path, stops):
     files = [*FILES, delivery("2025-03-10 16:00", "b.csv", "2,b,1\n9,b,1\n")]
     update_latest_values(table(spark, DELIVERIES, files), str(tmp_path))
     # Doubling the stored records of the other hour shows for which ids they are read again.
     for file in data_files(tmp_path / f"by_hour/hour_key={ONE}"):
         pq.write_table(pa.concat_tables([pq.ParquetFile(file).read()] * 2), file)
-    current = update_latest_values(table(spark, DELIVERIES, [*files, REPLACEMENT]), str(tmp_path), [MIDNIGHT])
+    revised = table(spark, DELIVERIES, [*files, REPLACEMENT])
+    for folder in stops:
+        # The first write of markers opens the hour and the second closes it.
+        with pytest.raises(Stopped), stopping_at(str(tmp_path / folder), 2 if "markers" in folder else 1):
+            update_latest_values(revised, str(tmp_path), [MIDNIGHT])
+    current = update_latest_values(revised, str(tmp_path), [MIDNIGHT])
     assert bag(current.read(), "id", "records") == Counter([(1, 4), (2, 2), (3, 1), (9, 1)])
 
 
