@@ -6,9 +6,10 @@
 3. A large neighbourhood is cut into blocks, and every two blocks are a *tile* that one task can hold.
 4. A tile verifies the pairs whose first common band lies in its neighbourhood, so each pair is seen exactly once.
 
-Candidate pairs never become rows, and no bucket is capped. To count links, all candidates have to be compared. To find
-only the classes they need not: in a crowded neighbourhood every text first meets the anchor alone, and those that this
-connects with it are not compared with each other. So a huge family of near copies costs time in proportion to its size.
+Candidate pairs never become rows, and no bucket is capped. A crowded neighbourhood is first thinned out in time that is
+proportional to its size. To count links, the texts close to its centre are proved to be a *clique*, whose links are
+added up instead of compared. To find only the classes, every text first meets the anchor alone, and those that this
+connects with it are not compared with each other. In both cases the remaining texts still meet all their candidates.
 """
 
 from collections.abc import Callable
@@ -17,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.cliques import proved_cliques
 from marquee.llm.components import connected_components
 from marquee.llm.frames import ROW, boxed, splittable, text_digest, unboxed
 from marquee.llm.minhash import BAND_NUMBER_MASK, Banding, shingle_set, sketch
@@ -54,6 +56,21 @@ def _routes(members: DataFrame) -> DataFrame:
     return placed.groupBy("node").agg(F.collect_list(route).alias("routes"))
 
 
+def _crowded(members: DataFrame) -> DataFrame:
+    """The ``anchor`` and the number of ``blocks`` of each neighbourhood that is worth thinning out."""
+    sizes = members.groupBy("anchor").agg(F.least(F.sum("weight"), F.count("*")).alias("blocks"))
+    return sizes.where(F.col("blocks") > _CROWDED_BLOCKS)
+
+
+def _resting_cliques(members: DataFrame, cliques: DataFrame) -> DataFrame:
+    """``members``, of which the largest clique in each neighbourhood is no longer active."""
+    placed = members.join(broadcast_if_small(cliques), "node", "left")
+    sizes = placed.dropna(subset="clique").groupBy("anchor", "clique").count()
+    largest = sizes.groupBy("anchor").agg(F.max_by("clique", F.struct("count", "clique")).alias("resting"))
+    active = F.coalesce(F.col("clique") != F.col("resting"), F.lit(True))
+    return placed.join(splittable(largest), "anchor", "left").withColumn("active", active).select(members.columns)
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links documents whose sets of ``shingle_words``-word shingles have a similarity of ``threshold`` or more.
@@ -63,9 +80,9 @@ class JaccardJoin:
     Repeated rows are copies like any others. A null id takes part, but never names a class that has another id.
     Other columns play no part, and an empty table gives empty results.
 
-    Every link is verified. A pair right at the threshold is found with probability ``recall``, a closer one more
-    surely; bands and rows are chosen for that within ``max_hashes``. A block holds about ``block_texts`` texts or
-    ``block_shingles`` shingles, whichever is less. These two shape the tasks and never the result.
+    Every link is proved on full sets. A pair right at the threshold is found with probability ``recall``, a closer one
+    more surely; bands and rows are chosen for that within ``max_hashes``. A block holds about ``block_texts`` texts or
+    ``block_shingles`` shingles, whichever is less. These two shape the tasks and never cost a link.
     """
 
     id_column: str = "doc_id"
@@ -85,7 +102,7 @@ class JaccardJoin:
         """
         with Scratch(documents.sparkSession) as scratch:
             sketches = scratch.keep(self._sketches(documents))
-            grouped = broadcast_if_small(self._grouped_texts(documents, sketches, scratch, self._all_links))
+            grouped = broadcast_if_small(self._grouped_texts(documents, sketches, scratch, self._counted_links))
             return keep(
                 sketches.join(grouped, "digest", "left").select(
                     F.col("id").alias(self.id_column),
@@ -141,10 +158,10 @@ class JaccardJoin:
 
     @staticmethod
     def _nodes(sketches: DataFrame) -> DataFrame:
-        """A row per distinct text. The node numbers are arbitrary, and fixed by storing the table."""
+        """A row per distinct text, as a clique of one. Node numbers are arbitrary, and fixed by storing the table."""
         texts = sketches.where(F.col("digest").isNotNull()).groupBy("digest", "size", "keys")
         counted = texts.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-        return counted.withColumn("node", F.monotonically_increasing_id())
+        return counted.withColumn("node", F.monotonically_increasing_id()).withColumn("clique", F.col("node"))
 
     def _neighbourhoods(self, nodes: DataFrame) -> DataFrame:
         """A row per anchor and member, with the mask of the bands in which the anchor leads the member's bucket."""
@@ -158,6 +175,18 @@ class JaccardJoin:
             .withColumn("active", F.lit(True))
         )
 
+    def _with_shingles(self, documents: DataFrame, chosen: DataFrame) -> DataFrame:
+        """A stored table of nodes with their full ``shingles``. Only one copy of each text is shuffled."""
+        texts = (
+            self._keyed(documents)
+            .select(_entry(), "text")
+            .join(broadcast_if_small(chosen.select("entry", "node")), "entry")
+            .groupBy("node")
+            .agg(F.first("text").alias("text"))
+        )
+        shingles = shingle_set(F.col("text"), self.shingle_words)
+        return texts.join(chosen, "node").select(*chosen.columns, shingles.alias("shingles"))
+
     def _per_tile(
         self,
         documents: DataFrame,
@@ -168,19 +197,11 @@ class JaccardJoin:
         schema: str = _SUMMARY,
     ) -> DataFrame:
         """Bring the full shingle sets of each tile together and let ``report`` say what they show."""
-        candidates = scratch.keep(nodes.select(_entry(), "node", "copies", "keys").join(_routes(members), "node"))
-        texts = (
-            self._keyed(documents)
-            .select(_entry(), "text")
-            .join(broadcast_if_small(candidates.select("entry", "node")), "entry")
-            .groupBy("node")
-            .agg(F.first("text").alias("text"))
-        )
+        routed = nodes.select(_entry(), "node", "clique", "copies", "keys").join(_routes(members), "node")
         threshold = self.threshold
         return (
-            texts.join(candidates, "node")
-            .withColumn("shingles", shingle_set(F.col("text"), self.shingle_words))
-            .select("node", "entry.id", "copies", "keys", "shingles", F.inline("routes"))
+            self._with_shingles(documents, scratch.keep(routed))
+            .select("node", "clique", "entry.id", "copies", "keys", "shingles", F.inline("routes"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
             .groupBy("anchor", "low", "high")
@@ -190,12 +211,25 @@ class JaccardJoin:
     def _all_links(self, documents: DataFrame, nodes: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
         return scratch.keep(self._per_tile(documents, nodes, members, scratch))
 
+    def _counted_links(self, documents: DataFrame, nodes: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
+        """All links, of which those within a clique are counted and the others compared."""
+        crowded = scratch.keep(_crowded(members))
+        if crowded.isEmpty():
+            return self._all_links(documents, nodes, members, scratch)
+        largest = F.max(F.struct("blocks", "anchor")).alias("home")
+        homes = members.join(crowded, "anchor").groupBy("node").agg(largest).select("node", "home.*")
+        tried = scratch.keep(nodes.select(_entry(), "node", "copies").join(homes, "node"))
+        proved = proved_cliques(scratch.keep(self._with_shingles(documents, tried)), self.threshold, scratch)
+        cliques = proved.select("node", "clique")
+        nodes = nodes.drop("clique").join(cliques, "node", "left").withColumn("clique", F.coalesce("clique", "node"))
+        compared = self._all_links(documents, nodes, scratch.keep(_resting_cliques(members, cliques)), scratch)
+        return compared.unionByName(proved.withColumnRenamed("clique", "reached"))
+
     def _spanning_links(
         self, documents: DataFrame, nodes: DataFrame, members: DataFrame, scratch: Scratch
     ) -> DataFrame:
         """Links that give exactly the classes of all links, though not their counts."""
-        sizes = members.groupBy("anchor").agg(F.least(F.sum("weight"), F.count("*")).alias("blocks"))
-        crowded = scratch.keep(sizes.where(F.col("blocks") > _CROWDED_BLOCKS))
+        crowded = scratch.keep(_crowded(members))
         if crowded.isEmpty():
             return self._all_links(documents, nodes, members, scratch)
         only_anchor = {"active": F.col("node") == F.col("anchor"), "bands": F.lit(_ALL_BANDS).cast("long")}

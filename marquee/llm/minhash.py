@@ -97,3 +97,8 @@ def shingle_set(text: Column, shingle_words: int) -> Column:
         return pa.array([hashes[np.append(True, np.diff(hashes) != 0)].tobytes() for hashes in ordered], pa.binary())
 
     return distinct_shingles(text)
+
+
+def unpacked_sets(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    """The values of ``shingle_set`` as arrays of hashes, inside a task."""
+    return [np.frombuffer(hashes.as_buffer(), np.uint64) for hashes in column]

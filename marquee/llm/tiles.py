@@ -1,12 +1,15 @@
 """Verifying the candidate pairs between two blocks of texts on their full shingle sets, inside one task.
 
 A tile has a row per text of the blocks ``low`` and ``high``: its ``block``, ``node``, ``id``, number of ``copies``,
-band ``keys``, ``shingles``, and the mask of the ``bands`` that this tile's neighbourhood answers for.
+band ``keys``, ``shingles``, and the mask of the ``bands`` that this tile's neighbourhood answers for. Links within one
+``clique`` have been counted already.
 """
 
 import numpy as np
 import pyarrow as pa
 
+from marquee.llm.minhash import unpacked_sets
+
 _COLUMNS_AT_ONCE = 4096
 
 
@@ -52,10 +55,12 @@ def _links(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np
     keys = tile["keys"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     agree = keys[left, None] == keys[None, right]
     own = agree.any(axis=2) & (tile["bands"].to_numpy()[left, None] >> agree.argmax(axis=2) & 1 == 1)
+    clique = tile["clique"].to_numpy()
+    own &= clique[left, None] != clique[right]
     if low == high:
         own &= left[:, None] < right
 
-    sets = [np.frombuffer(hashes.as_buffer(), np.uint64) for hashes in tile["shingles"]]
+    sets = unpacked_sets(tile["shingles"])
     sizes, common = np.array([len(hashes) for hashes in sets]), _overlaps(sets, left, right)
     similarity = common / (sizes[left, None] + sizes[right] - common)
     rows, columns = np.nonzero(own & (similarity >= threshold))

@@ -4,8 +4,13 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
+from marquee.llm import jaccard
+from marquee.llm.cliques import assured_similarity
 from marquee.llm.jaccard import JaccardJoin
 from marquee.llm.minhash import Banding, shingles
 from tests.llm.samples import ODD_TEXTS, documents, kept_clashes, records, with_clashes, words
@@ -66,9 +71,9 @@ def least_id(rows, texts):
     return min((doc_id for doc_id, text in rows if text in texts and doc_id is not None), default=None)
 
 
-@pytest.mark.parametrize("block_texts", [512, 7])
+@pytest.mark.parametrize("block_texts", [512, 7, 3])
 def test_classes_and_link_counts_equal_those_of_all_pairs(spark, request, rows, links, groups, block_texts):
-    if block_texts < 512:
+    if block_texts == 7:
         request.getfixturevalue("as_if_large")
     copies = Counter(text for _, text in rows)
     similar = Counter(copies)
@@ -81,6 +86,28 @@ def test_classes_and_link_counts_equal_those_of_all_pairs(spark, request, rows,
     assert bag(JaccardJoin(block_texts=block_texts).classes(with_clashes(documents(spark, rows)))) == expected
 
 
+@given(st.lists(st.sets(st.integers(0, 60), max_size=8), min_size=3, max_size=3))
+def test_two_sets_are_as_similar_as_any_centre_assures(changes):
+    first, second, centre = (set(range(40)) ^ changed for changed in changes)
+    assured = (assured_similarity(np.array(list(each)), np.array(list(centre))) for each in (first, second))
+    assert len(first & second) / len(first | second) >= min(assured)
+
+
+def test_a_close_family_is_counted_without_comparing_its_members(spark, monkeypatch):
+    dice, compared, routes = random.Random(2), [], jaccard._routes
+    original = words(dice, 300)
+    family = [" ".join(edited(dice, original, 1)) for _ in range(400)]
+
+    def counting_routes(members):
+        compared.append(routes(members).count())
+        return routes(members)
+
+    monkeypatch.setattr(jaccard, "_routes", counting_routes)
+    classes = JaccardJoin(block_texts=16).classes(documents(spark, enumerate(family + family[:50])))
+    assert bag(classes, "class_id", "n_links") == {(0, 449): 450}
+    assert compared == [0]
+
+
 def test_every_link_between_different_texts_is_listed_once(spark, rows, links):
     expected = Counter((*sorted(least_id(rows, [text]) for text in pair), value) for pair, value in links.items())
     assert 0.8 in links.values()
