@@ -75,10 +75,10 @@ def stream_enrich(spark: SparkSession, args: Namespace) -> None:
 
 @commands.taking(*STORE, SEED, OUT, *_RUN)
 def stream_dimension(spark: SparkSession, args: Namespace) -> None:
-    """Fold each day of a store into a label dimension as soon as it is marked as merged."""
+    """Keep a label dimension in step with the days of a store as they are merged, revised or withheld."""
     store, seed = open_store(spark, args), read_seed(spark, args)
-    merges, dimension = store.markers.stream(MERGE), SnapshotTable(spark, args.out, schemas.DATED_LABELS)
-    markers.follow_dimension(merges, store.merged.read, dimension, _run(args), seed).awaitTermination()
+    dimension = SnapshotTable(spark, args.out, schemas.DATED_LABELS)
+    markers.follow_merged_labels(store, dimension, _run(args), seed).awaitTermination()
 
 
 @commands.taking(*STORE, OUT, *_RUN)

@@ -7,13 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from marquee.functions.labels import FILM_KEY
 from marquee.operators.dimension import fold
 from marquee.periods import in_periods, periods_in
-from marquee.plans.dimension import DayReader
+from marquee.plans.dimension import DayReader, refold
 from marquee.plans.enrichment import enrich_released, known_labels
 from marquee.schemas import INSTANT, LONG, TEXT, schema_of
 from marquee.session import cached
 from marquee.store.charts import ChartStore
 from marquee.store.markers import MERGE
 from marquee.store.partitioned import PartitionedTable
+from marquee.store.scratch import Scratch
 from marquee.store.snapshots import SnapshotTable
 from marquee.streaming.batches import Run
 
@@ -57,6 +58,25 @@ def follow_dimension(
     return run.each_batch(_merges(markers), fold_in)
 
 
+def follow_merged_labels(
+    store: ChartStore, dimension: SnapshotTable, run: Run, seed: DataFrame | None = None
+) -> StreamingQuery:
+    """As ``follow_dimension``, over a store whose days may be merged again or withheld.
+
+    What only a day's former rows supplied is taken back, and a day whose merge is open is never read.
+    """
+
+    def revise(batch: DataFrame, _: int) -> None:
+        days = set(periods_in(batch))
+        if not days and dimension.exists():
+            return
+        known, done = known_labels(dimension, seed), store.markers.progress().done(MERGE)
+        with Scratch(dimension.spark) as scratch:
+            dimension.publish(refold(known, store.merged.read, scratch, done | days, days & done, days - done, seed))
+
+    return run.each_batch(store.markers.stream(MERGE), revise)
+
+
 def follow_enrichment(
     markers: DataFrame,
     read_merged: DayReader,

@@ -151,6 +151,28 @@ def test_dimension(spark, feed, odd_tables, tmp_path):
     assert_matches_sql(select_labels(dimension.read()), streams_sql.LABELS_OF_RELEASED_DAYS, odd_tables)
 
 
+def test_the_dimension_gives_up_what_revised_and_withheld_days_supplied(spark, store, tmp_path):
+    dimension = SnapshotTable(spark, str(tmp_path / "followed"), schemas.DATED_LABELS)
+
+    def merged(day: str, **labels: str | None) -> None:
+        rows = [{"dt": day, "movie_cd": code, "multi_movie_yn": label} for code, label in labels.items()]
+        with store.markers.writing(MERGE, [day]):
+            store.merged.replace(table(spark, schemas.MERGED_CHART, rows), [day])
+
+    def followed() -> set[tuple]:
+        markers.follow_merged_labels(store, dimension, Run(str(tmp_path / "progress"))).awaitTermination()
+        return set(bag(dimension.read(), "movie_cd", "multi_movie_yn"))
+
+    merged(FIRST_DAY, a="Y", b="Y")
+    merged(SECOND_DAY, a="N", c="N")
+    assert followed() == {("a", "Y"), ("b", "Y"), ("c", "N")}
+    merged(FIRST_DAY, a=None)
+    assert followed() == {("a", "N"), ("c", "N")}
+    store.markers.withdraw(MERGE, [SECOND_DAY])
+    store.markers.mark(MERGE, [], withheld=[SECOND_DAY])
+    assert followed() == {("a", None)}
+
+
 def test_enrichment(spark, feed, store, odd_tables):
     seed = read_table(spark, odd_tables, "movie_labels")
     merge(read_table(spark, odd_tables, "chart_raw"), store)
