@@ -1,11 +1,15 @@
-"""Stopping a job at a chosen write, as the loss of its process would."""
+"""Faults that jobs must survive: the loss of their own process, and the loss of executors."""
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
+from threading import Event
 from unittest.mock import patch
 
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, SparkSession
+
+_POLL_SECONDS = 0.01
 
 
 class Stopped(RuntimeError):
@@ -27,3 +31,36 @@ def stopping_at(folder: str, write_no: int = 1) -> Iterator[None]:
 
     with patch.multiple(DataFrameWriter, save=guarded(DataFrameWriter.save), parquet=guarded(DataFrameWriter.parquet)):
         yield
+
+
+@contextmanager
+def losing_shuffles(spark: SparkSession, every: int = 3) -> Iterator[list[int]]:
+    """Make Spark forget all shuffle output once in ``every`` jobs, as it does when the executor that holds it is lost.
+
+    Tasks then fail to fetch their input, and earlier stages run again. Yields the jobs that were running at a loss.
+    """
+    outputs = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    executor = spark.sparkContext.getConf().get("spark.executor.id")
+    status, finished, struck = spark.sparkContext.statusTracker(), Event(), []
+
+    def strike() -> None:
+        while not finished.wait(_POLL_SECONDS):
+            running = status.getActiveJobsIds()
+            if running and (not struck or running[-1] >= struck[-1] + every):
+                outputs.removeOutputsOnExecutor(executor)
+                struck.append(running[-1])
+
+    with ThreadPoolExecutor(1) as pool:
+        striking = pool.submit(strike)
+        try:
+            yield struck
+        finally:
+            finished.set()
+        striking.result()
+
+
+def repeated_stages(spark: SparkSession, jobs: list[int]) -> int:
+    """How many stages of these jobs needed more than one attempt."""
+    status = spark.sparkContext.statusTracker()
+    stages = (status.getStageInfo(stage) for job in jobs for stage in status.getJobInfo(job).stageIds)
+    return sum(stage.currentAttemptId > 0 for stage in stages if stage)
