@@ -7,9 +7,10 @@
 4. A tile verifies the pairs whose first common band lies in its neighbourhood, so each pair is seen exactly once.
 
 Candidate pairs never become rows, and no bucket is capped. A crowded neighbourhood is first thinned out in time that is
-proportional to its size. To count links, the texts close to its centre are proved to be a *clique*, whose links are
-added up instead of compared. To find only the classes, every text first meets the anchor alone, and those that this
-connects with it are not compared with each other. In both cases the remaining texts still meet all their candidates.
+proportional to its size. Texts that merely share a template are proved to be *strangers*, which need no comparing. To
+count links, the texts close to its centre are proved to be a *clique*, whose links are added up instead of compared. To
+find only the classes, every text first meets the most typical one alone, and those that this connects are not compared
+with each other. In both cases the remaining texts still meet all their candidates.
 """
 
 from collections.abc import Callable
@@ -22,6 +23,7 @@ from marquee.llm.cliques import proved_cliques
 from marquee.llm.components import connected_components
 from marquee.llm.frames import ROW, boxed, splittable, text_digest, unboxed
 from marquee.llm.minhash import BAND_NUMBER_MASK, Banding, shingle_set, sketch
+from marquee.llm.strangers import standings
 from marquee.llm.tiles import link_summary, linked_pairs
 from marquee.operators.skew import broadcast_if_small
 from marquee.store.scratch import Scratch, keep
@@ -30,6 +32,8 @@ _SUMMARY = "node long, reached long, links long"
 # Up to this many blocks, comparing them all is cheaper than a further pass.
 _CROWDED_BLOCKS = 8
 _ALL_BANDS = -1
+# The group of all strangers. Other groups are named after a node, and no node is negative.
+_STRANGERS = -1
 
 
 def _entry() -> Column:
@@ -62,13 +66,33 @@ def _crowded(members: DataFrame) -> DataFrame:
     return sizes.where(F.col("blocks") > _CROWDED_BLOCKS)
 
 
-def _resting_cliques(members: DataFrame, cliques: DataFrame) -> DataFrame:
-    """``members``, of which the largest clique in each neighbourhood is no longer active."""
-    placed = members.join(broadcast_if_small(cliques), "node", "left")
-    sizes = placed.dropna(subset="clique").groupBy("anchor", "clique").count()
-    largest = sizes.groupBy("anchor").agg(F.max_by("clique", F.struct("count", "clique")).alias("resting"))
-    active = F.coalesce(F.col("clique") != F.col("resting"), F.lit(True))
-    return placed.join(splittable(largest), "anchor", "left").withColumn("active", active).select(members.columns)
+def _without_loners(members: DataFrame, crowded: DataFrame, standing: DataFrame) -> DataFrame:
+    """``members`` with their standing. Loners leave the crowded neighbourhoods, but may have links in the others."""
+    placed = members.join(broadcast_if_small(crowded), "anchor", "left")
+    placed = placed.join(broadcast_if_small(standing), "node", "left")
+    return placed.where(F.col("blocks").isNull() | ~F.col("loner"))
+
+
+def _around_hubs(members: DataFrame) -> DataFrame:
+    """The crowded neighbourhoods, each anchored anew at the member with the least of its own, which alone is active."""
+    crowd = members.where(F.col("blocks").isNotNull())
+    hub = F.min_by("node", F.struct("private_share", "node")).alias("hub")
+    hubs = crowd.where(~F.col("stranger")).groupBy("anchor").agg(hub)
+    around = crowd.join(splittable(hubs), "anchor").select(F.col("hub").alias("anchor"), "node", "weight").distinct()
+    return around.withColumns({"active": F.col("node") == F.col("anchor"), "bands": F.lit(_ALL_BANDS).cast("long")})
+
+
+def _largest_at_rest(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members``, of which the largest group in each neighbourhood is no longer active.
+
+    ``groups`` has a ``group`` for each ``node`` that need not meet the others in it. Strangers form one more.
+    """
+    placed = members.join(broadcast_if_small(groups), "node", "left")
+    placed = placed.withColumn("group", F.coalesce("group", F.when(F.col("stranger"), _STRANGERS)))
+    sizes = placed.dropna(subset="group").groupBy("anchor", "group").count()
+    largest = sizes.groupBy("anchor").agg(F.max_by("group", F.struct("count", "group")).alias("resting"))
+    active = F.coalesce(F.col("group") != F.col("resting"), F.lit(True)).alias("active")
+    return placed.join(splittable(largest), "anchor", "left").select("anchor", "node", "weight", "bands", active)
 
 
 @dataclass(frozen=True)
@@ -211,18 +235,27 @@ class JaccardJoin:
     def _all_links(self, documents: DataFrame, nodes: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
         return scratch.keep(self._per_tile(documents, nodes, members, scratch))
 
+    def _crowd(
+        self, documents: DataFrame, nodes: DataFrame, members: DataFrame, crowded: DataFrame, scratch: Scratch
+    ) -> tuple[DataFrame, DataFrame]:
+        """The texts of the ``crowded`` neighbourhoods, each once under its largest, and the members but for loners."""
+        largest = F.max(F.struct("blocks", "anchor")).alias("home")
+        homes = members.join(crowded, "anchor").groupBy("node").agg(largest).select("node", "home.*")
+        chosen = scratch.keep(nodes.select(_entry(), "node", "copies").join(homes, "node"))
+        crowd = scratch.keep(self._with_shingles(documents, chosen))
+        return crowd, _without_loners(members, crowded, scratch.keep(standings(crowd, self.threshold)))
+
     def _counted_links(self, documents: DataFrame, nodes: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
         """All links, of which those within a clique are counted and the others compared."""
         crowded = scratch.keep(_crowded(members))
         if crowded.isEmpty():
             return self._all_links(documents, nodes, members, scratch)
-        largest = F.max(F.struct("blocks", "anchor")).alias("home")
-        homes = members.join(crowded, "anchor").groupBy("node").agg(largest).select("node", "home.*")
-        tried = scratch.keep(nodes.select(_entry(), "node", "copies").join(homes, "node"))
-        proved = proved_cliques(scratch.keep(self._with_shingles(documents, tried)), self.threshold, scratch)
+        crowd, members = self._crowd(documents, nodes, members, crowded, scratch)
+        proved = proved_cliques(crowd, self.threshold, scratch)
         cliques = proved.select("node", "clique")
         nodes = nodes.drop("clique").join(cliques, "node", "left").withColumn("clique", F.coalesce("clique", "node"))
-        compared = self._all_links(documents, nodes, scratch.keep(_resting_cliques(members, cliques)), scratch)
+        rest = scratch.keep(_largest_at_rest(members, cliques.toDF("node", "group")))
+        compared = self._all_links(documents, nodes, rest, scratch)
         return compared.unionByName(proved.withColumnRenamed("clique", "reached"))
 
     def _spanning_links(
@@ -232,13 +265,10 @@ class JaccardJoin:
         crowded = scratch.keep(_crowded(members))
         if crowded.isEmpty():
             return self._all_links(documents, nodes, members, scratch)
-        only_anchor = {"active": F.col("node") == F.col("anchor"), "bands": F.lit(_ALL_BANDS).cast("long")}
-        around = members.join(crowded, "anchor", "left_semi").withColumns(only_anchor)
-        anchored = self._all_links(documents, nodes, around, scratch)
+        _, members = self._crowd(documents, nodes, members, crowded, scratch)
+        anchored = self._all_links(documents, nodes, scratch.keep(_around_hubs(members)), scratch)
         known = connected_components(anchored, "node", "reached")
-        placed = members.join(known, "node", "left").join(known.toDF("anchor", "anchors"), "anchor", "left")
-        unconnected = F.coalesce(F.col("component") != F.col("anchors"), F.lit(True))
-        rest = scratch.keep(placed.withColumn("active", unconnected))
+        rest = scratch.keep(_largest_at_rest(members, known.toDF("node", "group")))
         return anchored.union(self._all_links(documents, nodes, rest, scratch))
 
     def _grouped_texts(self, documents: DataFrame, sketches: DataFrame, scratch: Scratch, links: Callable) -> DataFrame:

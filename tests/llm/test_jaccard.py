@@ -93,21 +93,53 @@ def test_two_sets_are_as_similar_as_any_centre_assures(changes):
     assert len(first & second) / len(first | second) >= min(assured)
 
 
-def test_a_close_family_is_counted_without_comparing_its_members(spark, monkeypatch):
-    dice, compared, routes = random.Random(2), [], jaccard._routes
-    original = words(dice, 300)
-    family = [" ".join(edited(dice, original, 1)) for _ in range(400)]
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """Receives the number of rows that each verifying pass sends to its tiles."""
+    sent, routes = [], jaccard._routes
 
     def counting_routes(members):
-        compared.append(routes(members).count())
+        sent.append(sum(route.partners for row in routes(members).collect() for route in row.routes))
         return routes(members)
 
     monkeypatch.setattr(jaccard, "_routes", counting_routes)
+    return sent
+
+
+def test_a_close_family_is_counted_without_comparing_its_members(spark, compared):
+    dice = random.Random(2)
+    original = words(dice, 300)
+    family = [" ".join(edited(dice, original, 1)) for _ in range(400)]
     classes = JaccardJoin(block_texts=16).classes(documents(spark, enumerate(family + family[:50])))
     assert bag(classes, "class_id", "n_links") == {(0, 449): 450}
     assert compared == [0]
 
 
+def templated(page: int, own_words: int) -> str:
+    """A text with the 96 shingles of a template, and one more for each word of its own."""
+    return " ".join([*(f"t{at}" for at in range(100)), *(f"p{page}-{at}" for at in range(own_words))])
+
+
+def test_pages_that_only_share_a_template_are_not_compared_with_each_other(spark, compared):
+    # With 12 words of their own two pages are exactly 0.8 similar. From 13 on they are strangers, from 25 on loners.
+    own_words = [12, 12, 13, *[16] * 400, 24, *[25] * 100]
+    pages = documents(spark, ((page, templated(page, own)) for page, own in enumerate(own_words)))
+    classes = JaccardJoin(block_texts=2).classes(pages)
+    assert bag(classes.where("n_links > 0 OR class_id != doc_id")) == {(0, 0, 1): 1, (1, 0, 1): 1}
+    assert sum(compared) < 100 * len(own_words)
+
+
+def test_a_loose_family_is_connected_through_its_original(spark, compared):
+    dice = random.Random(3)
+    original = [f"w{at}" for at in range(300)]
+    family = [*(edited(dice, original, 6) for _ in range(400)), original]
+    kept = JaccardJoin(block_texts=2).deduplicate(documents(spark, enumerate(map(" ".join, family))))
+    assert bag(kept, "doc_id") == {(0,): 1}
+    # A text meets the hub of each of its neighbourhoods. Meeting every block would take 200 rows per text.
+    with_hubs, with_each_other = compared
+    assert with_hubs < 20 * len(family) and with_each_other == 0
+
+
 def test_every_link_between_different_texts_is_listed_once(spark, rows, links):
     expected = Counter((*sorted(least_id(rows, [text]) for text in pair), value) for pair, value in links.items())
     assert 0.8 in links.values()
