@@ -32,11 +32,17 @@ def declared_links(pages: DataFrame, url: str = "url", html: str = "html") -> Da
     return found.select("source", resolve(F.col("source"), F.col("reference")).alias("target"))
 
 
-def _ruled(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each ``url`` that a rule fits, with the longest such ``rule`` and its ``action``. Allow wins among equals."""
+def _ruled(urls: DataFrame, rules: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``url`` that a rule fits, with the longest such ``rule`` and its ``action``. Allow wins among equals.
+
+    A path is cut to each length that a rule of its domain has, and these beginnings are looked up. So the work for a
+    URL is bounded by its own length, however many rules its host has.
+    """
     rules = rules.dropna(subset=["host", "action"]).select(
         host_of(F.concat(F.lit("://"), "host")).alias("domain"), F.coalesce("path", F.lit("")).alias("prefix"), "action"
     )
+    rules = scratch.keep(rules.distinct())
+    lengths = scratch.keep(rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths")))
     labels, known = F.size(F.split("domain", r"\.")), F.col("action").isin(ALLOW, BLOCK)
     deepest, all_known = rules.agg(F.max(labels), F.bool_and(known)).first()
     if all_known is False:
@@ -48,8 +54,11 @@ def _ruled(urls: DataFrame, rules: DataFrame) -> DataFrame:
         urls.select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
         .withColumn("depth", F.explode(depths))
         .withColumn("domain", F.expr("substring_index(host, '.', -depth)"))
-        .join(broadcast_if_small(rules), "domain")
-        .where(F.col("path").startswith(F.col("prefix")))
+        .join(broadcast_if_small(lengths), "domain")
+        .withColumn("length", F.explode("lengths"))
+        .where(F.col("length") <= F.length("path"))
+        .select("url", "domain", F.left("path", "length").alias("prefix"))
+        .join(broadcast_if_small(rules), ["domain", "prefix"])
         .groupBy("url")
         .agg(F.min(precedence).alias("first"))
         .select("url", "first.rule", "first.action")
@@ -84,7 +93,7 @@ def filter_urls(rows: DataFrame, rules: DataFrame, links: DataFrame, url: str =
         ends = [normal_form(F.col(end)).alias(f"{end}_node") for end in ("source", "target")]
         links = scratch.keep(links.select("source", "target")).select("*", *ends)
         spellings = rows.select(F.explode(F.array("url", "node")).alias("url"))
-        ruled = keep(_ruled(spellings.union(links.select(F.explode(F.array(*links.columns)))), rules))
+        ruled = keep(_ruled(spellings.union(links.select(F.explode(F.array(*links.columns)))), rules, scratch))
         blocked = keep(_blocked_resources(ruled, connected_components(links, "source_node", "target_node"), scratch))
     judged = rows.join(broadcast_if_small(ruled), "url", "left").join(broadcast_if_small(blocked), "node", "left")
     verdict = F.coalesce("action", F.when(F.col("blocked"), BLOCK), F.lit(ALLOW))

@@ -1,6 +1,7 @@
 """URL rules and their spread to aliases, worked out by hand. All addresses are made up."""
 
 from collections import Counter
+from itertools import product
 from urllib.parse import urljoin
 
 import pytest
@@ -44,6 +45,16 @@ def test_the_longest_fitting_rule_decides(spark):
     assert results == Counter([*expected.items()] * 2)
 
 
+def test_many_rules_of_one_host_fit_as_if_each_were_tried(spark, either_plan):
+    paths = ["/" + "".join(letters) for size in range(6) for letters in product("a/😀", repeat=size)]
+    rules = {f"big.test{path}": (ALLOW, BLOCK)[at % 2] for at, path in enumerate(paths[2::5])}
+    found = judged(spark, [f"http://www.big.test{path}" for path in paths], rules=rules)
+    fitting = {path: [rule for rule in rules if f"big.test{path}".startswith(rule)] for path in paths}
+    longest = {path: max(fitting[path], key=len, default=None) for path in paths}
+    expected = Counter((path, rule, rules.get(rule, ALLOW)) for path, rule in longest.items())
+    assert Counter((row["path"], row["rule"], row["verdict"]) for row in found) == expected
+
+
 def test_a_block_reaches_all_aliases_unless_one_is_allowed(spark, either_plan):
     links = [(f"http://hop.test/{at}", f"https://hop.test/{at + 1}#top") for at in range(6)]
     links += [
