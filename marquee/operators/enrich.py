@@ -1,5 +1,7 @@
 """Filling a chart's unknown labels from what is known about its films. No row is ever added or lost."""
 
+from functools import reduce
+from operator import or_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,13 +44,19 @@ def _as_of(label: Label, entry: str) -> Column:
     return F.coalesce(label.column, F.when(since.isNull() | (since <= F.col("dt")), F.col(entry)[label.column]))
 
 
+def _lacks_label() -> Column:
+    return reduce(or_, (F.col(column).isNull() for column in LABEL_COLUMNS))
+
+
 def fill_as_of(chart: DataFrame, dated: DataFrame) -> DataFrame:
     """Complete each row from a dated dimension, using only what was known by the row's day.
 
-    One join thus gives the same rows as updating the dimension and enriching day after day.
+    One join thus gives the same rows as updating the dimension and enriching day after day. Rows that have all
+    their labels stay out of it, and so are not shuffled when the dimension is too large to broadcast.
     """
-    matched = lookup(chart, _entries(dated, "_entry"), [FILM_KEY])
-    return matched.withColumns({label.column: _as_of(label, "_entry") for label in LABELS}).drop("_entry")
+    matched = lookup(chart.where(_lacks_label()), _entries(dated, "_entry"), [FILM_KEY])
+    filled = matched.withColumns({label.column: _as_of(label, "_entry") for label in LABELS}).drop("_entry")
+    return filled.unionByName(chart.where(~_lacks_label()))
 
 
 def restatements(chart: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
@@ -58,7 +66,7 @@ def restatements(chart: DataFrame, before: DataFrame, after: DataFrame) -> DataF
     """
     entries = _entries(after, "_after").join(_entries(before, "_before"), FILM_KEY, "left")
     changed = entries.where(~F.col("_after").eqNullSafe(F.col("_before")))
-    matched = lookup(chart.select("dt", FILM_KEY, *LABEL_COLUMNS), changed, [FILM_KEY])
+    matched = lookup(chart.where(_lacks_label()).select("dt", FILM_KEY, *LABEL_COLUMNS), changed, [FILM_KEY])
     old = [_as_of(label, "_before").alias(f"old_{label.short}") for label in LABELS]
     new = [_as_of(label, "_after").alias(label.column) for label in LABELS]
     return matched.where(F.array(*old) != F.array(*new)).select("dt", FILM_KEY, *old, *new).distinct()

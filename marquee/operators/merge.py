@@ -57,19 +57,23 @@ def share_labels(
     return with_aggregates(rows, [key, "dt"], **known).withColumns(filled).drop(*known)
 
 
-def merge_slices(raw: DataFrame, key: str = FILM_KEY, labels: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
+def merge_slices(
+    raw: DataFrame, key: str = FILM_KEY, labels: Sequence[str] = LABEL_COLUMNS, by_day: bool = False
+) -> DataFrame:
     """One ranked chart per day. Columns beyond the known ones pass through and count when rows are compared.
 
     Once its labels are shared, a film's listings are equal and collapse into one row. Listings that disagree
     on a title, a count or a label all survive. ``rnum`` and ``chart_rank`` both become the position within the
-    day by descending audience.
+    day by descending audience. With ``by_day``, each day comes out of as few tasks as its size allows, so that it
+    can be stored without another shuffle.
     """
 
     def in_one_task(rows: DataFrame) -> DataFrame:
-        """One shuffle brings each day together, and all three steps then run where it lies."""
-        return _CHART_RANKING.in_one_task(share_labels(rows.repartition("dt"), key, labels, small_days=True).distinct())
+        """One shuffle has brought each day together, and all three steps run where it lies."""
+        return _CHART_RANKING.in_one_task(share_labels(rows, key, labels, small_days=True).distinct())
 
     def across_tasks(rows: DataFrame) -> DataFrame:
-        return _CHART_RANKING.across_tasks(keep(share_labels(rows, key, labels).distinct()))
+        ranked = _CHART_RANKING.across_tasks(keep(share_labels(rows, key, labels).distinct()))
+        return ranked.hint("rebalance", "dt") if by_day else ranked
 
     return by_period_size(drop_slice_columns(raw), "dt", in_one_task, across_tasks)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.schemas import plain_columns
-from marquee.settings import BROADCAST_BYTES, ROWS_PER_SALT, ROWS_PER_TASK, size_setting
+from marquee.settings import BROADCAST_BYTES, ROWS_PER_SALT, ROWS_PER_TASK, rows_in_memory, size_setting
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -24,6 +24,8 @@ MAX_HOT_KEYS = 65_536
 
 # Periods are dealt to tasks by hash, which evens out only if each task gets several.
 _PERIODS_PER_TASK = 4
+# With this many tasks for each period, most periods have one to themselves; further tasks would stay empty.
+_TASKS_PER_PERIOD = 2
 # Hot keys are looked for in a sample that is expected to show this many rows of each portion.
 _SIGHTINGS = 50
 _BYTES_PER_FIELD = 16
@@ -38,18 +40,26 @@ def per_period(summary: DataFrame) -> DataFrame:
 def by_period_size(rows: DataFrame, period: str, in_one_task: Transform, across_tasks: Transform) -> DataFrame:
     """Count the rows of each period, give those that fit in a task to one plan and the rest to the other.
 
-    A period also fits if it is small beside what every task of a shuffle gets anyway; splitting it would gain nothing.
+    A period also fits if it is small beside what every task of a shuffle gets anyway, or beside both a core's share of
+    the rows and its memory. The other periods then keep all cores busy, and splitting it would only add shuffles.
+    ``in_one_task`` gets its rows shuffled by period, over more tasks than usual if those would each hold too many.
     """
     spark, sizes = rows.sparkSession, rows.groupBy(period).count().collect()
-    fair_share = sum(size for _, size in sizes) / int(spark.conf.get("spark.sql.shuffle.partitions"))
-    limit = max(ROWS_PER_TASK.get(spark), fair_share / _PERIODS_PER_TASK)
+    total, partitions = sum(size for _, size in sizes), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_core = min(total / spark.sparkContext.defaultParallelism, rows_in_memory(spark))
+    limit = max(ROWS_PER_TASK.get(spark), max(total / partitions, per_core) / _PERIODS_PER_TASK)
     large = [key for key, size in sizes if size > limit]
+    tasks = min(total // ROWS_PER_TASK.get(spark), len(sizes) * _TASKS_PER_PERIOD)
+
+    def by_period(small: DataFrame) -> DataFrame:
+        return small.repartition(tasks, period) if tasks > partitions else small.repartition(period)
+
     if not large:
-        return in_one_task(rows)
+        return in_one_task(by_period(rows))
     if len(large) == len(sizes):
         return across_tasks(rows)
     is_large = F.coalesce(F.col(period).isin(large), F.lit(False))
-    return in_one_task(rows.where(~is_large)).unionByName(across_tasks(rows.where(is_large)))
+    return in_one_task(by_period(rows.where(~is_large))).unionByName(across_tasks(rows.where(is_large)))
 
 
 def fits_broadcast(table: DataFrame) -> bool:

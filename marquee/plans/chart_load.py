@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from marquee.functions.slices import SLICES
 from marquee.operators.merge import merge_slices
 from marquee.periods import in_periods, periods_in
-from marquee.session import cached
+from marquee.session import cached, using_settings
 from marquee.sources.feed import MAX_TRIES, Fetcher, request_results
 from marquee.sources.responses import (
     RECORD_PATH,
@@ -28,6 +28,10 @@ from marquee.store.partitioned import BatchLog
 
 log = logging.getLogger(__name__)
 
+# The raw chart has a file per day and slice. At Spark's 4 MB apiece, their number and not their size would decide
+# how many tasks read them, and each of those opens a shuffle file for every partition.
+_PACK_SMALL_FILES = {"spark.sql.files.openCostInBytes": "256k"}
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -119,9 +123,10 @@ def merge(raw: DataFrame, store: ChartStore, days: Collection[str] | None = None
     """
     days = periods_in(raw) if days is None else sorted(days)
     if days:
-        merged = merge_slices(raw.where(in_periods(days)))
-        with store.markers.writing(MERGE, days):
-            store.merged.widened(merged.schema).replace(merged, days)
+        with using_settings(raw.sparkSession, _PACK_SMALL_FILES):
+            merged = merge_slices(raw.where(in_periods(days)), by_day=True)
+            with store.markers.writing(MERGE, days):
+                replace(store.merged.widened(merged.schema), rebalance=False).replace(merged, days)
     return days
 
 

@@ -10,12 +10,18 @@ from pyspark.sql import SparkSession
 
 TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _UNITS = ("", "k", "m", "g", "t", "p")
+# What Spark sets aside of every heap before it shares the rest out.
+_RESERVED_BYTES = 300 * 2**20
+
+
+def _in_bytes(size: str) -> int:
+    amount, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(amount) * 1024 ** _UNITS.index(unit)
 
 
 def size_setting(spark: SparkSession, key: str) -> int:
     """A Spark setting such as ``64MB``, in bytes."""
-    amount, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
-    return int(amount) * 1024 ** _UNITS.index(unit)
+    return _in_bytes(spark.conf.get(key))
 
 
 @dataclass(frozen=True)
@@ -36,3 +42,15 @@ ROWS_PER_TASK = Limit("spark.marquee.rowsPerTask", 320)
 ROWS_PER_SALT = Limit("spark.marquee.rowsPerSalt", 3200)
 # The largest lookup table that is sent to every executor instead of being shuffled.
 BROADCAST_BYTES = Limit("spark.marquee.broadcastBytes", 1)
+
+
+def rows_in_memory(spark: SparkSession) -> int:
+    """How many rows a task can sort without spilling while all cores are busy. A set ``ROWS_PER_TASK`` overrides it."""
+    if spark.conf.get(ROWS_PER_TASK.key, None):
+        return ROWS_PER_TASK.get(spark)
+    context, cluster = spark.sparkContext, spark.sparkContext._jsc.sc()
+    heap = _in_bytes(spark.conf.get("spark.driver.memory" if cluster.isLocal() else "spark.executor.memory", "1g"))
+    working = max(heap - _RESERVED_BYTES, 0) * float(spark.conf.get("spark.memory.fraction", "0.6"))
+    # The driver is listed among the executors, but runs tasks only in local mode.
+    executors = max(cluster.getExecutorMemoryStatus().size() - 1, 1)
+    return int(working * executors / context.defaultParallelism / ROWS_PER_TASK.divisor)

@@ -102,8 +102,11 @@ def typed_records(answers: DataFrame) -> DataFrame:
     origin = ["request_id", "response_id", "dt", "url_param"]
     typed = [parse_as(record[member], RAW_CHART[column].dataType).alias(column) for column, member in MEMBERS.items()]
     unknown = F.map_filter(record, lambda member, _: ~member.isin(*MEMBERS.values()))
+    # Spark interprets that filter, which costs as much as all the typing, so records that cannot need it skip it.
+    all_known = F.size(record) == sum(record[member].isNotNull().cast("int") for member in MEMBERS.values())
+    extra = F.when(all_known, F.create_map().cast(MapType(TEXT, TEXT))).otherwise(unknown)
     rows = answers.select(*origin, F.explode("records").alias("record"))
-    return rows.select(*origin, *typed, unknown.alias("extra_members"))
+    return rows.select(*origin, *typed, extra.alias("extra_members"))
 
 
 def landed_rows(answers: DataFrame) -> DataFrame:

@@ -7,11 +7,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from marquee import schemas
-from marquee.functions.labels import LABEL_COLUMNS
+from marquee.functions.labels import FILM_KEY, LABEL_COLUMNS
 from marquee.store.markers import MarkerLog
 from marquee.store.partitioned import BatchLog, PartitionedTable
 from marquee.store.snapshots import SnapshotTable
 
+# Within a day, these differ from film to film.
+_VARIED = (FILM_KEY, "movie_nm", "sales_amt")
+
 
 @dataclass(frozen=True)
 class ChartStore:
@@ -41,9 +44,9 @@ class ChartStore:
         return cls(
             responses=BatchLog(spark, f"{root}/responses", schemas.RESPONSES),
             rejected=PartitionedTable(spark, f"{root}/rejected", schemas.REJECTED_RESPONSES),
-            raw=PartitionedTable(spark, f"{root}/raw", raw, within=("slice_name",)),
-            merged=PartitionedTable(spark, f"{root}/merged", merged),
-            enriched=PartitionedTable(spark, f"{root}/enriched", merged, within=LABEL_COLUMNS),
+            raw=PartitionedTable(spark, f"{root}/raw", raw, within=("slice_name",), varied=_VARIED),
+            merged=PartitionedTable(spark, f"{root}/merged", merged, varied=_VARIED),
+            enriched=PartitionedTable(spark, f"{root}/enriched", merged, within=LABEL_COLUMNS, varied=_VARIED),
             labels=SnapshotTable(spark, f"{root}/labels", schemas.DATED_LABELS),
             films=SnapshotTable(spark, f"{root}/films", schemas.FILM_LABELS),
             dated_films=SnapshotTable(spark, f"{root}/dated_films", schemas.DATED_LABELS),

@@ -63,6 +63,7 @@ def write_folders(
     overwrite: bool = False,
     rebalance: bool = True,
     file_format: str = "parquet",
+    options: Mapping[str, str] = WRITE_OPTIONS,
 ) -> None:
     """Write ``rows`` under ``column=value`` folders. ``overwrite`` replaces the innermost folders that get rows.
 
@@ -72,7 +73,7 @@ def write_folders(
     if rebalance:
         rows = rows.hint("rebalance", *grain.levels)
     writer = rows.write.format(file_format).partitionBy(*grain.levels, *within)
-    writer = writer.mode("overwrite" if overwrite else "append").options(**WRITE_OPTIONS)
+    writer = writer.mode("overwrite" if overwrite else "append").options(**options)
     with using_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}):
         writer.option("partitionOverwriteMode", "dynamic").save(root)
 
@@ -82,7 +83,8 @@ class PartitionedTable:
     """A table that is read and replaced by period, optionally with sub-folders ``within`` each period.
 
     Rows are shuffled by period on their way in. ``rebalance`` can be turned off where each task holds many rows
-    of few periods already.
+    of few periods already. The ``varied`` columns seldom repeat a value within a folder, so Parquet is spared
+    building a dictionary for them in every file only to discard it.
     """
 
     spark: SparkSession
@@ -91,11 +93,16 @@ class PartitionedTable:
     grain: Grain = DAILY
     within: tuple[str, ...] = ()
     rebalance: bool = True
+    varied: tuple[str, ...] = ()
 
     @property
     def _folder_columns(self) -> list[str]:
         return [*self.grain.levels, *self.within]
 
+    @property
+    def _options(self) -> dict[str, str]:
+        return WRITE_OPTIONS | {f"parquet.enable.dictionary#{column}": "false" for column in self.varied}
+
     def widened(self, schema: StructType) -> Self:
         """The same table with those columns of ``schema`` added that it does not declare yet."""
         added = StructType([field for field in schema if field.name not in self.schema.names])
@@ -138,7 +145,7 @@ class PartitionedTable:
         """Replace just the innermost folders that ``rows`` fall into. A new table has nothing to swap out."""
         rows = rows.select(self.schema.names)
         overwrite = exists(self.spark, self.root)
-        write_folders(rows, self.root, self.grain, self.within, overwrite, self.rebalance)
+        write_folders(rows, self.root, self.grain, self.within, overwrite, self.rebalance, options=self._options)
 
     def clear(self, periods: Collection[str]) -> None:
         """Leave no rows in ``periods``, whatever folders they have."""
@@ -186,7 +193,7 @@ class PartitionedTable:
 
         def overwrite(period: str) -> None:
             share = rows.where(in_periods([period], self.grain.key_sql)).drop(*self.grain.levels)
-            writer = share.hint("rebalance", *self.within).write.partitionBy(*self.within).options(**WRITE_OPTIONS)
+            writer = share.hint("rebalance", *self.within).write.partitionBy(*self.within).options(**self._options)
             writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._path(period))
 
         concurrently(self.spark, overwrite, periods)

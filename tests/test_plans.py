@@ -1,11 +1,20 @@
 """The physical plans have the shape that large data needs."""
 
 import re
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from marquee.operators import enrich
+from marquee.operators.dimension import earliest_labels
+from marquee.operators.merge import merge_slices
+from marquee.plans.chart_load import merge
 from marquee.queries.catalog import QUERIES
+from marquee.schemas import RAW_CHART
 from marquee.session import using_settings
+from marquee.store.charts import ChartStore
+from tests.rows import CHART_COLUMNS, TWO_DAYS, TWO_DAYS_ENRICHED, TWO_DAYS_MERGED, bag, table
 
 # The virtual machine does not compile longer methods, which then run several times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -40,6 +49,23 @@ def test_small_days_are_merged_with_one_shuffle(plan_of):
     assert plan_of("merged_chart").count("Exchange") == 1
 
 
+def test_merged_days_are_stored_without_a_second_shuffle(spark, tmp_path, capsys):
+    store = ChartStore.at(spark, str(tmp_path))
+    with patch.object(DataFrameWriter, "save", autospec=True, side_effect=DataFrameWriter.save) as save:
+        merge(table(spark, RAW_CHART, TWO_DAYS), store)
+    save.call_args.args[0]._df.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert bag(store.merged.read(), *CHART_COLUMNS) == TWO_DAYS_MERGED
+
+
+def test_only_rows_that_lack_a_label_are_joined_to_the_dimension(spark, either_plan):
+    raw = table(spark, RAW_CHART, TWO_DAYS)
+    with patch.object(enrich, "lookup", wraps=enrich.lookup) as lookup:
+        filled = enrich.fill_as_of(merge_slices(raw), earliest_labels(raw))
+    assert set(bag(lookup.call_args.args[0], *CHART_COLUMNS)) == {row for row in TWO_DAYS_MERGED if None in row}
+    assert bag(filled, *CHART_COLUMNS) == TWO_DAYS_ENRICHED
+
+
 def test_a_small_dimension_fills_labels_without_shuffling_the_chart(plan_of):
     assert "hashpartitioning" not in plan_of("enrich_from_dimension")
 

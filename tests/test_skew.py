@@ -83,6 +83,33 @@ def test_each_period_goes_to_exactly_one_plan(skewed, many_tasks):
     assert {key for key, plan in bag(routed, "key", "plan") if plan == "many_tasks"} == {1}
 
 
+def plans_of_even_periods(spark) -> DataFrame:
+    """Sixteen periods per core with a hundred rows each, routed in a session whose tasks are tuned to ten rows."""
+    periods = 16 * spark.sparkContext.defaultParallelism
+    rows = spark.range(100 * periods).withColumn("period", F.col("id") % periods)
+    with using_settings(spark, {TASK_SIZE: "3200b"}):
+        return skew.by_period_size(
+            rows,
+            "period",
+            lambda small: small.withColumn("plan", F.lit("one_task")),
+            lambda large: large.withColumn("plan", F.lit("many_tasks")),
+        )
+
+
+def test_periods_that_keep_all_cores_busy_are_split_only_for_memory_or_a_set_limit(spark, monkeypatch):
+    with using_settings(spark, {"spark.sql.shuffle.partitions": str(16 * spark.sparkContext.defaultParallelism)}):
+        assert set(bag(plans_of_even_periods(spark), "plan")) == {("one_task",)}
+        with using_settings(spark, {ROWS_PER_TASK.key: "10"}):
+            assert set(bag(plans_of_even_periods(spark), "plan")) == {("many_tasks",)}
+        monkeypatch.setattr("marquee.settings._RESERVED_BYTES", 2**50)
+        assert set(bag(plans_of_even_periods(spark), "plan")) == {("many_tasks",)}
+
+
+def test_periods_do_not_pile_up_in_too_few_shuffle_partitions(spark):
+    with using_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert largest_share(plans_of_even_periods(spark)) < 0.25
+
+
 def test_ranking_spreads_one_day_in_which_a_third_of_the_rows_tie(skewed, many_tasks):
     rows = skewed.withColumn("dt", F.lit("20240101"))
     ranking = Ranking("dt", "key", {"shared": "average", "own": "ordinal"}, tie_break=["value"])

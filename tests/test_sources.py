@@ -51,6 +51,13 @@ def test_records_can_lie_anywhere_and_unknown_members_are_kept(spark):
     assert (row.movie_cd, row.audi_cnt, row.rnum, row.extra_members) == ("007", 7, None, {"showCnt": "3"})
 
 
+def test_unknown_members_are_found_beside_null_and_missing_ones(spark):
+    records = [{"movieCd": "A"}, {"movieCd": None}, {}, None, {"movieCd": None, "note": "x"}, {"note": None}]
+    screened = screen(table(spark, RESPONSES, [response(FIRST_DAY, "all", body_of(records))]))
+    extras = [row.extra_members for row in landed_rows(latest_usable(screened)).collect()]
+    assert extras == [{}, {}, {}, None, {"note": "x"}, {"note": None}]
+
+
 @settings(max_examples=15, deadline=None, derandomize=True)
 @given(
     records=st.lists(st.lists(st.text('a1 ,"\n\r\\#봄', max_size=5), min_size=2, max_size=4), max_size=30),
