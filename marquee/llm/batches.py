@@ -1,11 +1,18 @@
 """Helpers for the code that runs inside tasks on Arrow batches."""
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
+from marquee.session import using_settings
+from marquee.settings import size_setting
+
+_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 << 20
+
 
 class PerWorker:
     """A model that each Python worker builds once from broadcast plain data, and keeps from task to task."""
@@ -22,6 +29,14 @@ class PerWorker:
         return own["model"]
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of a block, end each batch for Python with the row that fills 2 MiB, or a session's lower limit.
+
+    Texts fill Spark's usual batches of 64 MiB, which every task holds several times over outside the executor's heap.
+    """
+    return using_settings(spark, {_BATCH_SIZE: str(min(size_setting(spark, _BATCH_SIZE), _BATCH_BYTES))})
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a text or binary column, and the offsets at which its rows begin and end. Null is empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")

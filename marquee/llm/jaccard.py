@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.batches import small_batches
 from marquee.llm.cliques import proved_cliques
 from marquee.llm.components import connected_components
 from marquee.llm.frames import ROW, boxed, splittable, text_digest, unboxed
@@ -125,7 +126,8 @@ class JaccardJoin:
         that are themselves similar enough to this one, copies included.
         """
         with Scratch(documents.sparkSession) as scratch:
-            sketches = scratch.keep(self._sketches(documents))
+            with small_batches(documents.sparkSession):
+                sketches = scratch.keep(self._sketches(documents))
             grouped = broadcast_if_small(self._grouped_texts(documents, sketches, scratch, self._counted_links))
             return keep(
                 sketches.join(grouped, "digest", "left").select(
@@ -144,7 +146,8 @@ class JaccardJoin:
         id_type = documents.schema[self.id_column].dataType.simpleString()
         schema = f"left_id {id_type}, right_id {id_type}, similarity double"
         with Scratch(documents.sparkSession) as scratch:
-            nodes = scratch.keep(self._nodes(self._sketches(documents)))
+            with small_batches(documents.sparkSession):
+                nodes = scratch.keep(self._nodes(self._sketches(documents)))
             members = scratch.keep(self._neighbourhoods(nodes))
             found = self._per_tile(documents, nodes, members, scratch, linked_pairs, schema)
             ends = F.sort_array(F.array("left_id", "right_id"))
@@ -153,7 +156,8 @@ class JaccardJoin:
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """One whole row of each class, the one with the least id. Rows with a null text all stay."""
         with Scratch(documents.sparkSession) as scratch:
-            sketches = scratch.keep(self._sketches(documents))
+            with small_batches(documents.sparkSession):
+                sketches = scratch.keep(self._sketches(documents))
             grouped = broadcast_if_small(self._grouped_texts(documents, sketches, scratch, self._spanning_links))
             contested = keep(
                 sketches.join(grouped, "digest")

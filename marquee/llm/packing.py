@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.batches import small_batches
 from marquee.operators.skew import broadcast_if_small
 from marquee.store.scratch import keep
 
@@ -64,7 +65,9 @@ def _pack_pool(pool: pa.Table, capacity: int) -> pa.Table:
 
 def _pooled(pieces: DataFrame, pool_pieces: int) -> DataFrame:
     """Deal pieces by their content. Only masses of identical rows overfill a pool, which is then dealt row by row."""
-    numbered = keep(pieces.withColumn("serial", F.monotonically_increasing_id()))
+    # The lengths are computed here, which may mean tokenizing every text.
+    with small_batches(pieces.sparkSession):
+        numbered = keep(pieces.withColumn("serial", F.monotonically_increasing_id()))
     n_pools = F.lit(max(math.ceil(numbered.count() / pool_pieces), 1))
     dealt = numbered.withColumn("pool", F.pmod(F.xxhash64(*pieces.columns), n_pools))
     overfull = keep(dealt.groupBy("pool").count().where(F.col("count") > 2 * pool_pieces))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm import vbyte
-from marquee.llm.batches import PerWorker, binary_column, flat_bytes, offsets_of, portions
+from marquee.llm.batches import PerWorker, binary_column, flat_bytes, offsets_of, portions, small_batches
 from marquee.llm.tokenizing import shared_tokenizer
 from marquee.operators.skew import broadcast_if_small
 from marquee.store.folders import WRITE_OPTIONS
@@ -101,7 +101,8 @@ def write_token_files(
     id_field = f"id {texts.schema['id'].dataType.simpleString()}"
     tokenize = partial(_tokenize, shared_tokenizer(spark, tokenizer_file), end_id)
     with Scratch(spark) as scratch:
-        tokenized = _write(texts.mapInArrow(tokenize, f"{id_field}, n_tokens long, plain binary"), scratch.path())
+        with small_batches(spark):
+            tokenized = _write(texts.mapInArrow(tokenize, f"{id_field}, n_tokens long, plain binary"), scratch.path())
         counts = tokenized.drop("id").mapInArrow(_count_ids, "token_id int, count long")
         counts = counts.groupBy("token_id").agg(F.sum("count").alias("count"))
         # This window has a row per vocabulary entry, and the one below a row per file.

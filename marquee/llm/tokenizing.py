@@ -1,25 +1,29 @@
-"""Token ids from the ``tokenizers`` library, which is asked about each distinct word once instead of every time."""
+"""Token ids from the ``tokenizers`` library, whose answers are remembered word by word."""
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
+from xxhash import xxh3_64_intdigest
 
 from marquee.llm.batches import PerWorker, binary_column, flat_bytes, offsets_of, portions
 
-_PORTION_BYTES = 4 << 20
+_PORTION_BYTES = 1 << 20
 _BYTES_PER_CALL = 1 << 16
 _WORDS_PER_TEXT = 64
 # A worker forgets its words when it knows more than either of these.
 _REMEMBERED_WORDS, _REMEMBERED_BYTES = 900_000, 48 << 20
+_WORD_SLOTS = 1 << 22
 _ID_BYTES = 4
 
 _BYTES = np.arange(256)
@@ -62,6 +66,28 @@ def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
+class _ByteStrings:
+    """A list of byte strings that grows in place, which an Arrow array cannot. It begins with one that is empty."""
+
+    def __init__(self):
+        self._data, self._offsets = bytearray(), array("i", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + len(self._offsets) * self._offsets.itemsize
+
+    def extend(self, values: pa.Array) -> None:
+        data, offsets = flat_bytes(values)
+        self._offsets.frombytes((len(self._data) + offsets[1:]).astype(np.int32).tobytes())
+        self._data.extend(data)
+
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        return binary_column(np.frombuffer(self._data, np.uint8), np.frombuffer(self._offsets, np.int32)).take(numbers)
+
+
 class WordwiseTokenizer:
     """Gives exactly the library's ids for whole texts. A tokenizer that may join words is given the texts uncut."""
 
@@ -84,11 +110,13 @@ class WordwiseTokenizer:
         for rows in portions(offsets, _PORTION_BYTES):
             bounds = offsets[rows.start : rows.stop + 1]
             yield rows, *encode(data[bounds[0] : bounds[-1]], bounds - bounds[0])
-            # Arrow's allocator would otherwise hold on to every hash table that it has outgrown.
+            # Arrow's allocator would otherwise hold on to every buffer that it has outgrown.
             pa.default_memory_pool().release_unused()
 
     def _forget(self) -> None:
-        self._words = self._word_ids = pa.array([], pa.binary())
+        # Every slot starts out with word 0, which is empty and has no ids.
+        self._words, self._word_ids = _ByteStrings(), _ByteStrings()
+        self._word_in_slot = np.zeros(_WORD_SLOTS, np.int32)
 
     def _encode_whole(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         texts, ids, sizes = binary_column(data, offsets).cast(pa.string()), [np.empty(0, np.int32)], []
@@ -101,14 +129,23 @@ class WordwiseTokenizer:
     def _encode_by_word(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if len(self._words) > _REMEMBERED_WORDS or self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        cuts, known = _word_cuts(data, offsets), len(self._words)
-        # The known words go first and so keep their numbers; the rest of the dictionary is new.
-        words = pa.concat_arrays([self._words, binary_column(data, cuts)]).dictionary_encode()
-        word_ids = pa.concat_arrays([self._word_ids, self._ids_of_words(words.dictionary[known:])])
-        self._words, self._word_ids = words.dictionary, word_ids
-        ids, ends = flat_bytes(word_ids.take(words.indices[known:]))
+        cuts = _word_cuts(data, offsets)
+        words = binary_column(data, cuts).dictionary_encode()
+        ids, ends = flat_bytes(self._recall_or_learn(words.dictionary).take(words.indices))
         return ids.view(np.int32), ends[np.searchsorted(cuts, offsets)] // _ID_BYTES
 
+    def _recall_or_learn(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Each is sought in the slot of its hash, and learned if another word is there."""
+        slots = np.fromiter(map(xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64) % _WORD_SLOTS
+        numbers = self._word_in_slot[slots]
+        at = np.flatnonzero(pc.not_equal(self._words.take(numbers), words))
+        new = words.take(at)
+        numbers[at] = len(self._words) + np.arange(len(new))
+        self._word_ids.extend(self._ids_of_words(new))
+        self._words.extend(new)
+        self._word_in_slot[slots[at]] = numbers[at]
+        return self._word_ids.take(numbers)
+
     def _ids_of_words(self, words: pa.Array) -> pa.Array:
         """Words that the library would split anyway are run together, and parted again by their tokens' lengths."""
         data, offsets = flat_bytes(words)

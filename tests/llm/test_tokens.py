@@ -59,6 +59,16 @@ def test_remembering_and_forgetting_words_changes_no_id(monkeypatch, name):
         assert found == library_ids(texts, name)
 
 
+@pytest.mark.parametrize("slots", [1, 64])
+def test_words_that_share_a_slot_keep_their_own_ids(monkeypatch, slots):
+    monkeypatch.setattr(tokenizing, "_PORTION_BYTES", 500)
+    monkeypatch.setattr(tokenizing, "_WORD_SLOTS", slots)
+    tokenizer = WordwiseTokenizer(vocabulary_file(queries.TOKENIZER).read_text(encoding="utf-8"))
+    texts = [*tricky_texts(2000), *ODD_TEXTS, *["again"] * 300, prose(random.Random(2), 2000)]
+    runs = tokenizer.encode(pa.array(texts, pa.string()))
+    assert [part.tolist() for _, ids, offsets in runs for part in np.split(ids, offsets[1:-1])] == library_ids(texts)
+
+
 def test_lengths_lie_in_the_control_bytes_and_values_in_the_data():
     control, data = vbyte.encode(np.array([1, 256, 65536, 2**32 - 1, 255]), np.array([5, 0]))
     assert control.to_pylist() == [bytes([0b11_10_01_00, 0]), b""]
